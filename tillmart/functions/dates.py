@@ -11,6 +11,11 @@ def month_start(date: Column | str = "sales_date") -> Column:
     return F.trunc(date, "month")
 
 
+def sale_month() -> Column:
+    """A sale's `month_start`, under the name ``month``."""
+    return month_start().alias("month")
+
+
 def month_key(date: Column | str = "sales_date") -> Column:
     """The month as ``yyyy-MM``."""
     return F.date_format(date, "yyyy-MM")

@@ -1,13 +1,13 @@
-"""The part that every file load shares: check files, conform and enrich lines, set the rest aside."""
+"""What every file load shares: check files, conform and enrich lines, set the rest aside."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
 from tillmart.operators import conform, manifest
-from tillmart.operators.enrich import Dimensions, MatchCounts, count_matches, enrich_all
+from tillmart.operators.enrich import Dimensions, MatchCounts, enrich_all
 from tillmart.schemas import SALE, TABLES
 from tillmart.sinks.shelf import FileShelf
 from tillmart.sinks.snapshots import Snapshots
@@ -41,14 +41,24 @@ class Delivery:
 
 
 class RoutedLines:
-    """Every data line of a delivery, parsed and joined once: published, unmatched or rejected."""
+    """Every data line of a delivery, parsed and joined once: published, unmatched or rejected.
+
+    ``match_counts`` are observed during that one pass, and logged.
+    """
 
     def __init__(self, parsed: DataFrame, dimensions: Dimensions):
-        self._lines = stage(enrich_all(parsed, dimensions))
-        self._sales = self._lines.where(F.isnull("reason"))
+        counts = Observation()
+        lines = enrich_all(parsed, dimensions).observe(
+            counts,
+            F.expr("count_if(reason IS NULL) AS input_rows"),
+            F.expr("count_if(reason IS NULL AND matched) AS matched_rows"),
+        )
+        self._lines = stage(lines)
+        self.match_counts = MatchCounts(**counts.get)
+        self.match_counts.log()
 
     def enriched(self) -> DataFrame:
-        return self._sales.where("matched")
+        return self._lines.where("reason IS NULL AND matched")
 
     def unmatched(self) -> DataFrame:
         return conform.good_sales(self._lines.where("NOT matched"))
@@ -56,9 +66,6 @@ class RoutedLines:
     def rejected(self) -> DataFrame:
         return conform.refused_lines(self._lines)
 
-    def match_counts(self) -> MatchCounts:
-        return count_matches(self._sales)
-
     def outcomes(self, files: DataFrame) -> DataFrame:
         """The files, each with the number of its lines per outcome and its published total."""
         good, matched = F.isnull("reason"), F.col("matched")

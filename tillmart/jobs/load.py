@@ -21,12 +21,12 @@ from tillmart.jobs.intake import Delivery, ErrorLocation, RoutedLines
 from tillmart.operators import conform, ledger, manifest
 from tillmart.operators.enrich import Dimensions
 from tillmart.operators.marts import ROW_MARTS
+from tillmart.schemas import TABLES, TOTAL
 from tillmart.sinks.ledger import RunLedger
 from tillmart.sinks.shelf import DELIVERY, FileShelf
 from tillmart.sinks.snapshots import Snapshots
-from tillmart.schemas import TABLES, TOTAL
 from tillmart.sources.landing import LandingZone
-from tillmart.workspace import side_by_side
+from tillmart.workspace import side_by_side, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -110,12 +110,19 @@ class SalesLoad:
         self.finish()
         return self.report()
 
+    @staging_scope()
     def publish(self) -> None:
         """Check the landed files, open them in the ledger and publish both marts."""
         if self._run_id in self._reports.numbers():
             return
         self._archive_closed_runs()
-        delivery, _ = side_by_side(self._spark, self._fetch, self._dimensions.require_unique_keys)
+        listing = self._new_files()
+        delivery, _, _ = side_by_side(
+            self._spark,
+            lambda: Delivery.fetch(self._source, listing),
+            lambda: self._warn_of_failed_runs(listing),
+            self._dimensions.require_unique_keys,
+        )
         _, report = side_by_side(
             self._spark,
             lambda: self._errors.keep_files(delivery, self._run_id),
@@ -124,6 +131,7 @@ class SalesLoad:
         # The report is written last: it is the proof that everything else has been.
         self._reports.publish(report, self._run_id)
 
+    @staging_scope()
     def finish(self) -> None:
         """Close the run's files in the ledger, then archive them."""
         if self._run_id not in self._reports.numbers():
@@ -135,11 +143,14 @@ class SalesLoad:
         """One row per file that the run found, and what became of it."""
         return self._reports.read(REPORT, [self._run_id])
 
-    def _fetch(self) -> Delivery:
-        """Inspect the files that no other run has archived or quarantined."""
+    def _new_files(self) -> DataFrame:
+        """The listing without the files that another run has archived or quarantined."""
         listing = self._archive.still_landed(self._source.listing())
-        listing = self._errors.files.still_landed(listing, ignore_batch=str(self._run_id))
-        return Delivery.fetch(self._source, listing)
+        return self._errors.files.still_landed(listing, ignore_batch=str(self._run_id))
+
+    def _warn_of_failed_runs(self, listing: DataFrame) -> None:
+        found = self._ledger.rows_before(self._run_time)
+        warn_if_in_flight(ledger.in_flight_files(found, self._not_leased(listing, found)))
 
     def _load(self, delivery: Delivery) -> DataFrame:
         """Open, conform and publish the run's files. Returns the report, not yet written."""
@@ -166,18 +177,23 @@ class SalesLoad:
         )
         return routed.outcomes(ledger.with_history(files, self._ledger.rows_before(self._run_time)))
 
+    def _not_leased(self, files: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+        """The files that no live run holds."""
+        if self._policy.lease is None:
+            return files
+        oldest_live_run = dates.epoch_ms(self._run_time - self._policy.lease)
+        held = ledger_rows.where(
+            (F.col("status") == ledger.IN_FLIGHT) & (F.col("run_id") > oldest_live_run)
+        )
+        return files.join(held, "file_path", "left_anti")
+
     def _choose_files(self, files: DataFrame, ledger_rows: DataFrame) -> DataFrame:
         """The accepted files that the policy lets this run take, given the ledger."""
         policy = self._policy
-        if policy.lease is not None:
-            oldest_live_run = dates.epoch_ms(self._run_time - policy.lease)
-            held = ledger_rows.where(
-                (F.col("status") == ledger.IN_FLIGHT) & (F.col("run_id") > oldest_live_run)
-            )
-            files = files.join(held, "file_path", "left_anti")
-        warn_if_in_flight(ledger.in_flight_files(ledger_rows, files))
-
-        files = ledger.with_history(manifest.accepted(files), ledger_rows)
+        free = self._not_leased(manifest.accepted(files), ledger_rows)
+        if policy.in_flight == "reprocess" and policy.reload_done:
+            return free
+        files = ledger.with_history(free, ledger_rows)
         if policy.in_flight == "fail" and not files.where("action = 'reprocess'").isEmpty():
             raise FilesInFlightError("an earlier run left accepted files in flight")
         takes = {"load": True, "reprocess": policy.in_flight != "skip", "skip": policy.reload_done}
@@ -203,4 +219,4 @@ def published_sales(spark: SparkSession, locations: Locations, mart: str) -> Dat
     """All rows that closed runs have published to a mart. At least one run must have closed."""
     snapshots = Snapshots(spark, f"{locations.marts}/{mart}")
     closed = set(RunLedger(spark, locations.ledger).closed_runs())
-    return spark.read.parquet(*(snapshots.path(run) for run in snapshots.numbers() if run in closed))
+    return spark.read.parquet(*map(snapshots.path, closed.intersection(snapshots.numbers())))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
-from tillmart.operators.enrich import Dimensions, flag_matched
-from tillmart.operators.joins import lookup
+from tillmart.operators.enrich import SALE_FIGURES, Dimensions, as_figures, flag_matched
+from tillmart.operators.joins import lookup, lookup_summed
 from tillmart.schemas import MANDATORY_COLUMNS
 
 WIDE_TOTAL = "decimal(30,2)"
@@ -198,10 +198,13 @@ def out_of_date_sales(sales: DataFrame, dimensions: Dimensions, products: DataFr
     def breaches(rule: str, key: str, limits: DataFrame, breaks: Column) -> DataFrame:
         limits = limits.toDF(key, "entity_id", "limit_date").dropna(subset="limit_date")
         return (
-            lookup(sales, limits, key)
+            lookup_summed(as_figures(sales, key, "sales_date"), limits, key, "inner", SALE_FIGURES)
             .where(breaks)
             .groupBy(F.lit(rule).alias("rule_name"), "entity_id", "limit_date")
-            .agg(F.count("*").alias("sale_rows"), money.total_or_zero().alias("total_sales"))
+            .agg(
+                F.sum("sale_rows").alias("sale_rows"),
+                money.total_or_zero("total_sales").alias("total_sales"),
+            )
         )
 
     joined = dimensions.customers.select("customer_id", "customer_id", "customer_joining_date")
@@ -218,15 +221,18 @@ def out_of_date_sales(sales: DataFrame, dimensions: Dimensions, products: DataFr
 
 def source_totals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per month, the rows and total of all sales and of those that the joins lose."""
-    lost = ~F.col("matched")
+    staffed = flag_matched(sales, dimensions, "store_id", "sales_person_id")
+    rows = as_figures(staffed, dates.month_start().alias("sales_month"), "customer_id", "matched")
+    buyers = dimensions.customers.selectExpr("customer_id", "true AS is_customer")
+    lost = F.expr("NOT matched OR is_customer IS NULL")
     return (
-        flag_matched(sales, dimensions)
-        .groupBy(dates.month_start().alias("sales_month"))
+        lookup_summed(rows, buyers, "customer_id", "left", SALE_FIGURES)
+        .groupBy("sales_month")
         .agg(
-            F.count("*").alias("source_rows"),
-            money.total().alias("source_total"),
-            F.count_if(lost).alias("unmatched_rows"),
-            money.total(F.when(lost, F.col("total_cost"))).alias("unmatched_total"),
+            F.sum("sale_rows").alias("source_rows"),
+            money.total("total_sales").alias("source_total"),
+            F.sum(F.when(lost, F.col("sale_rows"))).alias("unmatched_rows"),
+            money.total(F.when(lost, F.col("total_sales"))).alias("unmatched_total"),
         )
         .withColumn("sales_month", dates.month_key("sales_month"))
     )

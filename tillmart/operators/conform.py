@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import csv
 from tillmart.operators import manifest
 from tillmart.operators.joins import lookup
+from tillmart.operators.sizing import use_idle_cores
 from tillmart.schemas import MANDATORY_COLUMNS, SALE_TYPES
 
 SOURCE_LINE = ("file_path", "line_no")
@@ -35,7 +36,7 @@ def layout_columns(names: str = "column_names") -> list[Column]:
 
 def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after ``header_line_no``, each with its file's row of ``layouts``."""
-    filled = lines.where(~csv.is_blank("line_text"))
+    filled = use_idle_cores(lines.where(~csv.is_blank("line_text")), *SOURCE_LINE)
     return lookup(filled, layouts, "file_path").where(F.col("line_no") > F.col("header_line_no"))
 
 
@@ -136,10 +137,14 @@ def column_types(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """
     bits = {"int": 1, "bigint": 2, "double": 4, "date": 8}
     value = F.col("value")
+    number_types = (
+        F.when(value.contains("."), bits["double"])
+        .when(value.try_cast("int").isNotNull(), bits["int"] | bits["bigint"] | bits["double"])
+        .when(value.try_cast("bigint").isNotNull(), bits["bigint"] | bits["double"])
+        .otherwise(bits["double"])
+    )
     value_types = (
-        F.when(csv.convert(value, "int").isNotNull(), bits["int"] | bits["bigint"] | bits["double"])
-        .when(csv.convert(value, "bigint").isNotNull(), bits["bigint"] | bits["double"])
-        .when(value.rlike(csv.NUMBER), bits["double"])
+        F.when(value.rlike(csv.NUMBER), number_types)
         .when(csv.convert(value, "date").isNotNull(), bits["date"])
         .otherwise(0)
     )

@@ -4,18 +4,21 @@ A sale is *matched* if all three of its ids are known. Only matched sales reach
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import DuplicateKeyError
-from tillmart.operators.joins import lookups
+from tillmart.functions import money
+from tillmart.operators.joins import lookup_summed, lookups
 
 log = logging.getLogger(__name__)
 
 SALE_KEYS = ("customer_id", "store_id", "sales_person_id")
+SALE_FIGURES = ("sale_rows", "total_sales")
 
 
 @dataclass(frozen=True)
@@ -106,6 +109,48 @@ def matched_sales(sales: DataFrame, dimensions: Dimensions, *keys: str) -> DataF
     return lookups(sales, dimensions.keys(*keys), "left_semi")
 
 
+def as_figures(sales: DataFrame, *groups: Column | str) -> DataFrame:
+    """Each sale as its groups and the `SALE_FIGURES` that it adds to them."""
+    return sales.select(*groups, F.expr("1L AS sale_rows"), F.expr("total_cost AS total_sales"))
+
+
+def matched_totals(sales: DataFrame, dimensions: Dimensions, *groups: Column | str) -> DataFrame:
+    """``sale_rows`` and ``total_sales`` of the matched sales per group; the total may be null.
+
+    Only the customer table grows with the sales. However large it is, no single sale is shuffled.
+    """
+    staffed = matched_sales(sales, dimensions, "store_id", "sales_person_id")
+    rows = as_figures(staffed, *groups, "customer_id")
+    known = lookup_summed(
+        rows, dimensions.customers.select("customer_id"), "customer_id", "left_semi", SALE_FIGURES
+    )
+    return _add_up(known.drop("customer_id"))
+
+
+def customer_totals(
+    sales: DataFrame, dimensions: Dimensions, *groups: Column | str, details: Sequence[str] = ()
+) -> DataFrame:
+    """`matched_totals` per group and customer, with the named ``details`` of the customer.
+
+    Totals come first and the customer table is joined to them, so names are never shuffled with
+    sales, and the busiest account is one row per group by the time it meets the join.
+    """
+    staffed = matched_sales(sales, dimensions, "store_id", "sales_person_id")
+    totals = _add_up(as_figures(staffed, *groups, "customer_id"))
+    return totals.join(dimensions.customers.select("customer_id", *details), "customer_id")
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*(name for name in rows.columns if name not in SALE_FIGURES)).agg(
+        F.sum("sale_rows").alias("sale_rows"), money.total("total_sales").alias("total_sales")
+    )
+
+
+def count_matches(sales: DataFrame, dimensions: Dimensions) -> MatchCounts:
+    """How many of the sales are matched."""
+    return MatchCounts(sales.count(), matched_totals(sales, dimensions).first().sale_rows or 0)
+
+
 def enrich(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The matched sales with the details of their customer, store and seller."""
     return lookups(sales, dimensions.details())
@@ -116,14 +161,9 @@ def enrich_all(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return _flag_matches(sales, dimensions.details())
 
 
-def flag_matched(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Every sale and whether it is ``matched``."""
-    return _flag_matches(sales, dimensions.keys())
-
-
-def count_matches(flagged: DataFrame) -> MatchCounts:
-    """Count the rows of `flag_matched` or `enrich_all`."""
-    return MatchCounts(*flagged.agg(F.count("*"), F.count_if("matched")).first())
+def flag_matched(sales: DataFrame, dimensions: Dimensions, *keys: str) -> DataFrame:
+    """Every sale and whether its ids, the named ones or all three, are ``matched``."""
+    return _flag_matches(sales, dimensions.keys(*keys))
 
 
 def _flag_matches(sales: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

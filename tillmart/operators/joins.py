@@ -1,23 +1,16 @@
 """Joining many rows to a lookup table, at any size of the table and any skew of the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.sizing import fits_broadcast
+
 # Keys above this share of the rows are salted. Adaptive execution splits what skew remains.
 HOT_KEY_SHARE = 0.01
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    A table of unknown size, such as one read over JDBC, counts as too large.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def frequent_values(rows: DataFrame, columns: list[str], share: float) -> dict[str, list]:
     """Per column, at most ``1 / share`` values, among them all that exceed that share of the rows.
 
@@ -53,6 +46,21 @@ def lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
     return rows
 
 
+def lookup_summed(
+    rows: DataFrame, table: DataFrame, key: str, how: str, figures: Sequence[str]
+) -> DataFrame:
+    """A `lookup` for rows whose ``figures`` are only going to be added up.
+
+    If the table is too large to broadcast, rows that agree in all other columns are summed first.
+    Fewer rows are then shuffled, and a hot key is down to one row per group when it meets the join.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    groups = [name for name in rows.columns if name not in figures]
+    summed = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in figures))
+    return summed.join(table, key, how)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
     """Shuffle join in which each hot key, and null, is split into one part per shuffle partition.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money, text
-from tillmart.operators.enrich import Dimensions, matched_sales
+from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
 from tillmart.operators.joins import lookups
 from tillmart.schemas import TOTAL
 
@@ -68,24 +68,15 @@ def seller_export(mart: DataFrame) -> DataFrame:
 
 
 def customer_monthly(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each customer's matched sales per month, with name and contact data.
-
-    Totals come first and the customer table is joined to them, so names are never shuffled with
-    sales, and the busiest account is one row per month by the time it meets the join.
-    """
-    return (
-        matched_sales(sales, dimensions, "store_id", "sales_person_id")
-        .groupBy("customer_id", dates.month_start().alias("month"))
-        .agg(money.total().alias("total_sales"))
-        .join(dimensions.customers, "customer_id")
-        .select(
-            "customer_id",
-            text.full_name().alias("full_name"),
-            "address",
-            "phone_number",
-            dates.month_key("month").alias("sales_date_month"),
-            "total_sales",
-        )
+    """Each customer's matched sales per month, with name and contact data."""
+    contact = ("first_name", "last_name", "address", "phone_number")
+    return customer_totals(sales, dimensions, dates.sale_month(), details=contact).select(
+        "customer_id",
+        text.full_name().alias("full_name"),
+        "address",
+        "phone_number",
+        dates.month_key("month").alias("sales_date_month"),
+        "total_sales",
     )
 
 
@@ -94,30 +85,27 @@ def customer_daily(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     month = Window.partitionBy("customer_id", "sales_month").orderBy("sales_date")
     whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        matched_sales(sales.dropna(subset="sales_date"), dimensions, "store_id", "sales_person_id")
-        .groupBy("customer_id", "sales_date")
-        .agg(F.count("*").alias("sale_rows"), money.total().alias("day_total"))
-        .join(dimensions.customers, "customer_id", "left_semi")
+        customer_totals(sales.dropna(subset="sales_date"), dimensions, "sales_date")
         .withColumn("sales_month", dates.month_key())
         .select(
             "customer_id",
             "sales_date",
             "sales_month",
             "sale_rows",
-            "day_total",
-            F.sum("day_total").over(month).cast(TOTAL).alias("month_to_date"),
-            F.sum("day_total").over(whole_month).cast(TOTAL).alias("month_total"),
+            F.col("total_sales").alias("day_total"),
+            F.sum("total_sales").over(month).cast(TOTAL).alias("month_to_date"),
+            F.sum("total_sales").over(whole_month).cast(TOTAL).alias("month_total"),
         )
     )
 
 
-def seller_monthly(sales: DataFrame, dimensions: Dimensions, *figures: Column) -> DataFrame:
-    """``total_sales``, and any further figures, of matched sales per store, month and seller."""
+def seller_monthly(sales: DataFrame, dimensions: Dimensions, *splits: Column) -> DataFrame:
+    """``total_sales`` of matched sales per store, month and seller, and any further ``splits``."""
+    groups = ("store_id", dates.month_start().alias("sales_month"), "sales_person_id", *splits)
     return (
-        matched_sales(sales, dimensions)
-        .groupBy("store_id", dates.month_start().alias("sales_month"), "sales_person_id")
-        .agg(money.total().alias("total_sales"), *figures)
+        matched_totals(sales, dimensions, *groups)
         .withColumn("sales_month", dates.month_key("sales_month"))
+        .drop("sale_rows")
     )
 
 
@@ -181,9 +169,14 @@ def incentive_corrections(
     A month closes at the start of ``closing_day`` of the next month.
     """
     close = F.date_add(F.last_day("sales_date"), closing_day).cast("timestamp_ntz")
-    known_at_close = money.total(F.when(dates.landed_before(close), F.col("total_cost")))
+    in_time = dates.landed_before(close).alias("in_time")
     return (
-        seller_monthly(sales.dropna(subset="sales_date"), dimensions, known_at_close.alias("known"))
+        seller_monthly(sales.dropna(subset="sales_date"), dimensions, in_time)
+        .groupBy("store_id", "sales_month", "sales_person_id")
+        .agg(
+            money.total(F.when(F.col("in_time"), F.col("total_sales"))).alias("known"),
+            money.total("total_sales").alias("total_sales"),
+        )
         .select(
             "store_id",
             "sales_month",

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money, text
+from tillmart.operators.enrich import Dimensions, customer_totals, matched_totals
 from tillmart.schemas import TOTAL
 
 
-def monthly_growth(matched: DataFrame) -> DataFrame:
+def monthly_growth(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each store's monthly sales and customers, its growth on the month before, and its rank."""
     month, total = F.col("month"), F.col("total_sales")
     history = Window.partitionBy("store_id").orderBy(month)
     follows_on = F.lag(month).over(history) == F.add_months(month, -1)
     previous = F.col("previous_total")
+    dated = sales.dropna(subset="sales_date")
     return (
-        matched.dropna(subset="sales_date")
-        .groupBy("store_id", dates.month_start().alias("month"))
-        .agg(
-            money.total_or_zero().alias("total_sales"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+        customer_totals(dated, dimensions, "store_id", dates.sale_month())
+        .groupBy("store_id", month)
+        .agg(money.total_or_zero(total).alias("total_sales"), F.count("*").alias("customers"))
         .withColumn("previous_total", F.when(follows_on, F.lag(total).over(history)))
         .select(
             "store_id",
@@ -33,31 +32,29 @@ def monthly_growth(matched: DataFrame) -> DataFrame:
     )
 
 
-def daily_running_totals(matched: DataFrame) -> DataFrame:
+def daily_running_totals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each store's daily sales with its month-to-date and trailing seven-day totals."""
     month = Window.partitionBy("store_id", dates.month_start()).orderBy("sales_date")
     week = Window.partitionBy("store_id").orderBy(F.unix_date("sales_date")).rangeBetween(-6, 0)
     return (
-        matched.dropna(subset="sales_date")
-        .groupBy("store_id", "sales_date")
-        .agg(money.total_or_zero().alias("day_total"))
+        matched_totals(sales.dropna(subset="sales_date"), dimensions, "store_id", "sales_date")
+        .withColumn("day_total", money.or_zero("total_sales"))
         .withColumn("week_total", F.sum("day_total").over(week).cast(TOTAL))
         .withColumn("month_to_date", F.sum("day_total").over(month).cast(TOTAL))
         .select("store_id", "sales_date", "day_total", "month_to_date", "week_total")
     )
 
 
-def subtotals(matched: DataFrame) -> DataFrame:
+def subtotals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Rows, customers and sales of the chain, each month, its stores and their sellers.
 
     Sales are reduced to one row per seller, month and customer before the rollup multiplies them.
     """
     levels = ("sales_month", "store_id", "sales_person_id")
-    per_customer = matched.groupBy(
-        dates.month_start().alias("sales_month"), "store_id", "sales_person_id", "customer_id"
-    ).agg(F.count("*").alias("sale_rows"), money.total().alias("total_sales"))
+    month = dates.month_start().alias("sales_month")
+    per_customer = customer_totals(sales, dimensions, month, "store_id", "sales_person_id")
     # A rollup of nothing is empty; this row of no sales makes sure of the chain's row.
-    no_sales = matched.sparkSession.sql("SELECT 0L AS sale_rows")
+    no_sales = sales.sparkSession.sql("SELECT 0L AS sale_rows")
     level = F.expr("decode(grouping_id(), 0, 'seller', 1, 'store', 3, 'month', 'chain')")
     return (
         per_customer.unionByName(no_sales, allowMissingColumns=True)
@@ -81,7 +78,7 @@ def home_stores(sales: DataFrame) -> DataFrame:
     home = F.col("home_store_id")
     return (
         sales.dropna(subset="sales_date")
-        .groupBy("sales_person_id", dates.month_start().alias("month"), "store_id")
+        .groupBy("sales_person_id", dates.sale_month(), "store_id")
         .count()
         .groupBy("sales_person_id", "month")
         .agg(
@@ -100,19 +97,18 @@ def home_stores(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(sales: DataFrame, customers: DataFrame, places: int) -> DataFrame:
-    """The best known customers of each store and month.
+def top_customers(sales: DataFrame, dimensions: Dimensions, places: int) -> DataFrame:
+    """The customers with the highest matched sales of each store and month.
 
     Spark applies the limit in every task before the window's shuffle, so a busy store is no burden.
     """
     best_first = Window.partitionBy("store_id", "month").orderBy(
         F.desc("total_sales"), "customer_id"
     )
+    counted = sales.dropna(subset=["sales_date", "total_cost"])
+    names = ("first_name", "last_name")
     return (
-        sales.dropna(subset=["sales_date", "total_cost"])
-        .groupBy("store_id", dates.month_start().alias("month"), "customer_id")
-        .agg(money.total().alias("total_sales"))
-        .join(customers.select("customer_id", text.full_name().alias("full_name")), "customer_id")
+        customer_totals(counted, dimensions, "store_id", dates.sale_month(), details=names)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select(
@@ -120,7 +116,7 @@ def top_customers(sales: DataFrame, customers: DataFrame, places: int) -> DataFr
             dates.month_key("month").alias("sales_month"),
             "place",
             "customer_id",
-            "full_name",
+            text.full_name().alias("full_name"),
             "total_sales",
         )
     )
@@ -156,15 +152,14 @@ def revenue_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95)
     )
 
 
-def payment_mix(matched: DataFrame) -> DataFrame:
+def payment_mix(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each store's monthly sales by payment mode, whatever its case or padding."""
     mode = F.coalesce(F.nullif(text.folded("payment_mode"), F.lit("")), F.lit("unknown"))
     store_month = Window.partitionBy("store_id", "sales_month")
+    month = dates.month_start().alias("sales_month")
     return (
-        matched.groupBy(
-            "store_id", dates.month_start().alias("sales_month"), mode.alias("payment_mode")
-        )
-        .agg(F.count("*").alias("sale_rows"), money.total_or_zero().alias("total_sales"))
+        matched_totals(sales, dimensions, "store_id", month, mode.alias("payment_mode"))
+        .withColumn("total_sales", money.or_zero("total_sales"))
         .withColumn("row_share", F.col("sale_rows") / F.sum("sale_rows").over(store_month))
         .withColumn("sales_month", dates.month_key("sales_month"))
     )

@@ -1,7 +1,7 @@
-"""Named jobs and reports over a folder of input tables.
+"""Named jobs and reports. Each takes a session and paths, and returns a DataFrame.
 
-Every public function takes ``(spark, tables_dir)`` and returns a DataFrame. Those that store
-something also take ``output_dir``; without it they write to a fresh folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results independently, in DuckDB's
-SQL, for the tests to compare with.
+``tables_dir`` is the folder of the input tables. Jobs that store something also take
+``output_dir``; without it they write to a fresh folder under ``spark.checkpoint.dir``. The
+``*_sql`` modules state the same results independently, in DuckDB's SQL, for the tests to compare
+with.
 """

@@ -22,9 +22,10 @@ RUN_TIME = datetime(2025, 6, 2, 2)
 
 
 def stored_ledger(tables: Tables, locations: Locations) -> RunLedger:
-    """The ledger at its location, started from the given table if there is none yet."""
+    """The ledger at its location. A new one starts from the input ledger table, if there is one."""
     stored = RunLedger(tables.spark, locations.ledger)
-    stored.import_rows(tables.ledger)
+    if tables.has("staging_ledger"):
+        stored.import_rows(tables.ledger)
     return stored
 
 

@@ -1,6 +1,5 @@
 """Whole loads, from landed files to published marts."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -15,6 +14,8 @@ from tillmart.operators.joins import lookup
 from tillmart.plans.landing import inspect_tables
 from tillmart.plans.ledger import stored_ledger
 from tillmart.sinks.snapshots import Snapshots
+from tillmart.sources.database import Database
+from tillmart.sources.dimensions import extract_dimensions
 from tillmart.sources.landing import LandingFolder, LandingTables
 from tillmart.sources.tables import Tables
 from tillmart.workspace import output_folder, side_by_side
@@ -30,24 +31,28 @@ def daily_sales_load(
     processed_dir: str | None = None,
     ledger_dir: str | None = None,
     marts_dir: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Take landed files to both published marts, and report what became of each file.
 
-    Files come from the real folder ``source_dir`` if one is given, else from the landing tables.
-    Locations that aren't given lie under ``output_dir``. Every accepted file is loaded, whatever
-    the ledger says; files in flight only raise a warning. To complete a run that stopped, pass its
-    ``run_time`` again.
+    Files come from the real folder ``source_dir`` if one is given, else from the landing tables,
+    and the dimensions likewise from ``database``. Locations that aren't given lie under
+    ``output_dir``. Every accepted file is loaded, whatever the ledger says; files in flight only
+    raise a warning. To complete a run that stopped, pass its ``run_time`` again.
     """
     tables = Tables(spark, tables_dir)
-    given = {"error": error_dir, "processed": processed_dir, "ledger": ledger_dir, "marts": marts_dir}
-    locations = replace(
-        Locations.under(output_folder(spark, output_dir)),
-        **{name: path for name, path in given.items() if path},
+    default = Locations.under(output_folder(spark, output_dir))
+    locations = Locations(
+        error=error_dir or default.error,
+        processed=processed_dir or default.processed,
+        ledger=ledger_dir or default.ledger,
+        marts=marts_dir or default.marts,
     )
     source = LandingFolder(spark, source_dir) if source_dir else LandingTables.at(spark, tables_dir)
+    dimensions = extract_dimensions(database) if database else tables.dimensions
     stored_ledger(tables, locations)
     policy = LoadPolicy(reload_done=True)
-    load = SalesLoad(spark, source, tables.dimensions, locations, run_time or dates.now(), policy)
+    load = SalesLoad(spark, source, dimensions, locations, run_time or dates.now(), policy)
     return load.run().select(
         "file_path",
         "status",
@@ -77,7 +82,7 @@ def _files_to_mart(
         spark,
         lambda: snapshots.publish(rows, run_id, mode=mode),
         lambda: errors.keep_lines(routed.rejected(), run_id),
-        lambda: routed.match_counts().log(),
+        lambda: errors.keep_sales(routed.unmatched(), run_id),
     )
     return snapshots.latest(rows.schema, up_to=run_id)
 

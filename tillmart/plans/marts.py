@@ -10,27 +10,33 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
 from tillmart.operators import audits, enrich, marts, stores
+from tillmart.operators.sizing import fits_broadcast
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import store_table
 from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sinks.totals import CUSTOMER_MONTHS, MergedTotals
+from tillmart.sources.database import Database
+from tillmart.sources.dimensions import extract_dimensions
 from tillmart.sources.tables import Tables
-from tillmart.workspace import output_folder, side_by_side
+from tillmart.workspace import output_folder, side_by_side, stage
 
 BATCH_CUTOFF = datetime(2025, 2, 15)
 SNAPSHOT_TIMES = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 2))
 
 
-def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join sales with their customer, store and seller, after checking the keys and counting."""
+def enrich_sales(
+    spark: SparkSession, tables_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Join sales with their customer, store and seller, after checking the keys and counting.
+
+    The dimensions come from ``database`` if one is given.
+    """
     tables = Tables(spark, tables_dir)
     sales = tables.sales.select(*enrich.SALE_KEYS, "sales_date", "total_cost", "payment_mode")
-    dimensions = tables.dimensions
+    dimensions = extract_dimensions(database) if database else tables.dimensions
     _, counts = side_by_side(
-        spark,
-        dimensions.require_unique_keys,
-        lambda: enrich.count_matches(enrich.flag_matched(sales, dimensions)),
+        spark, dimensions.require_unique_keys, lambda: enrich.count_matches(sales, dimensions)
     )
     counts.log()
     enriched = enrich.enrich(sales, dimensions)
@@ -168,7 +174,8 @@ def sales_person_csv_export(
 ) -> DataFrame:
     """Store the sales-team mart as Parquet, export it from there as CSV, and read that back."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    mart = store_table(marts.sales_team_mart(tables.sales, tables.dimensions), f"{folder}/sales_team")
+    rows = marts.sales_team_mart(tables.sales, tables.dimensions)
+    mart = store_table(rows, f"{folder}/sales_team")
     return store_table(marts.seller_export(mart), f"{folder}/sales_team_export", data_format="csv")
 
 
@@ -180,7 +187,11 @@ def publish_mart_snapshots(
 ) -> DataFrame:
     """Publish both row-level marts as of each run time, and list the stored snapshots."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    enriched = enrich.enrich(tables.sales, tables.dimensions)
+    sales = tables.sales.select(*enrich.SALE_KEYS, "sales_date", "total_cost", "landed_at")
+    enriched = enrich.enrich(sales, tables.dimensions)
+    if not fits_broadcast(tables.customers):
+        # The join shuffles the sales, so it is done once and not once per snapshot.
+        enriched = stage(enriched)
     snapshots = {mart: Snapshots(spark, f"{folder}/{mart}") for mart in marts.ROW_MARTS}
 
     def publish(mart: str, run_time: datetime) -> None:

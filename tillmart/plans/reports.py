@@ -12,49 +12,50 @@ from tillmart.sources.tables import Tables
 AS_OF = date(2025, 3, 31)
 
 
-def _matched(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
-    tables = Tables(spark, tables_dir)
-    return matched_sales(tables.sales, tables.dimensions, *keys)
-
-
 def store_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report each store's monthly sales, customers, rank and growth over the month before."""
-    return stores.monthly_growth(_matched(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    return stores.monthly_growth(tables.sales, tables.dimensions)
 
 
 def store_daily_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each store's daily sales with month-to-date and trailing seven-day totals."""
-    return stores.daily_running_totals(_matched(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    return stores.daily_running_totals(tables.sales, tables.dimensions)
 
 
 def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare totals for drilling down from the whole chain to month, store and seller."""
-    return stores.subtotals(_matched(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    return stores.subtotals(tables.sales, tables.dimensions)
 
 
 def payment_mode_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Break each store's monthly sales down by payment mode."""
-    return stores.payment_mix(_matched(spark, tables_dir))
+    tables = Tables(spark, tables_dir)
+    return stores.payment_mix(tables.sales, tables.dimensions)
 
 
 def sales_person_home_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derive each seller's store per month from their sales, showing cover shifts and transfers."""
-    return stores.home_stores(_matched(spark, tables_dir, "store_id", "sales_person_id"))
+    tables = Tables(spark, tables_dir)
+    staffed = matched_sales(tables.sales, tables.dimensions, "store_id", "sales_person_id")
+    return stores.home_stores(staffed)
 
 
 def top_customers_per_store_month(
     spark: SparkSession, tables_dir: str, places: int = 10
 ) -> DataFrame:
     """List each store's best customers of every month."""
-    sales = _matched(spark, tables_dir, "store_id", "sales_person_id")
-    return stores.top_customers(sales, Tables(spark, tables_dir).customers, places)
+    tables = Tables(spark, tables_dir)
+    return stores.top_customers(tables.sales, tables.dimensions, places)
 
 
 def manager_chain_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll monthly sales up the hierarchy, so that each manager sees everyone below them."""
     tables = Tables(spark, tables_dir)
-    seller_totals = marts.seller_monthly(tables.sales.dropna(subset="sales_date"), tables.dimensions)
-    return hierarchy.team_sales(seller_totals, tables.sellers)
+    dated = tables.sales.dropna(subset="sales_date")
+    return hierarchy.team_sales(marts.seller_monthly(dated, tables.dimensions), tables.sellers)
 
 
 def customer_value_scores(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,5 +1,7 @@
 """The row-level sales-team mart in folders by month and then store."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,20 @@ class PartitionedMart:
         self._write(rows, FULL_BUILD, "overwrite")
 
     def add_batch(self, rows: DataFrame, batch: str) -> None:
-        """Add late rows as new files in their folders. No stored file is rewritten.
+        """Add late rows as new files in their folders. No stored file is read or rewritten.
 
-        Rows of this batch that are stored already, after a replay or a commit that stopped half
-        way, are not added again. Parquet statistics find them without reading other batches.
+        A batch that was completed before adds nothing. Only after an attempt that stopped half way
+        is the mart searched for the batch's rows, so that just the missing ones are added.
         """
-        if self._folder.exists():
+        progress = self._folder.child(f"_batches/{quote(batch, safe='')}")
+        if progress.child("complete").exists():
+            return
+        if progress.exists():
             stored = self.read_with_batches().where(F.col("load_batch") == batch)
-            if stored.count():
-                rows = rows.exceptAll(stored.select(*rows.columns))
+            rows = rows.exceptAll(stored.select(*rows.columns))
+        progress.create()
         self._write(rows, batch, "append")
+        progress.child("complete").create()
 
     def read(self) -> DataFrame:
         return read_files(self._spark, self._folder.path, SALES_TEAM_ROW)

@@ -11,7 +11,7 @@ from tillmart.schemas import TOTAL
 from tillmart.sinks.files import read_files, write_files
 from tillmart.sinks.steps import Step, StepLog
 from tillmart.storage import Folder
-from tillmart.workspace import cut_lineage
+from tillmart.workspace import stage, staging_scope
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ class MergedTotals:
         self._layout = layout
         self._schema = StructType.fromDDL(f"{layout.schema}, first_batch string, last_batch string")
 
+    @staging_scope()
     def merge(self, totals: DataFrame, batch: str) -> None:
         """Add a batch's totals, one row per key, unless a batch of that name has been merged."""
         month = self._layout.month
@@ -60,7 +61,7 @@ class MergedTotals:
         def write(earlier: list[Step], path: str) -> None:
             rows = fresh
             if earlier:
-                rows = cut_lineage(rows)
+                rows = stage(rows)
                 months = [row[0] for row in rows.select(month).distinct().collect()]
                 rows = self._combine(self._read(earlier).where(_is_among(month, months)), rows)
             write_files(rows, path, folders=[month])

@@ -1,5 +1,6 @@
 """Landing zones: where sales files arrive. Each gives a listing and the lines of listed files."""
 
+import re
 from functools import partial, reduce
 from typing import Protocol
 from urllib.parse import quote
@@ -17,6 +18,8 @@ from tillmart.workspace import stage
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
+TASK_BYTES = 256 * 2**20
+
 
 class LandingZone(Protocol):
     def listing(self) -> DataFrame:
@@ -52,15 +55,16 @@ class LandingFolder:
         self._spark = spark
         self._root = Folder(spark, folder).uri()
         self._range_bytes = range_bytes
-        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def listing(self) -> DataFrame:
         """Every file and subfolder at any depth, found with one Spark job per level."""
         levels = []
-        folders = self._spark.sql("SELECT '' AS file_path")
-        while not folders.isEmpty():
-            levels.append(stage(self._run(file_tasks.list_folders, folders, file_tasks.ENTRY)))
+        folders, pending = self._spark.sql("SELECT '' AS file_path"), 1
+        while pending:
+            entries = self._run(file_tasks.list_folders, file_tasks.ENTRY, folders, pending)
+            levels.append(stage(entries))
             folders = levels[-1].where(paths.is_folder_marker()).select("file_path")
+            pending = folders.count()
         return reduce(DataFrame.union, levels)
 
     def lines(self, files: DataFrame) -> DataFrame:
@@ -71,7 +75,11 @@ class LandingFolder:
             .select("file_path", "size_bytes", F.explode(starts).alias("start"))
             .withColumn("stop", F.least(F.col("start") + self._range_bytes, "size_bytes"))
         )
-        raw = self._run(file_tasks.read_lines, self._with_lines_before(ranges), file_tasks.RAW_LINE)
+        count, size, inner_count = ranges.selectExpr(
+            "count(*)", "zeroifnull(sum(stop - start))", "count_if(stop < size_bytes)"
+        ).first()
+        numbered = self._with_lines_before(ranges, inner_count)
+        raw = self._run(file_tasks.read_lines, file_tasks.RAW_LINE, numbered, count, size)
         return stage(raw.withColumn("line_text", F.col("line_text").cast("string")))
 
     def arrivals(self) -> DataFrame:
@@ -88,19 +96,21 @@ class LandingFolder:
             )
         )
 
-    def _with_lines_before(self, ranges: DataFrame) -> DataFrame:
-        """Count lines ahead of each range. Files of a single range aren't opened for this."""
-        inner = ranges.where("stop < size_bytes")
+    def _with_lines_before(self, ranges: DataFrame, inner_count: int) -> DataFrame:
+        """Count lines ahead of each range. Only ranges that don't end their file are read."""
+        if not inner_count:
+            return ranges.withColumn("lines_before", F.lit(0))
+        inner, size = ranges.where("stop < size_bytes"), inner_count * self._range_bytes
+        counts = self._run(file_tasks.count_lines, file_tasks.LINE_COUNT, inner, inner_count, size)
         so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("start"))
-        offsets = self._run(file_tasks.count_lines, inner, file_tasks.LINE_COUNT).select(
-            "file_path",
-            (F.col("start") + self._range_bytes).alias("start"),
-            so_far.alias("lines_before"),
-        )
+        next_start = F.col("start") + self._range_bytes
+        offsets = counts.select("file_path", next_start.alias("start"), so_far.alias("lines_before"))
         return ranges.join(offsets, ["file_path", "start"], "left").fillna({"lines_before": 0})
 
-    def _run(self, task, work: DataFrame, schema: str) -> DataFrame:
-        """Spread rows of work over the cluster: they are tiny, but each stands for much reading."""
-        root_uri = quote(self._root, safe="/:@")
-        spread = work.repartition(self._tasks, *work.columns)
+    def _run(self, task, schema: str, work: DataFrame, rows: int, size: int = 0) -> DataFrame:
+        """Spread rows of work over the cluster: they are tiny, but stand for ``size`` bytes."""
+        wanted = max(self._spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+        spread = work.repartition(max(min(wanted, rows), 1))
+        # Hadoop calls the scheme s3a, and Arrow calls it s3.
+        root_uri = quote(re.sub(r"\As3a:", "s3:", self._root), safe="/:@")
         return spread.mapInArrow(partial(task, root_uri), schema)

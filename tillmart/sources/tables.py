@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.enrich import Dimensions
 from tillmart.schemas import TABLES
+from tillmart.storage import Folder
 
 
 class Tables:
@@ -14,7 +15,13 @@ class Tables:
         self.folder = folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.path(name)).exists()
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     @property
     def listing(self) -> DataFrame:

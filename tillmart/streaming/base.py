@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.schemas import TABLES
+from tillmart.workspace import staging_scope
 
 
 def table_stream(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -44,7 +45,7 @@ class StreamJob(ABC):
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(staging_scope()(self.store_batch))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.errors import NoSharedFolderError
-from tillmart.storage import Folder
+from tillmart.storage import TemporaryFolder
+
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,17 +44,27 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a Parquet table that lasts until the application ends.
+    """Compute a frame once into a Parquet table in the shared folder.
 
-    The table outlives lost executors, its readers prune columns, and joins see its real size.
+    The table outlives lost executors, its readers prune columns, and joins see its real size. It
+    lasts until the enclosing `staging_scope` ends, or else until the application does.
     """
     spark = frame.sparkSession
-    folder = Folder(spark, fresh_folder(spark, "stage"))
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, fresh_folder(spark, "stage"))
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
     frame.write.mode("append").parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged inside this block when it ends, so that none piles up per run."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder; lighter than `stage` where size doesn't matter."""
     shared_folder(frame.sparkSession)
@@ -60,5 +74,8 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results. Any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
