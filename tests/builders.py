@@ -133,6 +133,14 @@ def write_tables(
     return str(folder)
 
 
+def write_folder(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write real files, each from its lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+    return str(folder)
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or those columns of them, in order with nulls first. Amounts and dates are text."""
     found = [

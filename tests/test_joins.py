@@ -1,0 +1,60 @@
+"""Joins and running totals that must hold up under hot keys and large tables."""
+
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import rows
+from tillmart.operators.joins import lookup, lookup_summed
+from tillmart.operators.running import with_running_total
+from tillmart.operators.sizing import fits_broadcast, use_idle_cores
+
+
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have key 0 and a third have no key."""
+    return spark.range(0, 3000, 1, 8).selectExpr("decode(id % 3, 0, 0L, 1, id) AS key", "1L AS n")
+
+
+@pytest.fixture
+def table(spark):
+    return spark.range(2000).selectExpr("id div 2 AS key", "id AS detail")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(skewed, table, no_broadcast, how):
+    assert rows(lookup(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
+
+
+def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, table, no_broadcast):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = lookup(skewed, table, "key", "left").select("key", F.spark_partition_id())
+        tasks = dict(placed.distinct().groupBy("key").count().collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(tasks[0], tasks[None]) >= 4
+
+
+def test_summing_before_a_lookup_keeps_the_totals(skewed, table, no_broadcast):
+    summed = lookup_summed(skewed, table, "key", "left_semi", ["n"])
+    plain = skewed.join(table, "key", "left_semi")
+    assert rows(summed) == rows(plain.groupBy("key").sum("n"))
+
+
+def test_only_small_tables_are_broadcast_or_spread(spark):
+    tiny, small, large = (spark.range(0, size, 1, 1) for size in (10, 10**6, 10**12))
+    assert fits_broadcast(tiny) and not fits_broadcast(large)
+    assert use_idle_cores(tiny, "id") is tiny and use_idle_cores(large, "id") is large
+    assert use_idle_cores(small, "id").count() == 10**6
+
+
+def test_a_running_total_carries_over_blocks(spark):
+    numbers = spark.range(100).withColumn("parity", F.expr("id % 2"))
+    totalled = with_running_total(
+        numbers, "total", F.col("id"), groups=["parity"], order="id", block=F.expr("id div 7")
+    )
+    assert rows(totalled, "parity", "total") == [
+        (parity, total) for parity in (0, 1) for total in accumulate(range(parity, 100, 2))
+    ]

@@ -1,8 +1,8 @@
 """Products bought together. A basket is the set of products of one customer, store and day.
 
-Nothing here joins sales to themselves. Rare products are dropped before baskets are formed, equal
-baskets are counted once with a weight, and combinations are summed inside the task that finds
-them, so that only counts are shuffled.
+Nothing here joins sales to themselves. Rare products are dropped before baskets are formed, the
+others travel as integer codes, equal baskets are counted once with a weight, and combinations are
+summed inside the task that finds them, so that only counts are shuffled.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
-from tillmart.workspace import cut_lineage, side_by_side, stage
+from tillmart.workspace import side_by_side, stage
 
 VISIT = ("customer_id", "store_id", "sales_date")
 
@@ -21,27 +21,27 @@ VISIT = ("customer_id", "store_id", "sales_date")
 SLICE_PRODUCTS = 64
 
 
-def _purchases(sales: DataFrame) -> DataFrame:
-    return sales.select(*VISIT, "product_name").dropna()
-
-
-def _census(purchases: DataFrame) -> tuple[int, DataFrame]:
-    """The number of baskets, and each product's rows: an upper bound on its baskets."""
-    return side_by_side(
-        purchases.sparkSession,
-        purchases.select(*VISIT).distinct().count,
-        lambda: stage(purchases.groupBy("product_name").count()),
-    )
+class _Purchases:
+    """The sales that belong to a basket, with the ``basket_count`` and the coded ``products``."""
 
+    def __init__(self, sales: DataFrame):
+        self._rows = sales.select(*VISIT, "product_name").dropna()
+        counted = self._rows.groupBy("product_name").agg(F.count("*").alias("sale_rows"))
+        self.basket_count, self.products = side_by_side(
+            sales.sparkSession,
+            self._rows.select(*VISIT).distinct().count,
+            lambda: stage(counted.withColumn("code", F.monotonically_increasing_id())),
+        )
 
-def _baskets(purchases: DataFrame, product_rows: DataFrame, min_baskets: int) -> DataFrame:
-    """Each visit's sorted ``products``, among those sold often enough to matter."""
-    candidates = product_rows.where(F.col("count") >= min_baskets).select("product_name")
-    return (
-        lookup(purchases, candidates, "product_name", "left_semi")
-        .groupBy(*VISIT)
-        .agg(F.sort_array(F.collect_set("product_name")).alias("products"))
-    )
+    def baskets(self, min_baskets: int) -> DataFrame:
+        """Each basket's sorted ``codes``, without products too rare for so many baskets."""
+        common = self.products.where(F.col("sale_rows") >= min_baskets)
+        return (
+            lookup(self._rows, common.select("product_name", "code"), "product_name")
+            .groupBy(*VISIT)
+            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+            .select("codes")
+        )
 
 
 def product_pairs(sales: DataFrame, min_baskets: int) -> DataFrame:
@@ -50,46 +50,51 @@ def product_pairs(sales: DataFrame, min_baskets: int) -> DataFrame:
     Such a pair must occur outside the ``min_baskets - 1`` widest baskets. Those are therefore not
     expanded into pairs; they are only probed for the pairs that the other baskets bring up.
     """
-    purchases = _purchases(sales)
-    all_baskets, product_rows = _census(purchases)
-    baskets = cut_lineage(
-        _baskets(purchases, product_rows, min_baskets).select(
-            F.concat_ws("/", *VISIT).alias("visit"), "products"
-        )
-    )
-    widest = baskets.orderBy(F.size("products").desc()).limit(max(min_baskets - 1, 0))
-    is_wide = F.col("visit").isin([visit for (visit,) in widest.select("visit").collect()])
+    purchases = _Purchases(sales)
+    numbered = purchases.baskets(min_baskets).withColumn("basket", F.monotonically_increasing_id())
+    baskets = stage(numbered)
+    widest = baskets.orderBy(F.size("codes").desc()).limit(max(min_baskets - 1, 0))
+    is_wide = F.col("basket").isin([basket for (basket,) in widest.select("basket").collect()])
 
     products = (
-        baskets.select(F.explode("products"), F.when(is_wide, F.col("visit")))
-        .toDF("product", "wide_visit")
-        .groupBy("product", "wide_visit")
+        baskets.select(F.explode("codes"), F.when(is_wide, F.col("basket")))
+        .toDF("code", "wide_basket")
+        .groupBy("code", "wide_basket")
         .count()
-        .groupBy("product")
-        .agg(F.sum("count"), F.collect_list("wide_visit"))
+        .groupBy("code")
+        .agg(F.sum("count").alias("baskets"), F.collect_list("wide_basket").alias("wide"))
+        .join(purchases.products, "code")
+        .select("code", F.struct("product_name", "baskets", "wide"))
     )
-    together = F.col("narrow_baskets") + F.size(F.array_intersect("wide_a", "wide_b"))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
         _pair_counts(baskets.where(~is_wide))
-        .join(products.toDF("product_a", "baskets_a", "wide_a"), "product_a")
-        .join(products.toDF("product_b", "baskets_b", "wide_b"), "product_b")
-        .select("product_a", "product_b", together.alias("pair_baskets"), "baskets_a", "baskets_b")
+        .join(products.toDF("low", "one"), "low")
+        .join(products.toDF("high", "other"), "high")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "narrow_baskets")
+        .selectExpr(
+            "a.product_name AS product_a",
+            "b.product_name AS product_b",
+            "narrow_baskets + size(array_intersect(a.wide, b.wide)) AS pair_baskets",
+            "a.baskets AS baskets_a",
+            "b.baskets AS baskets_b",
+        )
         .where(F.col("pair_baskets") >= min_baskets)
-        .withColumn("lift", F.col("pair_baskets").cast("double") * all_baskets / by_chance)
+        .withColumn("lift", F.expr("double(pair_baskets)") * purchases.basket_count / by_chance)
     )
 
 
 def _pair_counts(baskets: DataFrame) -> DataFrame:
-    starts = f"explode(sequence(1, size(products) - 1, {SLICE_PRODUCTS})) AS start"
+    """The number of baskets that hold both a ``low`` and a ``high`` code."""
+    starts = f"explode(sequence(1, size(codes) - 1, {SLICE_PRODUCTS})) AS start"
     return (
-        baskets.where("size(products) > 1")
-        .selectExpr("products", starts)
-        .groupBy(F.expr("slice(products, start, size(products)) AS products"))
+        baskets.where("size(codes) > 1")
+        .selectExpr("codes", starts)
+        .groupBy(F.expr("slice(codes, start, size(codes)) AS codes"))
         .count()
-        .selectExpr("*", f"posexplode(slice(products, 1, {SLICE_PRODUCTS})) AS (at, product_a)")
-        .selectExpr("*", "explode(slice(products, at + 2, size(products))) AS product_b")
-        .groupBy("product_a", "product_b")
+        .selectExpr("*", f"posexplode(slice(codes, 1, {SLICE_PRODUCTS})) AS (at, low)")
+        .selectExpr("*", "explode(slice(codes, at + 2, size(codes))) AS high")
+        .groupBy("low", "high")
         .agg(F.sum("count").alias("narrow_baskets"))
     )
 
@@ -97,48 +102,62 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
 def frequent_sets(sales: DataFrame, min_support: Fraction, min_baskets: int = 2) -> DataFrame:
     """All sets of products, of any size, in ``min_support`` of the baskets and ``min_baskets``.
 
-    Sets grow by one product per pass. The working table holds, for each frequent set so far, the
+    Sets grow by one product per pass. The working table holds, for each set ``chosen`` so far, the
     ``rest`` of every basket that contains it, cut down to products that can still extend it.
     """
-    purchases = _purchases(sales)
-    all_baskets, product_rows = _census(purchases)
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    working = _baskets(purchases, product_rows, needed).selectExpr(
-        "CAST(array() AS array<string>) AS chosen", "products AS rest", "1L AS baskets"
+    purchases = _Purchases(sales)
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * purchases.basket_count))
+    working = stage(
+        purchases.baskets(needed).selectExpr("'' AS chosen", "codes AS rest", "1L AS baskets")
     )
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        if levels:
-            working = _extend(working, levels[-1])
-        working = cut_lineage(working)
-        levels.append(
-            stage(
-                working.select("chosen", "baskets", F.explode("rest").alias("added"))
-                .groupBy("chosen", "added")
-                .agg(F.sum("baskets").alias("baskets"))
-                .where(F.col("baskets") >= needed)
-            )
-        )
-    members = F.array_append("chosen", F.col("added"))
-    return reduce(DataFrame.union, levels).select(
-        F.array_join(members, " | ").alias("products"),
-        F.size(members).alias("set_size"),
-        "baskets",
-        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
+    levels = [_frequent_extensions(working, needed)]
+    while True:
+        working = stage(_choose_one_more(working))
+        frequent = stage(_frequent_extensions(working, needed))
+        if frequent.isEmpty():
+            break
+        levels.append(frequent)
+        working = _prune(working, frequent)
+
+    codes = "explode(split(concat(chosen, added), ' ')) AS code"
+    names = F.sort_array(F.collect_list("product_name"))
+    return (
+        reduce(DataFrame.union, levels)
+        .selectExpr("*", codes)
+        .withColumn("code", F.col("code").cast("bigint"))
+        .join(purchases.products, "code")
+        .groupBy("chosen", "added", "baskets")
+        .agg(F.array_join(names, " | ").alias("products"), F.size(names).alias("set_size"))
+        .select("products", "set_size", "baskets")
+        .withColumn("support", F.try_divide("baskets", F.lit(purchases.basket_count)))
     )
 
 
-def _extend(working: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The working table for sets one product larger, given this size's frequent sets."""
-    key = F.to_json("chosen").alias("key")
-    extensions = frequent.groupBy(key).agg(F.collect_list("added").alias("viable"))
+def _frequent_extensions(working: DataFrame, needed: int) -> DataFrame:
+    """The products that can be ``added`` to each chosen set, and the baskets that gives."""
+    return (
+        working.select("chosen", "baskets", F.explode("rest").alias("added"))
+        .groupBy("chosen", "added")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= needed)
+    )
+
+
+def _prune(working: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep of each rest the products that are frequent together with its chosen set."""
+    extensions = frequent.groupBy("chosen").agg(F.collect_list("added").alias("viable"))
+    return lookup(
+        working.where("size(rest) > 1"), extensions.where("size(viable) > 1"), "chosen"
+    ).selectExpr("chosen", "sort_array(array_intersect(viable, rest)) AS rest", "baskets")
+
+
+def _choose_one_more(working: DataFrame) -> DataFrame:
+    """Move each product of a rest in turn to the chosen set, and merge rows that become equal."""
     return (
-        lookup(working.where("size(rest) > 1").select("*", key), extensions, "key")
-        .selectExpr("chosen", "filter(rest, name -> array_contains(viable, name)) AS rest", "baskets")
-        .where("size(rest) > 1")
-        .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (at, added)")
+        working.selectExpr("*", "posexplode(rest) AS (at, added)")
+        .where("at + 1 < size(rest)")
         .groupBy(
-            F.expr("array_append(chosen, added) AS chosen"),
+            F.expr("concat(chosen, added, ' ') AS chosen"),
             F.expr("slice(rest, at + 2, size(rest)) AS rest"),
         )
         .agg(F.sum("baskets").alias("baskets"))
