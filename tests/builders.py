@@ -81,7 +81,9 @@ def sale(
     )
 
 
-def line(total: str = "10.00", *, customer: object = 1, store: object = 1, seller: object = 1) -> str:
+def line(
+    total: str = "10.00", *, customer: int | str = 1, store: int | str = 1, seller: int | str = 1
+) -> str:
     """A data line to go under `HEADER`."""
     return f"{customer},{store},tea,2025-04-10,{seller},10.00,1,{total}"
 
@@ -111,7 +113,7 @@ def write_tables(
     ledger: Iterable[tuple] = (),
     **other_tables: Iterable[tuple],
 ) -> str:
-    """Write all input tables. ``files`` maps each landed path, in order of arrival, to its lines."""
+    """Write all input tables. ``files`` maps each path, in order of arrival, to its lines."""
     files = files or {}
     contents = {
         **DIMENSIONS,

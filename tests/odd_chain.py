@@ -1,4 +1,4 @@
-"""A small chain in which everything that may be odd is. The damaged files are made up for the tests."""
+"""A small chain full of odd rows. The damaged files are made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -74,12 +74,13 @@ LEDGER = [
 
 
 def sales() -> list[tuple]:
-    """Random sales with nulls everywhere, some edge cases, and a third made of one repeated sale."""
+    """Random sales with nulls everywhere, edge cases, and a third that are one repeated sale."""
     pick = random.Random(7).choice
     drawn = []
     for _ in range(600):
         day = date(2024, 12, 1) + timedelta(pick(range(0, 125, 4)))
-        landed = datetime.fromordinal(day.toordinal()) + timedelta(pick([1, 1, 1.5, 7.9, 8, 45, -1]))
+        delay = timedelta(days=pick([1, 1, 1.5, 7.9, 8, 45, -1]))
+        landed = datetime.fromordinal(day.toordinal()) + delay
         price, quantity = pick(["10.00", "9.00", "2.50", "0.00"]), pick([1, 1, 2, 3, 0, -1])
         drawn.append(
             sale(

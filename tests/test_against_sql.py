@@ -26,6 +26,7 @@ STATED_RESULTS = {
     loads.daily_sales_load: loads_sql.LOAD_REPORT,
     loads.files_to_customer_mart: loads_sql.LANDED_CUSTOMER_ROWS,
     loads.files_to_sales_team_mart: loads_sql.LANDED_SALES_TEAM_ROWS,
+    loads.files_to_customer_months: loads_sql.LANDED_CUSTOMER_MONTHS,
     loads.resume_interrupted_load: loads_sql.RESUMED_LOAD,
     loads.overlapping_load_runs: loads_sql.OVERLAPPING_LOADS,
     landing.landing_manifest: landing_sql.MANIFEST,

@@ -19,7 +19,8 @@ from tillmart.sources.database import trial_database
         ("dormant_customers", "idle_days", 90),
         ("frequent_product_sets --min-support 1/50", "min_support", Fraction(1, 50)),
         ("incentive_restatement --rate 0.02", "rate", Decimal("0.02")),
-        ("publish_mart_snapshots --run-times 2025-01-01T06", "run_times", [datetime(2025, 1, 1, 6)]),
+        ("publish_mart_snapshots --run-times 2025-01-01", "run_times", [datetime(2025, 1, 1)]),
+        ("finalize_run --run-time 2025-01-01T06:30", "run_time", datetime(2025, 1, 1, 6, 30)),
     ],
 )
 def test_options_take_the_types_of_the_jobs_parameters(command, name, value):

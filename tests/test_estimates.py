@@ -30,8 +30,8 @@ def test_customer_estimates_are_within_five_percent_at_every_level(spark, tables
 
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, tables_dir):
-    found = {}
-    for store, month, *answer in estimates.approx_sale_amount_quantiles(spark, tables_dir).collect():
+    quantiles, found = estimates.approx_sale_amount_quantiles(spark, tables_dir), {}
+    for store, month, *answer in quantiles.collect():
         found.setdefault((store, month), []).append(answer)
     exact = connect(tables_dir).sql(
         """SELECT store_id, strftime(sales_date, '%Y-%m'), list(total_cost ORDER BY total_cost)
@@ -51,5 +51,6 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, tables_dir):
 
 
 def test_a_quantile_keeps_every_digit_of_a_huge_amount(spark, tables):
-    quantiles = estimates.approx_sale_amount_quantiles(spark, tables([sale("-9999999999999999.99")]))
-    assert rows(quantiles, "amount") == [("-9999999999999999.99",)] * 5
+    amount = "-9999999999999999.99"
+    quantiles = estimates.approx_sale_amount_quantiles(spark, tables([sale(amount)]))
+    assert rows(quantiles, "amount") == [(amount,)] * 5

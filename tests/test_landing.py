@@ -10,6 +10,7 @@ from tests.builders import HEADER, line, rows, sale
 from tests.compare import assert_same_rows
 from tillmart.errors import NoInputFilesError
 from tillmart.operators import deliveries
+from tillmart.operators.enrich import SALE_KEYS
 from tillmart.plans import landing, landing_sql
 from tillmart.sources.tables import Tables
 
@@ -112,7 +113,7 @@ def test_repair_recovers_only_what_needs_no_guess(spark, tables, output):
         sale(seller=3, store=3, day="2025-02-05", landed="2025-02-06"),
     ]
     recovered = landing.repair_quarantined_files(spark, tables(history, files), output)
-    assert rows(recovered, "total_cost", "customer_id", "store_id", "sales_person_id", "repairs") == [
+    assert rows(recovered, "total_cost", *SALE_KEYS, "repairs") == [
         ("1.00", 1, 1, 1, "suffix"),
         ("2.00", 1, 1, 1, "delimiter"),
         ("3.00", 1, 1, 1, "header_names"),

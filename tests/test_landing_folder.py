@@ -31,7 +31,7 @@ def test_lines_and_their_numbers_do_not_depend_on_the_byte_ranges(spark, tmp_pat
     (tmp_path / "crlf.csv").write_bytes("\r\n".join(lines).encode())
     zone = LandingFolder(spark, str(tmp_path), range_bytes)
     assert rows(zone.lines(zone.listing())) == [
-        (name, number, text) for name in ("crlf.csv", "lf.csv") for number, text in enumerate(lines, 1)
+        (name, *numbered) for name in ("crlf.csv", "lf.csv") for numbered in enumerate(lines, 1)
     ]
 
 

@@ -13,6 +13,7 @@ from tillmart.errors import (
     RunSupersededError,
 )
 from tillmart.functions.dates import epoch_ms
+from tillmart.jobs import rollup
 from tillmart.jobs.intake import ErrorLocation
 from tillmart.jobs.load import LoadPolicy, Locations, SalesLoad, published_sales
 from tillmart.operators.marts import CUSTOMER_MART, SALES_TEAM_MART
@@ -96,10 +97,16 @@ def test_each_day_loads_only_the_new_files_of_a_real_folder(spark, tables, tmp_p
     folder, landing = tables(), tmp_path / "landing"
     source = write_folder(landing, {"monday/till.csv": [HEADER, line("1")], "notes.txt": []})
     loads.daily_sales_load(spark, folder, output, MONDAY, source)
+    assert rows(loads.roll_up_customer_months(spark, output), "total_sales") == [("1.00",)]
+
     write_folder(landing, {"tuesday/till.csv": [HEADER, line("2")]})
     report = loads.daily_sales_load(spark, folder, output, TUESDAY, source)
     assert rows(report, "file_path", "was_in_flight") == [("tuesday/till.csv", False)]
     assert published(spark, Locations.under(output)) == ["1.00", "2.00"]
+    assert rows(loads.roll_up_customer_months(spark, output), "total_sales") == [("3.00",)]
+    assert rows(loads.roll_up_seller_months(spark, output)) == [
+        (1, 1, "Sam Head", "2025-04", "3.00", "0.03")
+    ]
 
 
 def test_a_load_without_an_accepted_file_quarantines_and_stops(spark, tables, output, locations):
@@ -151,6 +158,7 @@ def test_a_later_run_takes_over_and_the_earlier_one_can_no_longer_count(spark, n
     with pytest.raises(RunSupersededError):
         new_load(MONDAY).finish()
     assert published(spark, locations) == ["1.00", "2.00"]
+    assert rows(rollup.customer_months(spark, locations), "total_sales") == [("3.00",)]
 
 
 def test_a_live_run_keeps_its_files(spark, new_load, locations):

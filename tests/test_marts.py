@@ -22,11 +22,6 @@ HISTORY = [
 LATE = [sale("4.00", day="2025-02-06", store=2, landed="2025-02-15")] * 2
 
 
-def team_rows(spark, folder: str):
-    given = Tables(spark, folder)
-    return operators.sales_team_mart(given.sales, given.dimensions)
-
-
 def test_monthly_totals_are_exact_and_a_rerun_replaces_them(spark, tables, output):
     folder = tables(
         [sale("0.10")] * 3
@@ -67,9 +62,8 @@ def test_ties_all_win_and_halves_round_away_from_zero(spark, tables):
 
 
 def test_a_sale_landing_at_payroll_close_moves_the_incentive(spark, tables):
-    folder = tables(
-        [sale("100.00", landed="2025-03-02 23:59:59"), sale("200.00", seller=2, landed="2025-03-03")]
-    )
+    in_time = sale("100.00", seller=1, landed="2025-03-02 23:59:59")
+    folder = tables([in_time, sale("200.00", seller=2, landed="2025-03-03")])
     corrections = marts.incentive_restatement(spark, folder)
     assert rows(corrections, "sales_person_id", "adjustment") == [(1, "-1.00"), (2, "2.00")]
     assert marts.incentive_restatement(spark, folder, closing_day=4).isEmpty()
@@ -101,21 +95,21 @@ def test_the_statement_reads_only_its_month_of_a_replaced_mart(spark, tables, ou
 
 
 def test_late_rows_leave_stored_files_untouched_and_count_once(spark, tables, output):
-    mart, late = PartitionedMart(spark, output), team_rows(spark, tables(LATE))
-    mart.replace(team_rows(spark, tables(HISTORY)))
+    mart, late = PartitionedMart(spark, output), Tables(spark, tables(LATE))
+    mart.replace(Tables(spark, tables(HISTORY)).sales, late.dimensions)
     before = stored_files(output)
-    mart.add_batch(late, "week 7")
+    mart.add_batch(late.sales, late.dimensions, "week 7")
     after = stored_files(output)
     added = [str(Path(name).parent) for name, _ in after.items() ^ before.items()]
     assert added == ["sales_month=2025-02/store_id=2"]
-    mart.add_batch(late, "week 7")
+    mart.add_batch(late.sales, late.dimensions, "week 7")
     assert stored_files(output) == after
     assert mart.read_month("2025-02").count() == 3
     assert mart.read_month("1999-01").isEmpty()
 
 
 def test_a_batch_that_stopped_half_way_is_completed(spark, tables, output, monkeypatch):
-    mart, late = PartitionedMart(spark, output), team_rows(spark, tables(LATE))
+    mart, late = PartitionedMart(spark, output), Tables(spark, tables(LATE))
     write = partitioned.write_files
 
     def write_one_row(frame, *arguments, **named):
@@ -124,8 +118,8 @@ def test_a_batch_that_stopped_half_way_is_completed(spark, tables, output, monke
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(partitioned, "write_files", write_one_row)
-        mart.add_batch(late, "week 7")
-    mart.add_batch(late, "week 7")
+        mart.add_batch(late.sales, late.dimensions, "week 7")
+    mart.add_batch(late.sales, late.dimensions, "week 7")
     assert rows(mart.read(), "total_cost") == [("4.00",)] * 2
 
 

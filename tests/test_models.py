@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import odd_chain
 from tests.builders import rows, sale
@@ -61,10 +63,18 @@ def test_lapse_scores_rank_as_well_as_recency_and_are_calibrated(spark, data_dir
     assert found.lapse_probability.mean() == pytest.approx(found.lapsed.mean(), abs=0.1)
 
 
+def test_lapse_scores_work_in_a_session_that_has_observed_metrics(spark, data_dir):
+    # Such a session can't be serialized, so nothing sent to the executors may refer to it.
+    observing = spark.newSession()
+    observing.range(1).observe(Observation(), F.count("*")).collect()
+    assert estimates.customer_lapse_scores(observing, str(data_dir / "sf0.01")).collect()
+
+
 def test_recommendations_get_a_tenth_more_hits_than_best_sellers(spark, data_dir):
     tables_dir = str(data_dir / "sf0.1")
     database = connect(tables_dir)
-    database.from_arrow(estimates.product_recommendations(spark, tables_dir).toArrow()).create("ours")
+    recommended = estimates.product_recommendations(spark, tables_dir)
+    database.from_arrow(recommended.toArrow()).create("ours")
     [(hits, best_seller_hits, offers, best_seller_offers, owned)] = database.sql(
         """WITH purchases AS (
                SELECT DISTINCT customer_id, product_name, sales_date > '2024-12-31' AS later

@@ -7,6 +7,7 @@ import pytest
 from tillmart.jobs.intake import Delivery
 from tillmart.operators import enrich, marts
 from tillmart.plans import reports
+from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
 
 
@@ -33,6 +34,12 @@ def test_lines_are_parsed_and_enriched_without_shuffle_or_python(given, plan):
     assert not re.search("Exchange hashpartitioning|Python|Arrow", text)
 
 
+def test_lines_meet_a_huge_list_of_files_in_a_single_join(spark, given, plan, no_broadcast):
+    zone = LandingTables.at(spark, given.folder)
+    delivery = Delivery.fetch(zone, given.listing.where("size_bytes > 0"))
+    assert plan(delivery.parse()).count("Join [") == 1
+
+
 def test_the_monthly_mart_reads_five_columns_and_shuffles_only_totals(given, plan):
     text = plan(marts.customer_monthly(given.sales, given.dimensions))
     assert not re.search("product_name|payment_mode|landed_at|reviews", text)

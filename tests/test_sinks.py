@@ -1,13 +1,14 @@
-"""Snapshots and the log of committed steps."""
+"""Snapshots, merged totals and the log of committed steps."""
 
 from pathlib import Path
 
 import pytest
 
-from tests.builders import rows
+from tests.builders import frame, rows
 from tillmart.errors import MartExistsError
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sinks.steps import StepLog
+from tillmart.sinks.totals import MergedTotals, TotalsLayout
 
 
 @pytest.mark.parametrize(
@@ -37,6 +38,16 @@ def test_an_unfinished_snapshot_is_invisible_until_written_again(spark, output):
     assert rows(snapshots.read("id bigint")) == [(0,)]
 
 
+def test_a_merge_names_the_month_folders_it_has_replaced(spark, output):
+    layout = TotalsLayout("month string, sales bigint", ("month",), "month", ("sales",))
+    totals = MergedTotals(spark, output, layout)
+    totals.merge(frame(spark, layout.schema, [("2025-01", 1), ("2025-02", 2)]), "first")
+    totals.merge(frame(spark, layout.schema, [("2025-02", 3)]), "second")
+    assert rows(totals.read()) == [("2025-01", 1), ("2025-02", 5)]
+    [replaced] = totals.superseded_folders()
+    assert rows(spark.read.parquet(replaced)) == [(2,)]
+
+
 def test_a_step_that_loses_a_race_is_worked_out_again(spark, output):
     log, seen = StepLog(spark, output), []
 

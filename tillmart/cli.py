@@ -1,4 +1,4 @@
-"""The command line. Every job of `tillmart.plans` is a subcommand, and its parameters are options."""
+"""The command line: each job of `tillmart.plans` is a subcommand, each parameter an option."""
 
 import argparse
 import inspect
@@ -30,7 +30,7 @@ from tillmart.sources.database import Database
 
 log = logging.getLogger(__name__)
 
-JOB_MODULES = (loads, landing, ledger, marts, database, streams, quality, reports, estimates, samples)
+MODULES = (loads, landing, ledger, marts, database, streams, quality, reports, estimates, samples)
 # How to read the types that can't be built from their own text.
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Database: Path}
 
@@ -39,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a session, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")

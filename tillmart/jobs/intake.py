@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
@@ -29,7 +29,7 @@ class Delivery:
     @classmethod
     def fetch(cls, zone: LandingZone, listing: DataFrame) -> "Delivery":
         """Inspect the listed part of a landing zone."""
-        return cls.inspect(listing, zone.lines(listing))
+        return cls.inspect(listing, zone.lines(listing, allow_others=True))
 
     @property
     def zone(self) -> LandingZone:
@@ -41,21 +41,12 @@ class Delivery:
 
 
 class RoutedLines:
-    """Every data line of a delivery, parsed and joined once: published, unmatched or rejected.
-
-    ``match_counts`` are observed during that one pass, and logged.
-    """
+    """Every data line of a delivery, parsed and joined once: published, unmatched or rejected."""
 
     def __init__(self, parsed: DataFrame, dimensions: Dimensions):
-        counts = Observation()
-        lines = enrich_all(parsed, dimensions).observe(
-            counts,
-            F.expr("count_if(reason IS NULL) AS input_rows"),
-            F.expr("count_if(reason IS NULL AND matched) AS matched_rows"),
-        )
-        self._lines = stage(lines)
-        self.match_counts = MatchCounts(**counts.get)
-        self.match_counts.log()
+        if dimensions.need_shuffle():
+            parsed = stage(parsed)
+        self._lines = stage(enrich_all(parsed, dimensions))
 
     def enriched(self) -> DataFrame:
         return self._lines.where("reason IS NULL AND matched")
@@ -66,6 +57,10 @@ class RoutedLines:
     def rejected(self) -> DataFrame:
         return conform.refused_lines(self._lines)
 
+    def match_counts(self) -> MatchCounts:
+        sales = self._lines.where("reason IS NULL")
+        return MatchCounts(*sales.selectExpr("count(*)", "count_if(matched)").first())
+
     def outcomes(self, files: DataFrame) -> DataFrame:
         """The files, each with the number of its lines per outcome and its published total."""
         good, matched = F.isnull("reason"), F.col("matched")

@@ -169,6 +169,7 @@ class SalesLoad:
             ),
             lambda: self._errors.keep_lines(routed.rejected(), self._run_id),
             lambda: self._errors.keep_sales(routed.unmatched(), self._run_id),
+            lambda: routed.match_counts().log(),
         )
         files = (
             delivery.files.select(*DELIVERY, "file_name", "status")
@@ -215,8 +216,13 @@ def warn_if_in_flight(in_flight: DataFrame) -> None:
         log.warning("the last run failed: %d landed file name(s) are still in flight", names)
 
 
-def published_sales(spark: SparkSession, locations: Locations, mart: str) -> DataFrame:
-    """All rows that closed runs have published to a mart. At least one run must have closed."""
+def closed_snapshots(spark: SparkSession, locations: Locations, mart: str) -> dict[int, str]:
+    """The folders of a mart's snapshots that count, by run id from oldest to newest."""
     snapshots = Snapshots(spark, f"{locations.marts}/{mart}")
     closed = set(RunLedger(spark, locations.ledger).closed_runs())
-    return spark.read.parquet(*map(snapshots.path, closed.intersection(snapshots.numbers())))
+    return {run_id: snapshots.path(run_id) for run_id in snapshots.numbers() if run_id in closed}
+
+
+def published_sales(spark: SparkSession, locations: Locations, mart: str) -> DataFrame:
+    """All rows that closed runs have published to a mart. At least one run must have closed."""
+    return spark.read.parquet(*closed_snapshots(spark, locations, mart).values())

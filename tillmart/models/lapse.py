@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.workspace import cut_lineage
@@ -33,6 +33,19 @@ def _situations(visits: DataFrame, cutoffs: list[date], horizon: int) -> DataFra
     )
 
 
+def _fitted_probability(examples: DataFrame, horizon: int) -> Column:
+    """Fit a logistic regression to past situations, and return its formula as a column."""
+    recency = F.expr(f"least(recency_days, {3 * horizon}) / {horizon}")
+    features = [recency, F.sqrt(recency), F.log1p("recent_visits"), F.log1p("visits")]
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("int(lapsed) AS label")
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    weighted = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((feature * weight for feature, weight in weighted), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def lapse_scores(sales: DataFrame, customers: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """The probability that a customer buys nothing in the ``horizon`` days after ``cutoff``.
 
@@ -48,15 +61,9 @@ def lapse_scores(sales: DataFrame, customers: DataFrame, cutoff: date, horizon:
     situations = cut_lineage(
         _situations(visits, [earlier, cutoff], horizon).join(customers, "customer_id", "left_semi")
     )
-    recency = f"least(recency_days, {3 * horizon}) / {horizon}"
-    features = F.expr(f"array({recency}, sqrt({recency}), log1p(recent_visits), log1p(visits))")
-    situations = situations.withColumn("features", array_to_vector(features))
-    past = situations.where(F.col("cutoff") == earlier).withColumn("label", F.expr("int(lapsed)"))
-    present = situations.where(F.col("cutoff") == cutoff)
-
+    past, present = (situations.where(F.col("cutoff") == day) for day in (earlier, cutoff))
     if min(past.selectExpr("count_if(lapsed)", "count_if(NOT lapsed)").first()) >= MIN_EXAMPLES:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(past)
-        present, probability = model.transform(present), vector_to_array(F.col("probability"))[1]
+        probability = _fitted_probability(past, horizon)
     else:
         # The chance of no visit in one horizon, given the visits in the last, at a steady rate.
         probability = F.expr(f"pow(0.5, recent_visits + {horizon} / ({horizon} + recency_days))")

@@ -17,7 +17,7 @@ from tillmart.workspace import cut_lineage, stage
 
 TASTE_GROUPS = 32
 TASTE_DIMENSIONS = 4096
-# Each group's ranking counts the whole chain's taste as this many members, which steadies small ones.
+# A group's ranking counts the whole chain's taste as this many members, which steadies small ones.
 PRIOR_MEMBERS = 20
 
 
@@ -69,7 +69,8 @@ def recommend(owners: DataFrame, places: int, seed: int = 1) -> DataFrame:
     else:
         members = owners.withColumn("taste", F.lit(0))
     slot = f"bigint(rank) * {TASTE_GROUPS} + taste AS slot"
-    rankings = stage(_rankings(members, max(customers, 1)).selectExpr(slot, "product_name", "score"))
+    ranked = _rankings(members, max(customers, 1))
+    rankings = stage(ranked.selectExpr(slot, "product_name", "score"))
 
     # However the ranking falls, its first size(owned) + places entries hold enough new products.
     offers = members.selectExpr("*", f"explode(sequence(1, size(owned) + {places})) AS rank")

@@ -36,8 +36,8 @@ def layout_columns(names: str = "column_names") -> list[Column]:
 
 def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after ``header_line_no``, each with its file's row of ``layouts``."""
-    filled = use_idle_cores(lines.where(~csv.is_blank("line_text")), *SOURCE_LINE)
-    return lookup(filled, layouts, "file_path").where(F.col("line_no") > F.col("header_line_no"))
+    is_data = ~csv.is_blank("line_text") & (F.col("line_no") > F.col("header_line_no"))
+    return lookup(use_idle_cores(lines, *SOURCE_LINE), layouts, "file_path").where(is_data)
 
 
 def split_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillmart.errors import DuplicateKeyError
 from tillmart.functions import money
 from tillmart.operators.joins import lookup_summed, lookups
+from tillmart.operators.sizing import fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,10 @@ class Dimensions:
     def detail_columns(self) -> list[str]:
         return [name for table in self.details().values() for name in table.columns[1:]]
 
+    def need_shuffle(self) -> bool:
+        """Whether enriching shuffles the sales, because a table is too large to broadcast."""
+        return not all(map(fits_broadcast, self.details().values()))
+
     def require_unique_keys(self) -> None:
         """Stop before a repeated key multiplies sales."""
         labelled = [

@@ -41,10 +41,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     for salt in count():
         if merges and edges.isEmpty():
             break
+        lower = f"if(xxhash64({salt}, b) < xxhash64({salt}, node), b, node)"
         merged = stage(
             edges.groupBy(F.col("a").alias("node"))
             .agg(F.expr(f"min_by(b, xxhash64({salt}, b)) AS b"))
-            .selectExpr("node", f"if(xxhash64({salt}, b) < xxhash64({salt}, node), b, node) AS label")
+            .selectExpr("node", f"{lower} AS label")
         )
         merges.append(merged)
         for _ in range(2):

@@ -32,8 +32,9 @@ def lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
     """Join rows to several tables, each given under the name of the column it shares with them.
 
     A table that passes the size check is broadcast, and the rows stay where they are. Any other is
-    joined by shuffle, with the rows of hot keys spread over many tasks. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    joined by shuffle, with the rows of hot keys spread over many tasks. Finding those keys takes
+    one more pass over the key column, so stage rows that are costly to compute. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     hot_keys = frequent_values(rows, large, HOT_KEY_SHARE) if large else {}

@@ -1,5 +1,6 @@
 """The customer and sales-team marts: row by row, by day and by month, and the sales incentive."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money, text
 from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
 from tillmart.operators.joins import lookups
+from tillmart.operators.sizing import cluster_for_write
 from tillmart.schemas import TOTAL
 
 # The names under which the two row-level marts are published.
@@ -54,11 +56,19 @@ def sales_team_rows(enriched: DataFrame, *also: str) -> DataFrame:
 ROW_MARTS = {CUSTOMER_MART: customer_rows, SALES_TEAM_MART: sales_team_rows}
 
 
-def sales_team_mart(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The row-level sales-team mart on its own, which needs only the ids of the customers."""
+def sales_team_mart(
+    sales: DataFrame, dimensions: Dimensions, folders: Sequence[str] = ()
+) -> DataFrame:
+    """The row-level sales-team mart on its own, which needs only the ids of the customers.
+
+    For a write in ``folders``, the rows are clustered before names and addresses widen them.
+    """
+    rows = matched_sales(sales, dimensions, "customer_id")
+    if folders:
+        rows = cluster_for_write(rows.withColumn("sales_month", dates.month_start()), folders)
     details = dimensions.details()
     del details["customer_id"]
-    return sales_team_rows(lookups(matched_sales(sales, dimensions, "customer_id"), details))
+    return sales_team_rows(lookups(rows, details))
 
 
 def seller_export(mart: DataFrame) -> DataFrame:
@@ -80,6 +90,25 @@ def customer_monthly(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def roll_up_customer_rows(mart: DataFrame) -> DataFrame:
+    """`customer_monthly` from one snapshot of the row-level customer mart."""
+    return mart.groupBy(
+        "customer_id",
+        text.full_name().alias("full_name"),
+        "address",
+        "phone_number",
+        dates.month_key().alias("sales_date_month"),
+    ).agg(money.total().alias("total_sales"))
+
+
+def roll_up_sales_team_rows(mart: DataFrame) -> DataFrame:
+    """Each seller's name and total per store and month, from one snapshot of the row-level mart."""
+    name = text.full_name("sales_person_first_name", "sales_person_last_name")
+    return mart.groupBy("store_id", "sales_person_id", name.alias("full_name"), "sales_month").agg(
+        money.total().alias("total_sales")
+    )
+
+
 def customer_daily(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each customer's matched sales per day, beside the month's running and full totals."""
     month = Window.partitionBy("customer_id", "sales_month").orderBy("sales_date")
@@ -118,32 +147,33 @@ def _incentive(total: str, rate: Decimal, winning_ranks: int = 1) -> Column:
     return money.or_zero(F.when(_wins(total, winning_ranks), money.at_rate(F.col(total), rate)))
 
 
+def with_incentive(
+    seller_totals: DataFrame, rate: Decimal = INCENTIVE_RATE, winning_ranks: int = 1
+) -> DataFrame:
+    """Add the ``incentive`` that each seller's total of a store and month earns.
+
+    Sellers in the first ``winning_ranks`` ranks of their store and month get ``rate`` times their
+    total. Ties share a rank and are all paid in full; everyone else gets 0.
+    """
+    return seller_totals.withColumn("incentive", _incentive("total_sales", rate, winning_ranks))
+
+
 def sales_team_monthly(
     sales: DataFrame,
     dimensions: Dimensions,
     rate: Decimal = INCENTIVE_RATE,
     winning_ranks: int = 1,
 ) -> DataFrame:
-    """Each seller's total per store and month, and the incentive it earns.
-
-    Sellers in the first ``winning_ranks`` ranks of their store and month get ``rate`` times their
-    total. Ties share a rank and are all paid in full; everyone else gets 0.
-    """
+    """Each seller's name and total per store and month, `with_incentive`."""
     names = dimensions.sellers.select(
         F.col("id").alias("sales_person_id"), text.full_name().alias("full_name")
     )
-    return (
+    totals = (
         seller_monthly(sales, dimensions)
         .join(names, "sales_person_id")
-        .select(
-            "store_id",
-            "sales_person_id",
-            "full_name",
-            "sales_month",
-            "total_sales",
-            _incentive("total_sales", rate, winning_ranks).alias("incentive"),
-        )
+        .select("store_id", "sales_person_id", "full_name", "sales_month", "total_sales")
     )
+    return with_incentive(totals, rate, winning_ranks)
 
 
 def incentive_leaders(seller_totals: DataFrame, rate: Decimal = INCENTIVE_RATE) -> DataFrame:

@@ -1,5 +1,7 @@
 """Choices that depend on how large a table is, made from Spark's estimate without running a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Less input than this isn't worth a task of its own, even for costly work per row.
@@ -21,7 +23,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over the cores by a unique key. A large one is never shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // MIN_TASK_BYTES)
+    tasks = min(_cores(rows), size // MIN_TASK_BYTES)
     return rows.repartition(tasks, *key) if tasks > 2 * max(size // MIN_SPLIT_BYTES, 1) else rows
+
+
+def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together: a small folder gets one file, a hot one many tasks.
+
+    A rebalance would hand a small table to one task, though its cost lies in opening many files.
+    """
+    if estimated_bytes(rows) <= MIN_SPLIT_BYTES:
+        return rows.repartition(_cores(rows), *folders)
+    return rows.hint("rebalance", *folders)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,6 @@
 """Reports on stores and their sellers. Windows here run over totals, never over sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money, text
@@ -48,26 +48,42 @@ def daily_running_totals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 def subtotals(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Rows, customers and sales of the chain, each month, its stores and their sellers.
 
-    Sales are reduced to one row per seller, month and customer before the rollup multiplies them.
+    A distinct count would shuffle every customer once per level. Instead a customer's first row in
+    each group is marked. Marks add up like the other figures, so the rollup only sees sellers.
     """
-    levels = ("sales_month", "store_id", "sales_person_id")
-    month = dates.month_start().alias("sales_month")
-    per_customer = customer_totals(sales, dimensions, month, "store_id", "sales_person_id")
+    keys = ("sales_month", "store_id", "sales_person_id")
+    levels = {"chain": (), "month": keys[:1], "store": keys[:2], "seller": keys}
+
+    def is_first_in(group: tuple[str, ...]) -> Column:
+        member = F.struct("customer_id", *group)
+        previous = F.lag(member).over(Window.partitionBy("customer_id").orderBy(*keys))
+        return ~member.eqNullSafe(previous)
+
+    figures = [
+        F.sum("sale_rows").alias("sale_rows"),
+        money.total_or_zero("total_sales").alias("total_sales"),
+    ]
+    per_seller = (
+        customer_totals(sales, dimensions, dates.month_start().alias("sales_month"), *keys[1:])
+        .withColumns({level: is_first_in(group) for level, group in levels.items()})
+        .groupBy(*keys)
+        .agg(*figures, *(F.count_if(level).alias(level) for level in levels))
+    )
     # A rollup of nothing is empty; this row of no sales makes sure of the chain's row.
     no_sales = sales.sparkSession.sql("SELECT 0L AS sale_rows")
-    level = F.expr("decode(grouping_id(), 0, 'seller', 1, 'store', 3, 'month', 'chain')")
+    total_level = F.expr("decode(grouping_id(), 0, 'seller', 1, 'store', 3, 'month', 'chain')")
+    customers = [F.when(total_level == level, F.sum(level)) for level in levels]
     return (
-        per_customer.unionByName(no_sales, allowMissingColumns=True)
-        .rollup(*levels)
+        per_seller.unionByName(no_sales, allowMissingColumns=True)
+        .rollup(*keys)
         .agg(
-            level.alias("total_level"),
-            F.sum("sale_rows").alias("sale_rows"),
-            F.count_distinct("customer_id").alias("customers"),
-            money.total_or_zero("total_sales").alias("total_sales"),
+            total_level.alias("total_level"),
+            F.coalesce(*customers, F.lit(0)).alias("customers"),
+            *figures,
         )
         .where("sale_rows > 0 OR total_level = 'chain'")
         .withColumn("sales_month", dates.month_key("sales_month"))
-        .select("total_level", *levels, "sale_rows", "customers", "total_sales")
+        .select("total_level", *keys, "sale_rows", "customers", "total_sales")
     )
 
 

@@ -34,7 +34,8 @@ def approx_sale_amount_quantiles(
 
 def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Find the customers, stores, sellers and products that hold a large share of all rows."""
-    return estimates.heavy_keys(Tables(spark, tables_dir).sales, (*SALE_KEYS, "product_name"), share)
+    columns = (*SALE_KEYS, "product_name")
+    return estimates.heavy_keys(Tables(spark, tables_dir).sales, columns, share)
 
 
 def store_demand_forecast(
@@ -72,6 +73,8 @@ def product_recommendations(
     return recommend.recommend(owners, places)
 
 
-def product_price_elasticity(spark: SparkSession, tables_dir: str, min_sales: int = 30) -> DataFrame:
+def product_price_elasticity(
+    spark: SparkSession, tables_dir: str, min_sales: int = 30
+) -> DataFrame:
     """Fit for each product how the quantity per sale responds to the price charged."""
     return elasticity.price_elasticity(Tables(spark, tables_dir).sales, min_sales)

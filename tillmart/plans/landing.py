@@ -73,7 +73,8 @@ def rejected_sales_lines(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every malformed line of the accepted files with its reason, for senders to correct."""
-    parsed = stage(inspect_tables(Tables(spark, tables_dir)).parse().select(*conform.REJECT_COLUMNS))
+    delivery = inspect_tables(Tables(spark, tables_dir))
+    parsed = stage(delivery.parse().select(*conform.REJECT_COLUMNS))
     folder = output_folder(spark, output_dir)
     return store_table(conform.refused_lines(parsed), f"{folder}/rejected_lines")
 
@@ -127,7 +128,7 @@ def repair_quarantined_files(
     """
     tables = Tables(spark, tables_dir)
     delivery = inspect_tables(tables)
-    rejected_lines = delivery.zone.lines(manifest.rejected(delivery.files))
+    rejected_lines = stage(delivery.zone.lines(manifest.rejected(delivery.files)))
     parsed = stage(repair.repair_lines(rejected_lines, tables.sales))
     folder = output_folder(spark, output_dir)
     return _store_parsed(conform.good_sales(parsed, "repairs"), parsed, folder, "recovered_sales")

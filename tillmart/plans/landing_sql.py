@@ -10,7 +10,8 @@ RELATIVE_PATH = "regexp_replace(file_path, '^sales_data/', '')"
 
 def _fields(line: str) -> str:
     return f"""CASE WHEN regexp_full_match({line} || ',', '(?:{_FIELD})+') THEN [
-        CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END
+        CASE WHEN starts_with(f, '"')
+             THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END
         FOR f IN regexp_extract_all({line} || ',', '{_FIELD}', 1)] END"""
 
 

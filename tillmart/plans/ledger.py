@@ -100,8 +100,10 @@ def archive_done_files(
     moved = archive.files().join(
         archive.lines().groupBy("file_path", "batch").count(), ["file_path", "batch"], "left"
     )
-    stayed = staying.join(zone.lines(staying).groupBy("file_path").count(), "file_path", "left")
-    line_count = F.zeroifnull("count").alias("line_count")
-    return moved.select(
-        "file_path", F.col("stored_path").alias("current_path"), F.lit(True).alias("moved"), line_count
-    ).union(stayed.select("file_path", "file_path", F.lit(False), line_count))
+    stayed = staying.join(tables.lines.groupBy("file_path").count(), "file_path", "left")
+    return moved.unionByName(stayed, allowMissingColumns=True).select(
+        "file_path",
+        F.coalesce("stored_path", "file_path").alias("current_path"),
+        F.isnotnull("stored_path").alias("moved"),
+        F.zeroifnull("count").alias("line_count"),
+    )

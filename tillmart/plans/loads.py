@@ -1,12 +1,14 @@
 """Whole loads, from landed files to published marts."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
+from tillmart.jobs import rollup
 from tillmart.jobs.intake import ErrorLocation, RoutedLines
 from tillmart.jobs.load import LoadPolicy, Locations, SalesLoad, published_sales
 from tillmart.operators import manifest, marts
@@ -64,6 +66,35 @@ def daily_sales_load(
     )
 
 
+def roll_up_customer_months(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Merge the finished loads under a folder into its monthly customer table, each load once."""
+    return rollup.customer_months(spark, Locations.under(output_dir))
+
+
+def roll_up_seller_months(
+    spark: SparkSession,
+    output_dir: str,
+    rate: Decimal = marts.INCENTIVE_RATE,
+    winning_ranks: int = 1,
+) -> DataFrame:
+    """Merge the finished loads under a folder into its monthly seller totals; add the incentive."""
+    totals = rollup.seller_months(spark, Locations.under(output_dir))
+    return marts.with_incentive(totals, rate, winning_ranks)
+
+
+def files_to_customer_months(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    source_dir: str | None = None,
+) -> DataFrame:
+    """Run the daily load, then merge what it published into the monthly customer table."""
+    folder = output_folder(spark, output_dir)
+    daily_sales_load(spark, tables_dir, folder, run_time, source_dir)
+    return roll_up_customer_months(spark, folder)
+
+
 def _files_to_mart(
     tables: Tables, mart: str, folder: str, run_time: datetime | None, data_format: str, mode: str
 ) -> DataFrame:
@@ -83,6 +114,7 @@ def _files_to_mart(
         lambda: snapshots.publish(rows, run_id, mode=mode),
         lambda: errors.keep_lines(routed.rejected(), run_id),
         lambda: errors.keep_sales(routed.unmatched(), run_id),
+        lambda: routed.match_counts().log(),
     )
     return snapshots.latest(rows.schema, up_to=run_id)
 

@@ -2,7 +2,14 @@
 
 from tillmart.plans.landing_sql import LANDED
 from tillmart.plans.ledger_sql import LATEST_ATTEMPTS
-from tillmart.plans.marts_sql import CUSTOMER_ROW, SALES_TEAM_ROW, SUM_OR_ZERO, WITH_DIMENSIONS
+from tillmart.plans.marts_sql import (
+    CUSTOMER_ROW,
+    MONTH,
+    SALES_TEAM_ROW,
+    SUM,
+    SUM_OR_ZERO,
+    WITH_DIMENSIONS,
+)
 
 # Defines `outcomes`: every file, with what loading it would give and its latest ledger status.
 _OUTCOMES = f"""{LANDED}, published AS (
@@ -30,6 +37,12 @@ LANDED_CUSTOMER_ROWS = f"{LANDED} SELECT {CUSTOMER_ROW} FROM conformed {WITH_DIM
 
 LANDED_SALES_TEAM_ROWS = f"{LANDED} SELECT {SALES_TEAM_ROW} FROM conformed {WITH_DIMENSIONS}"
 
+LANDED_CUSTOMER_MONTHS = f"""{LANDED}
+SELECT s.customer_id, c.first_name || ' ' || c.last_name AS full_name, c.address, c.phone_number,
+       {MONTH} AS sales_date_month, {SUM} AS total_sales
+FROM conformed {WITH_DIMENSIONS} GROUP BY ALL
+"""
+
 RESUMED_LOAD = f"""{_OUTCOMES}
 SELECT file_path,
        CASE WHEN done THEN 'skip' WHEN latest_id IS NULL THEN 'load' ELSE 'reprocess' END AS action,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
 from tillmart.operators import audits, enrich, marts, stores
-from tillmart.operators.sizing import fits_broadcast
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import store_table
 from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
@@ -102,7 +101,7 @@ def mart_reconciliation(
 def _build_partitioned(tables: Tables, sales: DataFrame, output_dir: str | None) -> PartitionedMart:
     folder = output_folder(tables.spark, output_dir)
     mart = PartitionedMart(tables.spark, f"{folder}/sales_team_by_month")
-    mart.replace(marts.sales_team_mart(sales, tables.dimensions))
+    mart.replace(sales, tables.dimensions)
     return mart
 
 
@@ -139,7 +138,7 @@ def late_partition_refresh(
     tables = Tables(spark, tables_dir)
     known, late, batch = _split_at(tables.sales, cutoff)
     mart = _build_partitioned(tables, known, output_dir)
-    mart.add_batch(marts.sales_team_mart(late, tables.dimensions), batch)
+    mart.add_batch(late, tables.dimensions, batch)
     added = F.col("load_batch") == batch
     return (
         mart.read_with_batches()
@@ -189,8 +188,8 @@ def publish_mart_snapshots(
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
     sales = tables.sales.select(*enrich.SALE_KEYS, "sales_date", "total_cost", "landed_at")
     enriched = enrich.enrich(sales, tables.dimensions)
-    if not fits_broadcast(tables.customers):
-        # The join shuffles the sales, so it is done once and not once per snapshot.
+    if tables.dimensions.need_shuffle():
+        # Shuffle once, and not once per snapshot.
         enriched = stage(enriched)
     snapshots = {mart: Snapshots(spark, f"{folder}/{mart}") for mart in marts.ROW_MARTS}
 

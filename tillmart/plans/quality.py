@@ -48,7 +48,9 @@ def sales_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.column_profile(Tables(spark, tables_dir).sales)
 
 
-def late_arrival_report(spark: SparkSession, tables_dir: str, late_after_days: int = 1) -> DataFrame:
+def late_arrival_report(
+    spark: SparkSession, tables_dir: str, late_after_days: int = 1
+) -> DataFrame:
     """Measure how late each store's sales arrive, to tell when a month's totals can be trusted."""
     return audits.late_arrivals(Tables(spark, tables_dir).sales, late_after_days)
 

@@ -128,6 +128,12 @@ DATE_BREACHES = " UNION ALL ".join(
             "<",
             "joining_date",
         ),
-        ("after_product_expiry", "id", f"{_CATALOGUE} d ON name = product_name", ">", "expiry_date"),
+        (
+            "after_product_expiry",
+            "id",
+            f"{_CATALOGUE} d ON name = product_name",
+            ">",
+            "expiry_date",
+        ),
     )
 )

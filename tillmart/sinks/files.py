@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillmart.operators.sizing import cluster_for_write
+
 # RFC 4180 with a header, and no trimming, so that text survives the round trip.
 _CSV = {
     "header": "true",
@@ -25,14 +27,14 @@ def write_files(
     data_format: str = "parquet",
     mode: str = "overwrite",
     folders: Sequence[str] = (),
+    clustered: bool = False,
 ) -> None:
     """Write a frame, in nested folders by the ``folders`` columns if any. Failures are raised.
 
-    Rows are rebalanced by folder first: a small folder gets one file, and a hot one is split over
-    many tasks and files.
+    ``clustered`` says that the rows have been through `cluster_for_write` already.
     """
-    if folders:
-        frame = frame.hint("rebalance", *folders)
+    if folders and not clustered:
+        frame = cluster_for_write(frame, folders)
     (
         frame.write.format(data_format)
         .mode(mode)

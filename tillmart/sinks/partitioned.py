@@ -5,6 +5,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.operators.enrich import Dimensions
+from tillmart.operators.marts import sales_team_mart
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import read_files, write_files
 from tillmart.storage import Folder
@@ -29,12 +31,12 @@ class PartitionedMart:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole mart."""
-        self._write(rows, FULL_BUILD, "overwrite")
+    def replace(self, sales: DataFrame, dimensions: Dimensions) -> None:
+        """Build the whole mart anew from these sales."""
+        self._write(sales_team_mart(sales, dimensions, FOLDERS), FULL_BUILD, "overwrite")
 
-    def add_batch(self, rows: DataFrame, batch: str) -> None:
-        """Add late rows as new files in their folders. No stored file is read or rewritten.
+    def add_batch(self, sales: DataFrame, dimensions: Dimensions, batch: str) -> None:
+        """Add late sales as new files in their folders. No stored file is read or rewritten.
 
         A batch that was completed before adds nothing. Only after an attempt that stopped half way
         is the mart searched for the batch's rows, so that just the missing ones are added.
@@ -42,6 +44,7 @@ class PartitionedMart:
         progress = self._folder.child(f"_batches/{quote(batch, safe='')}")
         if progress.child("complete").exists():
             return
+        rows = sales_team_mart(sales, dimensions, FOLDERS)
         if progress.exists():
             stored = self.read_with_batches().where(F.col("load_batch") == batch)
             rows = rows.exceptAll(stored.select(*rows.columns))
@@ -63,4 +66,4 @@ class PartitionedMart:
 
     def _write(self, rows: DataFrame, batch: str, mode: str) -> None:
         labelled = rows.withColumn("load_batch", F.lit(batch))
-        write_files(labelled, self._folder.path, mode=mode, folders=FOLDERS)
+        write_files(labelled, self._folder.path, mode=mode, folders=FOLDERS, clustered=True)

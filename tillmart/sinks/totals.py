@@ -68,6 +68,10 @@ class MergedTotals:
 
         self._log.apply(batch, write)
 
+    def batches(self) -> list[str]:
+        """The names of the batches merged so far."""
+        return [step.name for step in self._log.steps()]
+
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self._read(self._log.steps()).drop("first_batch", "last_batch")

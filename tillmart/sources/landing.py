@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import paths
 from tillmart.operators.joins import lookup
+from tillmart.operators.sizing import fits_broadcast
 from tillmart.sources import file_tasks
 from tillmart.sources.tables import Tables
 from tillmart.storage import Folder
@@ -25,8 +26,11 @@ class LandingZone(Protocol):
     def listing(self) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of all that has landed."""
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """``file_path``, ``line_no`` and ``line_text`` of the given rows of the listing."""
+    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line_text`` of the given rows of the listing.
+
+        With ``allow_others``, lines of other files stay in where removing them takes a shuffle.
+        """
 
 
 class LandingTables:
@@ -44,8 +48,11 @@ class LandingTables:
     def listing(self) -> DataFrame:
         return self._listing
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        return lookup(self._lines, files.select("file_path"), "file_path", "left_semi")
+    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
+        wanted = files.select("file_path")
+        if allow_others and (files is self._listing or not fits_broadcast(wanted)):
+            return self._lines
+        return lookup(self._lines, wanted, "file_path", "left_semi")
 
 
 class LandingFolder:
@@ -67,7 +74,7 @@ class LandingFolder:
             pending = folders.count()
         return reduce(DataFrame.union, levels)
 
-    def lines(self, files: DataFrame) -> DataFrame:
+    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
         """The lines without their LF or CRLF, read once and staged. Other bytes are unchanged."""
         starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self._range_bytes))
         ranges = (
@@ -103,8 +110,8 @@ class LandingFolder:
         inner, size = ranges.where("stop < size_bytes"), inner_count * self._range_bytes
         counts = self._run(file_tasks.count_lines, file_tasks.LINE_COUNT, inner, inner_count, size)
         so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("start"))
-        next_start = F.col("start") + self._range_bytes
-        offsets = counts.select("file_path", next_start.alias("start"), so_far.alias("lines_before"))
+        next_start = (F.col("start") + self._range_bytes).alias("start")
+        offsets = counts.select("file_path", next_start, so_far.alias("lines_before"))
         return ranges.join(offsets, ["file_path", "start"], "left").fillna({"lines_before": 0})
 
     def _run(self, task, schema: str, work: DataFrame, rows: int, size: int = 0) -> DataFrame:

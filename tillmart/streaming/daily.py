@@ -79,7 +79,7 @@ class StoreDailyStream(StreamJob):
         query = super().catch_up(source)
         states = [state for batch in query.recentProgress for state in batch.stateOperators]
         if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderDeliveryError(f"{dropped} timely sales came after their days had closed")
+            raise OutOfOrderDeliveryError(f"{dropped} timely sales came after their days closed")
         return query
 
     def table(self) -> DataFrame:
