@@ -47,6 +47,7 @@ STATED_RESULTS = {
     marts.enrich_sales: marts_sql.ENRICHED_SALES,
     marts.customer_monthly_mart: marts_sql.CUSTOMER_MONTHS,
     marts.customer_daily_mart: marts_sql.CUSTOMER_DAYS,
+    marts.customer_month_shares: marts_sql.CUSTOMER_MONTH_SHARES,
     marts.sales_team_incentive_mart: marts_sql.SELLER_INCENTIVES,
     marts.incentive_restatement: marts_sql.INCENTIVE_CORRECTIONS,
     marts.mart_reconciliation: marts_sql.RECONCILIATION,

@@ -17,6 +17,9 @@ from tillmart.sources.database import trial_database
     [
         ("dormant_customers --as-of 2025-01-31", "as_of", date(2025, 1, 31)),
         ("dormant_customers", "idle_days", 90),
+        ("daily_sales_load --no-reload-done", "reload_done", False),
+        ("daily_sales_load --in-flight fail", "in_flight", "fail"),
+        ("daily_sales_load --lease-hours 1.5", "lease_hours", 1.5),
         ("frequent_product_sets --min-support 1/50", "min_support", Fraction(1, 50)),
         ("incentive_restatement --rate 0.02", "rate", Decimal("0.02")),
         ("publish_mart_snapshots --run-times 2025-01-01", "run_times", [datetime(2025, 1, 1)]),

@@ -16,6 +16,7 @@ from tillmart.functions.dates import epoch_ms
 from tillmart.jobs import rollup
 from tillmart.jobs.intake import ErrorLocation
 from tillmart.jobs.load import LoadPolicy, Locations, SalesLoad, published_sales
+from tillmart.operators import manifest
 from tillmart.operators.marts import CUSTOMER_MART, SALES_TEAM_MART
 from tillmart.plans import loads
 from tillmart.plans.ledger import stored_ledger
@@ -54,6 +55,29 @@ def new_load(spark, tables, locations):
     return make
 
 
+@pytest.fixture
+def fail_at(new_load, monkeypatch):
+    """Starts Monday's run and makes it fail on a call of a method."""
+
+    def run(owner: type, method: str, when=lambda instance: True) -> None:
+        original = getattr(owner, method)
+
+        def failing(instance, *arguments, **named):
+            if when(instance):
+                raise OSError("storage is down")
+            return original(instance, *arguments, **named)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+            patch.setattr(owner, method, failing)
+            new_load(MONDAY).run()
+
+    return run
+
+
+def is_sales_team_mart(snapshots: Snapshots) -> bool:
+    return SALES_TEAM_MART in snapshots.path(0)
+
+
 def published(spark, locations: Locations) -> list[str]:
     """The amounts in the marts, which must agree."""
     customers, team = (
@@ -122,23 +146,9 @@ def test_a_repeated_dimension_key_stops_the_load(spark, tables):
         loads.daily_sales_load(spark, tables(files=FILES, dim_store=twice))
 
 
-def test_a_run_that_fails_at_step_after_step_still_publishes_once(
-    spark, new_load, locations, monkeypatch
-):
-    def fail_at(owner: type, method: str, when=lambda *arguments: True) -> None:
-        original = getattr(owner, method)
-
-        def failing(*arguments, **named):
-            if when(*arguments):
-                raise OSError("storage is down")
-            return original(*arguments, **named)
-
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
-            patch.setattr(owner, method, failing)
-            new_load(MONDAY).run()
-
+def test_a_run_that_fails_step_after_step_still_publishes_once(spark, new_load, fail_at, locations):
     ledger = RunLedger(spark, locations.ledger)
-    fail_at(Snapshots, "publish", lambda snapshots, *_: SALES_TEAM_MART in snapshots.path(0))
+    fail_at(Snapshots, "publish", is_sales_team_mart)
     with pytest.raises(RunNotPublishedError):
         new_load(MONDAY).finish()
     fail_at(RunLedger, "close_run")
@@ -161,6 +171,28 @@ def test_a_later_run_takes_over_and_the_earlier_one_can_no_longer_count(spark, n
     assert rows(rollup.customer_months(spark, locations), "total_sales") == [("3.00",)]
 
 
+def test_a_half_published_run_cannot_be_revived_after_a_takeover(
+    spark, new_load, fail_at, locations
+):
+    fail_at(Snapshots, "publish", is_sales_team_mart)
+    new_load(TUESDAY).run()
+    with pytest.raises(RunSupersededError):
+        new_load(MONDAY).run()
+    assert published(spark, locations) == ["1.00", "2.00"]
+
+
+def test_files_that_a_rival_finishes_after_they_were_listed_are_left_alone(
+    spark, new_load, locations, monkeypatch
+):
+    def let_rival_finish(files):
+        monkeypatch.undo()
+        new_load(MONDAY, reload_done=True).run()
+
+    monkeypatch.setattr(manifest, "require_accepted", let_rival_finish)
+    new_load(TUESDAY, reload_done=True).run()
+    assert published(spark, locations) == ["1.00", "2.00", "3.00"]
+
+
 def test_a_live_run_keeps_its_files(spark, new_load, locations):
     lease = timedelta(hours=12)
     new_load(MONDAY, lease=lease).publish()

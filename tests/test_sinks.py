@@ -45,7 +45,7 @@ def test_a_merge_names_the_month_folders_it_has_replaced(spark, output):
     totals.merge(frame(spark, layout.schema, [("2025-02", 3)]), "second")
     assert rows(totals.read()) == [("2025-01", 1), ("2025-02", 5)]
     [replaced] = totals.superseded_folders()
-    assert rows(spark.read.parquet(replaced)) == [(2,)]
+    assert rows(spark.read.parquet(replaced)) == [(2, "first", "first")]
 
 
 def test_a_step_that_loses_a_race_is_worked_out_again(spark, output):

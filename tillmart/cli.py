@@ -7,7 +7,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from typing import get_args, get_origin
+from types import UnionType
+from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,6 @@ from tillmart.sources.database import Database
 log = logging.getLogger(__name__)
 
 MODULES = (loads, landing, ledger, marts, database, streams, quality, reports, estimates, samples)
-# How to read the types that can't be built from their own text.
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Database: Path}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -62,21 +61,28 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Add a parameter annotated ``T``, ``T | None`` or ``Sequence[T]``."""
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    required = parameter.default is parameter.empty
-    if kind is Database:
-        about = 'JSON file with the JDBC "url" and the connection "properties"'
-    else:
-        about = None if required or parameter.default is None else "default: %(default)s"
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_READERS.get(kind, kind),
-        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-        required=required,
-        default=None if required else parameter.default,
-        help=about,
-    )
+    settings = _reading(parameter.annotation)
+    if parameter.default is parameter.empty:
+        settings["required"] = True
+    elif parameter.default is not None:
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+
+
+def _reading(annotation: Any) -> dict[str, Any]:
+    """The settings with which `argparse` reads a value of an annotated type."""
+    origin, arguments = get_origin(annotation), get_args(annotation)
+    if origin is Literal:
+        return {"choices": arguments}
+    if origin is Sequence:
+        return {"nargs": "+", **_reading(arguments[0])}
+    if origin is UnionType:
+        return _reading(arguments[0])
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if annotation is Database:
+        return {"type": Path, "help": 'JSON file with the JDBC "url" and connection "properties"'}
+    return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -22,7 +22,7 @@ class RunNotPublishedError(TillmartError):
 
 
 class RunSupersededError(TillmartError):
-    """A later run has taken over files of this run, so this run must not count."""
+    """Files of this run are gone or taken over by a later run, so this run must not count."""
 
 
 class DuplicateKeyError(TillmartError):

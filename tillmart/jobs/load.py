@@ -10,12 +10,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.errors import FilesInFlightError, RunNotPublishedError
+from tillmart.errors import FilesInFlightError, RunNotPublishedError, RunSupersededError
 from tillmart.functions import dates, paths
 from tillmart.jobs.intake import Delivery, ErrorLocation, RoutedLines
 from tillmart.operators import conform, ledger, manifest
@@ -30,6 +30,8 @@ from tillmart.workspace import side_by_side, staging_scope
 
 log = logging.getLogger(__name__)
 
+InFlightPolicy = Literal["reprocess", "skip", "fail"]
+
 REPORT = (
     f"{TABLES['landing_files']}, file_name string, status string, action string, "
     "was_in_flight boolean, loaded boolean, rejected_rows bigint, unmatched_rows bigint, "
@@ -69,14 +71,14 @@ class LoadPolicy:
         trace_files: add the source ``file_path`` to the rows of both marts.
     """
 
-    in_flight: Literal["reprocess", "skip", "fail"] = "reprocess"
+    in_flight: InFlightPolicy = "reprocess"
     reload_done: bool = False
     lease: timedelta | None = None
     require_files: bool = True
     trace_files: bool = False
 
     def __post_init__(self):
-        if self.in_flight not in ("reprocess", "skip", "fail"):
+        if self.in_flight not in get_args(InFlightPolicy):
             raise ValueError(f"unknown policy for files in flight: {self.in_flight!r}")
 
 
@@ -115,7 +117,7 @@ class SalesLoad:
         """Check the landed files, open them in the ledger and publish both marts."""
         if self._run_id in self._reports.numbers():
             return
-        self._archive_closed_runs()
+        settled = self._archive_closed_runs()
         listing = self._new_files()
         delivery, _, _ = side_by_side(
             self._spark,
@@ -126,7 +128,7 @@ class SalesLoad:
         _, report = side_by_side(
             self._spark,
             lambda: self._errors.keep_files(delivery, self._run_id),
-            lambda: self._load(delivery),
+            lambda: self._load(delivery, self._open(delivery.files, settled)),
         )
         # The report is written last: it is the proof that everything else has been.
         self._reports.publish(report, self._run_id)
@@ -152,12 +154,20 @@ class SalesLoad:
         found = self._ledger.rows_before(self._run_time)
         warn_if_in_flight(ledger.in_flight_files(found, self._not_leased(listing, found)))
 
-    def _load(self, delivery: Delivery) -> DataFrame:
-        """Open, conform and publish the run's files. Returns the report, not yet written."""
-        if self._policy.require_files:
-            manifest.require_accepted(delivery.files)
-        self._ledger.open_run(self._run_time, partial(self._choose_files, delivery.files))
+    def _open(self, files: DataFrame, settled: set[int]) -> DataFrame:
+        """Open the run in the ledger, unless it is resumed. Returns the paths of its files."""
+        resumed = self._ledger.has_run(self._run_time)
+        if not resumed:
+            if self._policy.require_files:
+                manifest.require_accepted(files)
+            self._ledger.open_run(self._run_time, partial(self._choose_files, files, settled))
         opened = self._ledger.run_rows(self._run_time).select("file_path")
+        if resumed and not opened.subtract(manifest.accepted(files).select("file_path")).isEmpty():
+            raise RunSupersededError(f"files of run {self._run_id} have left the landing zone")
+        return opened
+
+    def _load(self, delivery: Delivery, opened: DataFrame) -> DataFrame:
+        """Conform and publish the opened files. Returns the report, not yet written."""
         own_files = delivery.files.join(opened, "file_path", "left_semi")
         routed = RoutedLines(conform.parse_lines(own_files, delivery.lines), self._dimensions)
         trace = ["file_path"] if self._policy.trace_files else []
@@ -188,10 +198,19 @@ class SalesLoad:
         )
         return files.join(held, "file_path", "left_anti")
 
-    def _choose_files(self, files: DataFrame, ledger_rows: DataFrame) -> DataFrame:
-        """The accepted files that the policy lets this run take, given the ledger."""
+    def _choose_files(
+        self, files: DataFrame, settled: set[int], ledger_rows: DataFrame
+    ) -> DataFrame:
+        """The accepted files that the policy lets this run take, given the ledger.
+
+        The files of the ``settled`` runs were archived before this run listed its own. Those of a
+        run that has closed since are still in the listing, and no policy may load them again.
+        """
         policy = self._policy
         free = self._not_leased(manifest.accepted(files), ledger_rows)
+        if just_closed := set(self._ledger.closed_runs()) - settled:
+            theirs = ledger_rows.where(F.col("run_id").isin(just_closed))
+            free = free.join(theirs, "file_path", "left_anti")
         if policy.in_flight == "reprocess" and policy.reload_done:
             return free
         files = ledger.with_history(free, ledger_rows)
@@ -200,14 +219,15 @@ class SalesLoad:
         takes = {"load": True, "reprocess": policy.in_flight != "skip", "skip": policy.reload_done}
         return files.where(F.col("action").isin([action for action in takes if takes[action]]))
 
-    def _archive_closed_runs(self) -> None:
-        """Archive the files of every closed run, also of one that stopped just before doing so."""
+    def _archive_closed_runs(self) -> set[int]:
+        """Archive what any closed run has loaded and not yet archived. Returns the runs' ids."""
+        closed = set(self._ledger.closed_runs())
         archived = self._archive.batches()
-        published = self._reports.numbers()
-        for run_id in self._ledger.closed_runs():
-            if run_id in published and str(run_id) not in archived:
+        for run_id in self._reports.numbers():
+            if run_id in closed and str(run_id) not in archived:
                 loaded = self._reports.read(REPORT, [run_id]).where("loaded")
                 self._archive.put(self._source, loaded.select(*DELIVERY), str(run_id))
+        return closed
 
 
 def warn_if_in_flight(in_flight: DataFrame) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money, text
 from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
-from tillmart.operators.joins import lookups
+from tillmart.operators.joins import lookup, lookups
 from tillmart.operators.sizing import cluster_for_write
 from tillmart.schemas import TOTAL
+from tillmart.workspace import stage
 
 # The names under which the two row-level marts are published.
 CUSTOMER_MART = "customer_data_mart"
@@ -128,6 +129,27 @@ def customer_daily(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def with_customer_month_total(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each matched sale beside all that its customer spent that month, and its share of that.
+
+    A window over customer and month would put the walk-in account's whole month in one task. The
+    totals are summed apart instead and joined back.
+    """
+    key = F.concat_ws("/", "customer_id", "month").alias("customer_month")
+    totals = customer_totals(sales, dimensions, dates.sale_month())
+    month_totals = stage(totals.select(key, F.col("total_sales").alias("month_total")))
+    staffed = matched_sales(sales, dimensions, "store_id", "sales_person_id")
+    keyed = staffed.select("*", dates.sale_month()).select("*", key)
+    return lookup(keyed, month_totals, "customer_month").select(
+        "customer_id",
+        "sales_date",
+        "total_cost",
+        dates.month_key().alias("sales_date_month"),
+        "month_total",
+        money.ratio(F.col("total_cost"), F.col("month_total")).alias("month_share"),
+    )
+
+
 def seller_monthly(sales: DataFrame, dimensions: Dimensions, *splits: Column) -> DataFrame:
     """``total_sales`` of matched sales per store, month and seller, and any further ``splits``."""
     groups = ("store_id", dates.month_start().alias("sales_month"), "sales_person_id", *splits)

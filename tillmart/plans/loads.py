@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money
 from tillmart.jobs import rollup
 from tillmart.jobs.intake import ErrorLocation, RoutedLines
-from tillmart.jobs.load import LoadPolicy, Locations, SalesLoad, published_sales
+from tillmart.jobs.load import InFlightPolicy, LoadPolicy, Locations, SalesLoad, published_sales
 from tillmart.operators import manifest, marts
 from tillmart.operators.joins import lookup
 from tillmart.plans.landing import inspect_tables
@@ -29,18 +29,24 @@ def daily_sales_load(
     output_dir: str | None = None,
     run_time: datetime | None = None,
     source_dir: str | None = None,
+    *,
     error_dir: str | None = None,
     processed_dir: str | None = None,
     ledger_dir: str | None = None,
     marts_dir: str | None = None,
     database: Database | None = None,
+    in_flight: InFlightPolicy = "reprocess",
+    reload_done: bool = True,
+    lease_hours: float | None = None,
 ) -> DataFrame:
     """Take landed files to both published marts, and report what became of each file.
 
     Files come from the real folder ``source_dir`` if one is given, else from the landing tables,
     and the dimensions likewise from ``database``. Locations that aren't given lie under
-    ``output_dir``. Every accepted file is loaded, whatever the ledger says; files in flight only
-    raise a warning. To complete a run that stopped, pass its ``run_time`` again.
+    ``output_dir``. To complete a run that stopped, pass its ``run_time`` again.
+
+    By default every accepted file is loaded, whatever the ledger says, and files in flight only
+    raise a warning. ``in_flight``, ``reload_done`` and ``lease_hours`` set another `LoadPolicy`.
     """
     tables = Tables(spark, tables_dir)
     default = Locations.under(output_folder(spark, output_dir))
@@ -53,7 +59,8 @@ def daily_sales_load(
     source = LandingFolder(spark, source_dir) if source_dir else LandingTables.at(spark, tables_dir)
     dimensions = extract_dimensions(database) if database else tables.dimensions
     stored_ledger(tables, locations)
-    policy = LoadPolicy(reload_done=True)
+    lease = None if lease_hours is None else timedelta(hours=lease_hours)
+    policy = LoadPolicy(in_flight, reload_done, lease)
     load = SalesLoad(spark, source, dimensions, locations, run_time or dates.now(), policy)
     return load.run().select(
         "file_path",
@@ -160,7 +167,7 @@ def resume_interrupted_load(
     tables_dir: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
-    in_flight: str = "reprocess",
+    in_flight: InFlightPolicy = "reprocess",
 ) -> DataFrame:
     """Load the files not yet done, stop before closing the ledger, and restart from stored state.
 

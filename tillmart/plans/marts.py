@@ -61,6 +61,12 @@ def customer_daily_mart(
     return store_table(daily, f"{folder}/customer_daily", folders=["sales_month"])
 
 
+def customer_month_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show each sale beside its customer's monthly total, to trace a total back to its sales."""
+    tables = Tables(spark, tables_dir)
+    return marts.with_customer_month_total(tables.sales, tables.dimensions)
+
+
 def sales_team_incentive_mart(
     spark: SparkSession,
     tables_dir: str,

@@ -60,6 +60,13 @@ WINDOW one_day AS (PARTITION BY customer_id, sales_date),
        one_month AS (PARTITION BY customer_id, sales_month)
 """
 
+CUSTOMER_MONTH_SHARES = f"""{MATCHED}
+SELECT customer_id, sales_date, total_cost, sales_month AS sales_date_month,
+       (sum(total_cost) OVER (PARTITION BY customer_id, sales_month))::DECIMAL(28,2) AS month_total,
+       total_cost::DOUBLE / nullif(month_total, 0) AS month_share
+FROM matched
+"""
+
 SELLER_INCENTIVES = f"""{MATCHED}, totals AS (
     SELECT store_id, sales_person_id, seller_name AS full_name, sales_month, {SUM} AS total_sales
     FROM matched GROUP BY ALL

@@ -47,6 +47,11 @@ class RunLedger:
         opening = self._opening(steps, run_time)
         return self._state(steps[opening : opening + 1])
 
+    def has_run(self, run_time: datetime) -> bool:
+        """Whether a run has been opened."""
+        steps = self._log.steps()
+        return self._opening(steps, run_time) < len(steps)
+
     def closed_runs(self) -> list[int]:
         """The ids of the runs that have finished."""
         names = (step.name.partition(" ") for step in self._log.steps())
