@@ -79,6 +79,25 @@ def test_records_and_copies_are_found_across_blocks_of_lines(spark, odd_tables):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (landing.conform_sales_files_lenient, landing_sql.LENIENT_SALES),
+        (landing.rejoin_multiline_records, landing_sql.MULTILINE_RECORDS),
+        (landing.duplicate_file_deliveries, landing_sql.REPEATED_FILES),
+    ],
+    ids=["sales", "records", "copies"],
+)
+def test_only_the_order_of_line_numbers_matters(spark, tables, job, sql):
+    spaced_out = [
+        (path, (number - 2) * 40_000 + start, text)
+        for start, (path, lines) in enumerate(odd_chain.FILES.items())
+        for number, text in enumerate(lines)
+    ]
+    folder = tables(files=odd_chain.FILES, landing_lines=spaced_out)
+    assert_same_rows(job(spark, folder), folder, sql)
+
+
 def test_quarantined_files_can_be_rebuilt_and_a_rerun_adds_nothing(spark, odd_tables, output):
     landing.quarantine_rejected_files(spark, odd_tables, output)
     stored = landing.quarantine_rejected_files(spark, odd_tables, output)

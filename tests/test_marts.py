@@ -104,8 +104,8 @@ def test_late_rows_leave_stored_files_untouched_and_count_once(spark, tables, ou
     assert added == ["sales_month=2025-02/store_id=2"]
     mart.add_batch(late.sales, late.dimensions, "week 7")
     assert stored_files(output) == after
-    assert mart.read_month("2025-02").count() == 3
-    assert mart.read_month("1999-01").isEmpty()
+    assert mart.read("2025-02").count() == 3
+    assert mart.read("1999-01").isEmpty()
 
 
 def test_a_batch_that_stopped_half_way_is_completed(spark, tables, output, monkeypatch):

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, paths
 from tillmart.operators import manifest
 from tillmart.operators.joins import lookup
-from tillmart.operators.running import with_running_total
 
 # The status of an attempt.
 IN_FLIGHT = "A"
 DONE = "I"
 
 LEDGER_COLUMNS = ("id", "file_name", "file_location", "created_date", "updated_date", "status")
-_ID_BLOCKS = 4096
 
 
 def in_flight_files(ledger: DataFrame, listing: DataFrame) -> DataFrame:
@@ -93,19 +91,11 @@ def done_files(ledger: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def opening_rows(files: DataFrame, ledger: DataFrame, run_time: datetime) -> DataFrame:
-    """One new in-flight row per file, numbered on from the ledger's highest id."""
+    """One new in-flight row per file. The ids are above the ledger's highest, with gaps."""
     last_id = ledger.agg(F.max("id")).first()[0] or 0
-    numbered = with_running_total(
-        files.select("file_path"),
-        "number",
-        F.lit(1),
-        groups=[],
-        order="file_path",
-        block=F.pmod(F.hash("file_path"), _ID_BLOCKS),
-    )
-    return numbered.select(
+    return files.select(
         "file_path",
-        (F.col("number") + last_id).alias("id"),
+        (F.monotonically_increasing_id() + last_id + 1).alias("id"),
         paths.file_name().alias("file_name"),
         paths.file_name().alias("file_location"),
         dates.timestamp(run_time).alias("created_date"),

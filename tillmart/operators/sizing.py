@@ -1,4 +1,4 @@
-"""Choices that depend on how large a table is, made from Spark's estimate without running a job."""
+"""Choices that depend on a table's size, made from Spark's estimate without running a job."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 MIN_TASK_BYTES = 256 * 2**10
 # Spark cuts no file into smaller splits than this, so less input per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 * 2**20
+# A table up to this size is no burden for one task, even if one folder holds all of it.
+SMALL_WRITE_BYTES = 32 * 2**20
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -22,7 +24,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread a small input over the cores by a unique key. A large one is never shuffled."""
+    """Spread a small input over the cores, by its unique key if any. A large one isn't moved."""
     size = estimated_bytes(rows)
     tasks = min(_cores(rows), size // MIN_TASK_BYTES)
     return rows.repartition(tasks, *key) if tasks > 2 * max(size // MIN_SPLIT_BYTES, 1) else rows
@@ -31,9 +33,9 @@ def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together: a small folder gets one file, a hot one many tasks.
 
-    A rebalance would hand a small table to one task, though its cost lies in opening many files.
+    A rebalance would hand a small table to few tasks, though its cost lies in opening many files.
     """
-    if estimated_bytes(rows) <= MIN_SPLIT_BYTES:
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(_cores(rows), *folders)
     return rows.hint("rebalance", *folders)
 

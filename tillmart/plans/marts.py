@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
 from tillmart.operators import audits, enrich, marts, stores
+from tillmart.operators.sizing import use_idle_cores
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import store_table
 from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
@@ -125,7 +126,7 @@ def month_end_store_statement(
     """Report a month's sales per store and direct manager, from that month's mart folders only."""
     tables = Tables(spark, tables_dir)
     mart = _build_partitioned(tables, tables.sales, output_dir)
-    return stores.month_end_statement(mart.read_month(month))
+    return stores.month_end_statement(mart.read(month))
 
 
 def _split_at(sales: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame, str]:
@@ -179,7 +180,7 @@ def sales_person_csv_export(
 ) -> DataFrame:
     """Store the sales-team mart as Parquet, export it from there as CSV, and read that back."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    rows = marts.sales_team_mart(tables.sales, tables.dimensions)
+    rows = marts.sales_team_mart(use_idle_cores(tables.sales), tables.dimensions)
     mart = store_table(rows, f"{folder}/sales_team")
     return store_table(marts.seller_export(mart), f"{folder}/sales_team_export", data_format="csv")
 

@@ -52,17 +52,17 @@ class PartitionedMart:
         self._write(rows, batch, "append")
         progress.child("complete").create()
 
-    def read(self) -> DataFrame:
-        return read_files(self._spark, self._folder.path, SALES_TEAM_ROW)
+    def read(self, month: str = "*") -> DataFrame:
+        """The mart, or one ``yyyy-MM`` of it. The folders of other months aren't even listed."""
+        return self.read_with_batches(month).drop("load_batch")
 
-    def read_with_batches(self) -> DataFrame:
-        return read_files(self._spark, self._folder.path, f"{SALES_TEAM_ROW}, load_batch string")
-
-    def read_month(self, month: str) -> DataFrame:
-        """One month, as ``yyyy-MM``. The folders of other months aren't even listed."""
-        folder = self._folder.child(f"sales_month={month}")
-        paths = [folder.path] if folder.exists() else []
-        return read_files(self._spark, paths, SALES_TEAM_ROW, base_path=self._folder.path)
+    def read_with_batches(self, month: str = "*") -> DataFrame:
+        """As `read`, with each row's ``load_batch``."""
+        root, months = self._folder.path, f"sales_month={month}"
+        # Given the store folders, Spark lists them in one job and not in one job per month.
+        paths = [f"{root}/{months}/store_id=*"] if self._folder.find(months) else []
+        schema = f"{SALES_TEAM_ROW}, load_batch string"
+        return read_files(self._spark, paths, schema, base_path=root)
 
     def _write(self, rows: DataFrame, batch: str, mode: str) -> None:
         labelled = rows.withColumn("load_batch", F.lit(batch))
