@@ -3,7 +3,6 @@
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import frame, rows
 from tillmart.functions import csv
@@ -33,9 +32,9 @@ def split_by_hand(text: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
-def split(spark, lines: list[str]) -> dict[str, list[str] | None]:
+def split(spark, lines: list[str], delimiter: str = ",") -> dict[str, list[str] | None]:
     table = frame(spark, "line string", [(text,) for text in lines])
-    return dict(table.select("line", csv.split_record(F.col("line"))).collect())
+    return dict(table.select("line", csv.split_record("line", delimiter)).collect())
 
 
 def test_every_short_line_splits_as_by_hand(spark):
@@ -48,6 +47,15 @@ def test_very_long_and_very_wide_lines_split_whole(spark):
     assert split(spark, lines) == {text: split_by_hand(text) for text in lines}
 
 
+@pytest.mark.parametrize("delimiter", [";", "\t", "|"])
+def test_other_delimiters_leave_commas_alone(spark, delimiter):
+    plain, quoted = f"a,b{delimiter}", f'"a{delimiter}b"{delimiter}c,d'
+    assert split(spark, [plain, quoted], delimiter) == {
+        plain: ["a,b", ""],
+        quoted: [f"a{delimiter}b", "c,d"],
+    }
+
+
 CONVERSIONS = {
     "bigint": {
         " +007 ": 7,
@@ -78,4 +86,4 @@ CONVERSIONS = {
 def test_only_plain_forms_convert(spark, data_type):
     expected = CONVERSIONS[data_type]
     texts = frame(spark, "text string", [(text,) for text in expected])
-    assert dict(rows(texts.select("text", csv.convert(F.col("text"), data_type)))) == expected
+    assert dict(rows(texts.select("text", csv.convert("text", data_type)))) == expected

@@ -1,7 +1,8 @@
 """Strict RFC 4180 fields and strict conversion of their text.
 
 Spark's CSV reader binds columns by position and forgives bad quoting, and its casts accept forms
-such as ``1e3`` and ``2025-3``. Sales files need the opposite on all counts.
+such as ``1e3`` and ``2025-3``. Sales files need the opposite on all counts. The functions take
+column names.
 """
 
 import re
@@ -17,7 +18,7 @@ DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _SHAPES = {"int": INTEGER, "bigint": INTEGER, MONEY: NUMBER, "date": DATE}
 
 
-def is_blank(line: Column | str) -> Column:
+def is_blank(line: str) -> Column:
     """Whether a line is empty or holds only spaces."""
     return F.ltrim(line) == ""
 
@@ -28,32 +29,38 @@ def _field_pattern(delimiter: str) -> str:
     return f'((?:"[^"]*+")++|[^"{escaped}]*+){escaped}'
 
 
-def is_well_quoted(line: Column, delimiter: str = ",") -> Column:
+def is_well_quoted(line: str, delimiter: str = ",") -> Column:
     """Whether every field is free of quotes, or wholly enclosed in them with inner ones doubled."""
     record = rf"\A(?:{_field_pattern(delimiter)})++\z"
-    return ~line.contains('"') | F.concat(line, F.lit(delimiter)).rlike(record)
+    return F.expr(f"""NOT contains({line}, '"') OR {line} || '{delimiter}' RLIKE r'{record}'""")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def split_record(line: Column, delimiter: str = ",") -> Column:
+def split_record(line: str, delimiter: str = ",") -> Column:
     """The unquoted fields of a line, or null if it is wrongly quoted."""
-    plain = F.split(line, re.escape(delimiter))
-    closed = F.concat(line, F.lit(delimiter))
-    quoted = F.transform(F.regexp_extract_all(closed, F.lit(_field_pattern(delimiter))), _unquote)
-    return F.when(~line.contains('"'), plain).when(is_well_quoted(line, delimiter), quoted)
+    unquoted = F.expr(
+        f"""transform(
+            regexp_extract_all({line} || '{delimiter}', r'{_field_pattern(delimiter)}'),
+            f -> if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)
+        )"""
+    )
+    plain = F.when(~F.col(line).contains('"'), F.split(line, re.escape(delimiter)))
+    return plain.when(is_well_quoted(line, delimiter), unquoted)
 
 
-def field_at(fields: Column | str, position: Column | str) -> Column:
+def field_at(fields: str, position: str) -> Column:
     """The field at a position counted from 1; null if it is empty or the line is too short."""
-    return F.nullif(F.try_element_at(fields, position), F.lit(""))
+    return F.expr(f"nullif(try_element_at({fields}, {position}), '')")
+
+
+def join_fields(fields: str, positions: str) -> Column:
+    """The non-empty fields at the given positions, joined with commas."""
+    chosen = f"transform({positions}, at -> nullif(try_element_at({fields}, at), ''))"
+    return F.array_join(F.expr(chosen), ",")
 
 
-def convert(text: Column, data_type: str) -> Column:
+def convert(text: str, data_type: str) -> Column:
     """Text as one of the conformed types; null if it has another shape or doesn't fit."""
     if data_type == "string":
-        return text
-    return F.when(text.rlike(_SHAPES[data_type]), text.try_cast(data_type))
+        return F.col(text)
+    shape = _SHAPES[data_type]
+    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS {data_type}) END")

@@ -11,26 +11,24 @@ from tillmart.functions import csv
 from tillmart.operators import manifest
 from tillmart.operators.joins import lookup
 from tillmart.operators.sizing import use_idle_cores
-from tillmart.schemas import MANDATORY_COLUMNS, SALE_TYPES
+from tillmart.schemas import MANDATORY_ARRAY, MANDATORY_COLUMNS, SALE_TYPES
 
 SOURCE_LINE = ("file_path", "line_no")
 CONFORMED_COLUMNS = (*SOURCE_LINE, *MANDATORY_COLUMNS, "additional_columns")
 REJECT_COLUMNS = (*SOURCE_LINE, "line_text", "reason", "bad_column")
 
 
-def layout_columns(names: str = "column_names") -> list[Column]:
-    """A header as its ``width`` and the positions, from 1, of its mandatory and extra columns.
+def layout_columns() -> list[Column]:
+    """``column_names`` as a ``width`` and the positions, from 1, of mandatory and extra columns.
 
     The position of an absent mandatory column is null.
     """
-    mandatory = F.lit(list(MANDATORY_COLUMNS))
-    places = F.transform(names, lambda name, at: F.when(~F.array_contains(mandatory, name), at + 1))
+    position = "name -> nullifzero(int(array_position(column_names, name)))"
+    if_extra = f"(name, at) -> if(array_contains({MANDATORY_ARRAY}, name), NULL, at + 1)"
     return [
-        F.size(names).alias("width"),
-        F.transform(
-            mandatory, lambda name: F.nullifzero(F.array_position(names, name).cast("int"))
-        ).alias("positions"),
-        F.array_compact(places).alias("extra_positions"),
+        F.expr("size(column_names) AS width"),
+        F.expr(f"transform({MANDATORY_ARRAY}, {position}) AS positions"),
+        F.expr(f"array_compact(transform(column_names, {if_extra})) AS extra_positions"),
     ]
 
 
@@ -43,12 +41,12 @@ def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def split_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """The data lines of accepted files with their layout and ``fields``, null if badly quoted."""
     layouts = manifest.accepted(classified).select("file_path", "header_line_no", *layout_columns())
-    return data_lines(lines, layouts).withColumn("fields", csv.split_record(F.col("line_text")))
+    return data_lines(lines, layouts).withColumn("fields", csv.split_record("line_text"))
 
 
 def mandatory_field(name: str) -> Column:
     """The text that a split line holds for a mandatory column."""
-    return csv.field_at("fields", F.expr(f"positions[{MANDATORY_COLUMNS.index(name)}]"))
+    return csv.field_at("fields", f"positions[{MANDATORY_COLUMNS.index(name)}]")
 
 
 def type_fields(split: DataFrame, **replaced_texts: Column) -> DataFrame:
@@ -62,17 +60,14 @@ def type_fields(split: DataFrame, **replaced_texts: Column) -> DataFrame:
         f"{name}_text": replaced_texts.get(name, mandatory_field(name))
         for name in MANDATORY_COLUMNS
     }
-    extras = F.transform("extra_positions", lambda position: csv.field_at("fields", position))
-    packed = F.when(F.size("extra_positions") > 0, F.array_join(extras, ","))
-    values = {name: csv.convert(F.col(f"{name}_text"), to) for name, to in SALE_TYPES.items()}
-    first_failure = F.coalesce(
-        *(F.when(F.isnull(name) & F.isnotnull(f"{name}_text"), name) for name in MANDATORY_COLUMNS)
-    )
-    surplus = F.size("fields") - F.col("width")
-    misshapen = (
-        F.when(F.isnull("fields"), "bad_quoting")
-        .when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
+    packed = F.when(F.size("extra_positions") > 0, csv.join_fields("fields", "extra_positions"))
+    values = {name: csv.convert(f"{name}_text", to) for name, to in SALE_TYPES.items()}
+    failures = (f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in values)
+    first_failure = F.expr(f"CASE {' '.join(failures)} END")
+    misshapen = F.expr(
+        """CASE WHEN fields IS NULL THEN 'bad_quoting'
+                WHEN size(fields) < width THEN 'too_few_fields'
+                WHEN size(fields) > width THEN 'too_many_fields' END"""
     )
     return (
         split.withColumns({**texts, "additional_columns": packed, "reason": misshapen})
@@ -107,7 +102,7 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 def lenient_sales(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """Every correctly quoted data line as a sale, marked ``damaged`` if strict reading fails."""
-    readable = lines.where(csv.is_well_quoted(F.col("line_text")))
+    readable = lines.where(csv.is_well_quoted("line_text"))
     return parse_lines(classified, readable).select(
         *CONFORMED_COLUMNS, F.isnotnull("reason").alias("damaged")
     )
@@ -120,7 +115,7 @@ def extra_values(classified: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.size("extra_columns") > 0)
         .select("file_path", "header_line_no", "extra_columns", *layout_columns())
     )
-    split = data_lines(lines, layouts).withColumn("fields", csv.split_record(F.col("line_text")))
+    split = data_lines(lines, layouts).withColumn("fields", csv.split_record("line_text"))
     extras = F.when(F.isnull("reason"), F.arrays_zip("extra_positions", "extra_columns"))
     return (
         type_fields(split)
@@ -145,7 +140,7 @@ def column_types(classified: DataFrame, lines: DataFrame) -> DataFrame:
     )
     value_types = (
         F.when(value.rlike(csv.NUMBER), number_types)
-        .when(csv.convert(value, "date").isNotNull(), bits["date"])
+        .when(csv.convert("value", "date").isNotNull(), bits["date"])
         .otherwise(0)
     )
     whole_record = F.when(F.size("fields") == F.col("width"), F.col("fields"))

@@ -1,12 +1,12 @@
 """What has landed, and whether each file's suffix and header allow it to be loaded."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import NoAcceptedFilesError, NoInputFilesError
 from tillmart.functions import csv, paths
 from tillmart.operators.joins import lookup
-from tillmart.schemas import MANDATORY_COLUMNS
+from tillmart.schemas import MANDATORY_ARRAY
 
 ACCEPTED = "accepted"
 
@@ -61,26 +61,20 @@ def classify(listing: DataFrame, lines: DataFrame) -> DataFrame:
     names that don't occur exactly once, and ``extra_columns`` all other names in header order.
     All three are null for a file without a header.
     """
-    mandatory = F.lit(list(MANDATORY_COLUMNS))
-    header = F.col("header_text")
-
-    def not_once(wanted: Column) -> Column:
-        return F.size(F.filter("column_names", lambda name: name == wanted)) != 1
-
+    not_once = "wanted -> size(filter(column_names, name -> name = wanted)) != 1"
+    not_mandatory = f"name -> NOT array_contains({MANDATORY_ARRAY}, name)"
     described = (
         headers(lines.where(paths.is_csv()))
-        .withColumn("column_names", F.coalesce(csv.split_record(header), F.array()))
-        .select(
+        .withColumn("column_names", F.coalesce(csv.split_record("header_text"), F.array()))
+        .selectExpr(
             "*",
-            F.filter(mandatory, not_once).alias("missing_columns"),
-            F.filter("column_names", lambda name: ~F.array_contains(mandatory, name)).alias(
-                "extra_columns"
-            ),
+            f"filter({MANDATORY_ARRAY}, {not_once}) AS missing_columns",
+            f"filter(column_names, {not_mandatory}) AS extra_columns",
         )
     )
     status = (
         F.when(~paths.is_csv(), "bad_suffix")
-        .when(header.isNull(), "empty")
+        .when(F.isnull("header_text"), "empty")
         .when(F.size("missing_columns") > 0, "missing_columns")
         .otherwise(ACCEPTED)
     )

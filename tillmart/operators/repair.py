@@ -26,7 +26,9 @@ DELIMITERS = (",", ";", "\t", "|")
 _ID_LIST = r"\A *\[[0-9, ]*\] *\z"
 
 
-def _split(line: Column, delimiter: Column) -> Column:
+def _split(line: str) -> Column:
+    """A line's fields by its row's ``delimiter``."""
+    delimiter = F.col("delimiter")
     return F.coalesce(*(F.when(delimiter == d, csv.split_record(line, d)) for d in DELIMITERS))
 
 
@@ -56,10 +58,10 @@ def _respelled(names: Column) -> Column:
 
 def repaired_layouts(lines: DataFrame) -> DataFrame:
     """The layout of each repairable file among the given lines, and the ``repairs`` it takes."""
-    header, names = F.col("header_text"), F.col("column_names")
+    names = F.col("column_names")
     mandatory = F.lit(list(MANDATORY_COLUMNS))
     by_fields = [
-        F.struct(F.size(csv.split_record(header, d)).alias("n"), F.lit(d).alias("delimiter"))
+        F.struct(F.size(csv.split_record("header_text", d)).alias("n"), F.lit(d).alias("delimiter"))
         for d in DELIMITERS
     ]
     present = F.filter(names, lambda name: F.array_contains(mandatory, name))
@@ -73,7 +75,7 @@ def repaired_layouts(lines: DataFrame) -> DataFrame:
     described = stage(
         manifest.headers(lines.where(F.col("file_path").rlike(r"(?i)\.csv\z")))
         .withColumn("delimiter", F.greatest(*by_fields)["delimiter"])
-        .withColumn("given_names", _split(header, F.col("delimiter")))
+        .withColumn("given_names", _split("header_text"))
         .withColumn("column_names", _respelled(F.col("given_names")))
     )
     lacking = F.array_remove(F.array_except(mandatory, names), "store_id")
@@ -121,7 +123,7 @@ def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
     seller = conform.mandatory_field("sales_person_id")
     split = stage(
         conform.data_lines(rejected_lines, repaired_layouts(rejected_lines))
-        .withColumn("fields", _split(F.col("line_text"), F.col("delimiter")))
+        .withColumn("fields", _split("line_text"))
         .withColumn("sellers", F.when(storeless, seller))
     )
     stores = stage(_stores_of_sellers(split.select("sellers"), history))

@@ -15,6 +15,7 @@ SALE_TYPES = {
     "total_cost": MONEY,
 }
 MANDATORY_COLUMNS = tuple(SALE_TYPES)
+MANDATORY_ARRAY = f"array({', '.join(map(repr, MANDATORY_COLUMNS))})"
 SALE = ", ".join(f"{name} {data_type}" for name, data_type in SALE_TYPES.items())
 
 TABLES = {
