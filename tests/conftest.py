@@ -1,6 +1,7 @@
 """The session and the input tables that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -59,8 +60,17 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def setting(spark, request):
+    """A function that changes a setting of the session until the test ends."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
+@pytest.fixture
+def no_broadcast(setting):
     """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,14 +1,16 @@
-"""Joins and running totals that must hold up under hot keys and large tables."""
+"""Joins, writes and running totals that must hold up under hot keys and large tables."""
 
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows
+from tests.builders import rows, stored_files
 from tillmart.operators.joins import lookup, lookup_summed
 from tillmart.operators.running import with_running_total
 from tillmart.operators.sizing import fits_broadcast, use_idle_cores
+from tillmart.sinks.files import write_files
 
 
 @pytest.fixture
@@ -27,13 +29,10 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, table, no_broadcast, how)
     assert rows(lookup(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, table, no_broadcast):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = lookup(skewed, table, "key", "left").select("key", F.spark_partition_id())
-        tasks = dict(placed.distinct().groupBy("key").count().collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_hot_and_null_keys_are_spread_over_tasks(skewed, table, no_broadcast, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = lookup(skewed, table, "key", "left").select("key", F.spark_partition_id())
+    tasks = dict(placed.distinct().groupBy("key").count().collect())
     assert min(tasks[0], tasks[None]) >= 4
 
 
@@ -50,6 +49,14 @@ def test_only_small_tables_are_broadcast_or_spread(spark):
     assert use_idle_cores(small, "id").count() == 10**6
 
 
+def test_a_hot_folder_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, setting, output):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
+    sales = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 1000 = 0, 2, 1) AS store_id")
+    write_files(sales, output, folders=["store_id"])
+    files = Counter(name.partition("/")[0] for name in stored_files(output))
+    assert files["store_id=1"] >= 4 and files["store_id=2"] == 1
+
+
 def test_a_running_total_carries_over_blocks(spark):
     numbers = spark.range(100).withColumn("parity", F.expr("id % 2"))
     totalled = with_running_total(

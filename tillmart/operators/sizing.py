@@ -1,5 +1,6 @@
 """Choices that depend on a table's size, made from Spark's estimate without running a job."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,6 @@ from pyspark.sql import DataFrame
 MIN_TASK_BYTES = 256 * 2**10
 # Spark cuts no file into smaller splits than this, so less input per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 * 2**20
-# A table up to this size is no burden for one task, even if one folder holds all of it.
-SMALL_WRITE_BYTES = 32 * 2**20
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -19,7 +18,7 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _size_setting(table, "spark.sql.autoBroadcastJoinThreshold")
     return estimated_bytes(table) <= limit
 
 
@@ -33,12 +32,21 @@ def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together: a small folder gets one file, a hot one many tasks.
 
-    A rebalance would hand a small table to few tasks, though its cost lies in opening many files.
+    A table too small for a rebalance to split would be left to few tasks, though its cost lies in
+    opening many files. It is spread over all cores instead.
     """
-    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    task_bytes = _size_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    if estimated_bytes(rows) <= task_bytes // 2:
         return rows.repartition(_cores(rows), *folders)
     return rows.hint("rebalance", *folders)
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _size_setting(rows: DataFrame, name: str) -> int:
+    """A setting such as ``10MB`` or ``-1``, in bytes."""
+    text = rows.sparkSession.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
