@@ -108,7 +108,7 @@ def test_quarantined_files_can_be_rebuilt_and_a_rerun_adds_nothing(spark, odd_ta
     assert rebuilt.items() <= odd_chain.FILES.items()
 
 
-def test_repair_recovers_only_what_needs_no_guess(spark, tables, output):
+def test_repair_recovers_what_the_evidence_supports_and_says_how(spark, tables, output):
     storeless = HEADER.replace("store_id,", "")
     files = {
         "fine.csv": [HEADER, line("0")],
@@ -121,6 +121,8 @@ def test_repair_recovers_only_what_needs_no_guess(spark, tables, output):
             "1,tea,2025-04-10,2,10.00,1,5",
             '1,tea,2025-04-10,"[2, 3]",10.00,1,6',
             "1,tea,2025-04-10,7,10.00,1,0",
+            '2,tea,2025-04-10,"[3, 4]",10.00,1,7',
+            '3,tea,2025-04-10,"[3, 4]",10.00,1,0',
         ],
         "no total.csv": [HEADER.removesuffix(",total_cost"), "1,1,tea,2025-04-10,1,10.00,1"],
         "no header.csv": [line("0"), line("0")],
@@ -130,6 +132,7 @@ def test_repair_recovers_only_what_needs_no_guess(spark, tables, output):
         sale(seller=2, store=3, day="2025-02-05", landed="2025-02-06"),
         sale(seller=2, store=2, day="2042-01-01", landed="2025-02-06"),
         sale(seller=3, store=3, day="2025-02-05", landed="2025-02-06"),
+        sale(seller=4, store=2, day="2025-02-05", landed="2025-02-06", customer=2),
     ]
     recovered = landing.repair_quarantined_files(spark, tables(history, files), output)
     assert rows(recovered, "total_cost", *SALE_KEYS, "repairs") == [
@@ -139,8 +142,10 @@ def test_repair_recovers_only_what_needs_no_guess(spark, tables, output):
         ("4.00", 1, 1, 1, "repeated_column"),
         ("5.00", 1, 3, 2, "store_from_seller"),
         ("6.00", 1, 3, None, "store_from_seller,seller_list"),
+        ("7.00", 2, 2, 4, "store_from_seller,seller_list,customers_store"),
     ]
     assert rows(spark.read.parquet(f"{output}/recovered_sales_rejects"), "file_path", "reason") == [
+        ("no store.csv", "unknown_store"),
         ("no store.csv", "unknown_store"),
         ("twice.csv", "conflicting_values"),
     ]

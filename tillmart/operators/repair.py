@@ -7,7 +7,9 @@ The repairs, as named in the ``repairs`` column:
 - ``header_names``: mandatory names differ in case, spacing or punctuation, or by a typing slip;
 - ``repeated_column``: a mandatory column occurs twice, and the line has the same value in both;
 - ``store_from_seller``: there is no store column, and the store is where the seller last worked;
-- ``seller_list``: such a line lists several sellers. They tell the store; the seller stays null.
+- ``seller_list``: such a line lists several sellers. They tell the store; the seller stays null;
+- ``customers_store``: the listed sellers work in different stores, and one of those is where the
+  customer buys most. That store and its listed seller are taken. This is likely but not certain.
 
 A file that lacks any other column, or has no header, stays rejected.
 """
@@ -36,19 +38,20 @@ def _bare(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")
 
 
-def _respelled(names: Column) -> Column:
-    """Header names with near misses of mandatory names put right.
+def _respelled(names: Column, bare_names: Column) -> Column:
+    """Header names, also given in `_bare` form, with near misses of mandatory names put right.
 
     A typing slip, one edit in a short name or two in a long one, is only assumed for a mandatory
     name that the header has in no closer form.
     """
     mandatory = F.lit(list(MANDATORY_COLUMNS))
 
-    def respell(name: Column) -> Column:
+    def respell(name: Column, at: Column) -> Column:
         def is_meant(wanted: Column) -> Column:
-            present = F.array_contains(F.transform(names, _bare), _bare(wanted))
+            bare_wanted = F.replace(wanted, F.lit("_"))
+            present = F.array_contains(bare_names, bare_wanted)
             slips = F.when(present, 0).when(F.length(wanted) > 8, 2).otherwise(1)
-            near = F.levenshtein(_bare(name), _bare(wanted)) <= slips
+            near = F.levenshtein(F.get(bare_names, at), bare_wanted) <= slips
             return near & ~F.array_contains(names, wanted)
 
         return F.coalesce(F.get(F.filter(mandatory, is_meant), 0), name)
@@ -76,7 +79,8 @@ def repaired_layouts(lines: DataFrame) -> DataFrame:
         manifest.headers(lines.where(F.col("file_path").rlike(r"(?i)\.csv\z")))
         .withColumn("delimiter", F.greatest(*by_fields)["delimiter"])
         .withColumn("given_names", _split("header_text"))
-        .withColumn("column_names", _respelled(F.col("given_names")))
+        .withColumn("bare_names", F.transform("given_names", _bare))
+        .withColumn("column_names", _respelled(F.col("given_names"), F.col("bare_names")))
     )
     lacking = F.array_remove(F.array_except(mandatory, names), "store_id")
     return described.where(F.size(lacking) == 0).select(
@@ -99,18 +103,50 @@ def latest_stores(history: DataFrame) -> DataFrame:
     )
 
 
-def _stores_of_sellers(seller_fields: DataFrame, history: DataFrame) -> DataFrame:
-    """For each ``sellers`` field, the store of more than half of the known sellers it names."""
+def _majority(value: str) -> Column:
+    """The value of the row that holds more than half of a group's ``count``; null if none does."""
+    return F.expr(f"if(2 * max(count) > sum(count), max_by({value}, count), NULL)")
+
+
+def usual_stores(history: DataFrame) -> DataFrame:
+    """For each ``buyer``, the store in which they made most of their purchases, if there is one."""
+    return (
+        history.groupBy(F.col("customer_id").alias("buyer"), "store_id")
+        .count()
+        .groupBy("buyer")
+        .agg(_majority("store_id").alias("usual_store"))
+    )
+
+
+def _likely_stores(clues: DataFrame, history: DataFrame) -> DataFrame:
+    """What each ``clue``, a ``sellers`` field with its ``buyer``, tells about a sale's store.
+
+    ``sellers_store`` is the store of most of the known sellers named. Where there is none,
+    ``buyers_store`` is the buyer's usual store if one of them works there, and ``buyers_seller``
+    is that seller if they are the only one.
+    """
     ids = "explode(array_distinct(regexp_extract_all(sellers, '-?[0-9]+', 0))) AS id"
+    at_usual_store = "FILTER (WHERE home_store_id = usual_store)"
     return (
-        seller_fields.distinct()
-        .selectExpr("sellers", ids)
+        clues.distinct()
+        .selectExpr("clue", "buyer", ids)
         .withColumn("sales_person_id", F.col("id").try_cast("bigint"))
         .join(latest_stores(history), "sales_person_id")
-        .groupBy("sellers", "home_store_id")
-        .count()
-        .groupBy("sellers")
-        .agg(F.expr("if(2 * max(count) > sum(count), max_by(home_store_id, count), NULL) AS store"))
+        .groupBy("clue", "buyer", "home_store_id")
+        .agg(F.count("*").alias("count"), F.min("sales_person_id").alias("seller"))
+        .join(usual_stores(history), "buyer", "left")
+        .groupBy("clue")
+        .agg(
+            _majority("home_store_id").alias("sellers_store"),
+            F.expr(f"max(home_store_id) {at_usual_store} AS store"),
+            F.expr(f"max(if(count = 1, seller, NULL)) {at_usual_store} AS seller"),
+        )
+        .selectExpr(
+            "clue",
+            "sellers_store",
+            "if(sellers_store IS NULL, store, NULL) AS buyers_store",
+            "if(sellers_store IS NULL, seller, NULL) AS buyers_seller",
+        )
     )
 
 
@@ -125,14 +161,22 @@ def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
         conform.data_lines(rejected_lines, repaired_layouts(rejected_lines))
         .withColumn("fields", _split("line_text"))
         .withColumn("sellers", F.when(storeless, seller))
+        .withColumn("buyer", conform.mandatory_field("customer_id").try_cast("bigint"))
+        .withColumn("clue", F.when(storeless, F.to_json(F.struct("sellers", "buyer"))))
     )
-    stores = stage(_stores_of_sellers(split.select("sellers"), history))
+    clues = split.dropna(subset="sellers").select("clue", "sellers", "buyer")
     is_list = F.col("sellers").rlike(_ID_LIST)
     sole_entry = F.nullif(F.regexp_extract("sellers", r"\[ *([0-9]+) *\]", 1), F.lit(""))
+    listed_seller = F.coalesce(sole_entry, F.col("buyers_seller").cast("string"))
+    likely_store = F.coalesce("sellers_store", "buyers_store").cast("string")
     typed = conform.type_fields(
-        lookup(split, stores, "sellers", "left"),
-        store_id=F.coalesce(conform.mandatory_field("store_id"), F.col("store").cast("string")),
-        sales_person_id=F.when(is_list, sole_entry).otherwise(seller),
+        lookup(split, stage(_likely_stores(clues, history)), "clue", "left"),
+        store_id=F.coalesce(conform.mandatory_field("store_id"), likely_store),
+        sales_person_id=F.when(is_list, listed_seller).otherwise(seller),
+    )
+    line_repairs = (
+        F.when(is_list, "seller_list"),
+        F.when(F.isnotnull("buyers_store"), "customers_store"),
     )
     copies_differ = F.expr(
         """array_contains(repairs, 'repeated_column') AND array_contains(
@@ -150,5 +194,5 @@ def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
         "bad_column",
-        F.concat_ws(",", "repairs", F.when(is_list, "seller_list")).alias("repairs"),
+        F.concat_ws(",", "repairs", *line_repairs).alias("repairs"),
     )
