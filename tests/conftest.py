@@ -61,10 +61,10 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def setting(spark, request):
-    """A function that changes a setting of the session until the test ends."""
+    """A function that moves a setting from its default until the test ends."""
 
     def change(name: str, value: str) -> None:
-        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        request.addfinalizer(partial(spark.conf.unset, name))
         spark.conf.set(name, value)
 
     return change

@@ -1,5 +1,6 @@
 """Whole loads: what they store, and that stops, restarts and rivals never double a sale."""
 
+from dataclasses import asdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -91,7 +92,8 @@ def published(spark, locations: Locations) -> list[str]:
 def test_the_daily_load_accounts_for_every_file_and_line(spark, tables, output, locations, caplog):
     folder = tables(files=FILES, ledger=LEDGER)
     given = stored_files(folder)
-    loads.daily_sales_load(spark, folder, output, MONDAY)
+    one_by_one = {f"{name}_dir": path for name, path in asdict(locations).items()}
+    loads.daily_sales_load(spark, folder, run_time=MONDAY, **one_by_one)
 
     assert "the last run failed" in caplog.text
     assert "4 input, 3 matched, 1 unmatched" in caplog.text

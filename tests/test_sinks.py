@@ -38,6 +38,13 @@ def test_an_unfinished_snapshot_is_invisible_until_written_again(spark, output):
     assert rows(snapshots.read("id bigint")) == [(0,)]
 
 
+def test_snapshots_count_where_success_markers_are_off_by_default(spark, setting, output):
+    setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    snapshots = Snapshots(spark, output)
+    snapshots.publish(spark.range(1), 10)
+    assert snapshots.numbers() == [10]
+
+
 def test_a_merge_names_the_month_folders_it_has_replaced(spark, output):
     layout = TotalsLayout("month string, sales bigint", ("month",), "month", ("sales",))
     totals = MergedTotals(spark, output, layout)

@@ -7,7 +7,7 @@ which redoes only the missing steps, or be taken over by a later run. No sale co
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Literal, get_args
@@ -49,13 +49,15 @@ class Locations:
     marts: str
 
     @classmethod
-    def under(cls, root: str) -> "Locations":
-        return cls(
+    def under(cls, root: str, **elsewhere: str | None) -> "Locations":
+        """The usual folders under a root, but for those that a keyword puts elsewhere."""
+        usual = cls(
             error=f"{root}/{paths.ERROR_PREFIX}".rstrip("/"),
             processed=f"{root}/{paths.PROCESSED_PREFIX}".rstrip("/"),
             ledger=f"{root}/ledger",
             marts=f"{root}/marts",
         )
+        return replace(usual, **{name: path for name, path in elsewhere.items() if path})
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 MIN_TASK_BYTES = 256 * 2**10
 # Spark cuts no file into smaller splits than this, so less input per core leaves cores idle.
 MIN_SPLIT_BYTES = 4 * 2**20
+# Spreading a small input wider than this would only make many tiny output files.
+MAX_SPREAD_TASKS = 16
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -25,8 +27,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over the cores, by its unique key if any. A large one isn't moved."""
     size = estimated_bytes(rows)
-    tasks = min(_cores(rows), size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *key) if tasks > 2 * max(size // MIN_SPLIT_BYTES, 1) else rows
+    splits = max(size // MIN_SPLIT_BYTES, 1)
+    tasks = min(_cores(rows), size // MIN_TASK_BYTES, MAX_SPREAD_TASKS)
+    return rows.repartition(tasks, *key) if tasks > 2 * splits else rows
 
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:

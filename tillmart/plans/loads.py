@@ -48,13 +48,9 @@ def daily_sales_load(
     By default every accepted file is loaded, whatever the ledger says, and files in flight only
     raise a warning. ``in_flight``, ``reload_done`` and ``lease_hours`` set another `LoadPolicy`.
     """
-    tables = Tables(spark, tables_dir)
-    default = Locations.under(output_folder(spark, output_dir))
-    locations = Locations(
-        error=error_dir or default.error,
-        processed=processed_dir or default.processed,
-        ledger=ledger_dir or default.ledger,
-        marts=marts_dir or default.marts,
+    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
+    locations = Locations.under(
+        folder, error=error_dir, processed=processed_dir, ledger=ledger_dir, marts=marts_dir
     )
     source = LandingFolder(spark, source_dir) if source_dir else LandingTables.at(spark, tables_dir)
     dimensions = extract_dimensions(database) if database else tables.dimensions
@@ -73,20 +69,30 @@ def daily_sales_load(
     )
 
 
-def roll_up_customer_months(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Merge the finished loads under a folder into its monthly customer table, each load once."""
-    return rollup.customer_months(spark, Locations.under(output_dir))
+def roll_up_customer_months(
+    spark: SparkSession,
+    output_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    marts_dir: str | None = None,
+) -> DataFrame:
+    """Merge the finished loads into the monthly customer table, each load once."""
+    locations = Locations.under(output_dir, ledger=ledger_dir, marts=marts_dir)
+    return rollup.customer_months(spark, locations)
 
 
 def roll_up_seller_months(
     spark: SparkSession,
     output_dir: str,
+    *,
+    ledger_dir: str | None = None,
+    marts_dir: str | None = None,
     rate: Decimal = marts.INCENTIVE_RATE,
     winning_ranks: int = 1,
 ) -> DataFrame:
-    """Merge the finished loads under a folder into its monthly seller totals; add the incentive."""
-    totals = rollup.seller_months(spark, Locations.under(output_dir))
-    return marts.with_incentive(totals, rate, winning_ranks)
+    """Merge the finished loads into the monthly seller totals, and work out the incentives."""
+    locations = Locations.under(output_dir, ledger=ledger_dir, marts=marts_dir)
+    return marts.with_incentive(rollup.seller_months(spark, locations), rate, winning_ranks)
 
 
 def files_to_customer_months(

@@ -18,6 +18,11 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _FORMAT_OPTIONS = {"csv": _CSV}
+# Whatever the cluster's defaults are, overwriting replaces all folders and success leaves a marker.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def write_files(
@@ -38,7 +43,7 @@ def write_files(
     (
         frame.write.format(data_format)
         .mode(mode)
-        .options(partitionOverwriteMode="static", **_FORMAT_OPTIONS.get(data_format, {}))
+        .options(**_WRITE_OPTIONS, **_FORMAT_OPTIONS.get(data_format, {}))
         .partitionBy(*folders)
         .save(path)
     )
