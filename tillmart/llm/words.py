@@ -80,7 +80,7 @@ class Words(NamedTuple):
         starts, ends = edges[::2].copy(), edges[1::2]
         inside[ends] = True
         firsts = np.searchsorted(starts, text_starts)
-        return cls(folded[inside], offsets_of(ends - starts), firsts, starts)
+        return cls(folded[inside], offsets_of(ends - starts + 1), firsts, starts)
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, each with its space, and every word's position among them."""
