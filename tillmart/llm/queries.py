@@ -4,21 +4,106 @@ Each function returns a compact account of its operator's output, with checksums
 data, by which two runs or two copies of a corpus can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tillmart.llm import decontaminate, packing, token_counts, token_files
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillmart.llm import (
+    chat,
+    decontaminate,
+    packing,
+    tasks,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+    web_archive,
+)
+from tillmart.llm.jaccard import JaccardJoin
+from tillmart.llm.neighbours import LearnedIndex
 from tillmart.llm.tokenizer import Vocabulary, vocabulary_file
+from tillmart.llm.url_filter import ALLOW, BLOCK
 from tillmart.workspace import output_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+URL_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
+
+_CHAT_DIGEST = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index all ``embeddings``, and find the five nearest of those whose id is divisible by 50."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return LearnedIndex(vectors, k=5).search(vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def held_out() -> Column:
+    """Marks the quarter of all documents whose labels are kept back to measure the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """A model for ``docs``, trained on the ``labels`` that aren't held out."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all ``documents`` for toxicity, seeing through disguised spellings."""
+    docs = read_table(spark, tables_dir, "documents")
+    score = toxicity.toxicity_score(spark, "text", toxicity_model(docs, tables_dir))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group ``documents`` that share 80% of their five-word runs, and count each one's links."""
+    return JaccardJoin(read_table(spark, tables_dir, "documents")).classes()
+
+
+def archived_pages(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``pages`` as ZIP-packaged web archives, and report each record as read from them."""
+    folder = f"{output_folder(spark, output_dir)}/web_archive"
+    web_archive.write_packages(read_table(spark, tables_dir, "pages"), folder, datetime.now(UTC))
+    index = web_archive.read_index(web_archive.list_packages(spark, folder))
+    return web_archive.read_records(index).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def token_id_files(
     spark: SparkSession,
     tables_dir: str,
@@ -35,6 +120,53 @@ def token_id_files(
     )
 
 
+def page_verdicts(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+    """Judge pages by `URL_RULES`, following their own links and a crawler's log of redirects."""
+    aliases = url_filter.declared_aliases(pages)
+    if redirects is not None:
+        aliases = aliases.union(redirects.select("url", "target"))
+    rules = url_filter.rule_table(pages.sparkSession, URL_RULES)
+    return url_filter.judge_urls(pages, rules, aliases)
+
+
+def chat_digests(
+    turns: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write conversations as ids and loss masks, and report each one as decoded from that table."""
+    spark = turns.sparkSession
+    folder = f"{output_folder(spark, output_dir)}/chats"
+    vocabulary = chat.chat_vocabulary(spark, vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
+    chat.format_conversations(turns, vocabulary).write.parquet(folder)
+    decoded = (
+        chat.read_turns(spark.read.schema(chat.FORMATTED).parquet(folder), vocabulary)
+        .withColumn("chars", F.length("rendered"))
+        .drop("rendered")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part", "position")
+        .drop("part", "position")
+    )
+    return tasks.map_batches(decoded, _digest_chats, from_arrow_schema(_CHAT_DIGEST))
+
+
+def _digest_chats(batches: tasks.Batches) -> tasks.Batches:
+    """A digest can't be put together from parts, so a conversation's turns stream through it."""
+
+    def digest(conv_id: int | None, turns: Iterable[dict]) -> list:
+        all_text, loss_text = hashlib.sha256(), hashlib.sha256()
+        count = loss_chars = chars = 0
+        for turn in turns:
+            all_text.update(f"{turn['role']}\n{turn['text']}\n".encode())
+            loss_text.update(turn["loss_text"].encode())
+            count += 1
+            loss_chars += len(turn["loss_text"])
+            chars += turn["chars"]
+        return [conv_id, count, all_text.hexdigest(), loss_chars, loss_text.hexdigest(), chars]
+
+    digests = (digest(*group) for group in groupby(tasks.rows_of(batches), itemgetter("conv_id")))
+    while rows := list(islice(digests, 4096)):
+        yield pa.record_batch([*map(list, zip(*rows, strict=True))], schema=_CHAT_DIGEST)
+
+
 def cached_token_counts(
     spark: SparkSession,
     tables_dir: str,

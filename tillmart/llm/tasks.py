@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmart.storage import Folder, TemporaryFolder
 from tillmart.workspace import fresh_folder
@@ -42,7 +43,9 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(f"{folder.path}/{name}")
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)

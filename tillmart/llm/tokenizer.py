@@ -3,10 +3,10 @@
 import codecs
 import json
 import os
+from collections.abc import Sequence
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
-from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
@@ -51,10 +51,15 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class Vocabulary:
-    """A tokenizer file, read once where the job starts and broadcast to its tasks."""
+    """A tokenizer file, read once where the job starts and broadcast to its tasks.
 
-    def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
+    ``reserved`` names special tokens to add to those of the file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, reserved: Sequence[str] = ()):
+        tokenizer = tokenizers.Tokenizer.from_file(str(path))
+        tokenizer.add_special_tokens(list(reserved))
+        definition = tokenizer.to_str()
         self._definition = spark.sparkContext.broadcast(definition)
         settings = json.loads(definition)
         self.normalizers = _steps(settings["normalizer"], "normalizers")
