@@ -156,3 +156,8 @@ def stored_files(folder: str) -> dict[str, int]:
     """The modification time of every Parquet file under a folder, by relative path."""
     found = Path(folder).rglob("*.parquet")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def visible_files(folder: str) -> dict[str, int]:
+    """The `stored_files` that a reader of the folder sees."""
+    return {name: time for name, time in stored_files(folder).items() if "/_" not in f"/{name}"}

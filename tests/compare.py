@@ -1,17 +1,17 @@
 """Comparing a DataFrame with a DuckDB query over the same tables."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillmart.schemas import TABLES
-
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session in which each input table is a view."""
     database = duckdb.connect()
-    for name in TABLES:
-        database.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+    for table in Path(tables_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database
 
 

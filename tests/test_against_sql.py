@@ -4,8 +4,6 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tillmart.plans import (
-    database,
-    database_sql,
     estimates,
     estimates_sql,
     landing,
@@ -27,6 +25,8 @@ STATED_RESULTS = {
     loads.files_to_customer_mart: loads_sql.LANDED_CUSTOMER_ROWS,
     loads.files_to_sales_team_mart: loads_sql.LANDED_SALES_TEAM_ROWS,
     loads.files_to_customer_months: loads_sql.LANDED_CUSTOMER_MONTHS,
+    loads.files_to_incentive_mart: loads_sql.INCENTIVES_WITH_LANDED_SALES,
+    loads.files_to_partitioned_export: loads_sql.LANDED_SELLER_EXPORT,
     loads.resume_interrupted_load: loads_sql.RESUMED_LOAD,
     loads.overlapping_load_runs: loads_sql.OVERLAPPING_LOADS,
     landing.landing_manifest: landing_sql.MANIFEST,
@@ -57,8 +57,7 @@ STATED_RESULTS = {
     marts.customer_monthly_upsert: marts_sql.MERGED_CUSTOMER_MONTHS,
     marts.sales_person_csv_export: marts_sql.SELLER_EXPORT,
     marts.publish_mart_snapshots: marts_sql.SNAPSHOT_FIGURES,
-    database.monthly_mart_database_load: database_sql.CUSTOMER_LOAD_OUTCOMES,
-    database.sales_team_database_load: database_sql.SALES_TEAM_LOAD_OUTCOMES,
+    marts.release_parked_sales: marts_sql.PARKED_AND_RELEASED,
     quality.unmatched_sales_keys: quality_sql.UNMATCHED_KEYS,
     quality.dimension_key_audit: quality_sql.KEY_AUDIT,
     quality.line_total_check: quality_sql.WRONG_TOTALS,
@@ -83,6 +82,7 @@ STATED_RESULTS = {
     reports.product_revenue_classes: reports_sql.REVENUE_CLASSES,
     reports.basket_product_pairs: reports_sql.PRODUCT_PAIRS,
     reports.frequent_product_sets: reports_sql.FREQUENT_SETS,
+    reports.match_returns_to_purchases: reports_sql.RETURNS_WITH_PURCHASES,
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
     estimates.product_price_elasticity: estimates_sql.PRICE_ELASTICITY,
 }

@@ -48,6 +48,8 @@ def test_one_huge_basket_is_counted_without_being_expanded(spark):
     )
     sales = sales_of(spark, [["1", "2"]]).unionByName(huge, allowMissingColumns=True)
     assert rows(baskets.product_pairs(sales, 2)) == [("1", "2", 2, 2, 2, 1.0)]
+    sets = baskets.frequent_sets(sales, Fraction(1, 500))
+    assert rows(sets, "products", "baskets") == [("1", 2), ("1 | 2", 2), ("2", 2)]
 
 
 def test_frequent_sets_of_every_size_are_found(spark):

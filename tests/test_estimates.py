@@ -14,8 +14,8 @@ def tables_dir(request, data_dir, odd_tables) -> str:
 
 def test_customer_estimates_are_within_five_percent_at_every_level(spark, tables_dir):
     found = {
-        (store, month): figures
-        for _, store, month, *figures in rows(estimates.approx_active_customers(spark, tables_dir))
+        (level, store, month): figures
+        for level, store, month, *figures in rows(estimates.approx_active_customers(spark, tables_dir))
     }
     exact = connect(tables_dir).sql(
         """SELECT store_id, strftime(sales_date, '%Y-%m') AS month, count(*),
@@ -25,7 +25,9 @@ def test_customer_estimates_are_within_five_percent_at_every_level(spark, tables
            GROUP BY CUBE (store_id, month)"""
     )
     for store, month, sale_rows, customers in exact.fetchall():
-        assert found.pop((store, month)) == [sale_rows, pytest.approx(customers, rel=0.05, abs=2)]
+        level = ["store_month", "store", "month", "chain"][2 * (store is None) + (month is None)]
+        estimate = pytest.approx(customers, rel=0.05, abs=2)
+        assert found.pop((level, store, month)) == [sale_rows, estimate]
     assert not found
 
 

@@ -4,15 +4,17 @@ The damaged files are made up for the tests.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_chain
 from tests.builders import HEADER, line, rows, sale
 from tests.compare import assert_same_rows
 from tillmart.errors import NoInputFilesError
-from tillmart.operators import deliveries
+from tillmart.operators import conform, deliveries, repair
 from tillmart.operators.enrich import SALE_KEYS
 from tillmart.plans import landing, landing_sql
 from tillmart.sources.tables import Tables
+from tillmart.workspace import stage
 
 
 def test_the_first_fault_of_a_file_decides_its_status(spark, odd_tables):
@@ -46,7 +48,7 @@ def test_fields_bind_by_their_own_header_and_refused_lines_are_kept(spark, table
         ("3.00", 4, "07,a,b"),
         ("4.00", None, ""),
     ]
-    refused = spark.read.parquet(f"{output}/conformed_sales_rejects")
+    refused = spark.read.parquet(f"{output}/conformed_sales/outcome=refused")
     assert rows(refused, "file_path", "line_no", "reason", "bad_column") == [
         ("a.csv", 3, "bad_value", "total_cost"),
         ("a.csv", 4, "too_many_fields", None),
@@ -126,6 +128,8 @@ def test_repair_recovers_what_the_evidence_supports_and_says_how(spark, tables,
         ],
         "no total.csv": [HEADER.removesuffix(",total_cost"), "1,1,tea,2025-04-10,1,10.00,1"],
         "no header.csv": [line("0"), line("0")],
+        "empty.csv": [],
+        "notes.txt": [HEADER, line("0")],
     }
     history = [
         sale(seller=2, store=1, day="2025-01-05", landed="2025-01-06"),
@@ -134,18 +138,44 @@ def test_repair_recovers_what_the_evidence_supports_and_says_how(spark, tables,
         sale(seller=3, store=3, day="2025-02-05", landed="2025-02-06"),
         sale(seller=4, store=2, day="2025-02-05", landed="2025-02-06", customer=2),
     ]
-    recovered = landing.repair_quarantined_files(spark, tables(history, files), output)
-    assert rows(recovered, "total_cost", *SALE_KEYS, "repairs") == [
-        ("1.00", 1, 1, 1, "suffix"),
-        ("2.00", 1, 1, 1, "delimiter"),
-        ("3.00", 1, 1, 1, "header_names"),
-        ("4.00", 1, 1, 1, "repeated_column"),
-        ("5.00", 1, 3, 2, "store_from_seller"),
-        ("6.00", 1, 3, None, "store_from_seller,seller_list"),
-        ("7.00", 2, 2, 4, "store_from_seller,seller_list,customers_store"),
+    folder = tables(history, files)
+    report = landing.repair_quarantined_files(spark, folder, output)
+    assert rows(report.where("reason IS NULL"), "total_cost", *SALE_KEYS, "repairs", "outcome") == [
+        ("1.00", 1, 1, 1, "suffix", "loaded"),
+        ("2.00", 1, 1, 1, "delimiter", "loaded"),
+        ("3.00", 1, 1, 1, "header_names", "loaded"),
+        ("4.00", 1, 1, 1, "repeated_column", "loaded"),
+        ("5.00", 1, 3, 2, "store_from_seller", "guessed"),
+        ("6.00", 1, 3, None, "store_from_seller,seller_list", "guessed"),
+        ("7.00", 2, 2, 4, "store_from_seller,seller_list,customers_store", "guessed"),
     ]
-    assert rows(spark.read.parquet(f"{output}/recovered_sales_rejects"), "file_path", "reason") == [
-        ("no store.csv", "unknown_store"),
-        ("no store.csv", "unknown_store"),
-        ("twice.csv", "conflicting_values"),
+    assert rows(report.dropna(subset="reason"), "file_path", "outcome", "reason") == [
+        ("empty.csv", "not_repaired", "empty"),
+        ("no header.csv", "not_repaired", "no_header"),
+        ("no store.csv", "refused", "unknown_store"),
+        ("no store.csv", "refused", "unknown_store"),
+        ("no total.csv", "not_repaired", "lacks total_cost"),
+        ("notes.txt", "not_repaired", "not_a_csv_file"),
+        ("twice.csv", "refused", "conflicting_values"),
     ]
+
+    report = landing.repair_quarantined_files(spark, folder, output, load_guesses=True)
+    assert rows(report.where("outcome = 'unmatched'"), "total_cost") == [("6.00",)]
+    for mart in ("customer_data_mart", "sales_data_mart"):
+        stored = rows(spark.read.parquet(f"{output}/marts/{mart}"), "total_cost")
+        assert stored == [(f"{amount}.00",) for amount in (1, 2, 3, 4, 5, 7)]
+
+
+def test_a_hidden_store_is_guessed_right_nine_times_in_ten(spark, data_dir):
+    given = Tables(spark, str(data_dir / "sf0.01"))
+    truth = landing.conform_sales_files(spark, given.folder).dropna(subset=list(SALE_KEYS))
+    text = F.format_string("%d,tea,2025-04-10,%d,1,1,1", "customer_id", "sales_person_id")
+    header = F.lit(HEADER.replace("store_id,", ""))
+    lines = truth.select("file_path", "line_no", text.alias("line_text")).union(
+        truth.select("file_path", F.lit(0), header).distinct()
+    )
+    guesses = stage(repair.repair_lines(lines, repair.repaired_layouts(lines), given.sales))
+    guesses = conform.good_sales(guesses).selectExpr("file_path", "line_no", "store_id AS guess")
+    compared = truth.join(guesses, ["file_path", "line_no"], "left")
+    answered, right = compared.selectExpr("count(guess) / count(*)", "avg(int(guess = store_id))").first()
+    assert answered >= 0.9 and right >= 0.9

@@ -1,10 +1,36 @@
-"""Listing and reading a real folder tree."""
+"""Listing, reading and emptying a real folder tree. The damaged files are made up for the tests."""
 
+import codecs
+from hashlib import sha256
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 
 from tests.builders import HEADER, line, rows, write_folder
+from tillmart.plans import loads
 from tillmart.plans.landing import scan_landing_folder
+from tillmart.sources import file_tasks
 from tillmart.sources.landing import LandingFolder
+from tillmart.sources.tree import FileTree
+
+CONTENTS = {
+    "sales_data/a/till.csv": f"{HEADER}\r\n{line('1')}\r\n".encode(),
+    "sales_data/b/till.csv": codecs.BOM_UTF8 + f"{HEADER}\n{line('2')}".encode(),
+    "sales_data/_50% l'été.bin": b"\r\n\xff\x00",
+    "empty.csv": b"",
+}
+
+
+def lay_out(folder: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def files_in(folder: str) -> list[str]:
+    return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("*") if path.is_file())
 
 
 def test_every_file_is_accounted_for_whatever_its_name_or_size(spark, tmp_path, output):
@@ -21,7 +47,7 @@ def test_every_file_is_accounted_for_whatever_its_name_or_size(spark, tmp_path,
         ("a/b=1/_50% [off] *: l'été.csv", "accepted", 2, 1, "5.00"),
         ("a/empty.csv", "empty", 0, 0, "0.00"),
     ]
-    assert spark.read.parquet(f"{output}/conformed_sales").count() == 3
+    assert spark.read.parquet(f"{output}/conformed_sales/outcome=good").count() == 3
 
 
 @pytest.mark.parametrize("range_bytes", [1, 7, 1000])
@@ -37,3 +63,52 @@ def test_lines_and_their_numbers_do_not_depend_on_the_byte_ranges(spark, tmp_pat
 
 def test_an_empty_folder_gives_an_empty_report(spark, tmp_path):
     assert scan_landing_folder(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_large_folder_is_listed_in_pages(tmp_path):
+    lay_out(tmp_path, {f"{number}.csv": b"" for number in range(25)})
+    pages = file_tasks.list_folders(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})], 10)
+    assert [len(page) for page in pages] == [10, 10, 5]
+
+
+def test_files_are_moved_byte_for_byte_also_across_a_stop(spark, tables, tmp_path, output, monkeypatch):
+    folder, source, move = tables(), lay_out(tmp_path / "in", CONTENTS), FileTree.move
+
+    def move_one_file(tree, files, to):
+        move(tree, files.limit(1), to)
+        raise OSError("storage is down")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(FileTree, "move", move_one_file)
+        loads.source_folder_load(spark, folder, source, output)
+    assert len(files_in(source)) == 3
+
+    report = loads.source_folder_load(spark, folder, source, output)
+    assert rows(report, "stored_path", "status", "published_total") == [
+        ("sales_data_error/_50% l'été.bin", "bad_suffix", "0.00"),
+        ("sales_data_error/empty.csv", "empty", "0.00"),
+        ("sales_data_processed/a/till.csv", "accepted", "1.00"),
+        ("sales_data_processed/b/till.csv", "accepted", "2.00"),
+    ]
+    for file in report.collect():
+        content = CONTENTS[file.file_path]
+        assert Path(output, file.stored_path).read_bytes() == content
+        assert (file.stored_bytes, file.stored_sha256) == (len(content), sha256(content).hexdigest())
+    assert files_in(source) == []
+
+    write_folder(Path(source), {"sales_data/a/till.csv": [HEADER, line("3")]})
+    again = loads.source_folder_load(spark, folder, source, output)
+    assert len({Path(output, path).read_bytes() for (path,) in rows(again, "stored_path")}) == 5
+    mart = spark.read.parquet(f"{output}/marts/sales_data_mart")
+    assert rows(mart, "total_cost") == [("1.00",), ("2.00",), ("3.00",)]
+
+
+def test_a_single_mart_leaves_accepted_files_for_the_other(spark, tables, tmp_path, output):
+    folder, source = tables(), lay_out(tmp_path / "in", CONTENTS)
+    customers = loads.files_to_customer_mart(spark, folder, output, source_dir=source)
+    assert rows(customers, "total_cost") == [("1.00",), ("2.00",)]
+    assert files_in(source) == ["sales_data/a/till.csv", "sales_data/b/till.csv"]
+    strict = loads.files_to_sales_team_mart(spark, folder, output, source_dir=source, skip_bom=False)
+    assert rows(strict, "total_cost") == [("1.00",)]
+    with pytest.raises(ValueError, match="needs an output_dir"):
+        loads.files_to_customer_mart(spark, folder, source_dir=source)

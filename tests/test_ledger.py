@@ -1,6 +1,9 @@
 """Opening and closing runs in the ledger, and archiving by it."""
 
+import pytest
+
 from tests.builders import HEADER, attempt, line, rows, stored_files
+from tillmart.errors import NoAcceptedFilesError
 from tillmart.jobs.load import Locations
 from tillmart.operators.ledger import LEDGER_COLUMNS
 from tillmart.plans import ledger
@@ -33,6 +36,12 @@ def test_opening_adds_a_numbered_row_per_accepted_file_once(spark, tables, outpu
     assert stored == rows(Tables(spark, folder).ledger) + rows(added, *LEDGER_COLUMNS)
 
 
+def test_a_run_without_an_accepted_file_is_not_opened(spark, tables, output):
+    with pytest.raises(NoAcceptedFilesError):
+        ledger.ledger_open_run(spark, tables(files={"a.csv": ["id"]}, ledger=LEDGER), output)
+    assert RunLedger(spark, Locations.under(output).ledger).rows().count() == len(LEDGER)
+
+
 def test_finalizing_archives_only_loaded_files_and_only_once(spark, tables, output):
     folder = tables(files=FILES, ledger=LEDGER)
     once = rows(ledger.finalize_run(spark, folder, output))

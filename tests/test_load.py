@@ -14,9 +14,9 @@ from tillmart.errors import (
     RunSupersededError,
 )
 from tillmart.functions.dates import epoch_ms
-from tillmart.jobs import rollup
 from tillmart.jobs.intake import ErrorLocation
 from tillmart.jobs.load import LoadPolicy, Locations, SalesLoad, published_sales
+from tillmart.jobs.rollup import MonthlyTable
 from tillmart.operators import manifest
 from tillmart.operators.marts import CUSTOMER_MART, SALES_TEAM_MART
 from tillmart.plans import loads
@@ -80,12 +80,12 @@ def is_sales_team_mart(snapshots: Snapshots) -> bool:
 
 
 def published(spark, locations: Locations) -> list[str]:
-    """The amounts in the marts, which must agree."""
+    """The amounts that any Parquet reader finds in the marts, which must agree."""
     customers, team = (
-        rows(published_sales(spark, locations, mart), "total_cost")
+        rows(spark.read.parquet(f"{locations.marts}/{mart}"), "total_cost")
         for mart in (CUSTOMER_MART, SALES_TEAM_MART)
     )
-    assert customers == team
+    assert customers == team == rows(published_sales(spark, locations, CUSTOMER_MART), "total_cost")
     return [amount for (amount,) in customers]
 
 
@@ -170,7 +170,7 @@ def test_a_later_run_takes_over_and_the_earlier_one_can_no_longer_count(spark, n
     with pytest.raises(RunSupersededError):
         new_load(MONDAY).finish()
     assert published(spark, locations) == ["1.00", "2.00"]
-    assert rows(rollup.customer_months(spark, locations), "total_sales") == [("3.00",)]
+    assert rows(MonthlyTable.of_customers(spark, locations).catch_up(), "total_sales") == [("3.00",)]
 
 
 def test_a_half_published_run_cannot_be_revived_after_a_takeover(
@@ -211,6 +211,13 @@ def test_files_in_flight_can_fail_the_run_or_be_skipped(spark, new_load, locatio
     assert published(spark, locations) == ["1.00"]
 
 
+def test_resuming_again_returns_the_same_rows(spark, tables, output):
+    folder = tables(files=FILES, ledger=LEDGER)
+    first = rows(loads.resume_interrupted_load(spark, folder, output))
+    assert [row[1:3] for row in first] == [("skip", 0), ("reprocess", 1), ("load", 1)]
+    assert rows(loads.resume_interrupted_load(spark, folder, output)) == first
+
+
 def test_an_unknown_policy_is_refused():
     with pytest.raises(ValueError, match="unknown policy"):
         LoadPolicy(in_flight="ignore")

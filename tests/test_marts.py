@@ -1,18 +1,23 @@
 """The marts: figures worked out by hand, their layout in storage, and reruns."""
 
+from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import UNKNOWN_ID, rows, sale, stored_files
+from tests.builders import UNKNOWN_ID, rows, sale, stored_files, visible_files
+from tests.compare import assert_same_rows
+from tillmart.jobs.parking import ParkingLoad
 from tillmart.operators import audits
 from tillmart.operators import marts as operators
-from tillmart.plans import marts
-from tillmart.sinks import partitioned
+from tillmart.plans import marts, marts_sql, reports
 from tillmart.sinks.partitioned import PartitionedMart
+from tillmart.sinks.snapshots import Snapshots
 from tillmart.sources.tables import Tables
+from tillmart.sources.tree import FileTree
 
 HISTORY = [
     sale("1.00", day="2025-01-05"),
@@ -86,7 +91,7 @@ def test_reconciliation_exposes_a_mart_that_lost_rows(spark, tables):
 def test_the_statement_reads_only_its_month_of_a_replaced_mart(spark, tables, output):
     marts.sales_team_partitioned_mart(spark, tables([sale(store=3)]), output)
     statement = marts.month_end_store_statement(spark, tables(HISTORY), output)
-    assert {str(Path(name).parent) for name in stored_files(f"{output}/sales_team_by_month")} == {
+    assert {str(Path(name).parent) for name in visible_files(f"{output}/sales_team_by_month")} == {
         "sales_month=2025-01/store_id=1",
         "sales_month=2025-02/store_id=2",
         "sales_month=__HIVE_DEFAULT_PARTITION__/store_id=1",
@@ -94,33 +99,132 @@ def test_the_statement_reads_only_its_month_of_a_replaced_mart(spark, tables, ou
     assert [Path(name).parts[-3] for name in statement.inputFiles()] == ["sales_month=2025-02"]
 
 
-def test_late_rows_leave_stored_files_untouched_and_count_once(spark, tables, output):
-    mart, late = PartitionedMart(spark, output), Tables(spark, tables(LATE))
-    mart.replace(Tables(spark, tables(HISTORY)).sales, late.dimensions)
-    before = stored_files(output)
-    mart.add_batch(late.sales, late.dimensions, "week 7")
-    after = stored_files(output)
-    added = [str(Path(name).parent) for name, _ in after.items() ^ before.items()]
-    assert added == ["sales_month=2025-02/store_id=2"]
-    mart.add_batch(late.sales, late.dimensions, "week 7")
-    assert stored_files(output) == after
-    assert mart.read("2025-02").count() == 3
-    assert mart.read("1999-01").isEmpty()
+@pytest.fixture
+def stopped_half_way(monkeypatch):
+    """A function that runs a job which dies after the first of its renames."""
+    move = FileTree.move
 
+    def move_one_file(tree, files, to):
+        move(tree, files.limit(1), to)
+        raise OSError("storage is down")
 
-def test_a_batch_that_stopped_half_way_is_completed(spark, tables, output, monkeypatch):
-    mart, late = PartitionedMart(spark, output), Tables(spark, tables(LATE))
-    write = partitioned.write_files
+    def run(job, *arguments) -> None:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+            patch.setattr(FileTree, "move", move_one_file)
+            job(*arguments)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (marts.late_partition_refresh, marts_sql.REFRESHED_FOLDERS),
+        (marts.customer_monthly_upsert, marts_sql.MERGED_CUSTOMER_MONTHS),
+    ],
+    ids=["folders", "totals"],
+)
+def test_calls_on_growing_input_equal_a_rebuild(spark, tables, output, job, sql):
+    def january() -> dict[str, int]:
+        return {name: time for name, time in visible_files(output).items() if "=2025-01" in name}
+
+    sales = HISTORY + LATE
+    job(spark, tables(sales), output)
+    untouched = january()
+    for landed in ("2025-02-15 00:00:00.000001", "2025-04-01"):
+        sales = [*sales, sale("100.00", landed=landed)]
+        folder = tables(sales)
+        assert_same_rows(job(spark, folder, output), folder, sql)
+    assert untouched and january() == untouched
+
+    stored = stored_files(output)
+    job(spark, folder, output, datetime(2025, 3, 1))
+    assert stored_files(output) == stored
+
+    backdated = tables([*sales, sale("7.00", landed="2025-02-15"), sale("8.00", landed=None)])
+    assert_same_rows(job(spark, backdated, output), backdated, sql)
+
+
+def test_a_batch_that_stopped_half_way_is_completed(spark, tables, output, stopped_half_way):
+    folder = tables([*HISTORY, *LATE, sale(store=3, landed="2025-03-01")])
+    stopped_half_way(marts.late_partition_refresh, spark, folder, output)
+    refreshed = marts.late_partition_refresh(spark, folder, output)
+    assert_same_rows(refreshed, folder, marts_sql.REFRESHED_FOLDERS)
+    stored = spark.read.parquet(f"{output}/sales_team_by_month")
+    assert (stored.count(), len(stored.columns)) == (6, 12)
 
-    def write_one_row(frame, *arguments, **named):
-        write(frame.limit(1), *arguments, **named)
-        raise OSError("storage is down")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(partitioned, "write_files", write_one_row)
-        mart.add_batch(late.sales, late.dimensions, "week 7")
-    mart.add_batch(late.sales, late.dimensions, "week 7")
-    assert rows(mart.read(), "total_cost") == [("4.00",)] * 2
+def test_compaction_keeps_every_row_and_touches_only_crowded_folders(
+    spark, tables, output, stopped_half_way
+):
+    given = Tables(spark, tables(HISTORY + LATE))
+    stored = operators.sales_team_mart(given.sales, given.dimensions).coalesce(1)
+    stored.write.partitionBy("sales_month", "store_id").parquet(output)
+    crowd = stored.where("sales_month IS DISTINCT FROM '2025-01'").write.mode("append")
+    for _ in range(3):
+        crowd.partitionBy("sales_month", "store_id").parquet(output)
+    content, before = rows(PartitionedMart(spark, output).read()), visible_files(output)
+    two_files = 2 * max(Path(output, name).stat().st_size for name in before)
+
+    report = marts.compact_mart(spark, output, two_files)
+    assert rows(report, "sales_month", "files_before", "files_after", "sale_rows") == [
+        (None, 4, 2, 4),
+        ("2025-01", 1, 1, 1),
+        ("2025-02", 4, 2, 12),
+    ]
+    stopped_half_way(marts.compact_mart, spark, output)
+    assert rows(marts.compact_mart(spark, output), "files_after") == [(1,)] * 3
+    after = visible_files(output)
+    assert [name.partition("/")[0] for name, _ in before.items() & after.items()] == ["sales_month=2025-01"]
+    marts.compact_mart(spark, output)
+    assert (rows(PartitionedMart(spark, output).read()), visible_files(output)) == (content, after)
+
+
+def test_a_parked_sale_is_published_once_when_its_customer_arrives(spark, tables, output, monkeypatch):
+    given = Tables(spark, tables([*[sale("1.00", customer=2)] * 2, sale("2.00"), sale(store=None)]))
+    early = replace(given.dimensions, customers=given.customers.where("customer_id = 1"))
+    load, nothing, publish = ParkingLoad(spark, output), given.sales.limit(0), Snapshots.publish
+
+    def fail_to_park(snapshots, *arguments):
+        if "parked_sales" in snapshots.path(0):
+            raise OSError("storage is down")
+        publish(snapshots, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(Snapshots, "publish", fail_to_park)
+        load.run(1, given.sales, given.dimensions)
+    for number, new, known in [(1, given.sales, early), (2, nothing, given.dimensions)] * 2:
+        load.run(number, new, known)
+    assert rows(load.sales(), "total_cost", "received_run", "published_run") == [
+        ("1.00", 1, 2),
+        ("1.00", 1, 2),
+        ("10.00", 1, None),
+        ("2.00", 1, 1),
+    ]
+    assert spark.read.parquet(f"{output}/customer_data_mart").count() == 3
+
+
+def test_a_return_is_traced_to_the_latest_and_dearest_purchase(spark, tables):
+    purchases = [
+        sale(day="2025-01-01", price="50.00"),
+        sale(day="2025-01-05", price=None),
+        sale(day="2025-01-05", price="8.00", store=None),
+        sale(day="2025-01-05", price="8.00", store=2, seller=3),
+        sale(day="2025-01-05", price="7.00", store=1),
+        sale(day="2025-01-09", price="9.00"),
+        sale(day="2025-01-06", customer=2),
+        sale(day="2025-01-06", product="Tea"),
+        sale(day="2025-01-06", quantity=0),
+    ]
+    days = [None, "2024-12-31", "2025-01-08", "2025-01-08", "2025-01-09"]
+    folder = tables(purchases + [sale(day=day, quantity=-2) for day in days])
+    traced = reports.match_returns_to_purchases(spark, folder)
+    assert rows(traced, "sales_date", "purchase_date", "purchase_store_id", "excess_refund") == [
+        (None, None, None, None),
+        ("2024-12-31", None, None, None),
+        *[("2025-01-08", "2025-01-05", 2, "4.00")] * 2,
+        ("2025-01-09", "2025-01-09", 1, "2.00"),
+    ]
 
 
 def test_an_upsert_rewrites_only_its_months_and_only_once(spark, tables, output):

@@ -1,5 +1,7 @@
 """The fitted models: their accuracy on sales they haven't seen, and that they never peek."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -19,7 +21,17 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_the_forecast_beats_a_flat_average_by_a_tenth(spark, data_dir):
-    forecast = estimates.store_demand_forecast(spark, str(data_dir / "sf0.1")).toPandas()
+    tables_dir = str(data_dir / "sf0.1")
+    forecast = estimates.store_demand_forecast(spark, tables_dir).toPandas()
+    forecast = forecast.sort_values(["store_id", "forecast_date"])
+    counted = connect(tables_dir).sql(
+        """SELECT (SELECT count(*) / 28 FROM sales_fact WHERE store_id = id
+                   AND sales_date BETWEEN '2025-02-04' AND '2025-03-03'),
+                  (SELECT count(*) FROM sales_fact WHERE store_id = id AND sales_date = day)
+           FROM dim_store, (SELECT DATE '2025-03-04' + range::INT AS day FROM range(28))
+           ORDER BY id, day"""
+    )
+    np.testing.assert_allclose(forecast[["baseline_rows", "actual_rows"]], counted.fetchall())
     model, flat = (
         (forecast[name] - forecast.actual_rows).abs().sum()
         for name in ("predicted_rows", "baseline_rows")
@@ -29,6 +41,16 @@ def test_the_forecast_beats_a_flat_average_by_a_tenth(spark, data_dir):
     assert model <= 0.9 * flat
 
 
+def test_sales_of_any_age_count_and_steady_ones_are_forecast_exactly(spark, tables):
+    steady = [sale(store=1, day=str(date(2025, 3, 3) - timedelta(age))) for age in range(400)] * 3
+    forecast = estimates.store_demand_forecast(spark, tables(steady))
+    assert rows(forecast.where("store_id = 1"), "predicted_rows") == [pytest.approx((3,))] * 28
+
+    long_ago = [sale(store=2, day=f"2023-01-0{day}") for day in range(1, 8)]
+    forecast = estimates.store_demand_forecast(spark, tables(long_ago))
+    assert forecast.where("predicted_rows > 0").count() == 28
+
+
 def test_stores_without_history_are_forecast_to_sell_nothing(spark, tables):
     forecast = estimates.store_demand_forecast(spark, tables([sale(day="2025-03-04")] * 2))
     assert forecast.count() == 4 * 28
@@ -57,12 +79,31 @@ def test_equal_customers_share_a_segment(spark, tables):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_lapse_scores_rank_as_well_as_recency_and_are_calibrated(spark, data_dir, size):
     found = estimates.customer_lapse_scores(spark, str(data_dir / size)).toPandas()
+    counted = connect(str(data_dir / size)).sql(
+        """SELECT customer_id,
+                  DATE '2024-12-31' - max(sales_date) FILTER (sales_date <= '2024-12-31') AS idle,
+                  NOT bool_or(sales_date BETWEEN '2025-01-01' AND '2025-03-31')
+           FROM sales_fact SEMI JOIN dim_customer USING (customer_id)
+           GROUP BY customer_id HAVING idle IS NOT NULL"""
+    )
+    facts = found[["customer_id", "recency_days", "lapsed"]].itertuples(index=False)
+    assert sorted(facts) == sorted(counted.fetchall())
     assert found.lapse_probability.between(0, 1).all()
     by_recency = area_under_curve(found.recency_days, found.lapsed)
     assert area_under_curve(found.lapse_probability, found.lapsed) >= by_recency - 0.02
     assert found.lapse_probability.mean() == pytest.approx(found.lapsed.mean(), abs=0.1)
 
 
+def test_a_few_customers_are_enough_to_learn_from(spark, tables):
+    regular = [sale(customer=1, day=f"2024-{month:02d}-15") for month in range(1, 13)]
+    once = [sale(customer=2, day="2024-02-01"), sale(customer=3, day="2022-02-01")]
+    scores = rows(estimates.customer_lapse_scores(spark, tables(regular + once)))
+    assert [row[1] for row in scores] == [16, 334, 1064]
+    assert scores[0][2] < 0.5 < scores[1][2] < scores[2][2]
+    one_outcome = estimates.customer_lapse_scores(spark, tables(once))
+    assert rows(one_outcome, "lapse_probability") == [(0.75,)] * 2
+
+
 def test_lapse_scores_work_in_a_session_that_has_observed_metrics(spark, data_dir):
     # Such a session can't be serialized, so nothing sent to the executors may refer to it.
     observing = spark.newSession()
@@ -97,6 +138,11 @@ def test_recommendations_get_a_tenth_more_hits_than_best_sellers(spark, data_dir
     ).fetchall()
     assert (offers, owned) == (best_seller_offers, 0)
     assert hits >= 1.1 * best_seller_hits
+    disordered = database.sql(
+        """FROM ours WINDOW own AS (PARTITION BY customer_id ORDER BY place)
+           QUALIFY score > lag(score) OVER own OR place != row_number() OVER own"""
+    )
+    assert not disordered.fetchall()
 
 
 def test_only_catalogue_products_that_others_bought_are_recommended(spark, tables):
@@ -105,6 +151,10 @@ def test_only_catalogue_products_that_others_bought_are_recommended(spark, table
     offers = estimates.product_recommendations(spark, tables(sales))
     assert rows(offers.drop("score")) == [(2, 1, "чай")]
 
+    later = [sale(customer=buyer, product="never sold", day="2025-01-01") for buyer in (1, 3, 4)]
+    assert rows(estimates.product_recommendations(spark, tables(sales + later))) == rows(offers)
+    assert estimates.product_recommendations(spark, tables(later)).isEmpty()
+
 
 @pytest.mark.parametrize(
     ("job", "outcome"),

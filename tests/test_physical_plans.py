@@ -3,17 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tillmart.jobs.intake import Delivery
 from tillmart.operators import enrich, marts
-from tillmart.plans import reports
+from tillmart.plans import landing, loads, reports
 from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
+from tillmart.streaming.files import LandingStream
 
 
 @pytest.fixture
-def given(spark, data_dir) -> Tables:
-    return Tables(spark, str(data_dir / "sf0.001"))
+def given(spark, data_dir, setting) -> Tables:
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    return Tables(spark, str(data_dir / "sf0.1"))
 
 
 @pytest.fixture
@@ -27,17 +29,60 @@ def plan(capsys):
     return explain
 
 
-def test_lines_are_parsed_and_enriched_without_shuffle_or_python(given, plan):
-    parsed = Delivery.inspect(given.listing, given.lines).parse()
-    text = plan(enrich.enrich_all(parsed, given.dimensions))
-    assert text.count("BroadcastHashJoin") == 4
-    assert not re.search("Exchange hashpartitioning|Python|Arrow", text)
+@pytest.fixture
+def written(monkeypatch) -> list[list[tuple[str, str]]]:
+    """For each table written during a test, its plan's nodes with their output columns."""
+    plans = []
+
+    def nodes(node) -> list[tuple[str, str]]:
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        own = node.simpleString(1000), node.output().mkString(" ")
+        return [own, *(below for child in children for below in nodes(child))]
+
+    def recording(write):
+        def record(writer, *arguments):
+            planned = writer._df._jdf.queryExecution().executedPlan()
+            is_adaptive = planned.nodeName() == "AdaptiveSparkPlan"
+            plans.append(nodes(planned.initialPlan() if is_adaptive else planned))
+            write(writer, *arguments)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def with_raw_text(plans: list, kind: str) -> list[str]:
+    """The nodes of a kind that raw lines pass through."""
+    found = (node for plan in plans for node in plan)
+    return [text for text, columns in found if re.match(kind, text) and "line_text" in columns]
+
+
+def test_headers_are_found_without_sorting_or_shuffling_lines(spark, given, written, no_broadcast):
+    landing.inspect_tables(given)
+    assert not with_raw_text(written, "Sort|Exchange")
+    everything, headers = with_raw_text(written, "FileScan")
+    assert not re.search(r"line_no#\w+ (IN|=)", everything)
+    assert re.search(r"line_no#\w+ (IN|=)", headers)
+
+
+def test_lines_are_conformed_in_one_write_without_shuffle_or_python(spark, given, written):
+    landing.conform_sales_files(spark, given.folder)
+    [parsing] = [plan for plan in written if "total_cost" in plan[0][1]]
+    assert not any(re.match(r"Exchange|\w*(Python|Arrow)", text) for text, _ in parsing)
+
+
+def test_with_nothing_broadcast_a_load_shuffles_raw_text_once(spark, given, written, no_broadcast):
+    loads.daily_sales_load(spark, given.folder)
+    assert len(with_raw_text(written, "Exchange")) == 1
 
 
-def test_lines_meet_a_huge_list_of_files_in_a_single_join(spark, given, plan, no_broadcast):
-    zone = LandingTables.at(spark, given.folder)
-    delivery = Delivery.fetch(zone, given.listing.where("size_bytes > 0"))
-    assert plan(delivery.parse()).count("Join [") == 1
+def test_a_streamed_batch_scans_only_its_own_range_of_lines_and_once(spark, given, written, output):
+    stream = LandingStream(spark, output, LandingTables.at(spark, given.folder), given.dimensions)
+    stream.store_batch(given.listing.where("size_bytes > 0").limit(3), 0)
+    [scan] = [text for text in with_raw_text(written, "FileScan") if "landing_lines" in text]
+    assert re.search(r"file_path#\d+ >= ", scan)
 
 
 def test_the_monthly_mart_reads_five_columns_and_shuffles_only_totals(given, plan):

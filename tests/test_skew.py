@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import rows, stored_files
 from tillmart.operators.joins import lookup, lookup_summed
 from tillmart.operators.running import with_running_total
-from tillmart.operators.sizing import fits_broadcast, use_idle_cores
+from tillmart.operators.sizing import fits_broadcast
 from tillmart.sinks.files import write_files
+from tillmart.workspace import stage
 
 
 @pytest.fixture
@@ -42,11 +43,10 @@ def test_summing_before_a_lookup_keeps_the_totals(skewed, table, no_broadcast):
     assert rows(summed) == rows(plain.groupBy("key").sum("n"))
 
 
-def test_only_small_tables_are_broadcast_or_spread(spark):
-    tiny, small, large = (spark.range(0, size, 1, 1) for size in (10, 10**6, 10**12))
-    assert fits_broadcast(tiny) and not fits_broadcast(large)
-    assert use_idle_cores(tiny, "id") is tiny and use_idle_cores(large, "id") is large
-    assert use_idle_cores(small, "id").count() == 10**6
+def test_a_table_is_broadcast_only_if_it_is_small_when_unpacked(spark):
+    assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(10**12))
+    paths = stage(spark.range(100_000).selectExpr("id", "repeat('folder/', 100) || id % 9 AS path"))
+    assert fits_broadcast(paths.select("id")) and not fits_broadcast(paths)
 
 
 def test_a_hot_folder_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, setting, output):

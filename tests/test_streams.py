@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import HEADER, UNKNOWN_ID, arrow_table, line, rows, sale, write_folder
-from tillmart.errors import OutOfOrderDeliveryError
 from tillmart.jobs.intake import ErrorLocation
 from tillmart.plans import streams
 from tillmart.schemas import TABLES
@@ -93,12 +92,20 @@ def test_resent_sales_count_once_and_untimely_ones_are_set_aside(spark, deliver,
     assert rows(set_aside, "total_cost") == [("5.00",), ("6.00",), ("7.00",)]
 
 
-def test_a_source_that_goes_back_in_time_is_an_error(spark, deliver, output):
+def test_no_timely_sale_is_lost_whatever_the_dates_and_their_order(spark, deliver, replayed, output):
     job = streams.stream_store_daily_totals
-    job(spark, deliver(sale(day="2025-03-10", landed="2025-03-11")), output)
-    job(spark, deliver(sale(day="2025-03-11", landed="2025-03-12")), output)
-    with pytest.raises(OutOfOrderDeliveryError):
-        job(spark, deliver(sale(day="2025-01-10", landed="2025-01-11")), output)
+    ancient, ordinary, future = (
+        sale("1.00", day=day, landed=day) for day in ("1970-01-01", "2025-03-10", "2042-01-01")
+    )
+    job(spark, deliver(future), output)
+    replayed(StoreDailyStream, job, spark, deliver(ordinary, ancient, future), output)
+    table = job(spark, deliver(ancient, sale("2.00", day="1970-01-01", landed="1970-01-08")), output)
+    assert rows(table) == [
+        (1, "1970-01-01", 2, "3.00"),
+        (1, "2025-03-10", 1, "1.00"),
+        (1, "2042-01-01", 1, "1.00"),
+    ]
+    assert StoreDailyStream(spark, output).set_aside().isEmpty()
 
 
 def test_files_are_loaded_once_as_they_land(spark, tables, replayed, tmp_path, output):

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from types import UnionType
-from typing import Any, Literal, get_args, get_origin
+from typing import Any, Literal, Union, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,6 @@ from tillmart.plans import (
     streams,
 )
 from tillmart.session import build_session
-from tillmart.sinks.files import write_files
 from tillmart.sources.database import Database
 
 log = logging.getLogger(__name__)
@@ -76,7 +75,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
         return {"choices": arguments}
     if origin is Sequence:
         return {"nargs": "+", **_reading(arguments[0])}
-    if origin is UnionType:
+    if origin in (UnionType, Union):
         return _reading(arguments[0])
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
@@ -102,7 +101,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 1
 
     if result_dir:
-        write_files(result, result_dir, mode="errorifexists")
+        result.write.parquet(result_dir)
     else:
         result.printSchema()
         result.show(truncate=60)

@@ -37,8 +37,12 @@ class NoSharedFolderError(TillmartError):
     """A cluster session names no shared folder in ``spark.checkpoint.dir``."""
 
 
-class OutOfOrderDeliveryError(TillmartError):
-    """A stream that must arrive in landing order delivered rows from too far back."""
+class UntracedMartError(TillmartError):
+    """A file's sales were to be withdrawn from a snapshot whose rows don't name their files."""
+
+
+class NotConvergedError(TillmartError):
+    """Fitting a model used up its iterations without settling."""
 
 
 class DatabaseLoadError(TillmartError):

@@ -21,25 +21,25 @@ def month_key(date: Column | str = "sales_date") -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
-def _as_utc(moment: datetime) -> datetime:
+def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def now() -> datetime:
     """The time to stamp a run with when the caller names none."""
-    return _as_utc(datetime.now(UTC))
+    return as_utc(datetime.now(UTC))
 
 
 def epoch_ms(moment: datetime) -> int:
     """Milliseconds since 1970, which name a run and its snapshots."""
-    return (_as_utc(moment) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    return (as_utc(moment) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
 def timestamp(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(_as_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def landed_before(moment: Column) -> Column:
     """Whether a sale had arrived by a time. One without an arrival time has always been there."""
-    return F.coalesce(F.col("landed_at") < moment, F.lit(True))
+    return F.isnull("landed_at") | (F.col("landed_at") < moment)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import money
-from tillmart.operators import conform, manifest
-from tillmart.operators.enrich import Dimensions, MatchCounts, enrich_all
+from tillmart.operators import conform, manifest, marts
+from tillmart.operators.enrich import Dimensions, MatchCounts, flag_matched, matched_sales
+from tillmart.operators.joins import lookup, lookups
 from tillmart.schemas import SALE, TABLES
 from tillmart.sinks.shelf import FileShelf
 from tillmart.sinks.snapshots import Snapshots
-from tillmart.sources.landing import LandingTables, LandingZone
-from tillmart.workspace import stage
+from tillmart.sources.landing import LandingZone
+from tillmart.workspace import side_by_side, stage
 
 
 @dataclass(frozen=True)
@@ -29,71 +30,110 @@ class Delivery:
     @classmethod
     def fetch(cls, zone: LandingZone, listing: DataFrame) -> "Delivery":
         """Inspect the listed part of a landing zone."""
-        return cls.inspect(listing, zone.lines(listing, allow_others=True))
-
-    @property
-    def zone(self) -> LandingZone:
-        """The delivery as a landing zone, so that shelving it doesn't open the files again."""
-        return LandingTables(self.files, self.lines)
+        return cls.inspect(listing, zone.lines(listing))
 
     def parse(self) -> DataFrame:
         return conform.parse_lines(self.files, self.lines)
 
+    def route(self, keep_text: bool = False) -> DataFrame:
+        """`conform.route_lines`, stored by outcome so that each reader opens only its own part."""
+        return stage(conform.route_lines(self.files, self.lines, keep_text), folders=["outcome"])
+
+
+class MatchedSales:
+    """Stored conformed sales on their way into the marts.
 
-class RoutedLines:
-    """Every data line of a delivery, parsed and joined once: published, unmatched or rejected."""
+    The customer table may be too large to broadcast, but the customers that it lacks are usually
+    few. They are found once, from the distinct ids. Only the customer mart then joins sales with
+    that table, and each mart gets its names and addresses as it is written.
+    """
 
-    def __init__(self, parsed: DataFrame, dimensions: Dimensions):
-        if dimensions.need_shuffle():
-            parsed = stage(parsed)
-        self._lines = stage(enrich_all(parsed, dimensions))
+    def __init__(self, sales: DataFrame, dimensions: Dimensions):
+        self.sales = sales
+        self._dimensions = dimensions
+        buyers = sales.select("customer_id").distinct()
+        self._strangers = stage(buyers.join(dimensions.customers, "customer_id", "left_anti"))
 
-    def enriched(self) -> DataFrame:
-        return self._lines.where("reason IS NULL AND matched")
+    def mart(self, name: str, *also: str) -> DataFrame:
+        """The rows of one of `marts.ROW_MARTS`, with any further columns named."""
+        details = self._dimensions.details()
+        customers = details.pop("customer_id")
+        if name == marts.CUSTOMER_MART:
+            staffed = matched_sales(self.sales, self._dimensions, *details)
+            return marts.customer_rows(lookup(staffed, customers, "customer_id"), *also)
+        named = self.sales.dropna(subset="customer_id")
+        known = lookup(named, self._strangers, "customer_id", "left_anti")
+        return marts.sales_team_rows(lookups(known, details), *also)
 
     def unmatched(self) -> DataFrame:
-        return conform.good_sales(self._lines.where("NOT matched"))
-
-    def rejected(self) -> DataFrame:
-        return conform.refused_lines(self._lines)
-
-    def match_counts(self) -> MatchCounts:
-        sales = self._lines.where("reason IS NULL")
-        return MatchCounts(*sales.selectExpr("count(*)", "count_if(matched)").first())
-
-    def outcomes(self, files: DataFrame) -> DataFrame:
-        """The files, each with the number of its lines per outcome and its published total."""
-        good, matched = F.isnull("reason"), F.col("matched")
-        figures = self._lines.groupBy("file_path").agg(
-            F.count("reason").alias("rejected_rows"),
-            F.count_if(good & ~matched).alias("unmatched_rows"),
-            F.count_if(good & matched).alias("published_rows"),
-            money.total(F.when(good & matched, F.col("total_cost"))).alias("published_total"),
+        staffed = flag_matched(self.sales, self._dimensions, "store_id", "sales_person_id")
+        strangers = self._strangers.withColumn("stranger", F.lit(True))
+        return (
+            lookup(staffed, strangers, "customer_id", "left")
+            .where("NOT matched OR stranger OR customer_id IS NULL")
+            .select(*self.sales.columns)
+        )
+
+
+def file_outcomes(files: DataFrame, routed: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The files, each with the number of its lines per outcome and its published total."""
+    good, refused, lost = (F.col("outcome") == o for o in (conform.GOOD, conform.REFUSED, "lost"))
+    amount = F.when(good, F.col("total_cost")).when(lost, -F.col("total_cost"))
+    figures = (
+        routed.where(good | refused)
+        .select("file_path", "total_cost", "outcome")
+        .union(unmatched.select("file_path", "total_cost", F.lit("lost")))
+        .groupBy("file_path")
+        .agg(
+            F.count_if(refused).alias("rejected_rows"),
+            F.count_if(lost).alias("unmatched_rows"),
+            (F.count_if(good) - F.count_if(lost)).alias("published_rows"),
+            money.total(amount).alias("published_total"),
         )
-        return files.join(figures, "file_path", "left").fillna(0, figures.columns[1:])
+    )
+    return files.join(figures, "file_path", "left").fillna(0, figures.columns[1:])
 
 
 class ErrorLocation:
     """Where whole rejected files, rejected lines and sales without a dimension row are kept."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.files = FileShelf.quarantine(spark, path)
         self._lines = Snapshots(spark, f"{path}/rejected_lines", key="run")
         self._sales = Snapshots(spark, f"{path}/unmatched_sales", key="run")
 
-    def keep_files(self, delivery: Delivery, run_id: int) -> None:
-        self.files.put(delivery.zone, manifest.rejected(delivery.files), str(run_id))
-
-    def keep_lines(self, rejected: DataFrame, run_id: int) -> None:
-        self._lines.publish(rejected, run_id)
+    def keep_rejects(
+        self, zone: LandingZone, files: DataFrame, routed: DataFrame, run_id: int
+    ) -> None:
+        """Keep the rejected files and lines of a delivery, given its `Delivery.route`."""
+        whole_files, lines = (
+            routed.where(F.col("outcome") == outcome)
+            for outcome in (conform.IN_REJECTED_FILE, conform.REFUSED)
+        )
+        side_by_side(
+            self._spark,
+            lambda: self.files.put(zone, manifest.rejected(files), str(run_id), lines=whole_files),
+            lambda: self._lines.publish(conform.refused_lines(lines), run_id),
+        )
 
-    def keep_sales(self, unmatched: DataFrame, run_id: int) -> None:
-        self._sales.publish(unmatched, run_id)
+    def keep_unmatched(self, sales: MatchedSales, run_id: int) -> DataFrame:
+        """Keep and count the sales that don't reach the marts. Returns them as stored."""
+        self._sales.publish(sales.unmatched(), run_id)
+        stored = self.unmatched_sales(run_id)
+        total, lost = side_by_side(self._spark, sales.sales.count, stored.count)
+        MatchCounts(total, total - lost).log()
+        return stored
 
     def rejected_lines(self) -> DataFrame:
         return self._lines.read(f"{TABLES['landing_lines']}, reason string, bad_column string")
 
-    def unmatched_sales(self) -> DataFrame:
-        return self._sales.read(
-            f"file_path string, line_no bigint, {SALE}, additional_columns string"
-        )
+    def unmatched_sales(self, *run_ids: int) -> DataFrame:
+        """Those of the given runs, or of all."""
+        schema = f"file_path string, line_no bigint, {SALE}, additional_columns string"
+        return self._sales.read(schema, run_ids or None)
+
+    def retire_run(self, run_id: int) -> None:
+        """Take out the lines and sales of a run whose files another run has loaded again."""
+        self._lines.retire(run_id)
+        self._sales.retire(run_id)

@@ -1,9 +1,9 @@
 """The sales load: from landed files to both published marts, recorded in the run ledger.
 
 A run opens its files in the ledger, publishes their sales as one snapshot per mart, closes the
-ledger and archives the files. Closing the ledger is the commit: `published_sales` reads only the
-snapshots of closed runs. A run that stopped may therefore be started again with its own run time,
-which redoes only the missing steps, or be taken over by a later run. No sale counts twice.
+ledger and archives the files. Closing the ledger is the commit. A run that stopped may be started
+again with its own run time, which redoes only the missing steps, or be taken over by a later run,
+which first takes the earlier one's snapshots out of the marts. No reader sees a sale twice.
 """
 
 import logging
@@ -15,9 +15,14 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.errors import FilesInFlightError, RunNotPublishedError, RunSupersededError
+from tillmart.errors import (
+    FilesInFlightError,
+    NoAcceptedFilesError,
+    RunNotPublishedError,
+    RunSupersededError,
+)
 from tillmart.functions import dates, paths
-from tillmart.jobs.intake import Delivery, ErrorLocation, RoutedLines
+from tillmart.jobs.intake import Delivery, ErrorLocation, MatchedSales, file_outcomes
 from tillmart.operators import conform, ledger, manifest
 from tillmart.operators.enrich import Dimensions
 from tillmart.operators.marts import ROW_MARTS
@@ -26,7 +31,7 @@ from tillmart.sinks.ledger import RunLedger
 from tillmart.sinks.shelf import DELIVERY, FileShelf
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sources.landing import LandingZone
-from tillmart.workspace import side_by_side, staging_scope
+from tillmart.workspace import side_by_side, stage, staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +75,8 @@ class LoadPolicy:
         lease: for how long after its run time an open run is presumed alive and keeps its files.
             Set it, above the length of a run, wherever loads may overlap.
         require_files: stop with `NoAcceptedFilesError` if no file is accepted.
-        trace_files: add the source ``file_path`` to the rows of both marts.
+        trace_files: add the source ``file_path`` to the rows of both marts. Only then can a
+            file be withdrawn later.
     """
 
     in_flight: InFlightPolicy = "reprocess"
@@ -99,6 +105,7 @@ class SalesLoad:
         self._spark = spark
         self._source = source
         self._dimensions = dimensions
+        self._locations = locations
         self._policy = policy
         self._run_time = run_time
         self._run_id = dates.epoch_ms(run_time)
@@ -108,17 +115,30 @@ class SalesLoad:
         self._marts = {name: Snapshots(spark, f"{locations.marts}/{name}") for name in ROW_MARTS}
         self._reports = Snapshots(spark, f"{locations.marts}/load_report")
 
+    @staging_scope()
     def run(self) -> DataFrame:
         """Do whatever this run hasn't done yet, and return its report."""
-        self.publish()
-        self.finish()
+        self._finish(self._publish())
         return self.report()
 
     @staging_scope()
     def publish(self) -> None:
         """Check the landed files, open them in the ledger and publish both marts."""
+        self._publish()
+
+    @staging_scope()
+    def finish(self) -> None:
+        """Close the run's files in the ledger, then archive them."""
+        self._finish(None)
+
+    def report(self) -> DataFrame:
+        """One row per file that the run found, and what became of it."""
+        return self._reports.read(REPORT, [self._run_id])
+
+    def _publish(self) -> DataFrame | None:
+        """Returns the lines of the loaded files, if it had to read them."""
         if self._run_id in self._reports.numbers():
-            return
+            return None
         settled = self._archive_closed_runs()
         listing = self._new_files()
         delivery, _, _ = side_by_side(
@@ -127,25 +147,27 @@ class SalesLoad:
             lambda: self._warn_of_failed_runs(listing),
             self._dimensions.require_unique_keys,
         )
-        _, report = side_by_side(
-            self._spark,
-            lambda: self._errors.keep_files(delivery, self._run_id),
-            lambda: self._load(delivery, self._open(delivery.files, settled)),
-        )
-        # The report is written last: it is the proof that everything else has been.
-        self._reports.publish(report, self._run_id)
-
-    @staging_scope()
-    def finish(self) -> None:
-        """Close the run's files in the ledger, then archive them."""
+        try:
+            opened = self._open(delivery.files, settled)
+        except NoAcceptedFilesError:
+            self._errors.files.put(self._source, delivery.files, str(self._run_id))
+            self._errors.files.move_files(self._source)
+            raise
+        retire_superseded_runs(self._spark, self._locations)
+        return self._load(delivery, opened)
+
+    def _finish(self, lines: DataFrame | None) -> None:
         if self._run_id not in self._reports.numbers():
             raise RunNotPublishedError(f"run {self._run_id} hasn't published its marts")
-        self._ledger.close_run(self._run_time, self.report().where("loaded"))
+        loaded = self.report().where("loaded").select(*DELIVERY, "file_name")
+        try:
+            self._ledger.close_run(self._run_time, loaded)
+        finally:
+            # A run that was taken over while it was alive may have published since.
+            retire_superseded_runs(self._spark, self._locations)
+        self._archive.put(self._source, loaded, str(self._run_id), lines=lines)
         self._archive_closed_runs()
-
-    def report(self) -> DataFrame:
-        """One row per file that the run found, and what became of it."""
-        return self._reports.read(REPORT, [self._run_id])
+        self._errors.files.move_files(self._source)
 
     def _new_files(self) -> DataFrame:
         """The listing without the files that another run has archived or quarantined."""
@@ -169,26 +191,33 @@ class SalesLoad:
         return opened
 
     def _load(self, delivery: Delivery, opened: DataFrame) -> DataFrame:
-        """Conform and publish the opened files. Returns the report, not yet written."""
-        own_files = delivery.files.join(opened, "file_path", "left_semi")
-        routed = RoutedLines(conform.parse_lines(own_files, delivery.lines), self._dimensions)
+        """Conform and publish the opened files, and write the report. Returns their lines."""
+        marked = opened.withColumn("loaded", F.lit(True))
+        files = stage(delivery.files.join(marked, "file_path", "left").fillna({"loaded": False}))
+        own = files.where(F.col("loaded") | (F.col("status") != manifest.ACCEPTED))
+        routed = Delivery(own, delivery.lines).route(keep_text=not self._source.tree)
         trace = ["file_path"] if self._policy.trace_files else []
-        side_by_side(
+
+        def publish_sales() -> DataFrame:
+            sales = MatchedSales(conform.good_sales(routed), self._dimensions)
+
+            def publish_mart(name: str) -> None:
+                self._marts[name].publish(sales.mart(name, *trace), self._run_id)
+
+            keep = partial(self._errors.keep_unmatched, sales, self._run_id)
+            writes = (partial(publish_mart, name) for name in ROW_MARTS)
+            return side_by_side(self._spark, keep, *writes)[0]
+
+        unmatched, _ = side_by_side(
             self._spark,
-            *(
-                partial(self._marts[name].publish, cut(routed.enriched(), *trace), self._run_id)
-                for name, cut in ROW_MARTS.items()
-            ),
-            lambda: self._errors.keep_lines(routed.rejected(), self._run_id),
-            lambda: self._errors.keep_sales(routed.unmatched(), self._run_id),
-            lambda: routed.match_counts().log(),
+            publish_sales,
+            lambda: self._errors.keep_rejects(self._source, files, routed, self._run_id),
         )
-        files = (
-            delivery.files.select(*DELIVERY, "file_name", "status")
-            .join(opened.withColumn("loaded", F.lit(True)), "file_path", "left")
-            .fillna({"loaded": False})
-        )
-        return routed.outcomes(ledger.with_history(files, self._ledger.rows_before(self._run_time)))
+        files = files.select(*DELIVERY, "file_name", "status", "loaded")
+        files = ledger.with_history(files, self._ledger.rows_before(self._run_time))
+        # The report is written last: it is the proof that everything else has been.
+        self._reports.publish(file_outcomes(files, routed, unmatched), self._run_id)
+        return routed.where(F.col("outcome") != conform.IN_REJECTED_FILE)
 
     def _not_leased(self, files: DataFrame, ledger_rows: DataFrame) -> DataFrame:
         """The files that no live run holds."""
@@ -229,9 +258,29 @@ class SalesLoad:
             if run_id in closed and str(run_id) not in archived:
                 loaded = self._reports.read(REPORT, [run_id]).where("loaded")
                 self._archive.put(self._source, loaded.select(*DELIVERY), str(run_id))
+        self._archive.move_files(self._source)
         return closed
 
 
+def retire_superseded_runs(spark: SparkSession, locations: Locations) -> None:
+    """Take out what was published by runs that never closed and whose files a later one has."""
+    run_ledger = RunLedger(spark, locations.ledger)
+    marts = [Snapshots(spark, f"{locations.marts}/{name}") for name in ROW_MARTS]
+    unclosed = {run for mart in marts for run in mart.numbers()} - set(run_ledger.closed_runs())
+    overtaken = run_ledger.superseded(unclosed) if unclosed else []
+    # One of them may have closed just in time, while the ledger was being read.
+    for run_id in set(overtaken) - set(run_ledger.closed_runs()):
+        ErrorLocation(spark, locations.error).retire_run(run_id)
+        for mart in marts:
+            mart.retire(run_id)
+
+
+def loaded_files(spark: SparkSession, locations: Locations) -> DataFrame:
+    """The rows of all closed runs' reports for the files that they loaded."""
+    runs = closed_snapshots(spark, locations, "load_report")
+    return Snapshots(spark, f"{locations.marts}/load_report").read(REPORT, runs).where("loaded")
+
+
 def warn_if_in_flight(in_flight: DataFrame) -> None:
     """Log a warning if `ledger.in_flight_files` has found anything."""
     if names := in_flight.count():

@@ -1,53 +1,104 @@
-"""Monthly totals of what the loads have published, kept current run by run.
+"""The tables that are derived from what the loads have published, kept current run by run.
 
-Each closed run's snapshot is summed and merged once, so the work follows the size of the new sales
-and the months they touch, not the size of the history.
+Each closed run's snapshot is taken in once, so the work follows the size of the new sales and the
+months they touch, not the size of the history.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.jobs.load import Locations, closed_snapshots
 from tillmart.operators import marts
+from tillmart.operators.sizing import cluster_for_write
 from tillmart.schemas import TOTAL
+from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
 from tillmart.sinks.totals import CUSTOMER_MONTHS, MergedTotals, TotalsLayout
 
-NAMED_SELLER_MONTHS = TotalsLayout(
+# With a total go the number of its sales from files and of the amounts in it. When sales are taken
+# out again, these tell whether the row must go, or its total become null.
+COUNTS = ("landed_rows", "amounts")
+_COUNTS = "landed_rows bigint, amounts bigint"
+
+_CUSTOMER_MONTHS = replace(
+    CUSTOMER_MONTHS, schema=f"{CUSTOMER_MONTHS.schema}, {_COUNTS}", figures=("total_sales", *COUNTS)
+)
+_SELLER_MONTHS = TotalsLayout(
     schema=(
         "store_id bigint, sales_person_id bigint, full_name string, sales_month string, "
-        f"total_sales {TOTAL}"
+        f"total_sales {TOTAL}, incentive {TOTAL}, {_COUNTS}, incentive_before {TOTAL}"
     ),
     key=("store_id", "sales_person_id", "sales_month"),
     month="sales_month",
-    figures=("total_sales",),
+    figures=("total_sales", *COUNTS),
 )
 
 
-def customer_months(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Bring the monthly customer table up to date and return it."""
-    return _catch_up(
-        spark, locations, marts.CUSTOMER_MART, marts.roll_up_customer_rows, CUSTOMER_MONTHS
-    )
+@dataclass(frozen=True)
+class MonthlyTable:
+    """The monthly totals of one row-level mart."""
+
+    mart: str
+    totals: MergedTotals
+    roll_up: Callable[[DataFrame], DataFrame]
+    locations: Locations
+
+    @classmethod
+    def of_customers(cls, spark: SparkSession, locations: Locations) -> "MonthlyTable":
+        def settle(rows: DataFrame) -> DataFrame:
+            return _without_empty_totals(rows.where("landed_rows > 0"))
+
+        path = f"{locations.marts}/{marts.CUSTOMER_MART}_monthly"
+        totals = MergedTotals(spark, path, _CUSTOMER_MONTHS, settle)
+        return cls(marts.CUSTOMER_MART, totals, marts.roll_up_customer_rows, locations)
+
+    @classmethod
+    def of_sellers(
+        cls,
+        spark: SparkSession,
+        locations: Locations,
+        rate: Decimal = marts.INCENTIVE_RATE,
+        winning_ranks: int = 1,
+    ) -> "MonthlyTable":
+        """The incentives are decided anew in every month that a batch touches.
 
+        A row that the table had before any load keeps its first one as ``incentive_before``.
+        """
 
-def seller_months(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Bring the monthly seller totals up to date and return them."""
-    return _catch_up(
-        spark, locations, marts.SALES_TEAM_MART, marts.roll_up_sales_team_rows, NAMED_SELLER_MONTHS
-    )
+        def settle(rows: DataFrame) -> DataFrame:
+            kept = rows.where("landed_rows > 0 OR incentive_before IS NOT NULL")
+            return marts.with_incentive(_without_empty_totals(kept), rate, winning_ranks)
 
+        path = f"{locations.marts}/{marts.SALES_TEAM_MART}_monthly"
+        totals = MergedTotals(spark, path, _SELLER_MONTHS, settle)
+        return cls(marts.SALES_TEAM_MART, totals, marts.roll_up_sales_team_rows, locations)
 
-def _catch_up(
-    spark: SparkSession,
-    locations: Locations,
-    mart: str,
-    roll_up: Callable[[DataFrame], DataFrame],
-    layout: TotalsLayout,
-) -> DataFrame:
-    totals = MergedTotals(spark, f"{locations.marts}/{mart}_monthly", layout)
-    merged = set(totals.batches())
+    def catch_up(self) -> DataFrame:
+        """Merge the closed runs that the table hasn't had yet, and return it."""
+        spark, merged = self.totals.spark, self.totals.batches()
+        for run, rows in _new_snapshots(spark, self.locations, self.mart, merged):
+            self.totals.merge(self.roll_up(rows), run)
+        return self.totals.read()
+
+
+def team_mart_by_month(spark: SparkSession, locations: Locations) -> PartitionedMart:
+    """Add the closed runs that they haven't had yet to the folders by month and store."""
+    mart = PartitionedMart(spark, f"{locations.marts}/sales_team_by_month")
+    for run, rows in _new_snapshots(spark, locations, marts.SALES_TEAM_MART, mart.batches()):
+        mart.add_batch(cluster_for_write(rows.drop("file_path"), FOLDERS), run)
+    return mart
+
+
+def _new_snapshots(
+    spark: SparkSession, locations: Locations, mart: str, taken: Collection[str]
+) -> Iterator[tuple[str, DataFrame]]:
     for run_id, folder in closed_snapshots(spark, locations, mart).items():
-        if str(run_id) not in merged:
-            totals.merge(roll_up(spark.read.parquet(folder)), str(run_id))
-    return totals.read()
+        if str(run_id) not in taken:
+            yield str(run_id), spark.read.parquet(folder)
+
+
+def _without_empty_totals(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("total_sales", F.when(F.col("amounts") > 0, F.col("total_sales")))

@@ -48,7 +48,7 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``input_ids`` and ``loss_mask``.
+    """``input_ids`` and ``loss_mask`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The mask covers the texts of ``trained_roles``, and their end markers if ``train_on_end``. An
     ordinary conversation gives one row. A huge one gives several, of whole turns and in the order

@@ -21,8 +21,17 @@ from tillmart.llm.words import among, offsets_of, regroup, strings, unpack
 
 # The letters that a sign may stand for.
 LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i",
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
 }
 # What may be put between the letters of a word.
 SEPARATORS = " .-_*"
@@ -65,11 +74,12 @@ def restore(model: Broadcast, texts: pa.Array) -> pa.Array:
     readings, costs = _lattice(points, offsets)
 
     lengths = np.diff(offsets)
-    open_ = np.flatnonzero(np.repeat(_any(np.isfinite(costs[1:]).any(axis=0), offsets), lengths))
-    to_end = np.repeat(offsets[1:], lengths)[open_] - open_
-    choices = viterbi(_symbols(readings[:, open_]), costs[:, open_], to_end % _STRETCH == 1, model.value)
+    has_choice = _any(np.isfinite(costs[1:]).any(axis=0), offsets)
+    unsure = np.flatnonzero(np.repeat(has_choice, lengths))
+    is_last = (np.repeat(offsets[1:], lengths)[unsure] - unsure) % _STRETCH == 1
+    choices = viterbi(_symbols(readings[:, unsure]), costs[:, unsure], is_last, model.value)
     points = points.copy()
-    points[open_] = readings[choices, open_]
+    points[unsure] = readings[choices, unsure]
 
     widths = sum((points > limit).view(np.int8) for limit in (_NOTHING, 0x7F, 0x7FF, 0xFFFF))
     data = points[points != _NOTHING].tobytes().decode("utf-32-le").encode()

@@ -6,9 +6,11 @@
    that share a bucket form a tile, which gets the texts of the nodes in such buckets.
 4. A task verifies the candidate pairs of a tile on the full sets and reports a row per node.
 
-No bucket is capped and no pair becomes a row. A crowd of near copies turns into many equal tiles.
+No bucket is capped and no pair becomes a row. Counting the links in a crowd of near copies takes
+many equal tiles. Removing the crowd doesn't, as most of it is connected by one tile per block.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -62,6 +64,16 @@ class JaccardJoin:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
+        members = self._nodes.select("node", F.explode("buckets").alias("bucket"))
+        shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*"))
+        shared = shared.toDF("bucket", "first", "nodes").where("nodes > 1").drop("nodes")
+        self._members = stage(lookup(members, stage(shared), "bucket"))
+        # A candidate's home is the first node in any of its buckets. Near copies tend to share it.
+        homes = self._members.groupBy("node").agg(F.min("first").alias("home"))
+        texts = _distinct_rows(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+        self._candidates = stage(
+            texts.join(homes.join(self._nodes, "node"), "row").drop("row", "digest")
+        )
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` and ``n_links``.
@@ -69,29 +81,37 @@ class JaccardJoin:
         A class is all that a chain of links connects, and has the id of its lowest member.
         ``n_links`` counts the other rows that are directly similar, exact copies included.
         """
-        return self._judged().select("row.doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
+        judged = self._judged(self._summaries(self._tiles()))
+        return judged.select("row.doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
     def one_per_class(self) -> DataFrame:
         """The row with the lowest ``doc_id`` of each class, once, with all its columns."""
+        clans = self._clans()
+        known = clans.selectExpr("explode(array(node, clan))", "clan", "1L")
+        judged = self._judged(self._summaries(self._tiles(clans)).union(known))
         key = tasks.spare_name(self._docs, "row")
-        others = self._judged().where("row != head").select(F.col("row").alias(key)).distinct()
+        others = judged.where("row != head").select(F.col("row").alias(key)).distinct()
         return _distinct_rows(self._docs, key).join(others, key, "left_anti").drop(key)
 
     def pairs(self) -> DataFrame:
-        """Each link between different sets: the lowest ``left_id`` and ``right_id`` that have them,
-        and their ``jaccard``. Unlike the other results, this one grows with the square of a crowd.
+        """Each link between different sets: their lowest ``left_id`` and ``right_id``, ``jaccard``.
+
+        Unlike the other results, this one grows with the square of a crowd.
         """
         schema = "left_id long, right_id long, jaccard double"
         return self._tiles().applyInArrow(_on_tile(_pairs, self._similarity), schema)
 
-    def _judged(self) -> DataFrame:
-        """Every ``row`` with its ``n_links`` and the ``head`` row of its class."""
+    def _summaries(self, tiles: GroupedData) -> DataFrame:
         schema = "node long, root long, linked_rows long"
-        verified = stage(self._tiles().applyInArrow(_on_tile(_summary, self._similarity), schema))
+        return tiles.applyInArrow(_on_tile(_summary, self._similarity), schema)
+
+    def _judged(self, summaries: DataFrame) -> DataFrame:
+        """Every ``row`` with the ``head`` row of its class and the ``n_links`` found for it."""
+        summaries = stage(summaries)
         linked = stage(
-            verified.groupBy("node")
+            summaries.groupBy("node")
             .agg(F.sum("linked_rows").alias("linked_rows"))
-            .join(connected_components(verified.select("node", "root")), "node")
+            .join(connected_components(summaries.select("node", "root")), "node")
             .join(self._nodes.select("node", "digest", "row", "copies"), "node", "right")
             .selectExpr(
                 "digest",
@@ -107,40 +127,67 @@ class JaccardJoin:
             "row", "coalesce(head, row) AS head", "coalesce(n_links, 0) AS n_links"
         )
 
-    def _tiles(self) -> GroupedData:
-        """The candidates' texts, grouped by each pair of blocks in which they have a partner."""
-        members = self._nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-        members = stage(lookup(members, stage(shared.where("n > 1").drop("n")), "bucket"))
-        blocks = self._blocks(members)
+    def _clans(self) -> DataFrame:
+        """Each ``node`` of a crowd that its own block connects with its home, as ``clan``."""
+        crowds = self._candidates.groupBy("home").agg(self._blocks_needed()).where("blocks > 1")
+        crowds = stage(crowds)
+        dwellers = lookup(self._candidates, crowds, "home").where("node != home")
+        hosts = self._candidates.drop("home").join(crowds, F.col("node") == F.col("home"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        tiles = (
+            dwellers.withColumn("block", _share())
+            .unionByName(hosts.withColumn("block", every_block))
+            .groupBy("home", "block")
+        )
+        return stage(tiles.applyInArrow(_on_tile(_clan, self._similarity), "node long, clan long"))
+
+    def _tiles(self, clans: DataFrame | None = None) -> GroupedData:
+        """The candidates, grouped by each pair of blocks in which they have a partner.
 
-        placed = stage(members.join(blocks, "node").select("node", "bucket", "block"))
-        spread = placed.groupBy("bucket").agg(F.collect_set("block").alias("partners"))
+        The members of one of the ``clans`` get blocks of their own, and don't meet each other.
+        """
+        homes = self._candidates.select("node", "home", "size")
+        if clans is None:
+            homes = homes.withColumn("clan", F.lit(None).cast("long"))
+        else:
+            homes = homes.join(clans, "node", "left")
+        homes = homes.withColumn("home", F.xxhash64("home", "clan"))
+        homes = lookup(homes, homes.groupBy("home").agg(self._blocks_needed()), "home")
+        blocks = homes.select("node", "clan", F.xxhash64("home", _share()).alias("block"))
+        placed = stage(self._members.drop("first").join(blocks, "node"))
+
+        view = F.concat_ws(" ", "bucket", "clan").alias("view")
+        strangers = "filter(blocks, other -> (other.clan = clan) IS NOT TRUE).block AS partners"
+        views = (
+            placed.groupBy("bucket")
+            .agg(F.collect_set(F.struct("block", "clan")).alias("blocks"))
+            .withColumn("clan", F.explode(F.array_distinct("blocks.clan")))
+            .select(view, F.expr(strangers))
+        )
         partners = (
-            lookup(placed, spread, "bucket")
+            lookup(placed.select("node", "block", view), views, "view")
             .groupBy("node")
-            .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
+            .agg(
+                F.min("block").alias("block"),
+                F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"),
+            )
         )
-        candidates = blocks.join(partners, "node")
         return (
-            _distinct_rows(self._docs.select("doc_id", "text"), "row")
-            .join(candidates, "row")
+            self._candidates.join(partners, "node")
             .withColumn("partner", F.explode("partners"))
-            .drop("row", "partners")
+            .drop("partners")
             .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
         )
 
-    def _blocks(self, members: DataFrame) -> DataFrame:
-        """Each candidate's block. Those with the same first partner share one, or several if many."""
-        homes = members.groupBy("node").agg(F.min("first").alias("home"))
-        homes = stage(homes.join(self._nodes.drop("digest"), "node"))
-        load = F.greatest(
-            F.count("*") / self._similarity.block_nodes,
-            F.sum("size") / self._similarity.block_shingles,
-        )
-        crowds = homes.groupBy("home").agg(F.ceil(load).alias("blocks"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
-        return stage(lookup(homes, crowds, "home").select("node", "row", "copies", "buckets", block))
+    def _blocks_needed(self) -> Column:
+        by_nodes = F.count("*") / self._similarity.block_nodes
+        by_shingles = F.sum("size") / self._similarity.block_shingles
+        return F.ceil(F.greatest(by_nodes, by_shingles)).alias("blocks")
+
+
+def _share() -> Column:
+    """Which of its home's ``blocks`` a node goes to."""
+    return F.pmod(F.xxhash64("node"), F.col("blocks"))
 
 
 def _row_key() -> Column:
@@ -160,7 +207,7 @@ def _distinct_rows(docs: DataFrame, key: str) -> DataFrame:
     return numbered.where(F.col(number) == 1).drop(number)
 
 
-def _on_tile(report, similarity: Similarity):
+def _on_tile(report: Callable[..., pa.Table], similarity: Similarity) -> Callable:
     """A function that finds the links of a tile and hands them to ``report``."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -191,6 +238,13 @@ def _summary(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.
     return summary.filter(linked_rows > 0)
 
 
+def _clan(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
+    roots = lowest_connected(len(tile), a, b)
+    is_host = tile["node"].to_numpy() == tile["home"].to_numpy()
+    members = pa.table({"node": tile["node"], "clan": tile["home"]})
+    return members.filter((roots == roots[is_host]) & ~is_host)
+
+
 def _pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, jaccard: np.ndarray) -> pa.Table:
     ids = tile["doc_id"]
     order = ids.fill_null(np.iinfo(np.int64).max).to_numpy()

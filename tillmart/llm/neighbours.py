@@ -67,8 +67,8 @@ class LearnedIndex:
         graph = _neighbour_graph(vectors.sparkSession, sample)
         self._router = Router.fit(sample, balanced_partition(graph, halvings)[graph], 2**halvings)
 
-        assign = partial(_assign, self._router)
-        self._rows = stage(tasks.map_batches(vectors, assign, f"{vectors.schema.toDDL()}, part int"))
+        assign, schema = partial(_assign, self._router), f"{vectors.schema.toDDL()}, part int"
+        self._rows = stage(tasks.map_batches(vectors, assign, schema))
         self.sizes = self._count_by_part(self._rows)
         self.probes = self._probes_for(trials, recall)
         log.info("%d vectors; a query probes %d of %d parts", count, self.probes, len(self.sizes))
@@ -83,11 +83,13 @@ class LearnedIndex:
         queries = _usable(queries, self._dimension).groupBy("vec_id")
         queries = queries.agg(F.min("embedding").alias("embedding"))
         route = partial(_route, self._router, self.sizes, self.probes, self.k + 1)
-        routed = stage(tasks.map_batches(queries, route, f"{queries.schema.toDDL()}, parts array<int>"))
+        schema = f"{queries.schema.toDDL()}, parts array<int>"
+        routed = stage(tasks.map_batches(queries, route, schema))
         visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
         # A partition with many rows or many queries is cut into blocks on that side.
-        row_blocks, query_blocks = self._blocks(self.sizes), self._blocks(self._count_by_part(visits))
+        row_blocks = self._blocks(self.sizes)
+        query_blocks = self._blocks(self._count_by_part(visits))
         tile = ["part", "row_block", "query_block"]
         rows = _dealt(self._rows, "row_block", row_blocks, "query_block", query_blocks)
         visits = _dealt(visits, "query_block", query_blocks, "row_block", row_blocks)
@@ -105,7 +107,8 @@ class LearnedIndex:
             return len(self.sizes)
         places = np.argsort(self._router.ranked_parts(self._units(trials)), axis=1)
         asked = pc.index_in(truth["query_id"], trials["vec_id"]).to_numpy()
-        return int(np.quantile(places[asked, truth["part"].to_numpy()], recall, method="higher")) + 1
+        needed = places[asked, truth["part"].to_numpy()] + 1
+        return int(np.quantile(needed, recall, method="higher"))
 
     def _units(self, rows: pa.Table) -> np.ndarray:
         return _units(rows, self._dimension)

@@ -88,6 +88,7 @@ class Router(NamedTuple):
         hidden, ratings = self._hidden(vectors), self.ratings(vectors)
         errors = np.exp(ratings - ratings.max(axis=1, keepdims=True))
         errors /= errors.sum(axis=1, keepdims=True)
-        np.subtract.at(errors, (np.arange(len(vectors))[:, None], near_parts), 1 / near_parts.shape[1])
+        targets = np.arange(len(vectors))[:, None], near_parts
+        np.subtract.at(errors, targets, 1 / near_parts.shape[1])
         inner_errors = (errors @ self.outer.T) * (hidden > 0)
         return [vectors.T @ inner_errors, inner_errors.sum(0), hidden.T @ errors, errors.sum(0)]

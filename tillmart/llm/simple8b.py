@@ -80,9 +80,12 @@ def _cheapest_selectors(values: np.ndarray) -> np.ndarray:
 
 
 def _window_counts(flags: np.ndarray, width: int) -> np.ndarray:
-    """How many of the ``width`` flags from each position on are set, summed by doubling."""
+    """How many of the ``width`` flags from each position on are set, summed by doubling.
+
+    Those beyond the end count as set, so that unused slots don't make a word look cheap.
+    """
     counts, covered = np.zeros(len(flags), np.uint8), 0
-    partial = np.concatenate([flags.view(np.uint8), np.zeros(2 * width, np.uint8)])
+    partial = np.concatenate([flags.view(np.uint8), np.ones(2 * width, np.uint8)])
     for step in (1 << bit for bit in range(width.bit_length())):
         if width & step:
             counts += partial[covered:][: len(flags)]

@@ -51,7 +51,8 @@ def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
     digest = F.sha2(normalised(text, cache.vocabulary), 256).alias("digest")
     # Copies share a digest, so texts are fetched by a key that spreads them over all tasks.
     row = F.xxhash64("doc_id").alias("row")
-    digests = stage(docs.select("doc_id", digest, F.octet_length(text).cast("long").alias("n_bytes")))
+    size = F.octet_length(text).cast("long").alias("n_bytes")
+    digests = stage(docs.select("doc_id", digest, size))
 
     with staging_scope():
         distinct = digests.groupBy("digest").agg(F.min(row).alias("row"))

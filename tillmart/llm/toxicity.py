@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after their spelling has been restored (see `deobfuscate`).
 
 The score is a logistic regression on word stems, of which Spark picks those that go most clearly
-with toxic examples. No weight is negative, so padding a text with harmless words can't cancel a
-stem; a long text only dilutes it, as far as the examples bear that out.
+with toxic examples. No weight is negative, and a long text is as toxic as its worst passage, so
+padding an insult with harmless words can't hide it.
 """
 
 from functools import partial
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm import deobfuscate, tasks
-from tillmart.llm.words import Words, lists
+from tillmart.llm.words import Words, lists, offsets_of
 from tillmart.workspace import stage, staging_scope
 
 # A stem is the start of a word with its closing space, so short words count only when whole.
 STEM_LENGTHS = range(4, 13)
 THRESHOLD = 0.3
+PASSAGE_WORDS = 1000
 
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.02
 _TOLERANCE = 1e-4
@@ -92,14 +93,17 @@ def _telling_stems(examples: DataFrame, limit: int) -> pa.Array:
     )
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.split(pc.utf8_lower(texts))
+
+
 def _stem_counts(
-    texts: pa.Array, stems: pa.Array | None = None
+    words: Words, stems: pa.Array | None = None
 ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """How many different words of each text have each of the stems, or each stem there is.
 
     Returns the stems, the triples of text, stem and count, and each text's different words.
     """
-    words = Words.split(pc.utf8_lower(texts))
     vocabulary, places = words.distinct()
     rows, places, _ = _tally(words.owners(), places)
 
@@ -119,11 +123,11 @@ def _stem_counts(
     found = pc.index_in(starts, stems)
     owners = np.concatenate(long_enough)[found.is_valid()]
     order = np.argsort(owners, kind="stable")
-    by_word = lists(found.drop_null().take(order), owners[order].searchsorted(range(len(lengths) + 1)))
+    offsets = offsets_of(np.bincount(owners, minlength=len(vocabulary)))
 
-    hits = by_word.take(places)
+    hits = lists(found.drop_null().take(order), offsets).take(places)
     triples = _tally(np.repeat(rows, hits.value_lengths()), hits.flatten().to_numpy())
-    return stems, *triples, np.bincount(rows, minlength=len(texts))
+    return stems, *triples, np.bincount(rows, minlength=len(words.firsts) - 1)
 
 
 def _tally(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,31 +138,40 @@ def _tally(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _count_stems(batches: tasks.Batches) -> tasks.Batches:
     for batch in tasks.text_slices(batches):
-        stems, rows, found, _, _ = _stem_counts(batch["text"])
+        stems, rows, found, _, _ = _stem_counts(_words(batch["text"]))
         is_toxic = np.asarray(batch["toxic"])[rows]
-        toxic, clean = (np.bincount(found[own], minlength=len(stems)) for own in (is_toxic, ~is_toxic))
+        toxic = np.bincount(found[is_toxic], minlength=len(stems))
+        clean = np.bincount(found[~is_toxic], minlength=len(stems))
         yield pa.record_batch({"stem": stems, "toxic": toxic, "clean": clean})
 
 
-def _features(stems: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(stems: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Triples of text, feature and value. Count and density are equal at 150 different words."""
-    _, rows, found, counts, variety = _stem_counts(texts, stems)
+    _, rows, found, counts, variety = _stem_counts(words, stems)
     densities = counts * np.sqrt(200 / (variety[rows] + 50))
     features, values = np.stack([found, found + len(stems)], 1), np.stack([counts, densities], 1)
     return np.repeat(rows, 2), features.ravel(), values.ravel()
 
 
 def _feature_lists(stems: pa.Array, texts: pa.Array) -> pa.ListArray:
-    rows, features, values = _features(stems, texts)
+    rows, features, values = _features(stems, _words(texts))
     fields = [features.astype(np.int32), values.astype(np.float32)]
     entries = pa.StructArray.from_arrays(fields, ["feature", "value"])
     return lists(entries, rows.searchsorted(np.arange(len(texts) + 1)))
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, features, values = _features(model.stems, deobfuscate.restore(model.characters, texts))
-    evidence = np.bincount(rows, model.weights[features] * values, len(texts))
-    return pa.array(_probability(model.bias + evidence))
+    words = _words(deobfuscate.restore(model.characters, texts))
+    # Each text is cut into the fewest passages of equal length.
+    lengths = np.diff(words.firsts)
+    counts = np.maximum(-(-lengths // PASSAGE_WORDS), 1)
+    owners, firsts = np.repeat(np.arange(len(texts)), counts), offsets_of(counts)[:-1]
+    places = (np.arange(len(owners)) - firsts[owners]) * lengths[owners] // counts[owners]
+    passages = words._replace(firsts=np.append(words.firsts[owners] + places, words.firsts[-1]))
+
+    rows, features, values = _features(model.stems, passages)
+    evidence = np.bincount(rows, model.weights[features] * values, len(owners))
+    return pa.array(_probability(model.bias + np.maximum.reduceat(evidence, firsts)))
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:

@@ -125,9 +125,8 @@ def _resolved(link: Column, base: Column) -> Column:
     origin = F.concat(scheme, F.lit("://"), host)
     dots = r"^(\.\.?/)*"
     ups = F.regexp_count(F.regexp_extract(link, dots, 0), F.lit(r"\.\."))
-    folder = F.call_function(
-        "substring_index", path, F.lit("/"), F.greatest(F.regexp_count(path, F.lit("/")) - ups, F.lit(0))
-    )
+    depth = F.greatest(F.regexp_count(path, F.lit("/")) - ups, F.lit(0))
+    folder = F.call_function("substring_index", path, F.lit("/"), depth)
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))

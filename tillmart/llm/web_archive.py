@@ -40,7 +40,9 @@ RECORD = pa.schema(
 )
 
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 # One task reads the records in this much of a package, in requests of up to the second size.
 _TASK_BYTES, _REQUEST_BYTES = 16 * 2**20, 2**20
@@ -64,7 +66,8 @@ def write_packages(
     """
     uri = tasks.new_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha2("payload", 256))
     with staging_scope():
         repeated = stage(
             pages.where(F.length("payload") >= min_revisit_bytes)
@@ -125,8 +128,11 @@ def read_records(index: DataFrame) -> DataFrame:
     # An index row is tiny beside its record, so Spark's own sizing would choose too few tasks.
     wanted_bytes = F.col("length") + F.zeroifnull("original.length")
     n_tasks = 2 * (index.agg(F.sum(wanted_bytes)).first()[0] or 0) // _TASK_BYTES + 1
-    ranges = index.select("package", "offset", "length", "original")
-    ranges = ranges.repartition(n_tasks, "package", stretch).sortWithinPartitions("package", "offset")
+    ranges = (
+        index.select("package", "offset", "length", "original")
+        .repartition(n_tasks, "package", stretch)
+        .sortWithinPartitions("package", "offset")
+    )
     return tasks.map_batches(ranges, _read_ranges, from_arrow_schema(RECORD))
 
 

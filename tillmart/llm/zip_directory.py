@@ -62,7 +62,8 @@ def content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise DamagedArchiveError(f"{member.name} has the unknown compression {member.method}")
     start = data_offset(file, member)
     end = start + member.packed_size
-    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(start, end, _CHUNK_BYTES))
+    starts = range(start, end, _CHUNK_BYTES)
+    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in starts)
     return inflate(chunks, RAW_DEFLATE) if member.method == DEFLATED else chunks
 
 

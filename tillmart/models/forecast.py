@@ -2,10 +2,9 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTORY_WEEKS = 26
 BASELINE_DAYS = 28
 # A day this long ago counts half as much towards a store's level as the last day does.
 HALF_LIFE_DAYS = 42
@@ -27,30 +26,32 @@ def fit_weekdays(history: DataFrame, cutoff: date) -> DataFrame:
     """``predicted_rows`` per store and weekday: the store's level times the weekday's weight.
 
     Weekday weights are pooled over the chain, as one store's days are too noisy. The level is a
-    recency-weighted mean over the days since the store's first sale, days without sales included.
+    recency-weighted mean over all days since the store's first sale, days without sales included.
+    Those need no rows: a weekday's share of them is a geometric series.
     """
-    opened = history.groupBy("store_id").agg(F.min("day").alias("first_sale"))
-    days = (
-        _calendar(opened, cutoff - timedelta(weeks=HISTORY_WEEKS, days=-1), cutoff)
-        .where("day >= first_sale")
-        .join(history, ["store_id", "day"], "left")
-        .fillna({"sale_rows": 0})
+    history = history.select(
+        "*", F.datediff(F.lit(cutoff), "day").alias("age"), F.dayofweek("day").alias("weekday")
     )
-    weights = days.groupBy("weekday").agg(F.avg("sale_rows").alias("weight"))
-    recency = F.pow(0.5, F.datediff(F.lit(cutoff), "day") / HALF_LIFE_DAYS)
-    levels = (
-        days.join(weights, "weekday")
-        .groupBy("store_id")
-        .agg(
-            F.try_divide(
-                F.sum(recency * F.col("sale_rows")), F.sum(recency * F.col("weight"))
-            ).alias("level")
-        )
+    recency, weekly = F.pow(0.5, F.col("age") / HALF_LIFE_DAYS), 0.5 ** (7 / HALF_LIFE_DAYS)
+    # One row per store and weekday, in which age is that of the last such day.
+    weekdays = (
+        history.groupBy("store_id")
+        .agg(F.max("age").alias("oldest"), F.sum(recency * F.col("sale_rows")).alias("recent_sales"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("weekday", F.dayofweek(F.date_sub(F.lit(cutoff), "age")))
+        .withColumn("days", F.expr("(oldest - age + 7) div 7"))
+        .withColumn("recent_days", recency * (1 - F.pow(weekly, "days")) / (1 - weekly))
     )
-    return (
-        levels.selectExpr("*", "explode(sequence(1, 7)) AS weekday")
-        .join(weights, "weekday")
-        .selectExpr("store_id", "weekday", "level * weight AS predicted_rows")
+    weights = (
+        weekdays.groupBy("weekday")
+        .agg(F.sum("days").alias("days"))
+        .join(history.groupBy("weekday").agg(F.sum("sale_rows").alias("sales")), "weekday")
+        .selectExpr("weekday", "sales / days AS weight")
+    )
+    exposure = F.sum(F.expr("recent_days * weight")).over(Window.partitionBy("store_id"))
+    predicted = F.expr("recent_sales * weight") / exposure
+    return weekdays.join(weights, "weekday").select(
+        "store_id", "weekday", predicted.alias("predicted_rows")
     )
 
 

@@ -7,26 +7,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.workspace import cut_lineage
+from tillmart.errors import NotConvergedError
+from tillmart.workspace import stage
 
-# With fewer past examples of either outcome than this, no regression is fitted.
-MIN_EXAMPLES = 20
+# Far more than the fit needs. Reaching it is an error, not a result.
+MAX_ITERATIONS = 1000
 
 
 def _situations(visits: DataFrame, cutoffs: list[date], horizon: int) -> DataFrame:
     """Each customer as they stood at each cutoff, and whether they then ``lapsed``.
 
-    Features look back a fixed span, so they mean the same however long the history is.
+    Every earlier visit counts. ``recent_visits`` weighs each by its age, and ``visit_rate`` is per
+    horizon since the first, so both mean the same however long the history is.
     """
-    age = "datediff(cutoff, sales_date)"
+    past = "FILTER (WHERE age >= 0)"
     return (
         visits.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .selectExpr("customer_id", "cutoff", f"{age} AS age")
+        .selectExpr("customer_id", "cutoff", "datediff(cutoff, sales_date) AS age")
         .groupBy("customer_id", "cutoff")
         .agg(
-            F.expr("min(age) FILTER (WHERE age >= 0) AS recency_days"),
-            F.expr(f"count_if(age >= 0 AND age < {horizon}) AS recent_visits"),
-            F.expr(f"count_if(age >= 0 AND age < {3 * horizon}) AS visits"),
+            F.expr(f"min(age) {past} AS recency_days"),
+            F.expr(f"sum(pow(0.5, age / {horizon})) {past} AS recent_visits"),
+            F.expr(f"count(*) {past} / (max(age) {past} / {horizon} + 1) AS visit_rate"),
             F.expr(f"count_if(age < 0 AND age >= -{horizon}) = 0 AS lapsed"),
         )
         .dropna(subset="recency_days")
@@ -34,13 +36,24 @@ def _situations(visits: DataFrame, cutoffs: list[date], horizon: int) -> DataFra
 
 
 def _fitted_probability(examples: DataFrame, horizon: int) -> Column:
-    """Fit a logistic regression to past situations, and return its formula as a column."""
-    recency = F.expr(f"least(recency_days, {3 * horizon}) / {horizon}")
-    features = [recency, F.sqrt(recency), F.log1p("recent_visits"), F.log1p("visits")]
+    """Fit a regularised logistic regression to past situations, and return it as a column.
+
+    Unless there are examples of both outcomes, all that can be learned is their smoothed share.
+    """
+    lapsed, count = examples.selectExpr("count_if(lapsed)", "count(*)").first()
+    if lapsed in (0, count):
+        return F.lit((lapsed + 1) / (count + 2))
+
+    recency = F.col("recency_days") / horizon
+    missed_visits = recency * F.col("visit_rate")
+    features = [F.log1p(x) for x in (recency, missed_visits, "recent_visits", "visit_rate")]
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr("int(lapsed) AS label")
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    # This penalty is a standard normal prior on the weights: it matters less as examples grow.
+    model = LogisticRegression(regParam=1 / count, maxIter=MAX_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConvergedError("the lapse model hasn't converged")
     weighted = zip(features, model.coefficients.toArray().tolist(), strict=True)
     log_odds = sum((feature * weight for feature, weight in weighted), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
@@ -58,15 +71,11 @@ def lapse_scores(sales: DataFrame, customers: DataFrame, cutoff: date, horizon:
         .select("customer_id", "sales_date")
         .distinct()
     )
-    situations = cut_lineage(
+    situations = stage(
         _situations(visits, [earlier, cutoff], horizon).join(customers, "customer_id", "left_semi")
     )
     past, present = (situations.where(F.col("cutoff") == day) for day in (earlier, cutoff))
-    if min(past.selectExpr("count_if(lapsed)", "count_if(NOT lapsed)").first()) >= MIN_EXAMPLES:
-        probability = _fitted_probability(past, horizon)
-    else:
-        # The chance of no visit in one horizon, given the visits in the last, at a steady rate.
-        probability = F.expr(f"pow(0.5, recent_visits + {horizon} / ({horizon} + recency_days))")
+    probability = _fitted_probability(past, horizon)
     return present.select(
         "customer_id", "recency_days", probability.alias("lapse_probability"), "lapsed"
     )

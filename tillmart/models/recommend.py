@@ -8,15 +8,17 @@ the number of purchases; no customer is scored against the whole catalogue.
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.errors import NotConvergedError
 from tillmart.operators.joins import lookup
-from tillmart.workspace import cut_lineage, stage
+from tillmart.workspace import stage
 
 TASTE_GROUPS = 32
-TASTE_DIMENSIONS = 4096
+# Far more than the clustering needs. Reaching it is an error, not a result.
+MAX_ITERATIONS = 1000
 # A group's ranking counts the whole chain's taste as this many members, which steadies small ones.
 PRIOR_MEMBERS = 20
 
@@ -36,10 +38,18 @@ def owned_products(
 
 
 def _with_taste(owners: DataFrame, seed: int) -> DataFrame:
-    hashed = HashingTF(numFeatures=TASTE_DIMENSIONS, inputCol="owned", outputCol="counts")
-    points = Normalizer(inputCol="counts", outputCol="features").transform(hashed.transform(owners))
-    k_means = KMeans(k=TASTE_GROUPS, initMode="random", maxIter=6, seed=seed, predictionCol="taste")
-    return k_means.fit(points).transform(points).select("customer_id", "owned", "taste")
+    """Cluster the customers, with a dimension for each catalogue name. Few give fewer groups."""
+    bought = sorted(name for (name,) in owners.select(F.explode("owned")).distinct().collect())
+    if not bought:
+        return owners.withColumn("taste", F.lit(0))
+    indexed = CountVectorizerModel.from_vocabulary(bought, "owned", "counts").transform(owners)
+    points = Normalizer(inputCol="counts", outputCol="features").transform(indexed)
+    model = KMeans(
+        k=TASTE_GROUPS, initMode="random", maxIter=MAX_ITERATIONS, seed=seed, predictionCol="taste"
+    ).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise NotConvergedError("the taste groups haven't settled")
+    return model.transform(points).select("customer_id", "owned", "taste")
 
 
 def _rankings(members: DataFrame, customers: int) -> DataFrame:
@@ -62,14 +72,9 @@ def _rankings(members: DataFrame, customers: int) -> DataFrame:
 
 def recommend(owners: DataFrame, places: int, seed: int = 1) -> DataFrame:
     """Up to ``places`` products for each row of `owned_products`, best first."""
-    owners = cut_lineage(owners)
-    customers = owners.count()
-    if customers > TASTE_GROUPS:
-        members = cut_lineage(_with_taste(owners, seed))
-    else:
-        members = owners.withColumn("taste", F.lit(0))
+    members = stage(_with_taste(stage(owners), seed))
     slot = f"bigint(rank) * {TASTE_GROUPS} + taste AS slot"
-    ranked = _rankings(members, max(customers, 1))
+    ranked = _rankings(members, max(members.count(), 1))
     rankings = stage(ranked.selectExpr(slot, "product_name", "score"))
 
     # However the ranking falls, its first size(owned) + places entries hold enough new products.

@@ -1,8 +1,8 @@
 """Products bought together. A basket is the set of products of one customer, store and day.
 
-Nothing here joins sales to themselves. Rare products are dropped before baskets are formed, the
-others travel as integer codes, equal baskets are counted once with a weight, and combinations are
-summed inside the task that finds them, so that only counts are shuffled.
+Nothing here joins sales to themselves. Products that are in too few baskets are dropped before
+baskets are formed, and the others travel as integer codes. Equal baskets are counted once with a
+weight, and combinations are summed inside the task that finds them, so only counts are shuffled.
 """
 
 import math
@@ -26,7 +26,7 @@ class _Purchases:
 
     def __init__(self, sales: DataFrame):
         self._rows = sales.select(*VISIT, "product_name").dropna()
-        counted = self._rows.groupBy("product_name").agg(F.count("*").alias("sale_rows"))
+        counted = self._rows.groupBy("product_name").agg(F.count_distinct(*VISIT).alias("visits"))
         self.basket_count, self.products = side_by_side(
             sales.sparkSession,
             self._rows.select(*VISIT).distinct().count,
@@ -35,7 +35,7 @@ class _Purchases:
 
     def baskets(self, min_baskets: int) -> DataFrame:
         """Each basket's sorted ``codes``, without products too rare for so many baskets."""
-        common = self.products.where(F.col("sale_rows") >= min_baskets)
+        common = self.products.where(F.col("visits") >= min_baskets)
         return (
             lookup(self._rows, common.select("product_name", "code"), "product_name")
             .groupBy(*VISIT)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tillmart.functions import csv
 from tillmart.operators import manifest
 from tillmart.operators.joins import lookup
-from tillmart.operators.sizing import use_idle_cores
 from tillmart.schemas import MANDATORY_ARRAY, MANDATORY_COLUMNS, SALE_TYPES
 
 SOURCE_LINE = ("file_path", "line_no")
 CONFORMED_COLUMNS = (*SOURCE_LINE, *MANDATORY_COLUMNS, "additional_columns")
 REJECT_COLUMNS = (*SOURCE_LINE, "line_text", "reason", "bad_column")
 
+# What can become of a line. The header and blank lines of an accepted file hold no data.
+GOOD, REFUSED, NO_DATA, IN_REJECTED_FILE = "good", "refused", "no_data", "in_rejected_file"
+
 
 def layout_columns() -> list[Column]:
     """``column_names`` as a ``width`` and the positions, from 1, of mandatory and extra columns.
@@ -32,10 +34,13 @@ def layout_columns() -> list[Column]:
     ]
 
 
+def _is_data() -> Column:
+    return ~csv.is_blank("line_text") & (F.col("line_no") > F.col("header_line_no"))
+
+
 def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines after ``header_line_no``, each with its file's row of ``layouts``."""
-    is_data = ~csv.is_blank("line_text") & (F.col("line_no") > F.col("header_line_no"))
-    return lookup(use_idle_cores(lines, *SOURCE_LINE), layouts, "file_path").where(is_data)
+    return lookup(lines, layouts, "file_path").where(_is_data())
 
 
 def split_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,10 +83,14 @@ def type_fields(split: DataFrame, **replaced_texts: Column) -> DataFrame:
     )
 
 
+def line_outcome() -> Column:
+    return F.nvl2("reason", F.lit(REFUSED), F.lit(GOOD)).alias("outcome")
+
+
 def parse_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """Every data line of the accepted files as a sale; refused lines keep their ``line_text``.
 
-    Store the result before taking `good_sales` and `refused_lines` from it. A filter on ``reason``
+    Store the result before taking `good_sales` and `refused_lines` from it. A filter on ``outcome``
     would otherwise be pushed below the parsing and repeat it for every column.
     """
     return type_fields(split_lines(classified, lines)).select(
@@ -89,15 +98,44 @@ def parse_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
         "bad_column",
+        line_outcome(),
+    )
+
+
+def route_lines(classified: DataFrame, lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """`parse_lines` together with all other lines of the files, each with its ``outcome``.
+
+    This is the only join of a load that raw text goes through. Good lines keep their text only
+    with ``keep_text``.
+    """
+    accepted = F.col("accepted")
+    layouts = classified.select(
+        "file_path",
+        (F.col("status") == manifest.ACCEPTED).alias("accepted"),
+        "header_line_no",
+        *layout_columns(),
+    )
+    split = (
+        lookup(lines, layouts, "file_path")
+        .withColumn("is_data", accepted & _is_data())
+        .withColumn("fields", F.when(F.col("is_data"), csv.split_record("line_text")))
+    )
+    outcome = F.when(F.col("is_data"), line_outcome()).when(accepted, NO_DATA)
+    return type_fields(split).select(
+        *CONFORMED_COLUMNS,
+        F.when(F.isnotnull("reason") | keep_text, F.col("line_text")).alias("line_text"),
+        F.when(F.col("is_data"), F.col("reason")).alias("reason"),
+        "bad_column",
+        outcome.otherwise(IN_REJECTED_FILE).alias("outcome"),
     )
 
 
 def good_sales(parsed: DataFrame, *also: str) -> DataFrame:
-    return parsed.where(F.isnull("reason")).select(*CONFORMED_COLUMNS, *also)
+    return parsed.where(F.col("outcome") == GOOD).select(*CONFORMED_COLUMNS, *also)
 
 
 def refused_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+    return parsed.where(F.col("outcome") == REFUSED).select(*REJECT_COLUMNS)
 
 
 def lenient_sales(classified: DataFrame, lines: DataFrame) -> DataFrame:

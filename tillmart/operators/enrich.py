@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillmart.errors import DuplicateKeyError
 from tillmart.functions import money
 from tillmart.operators.joins import lookup_summed, lookups
-from tillmart.operators.sizing import fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +71,17 @@ class Dimensions:
     def detail_columns(self) -> list[str]:
         return [name for table in self.details().values() for name in table.columns[1:]]
 
-    def need_shuffle(self) -> bool:
-        """Whether enriching shuffles the sales, because a table is too large to broadcast."""
-        return not all(map(fits_broadcast, self.details().values()))
+    def as_of(self, moment: Column) -> "Dimensions":
+        """The customers, stores and sellers that had joined or opened by then, or have no date."""
+
+        def known(table: DataFrame, since: str) -> DataFrame:
+            return table.where(F.isnull(since) | (F.col(since).cast("timestamp_ntz") < moment))
+
+        return Dimensions(
+            known(self.customers, "customer_joining_date"),
+            known(self.stores, "store_opening_date"),
+            known(self.sellers, "joining_date"),
+        )
 
     def require_unique_keys(self) -> None:
         """Stop before a repeated key multiplies sales."""
@@ -152,8 +159,14 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 
 def count_matches(sales: DataFrame, dimensions: Dimensions) -> MatchCounts:
-    """How many of the sales are matched."""
-    return MatchCounts(sales.count(), matched_totals(sales, dimensions).first().sale_rows or 0)
+    """How many of the sales are matched, from one pass over their ids."""
+    staffed = flag_matched(sales, dimensions, "store_id", "sales_person_id")
+    rows = staffed.selectExpr("customer_id", "matched", "1L AS sale_rows")
+    customers = dimensions.customers.selectExpr("customer_id", "true AS known")
+    counts = lookup_summed(rows, customers, "customer_id", "left", ["sale_rows"]).selectExpr(
+        "zeroifnull(sum(sale_rows))", "zeroifnull(sum(sale_rows) FILTER (WHERE matched AND known))"
+    )
+    return MatchCounts(*counts.first())
 
 
 def enrich(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

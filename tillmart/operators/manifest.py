@@ -7,9 +7,13 @@ from tillmart.errors import NoAcceptedFilesError, NoInputFilesError
 from tillmart.functions import csv, paths
 from tillmart.operators.joins import lookup
 from tillmart.schemas import MANDATORY_ARRAY
+from tillmart.workspace import stage
 
 ACCEPTED = "accepted"
 
+# The most line numbers that are put into a filter. Headers usually share two or three.
+_MAX_FILTER_VALUES = 10_000
+
 
 def listed_files(listing: DataFrame) -> DataFrame:
     """A listing without its folder markers, with each file's ``file_name``."""
@@ -40,17 +44,19 @@ def require_csv_files(listing: DataFrame) -> None:
 def headers(lines: DataFrame) -> DataFrame:
     """The first non-blank line of each file, and the number of non-blank lines after it.
 
-    Every task reduces its lines to one row per file before the shuffle.
+    One pass finds each header's line number, in a hash aggregate of two numbers per file. A second
+    reads just the lines with one of those numbers. No other line is sorted or shuffled.
     """
-    return (
+    counted = stage(
         lines.where(~csv.is_blank("line_text"))
         .groupBy("file_path")
-        .agg(
-            F.min("line_no").alias("header_line_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
-            (F.count("*") - 1).alias("data_lines"),
-        )
+        .agg(F.min("line_no").alias("header_line_no"), (F.count("*") - 1).alias("data_lines"))
     )
+    numbers = counted.select("header_line_no").distinct().take(_MAX_FILTER_VALUES + 1)
+    if len(numbers) <= _MAX_FILTER_VALUES:
+        lines = lines.where(F.col("line_no").isin([number for (number,) in numbers]))
+    texts = lines.selectExpr("file_path", "line_no AS header_line_no", "line_text AS header_text")
+    return counted.join(texts, ["file_path", "header_line_no"])
 
 
 def classify(listing: DataFrame, lines: DataFrame) -> DataFrame:

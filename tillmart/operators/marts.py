@@ -72,10 +72,12 @@ def sales_team_mart(
     return sales_team_rows(lookups(rows, details))
 
 
-def seller_export(mart: DataFrame) -> DataFrame:
+def seller_export(mart: DataFrame, *after_store: str) -> DataFrame:
     """The sales-team mart as it is handed out: the seller's name, store, day and amount."""
     name = text.display_name("sales_person_first_name", "sales_person_last_name")
-    return mart.select(name.alias("sales_person_name"), "store_id", "sales_date", "total_cost")
+    return mart.select(
+        name.alias("sales_person_name"), "store_id", *after_store, "sales_date", "total_cost"
+    )
 
 
 def customer_monthly(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -91,6 +93,14 @@ def customer_monthly(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def _landed_figures() -> list[Column]:
+    return [
+        money.total().alias("total_sales"),
+        F.count("*").alias("landed_rows"),
+        F.count("total_cost").alias("amounts"),
+    ]
+
+
 def roll_up_customer_rows(mart: DataFrame) -> DataFrame:
     """`customer_monthly` from one snapshot of the row-level customer mart."""
     return mart.groupBy(
@@ -99,15 +109,14 @@ def roll_up_customer_rows(mart: DataFrame) -> DataFrame:
         "address",
         "phone_number",
         dates.month_key().alias("sales_date_month"),
-    ).agg(money.total().alias("total_sales"))
+    ).agg(*_landed_figures())
 
 
 def roll_up_sales_team_rows(mart: DataFrame) -> DataFrame:
     """Each seller's name and total per store and month, from one snapshot of the row-level mart."""
     name = text.full_name("sales_person_first_name", "sales_person_last_name")
-    return mart.groupBy("store_id", "sales_person_id", name.alias("full_name"), "sales_month").agg(
-        money.total().alias("total_sales")
-    )
+    sellers = mart.groupBy("store_id", "sales_person_id", name.alias("full_name"), "sales_month")
+    return sellers.agg(*_landed_figures())
 
 
 def customer_daily(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

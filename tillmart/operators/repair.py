@@ -11,7 +11,8 @@ The repairs, as named in the ``repairs`` column:
 - ``customers_store``: the listed sellers work in different stores, and one of those is where the
   customer buys most. That store and its listed seller are taken. This is likely but not certain.
 
-A file that lacks any other column, or has no header, stays rejected.
+Every store that the file doesn't name is a guess, since sellers cover shifts elsewhere. A file that
+lacks any other column, or has no header, stays rejected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from tillmart.schemas import MANDATORY_COLUMNS
 from tillmart.workspace import stage
 
 DELIMITERS = (",", ";", "\t", "|")
+_ANY_CASE_CSV = r"(?i)\.csv\z"
 _ID_LIST = r"\A *\[[0-9, ]*\] *\z"
 
 
@@ -60,7 +62,7 @@ def _respelled(names: Column, bare_names: Column) -> Column:
 
 
 def repaired_layouts(lines: DataFrame) -> DataFrame:
-    """The layout of each repairable file among the given lines, and the ``repairs`` it takes."""
+    """The layout of each file among the lines after its ``repairs``, and what it's ``lacking``."""
     names = F.col("column_names")
     mandatory = F.lit(list(MANDATORY_COLUMNS))
     by_fields = [
@@ -76,15 +78,16 @@ def repaired_layouts(lines: DataFrame) -> DataFrame:
         F.when(~F.array_contains(names, "store_id"), "store_from_seller"),
     )
     described = stage(
-        manifest.headers(lines.where(F.col("file_path").rlike(r"(?i)\.csv\z")))
+        manifest.headers(lines.where(F.col("file_path").rlike(_ANY_CASE_CSV)))
         .withColumn("delimiter", F.greatest(*by_fields)["delimiter"])
         .withColumn("given_names", _split("header_text"))
         .withColumn("bare_names", F.transform("given_names", _bare))
         .withColumn("column_names", _respelled(F.col("given_names"), F.col("bare_names")))
     )
     lacking = F.array_remove(F.array_except(mandatory, names), "store_id")
-    return described.where(F.size(lacking) == 0).select(
+    return described.select(
         "file_path",
+        lacking.alias("lacking"),
         "header_line_no",
         "delimiter",
         names,
@@ -93,6 +96,24 @@ def repaired_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def unrepaired_files(rejected: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rejected files that `repaired_layouts` can't mend, each with the ``reason``."""
+    lacking = F.col("lacking")
+    reason = (
+        F.when(~F.col("file_path").rlike(_ANY_CASE_CSV), "not_a_csv_file")
+        .when(lacking.isNull(), "empty")
+        .when(F.size(lacking) == len(MANDATORY_COLUMNS) - 1, "no_header")
+        .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ",")))
+    )
+    judged = rejected.select("file_path").join(layouts, "file_path", "left")
+    return judged.select("file_path", reason.alias("reason")).dropna()
+
+
+def is_guessed() -> Column:
+    """Whether the store of a row of `repair_lines` was inferred and not read."""
+    return F.col("repairs").contains("store_from_seller")
+
+
 def latest_stores(history: DataFrame) -> DataFrame:
     """Each seller's home store in their latest month. Sales dated after they landed don't count."""
     credible = history.where("sales_date <= date(landed_at)")
@@ -150,7 +171,7 @@ def _likely_stores(clues: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
+def repair_lines(rejected_lines: DataFrame, layouts: DataFrame, history: DataFrame) -> DataFrame:
     """The data lines of repairable files as `conform.parse_lines` gives them, with ``repairs``.
 
     Besides the usual reasons, a line is refused for ``conflicting_values`` or ``unknown_store``.
@@ -158,7 +179,7 @@ def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
     storeless = F.array_contains("repairs", "store_from_seller")
     seller = conform.mandatory_field("sales_person_id")
     split = stage(
-        conform.data_lines(rejected_lines, repaired_layouts(rejected_lines))
+        conform.data_lines(rejected_lines, layouts.where("size(lacking) = 0"))
         .withColumn("fields", _split("line_text"))
         .withColumn("sellers", F.when(storeless, seller))
         .withColumn("buyer", conform.mandatory_field("customer_id").try_cast("bigint"))
@@ -194,5 +215,6 @@ def repair_lines(rejected_lines: DataFrame, history: DataFrame) -> DataFrame:
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
         "bad_column",
+        conform.line_outcome(),
         F.concat_ws(",", "repairs", *line_repairs).alias("repairs"),
     )

@@ -1,51 +1,48 @@
-"""Choices that depend on a table's size, made from Spark's estimate without running a job."""
+"""Choices that depend on a table's size."""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-# Less input than this isn't worth a task of its own, even for costly work per row.
-MIN_TASK_BYTES = 256 * 2**10
-# Spark cuts no file into smaller splits than this, so less input per core leaves cores idle.
-MIN_SPLIT_BYTES = 4 * 2**20
-# Spreading a small input wider than this would only make many tiny output files.
-MAX_SPREAD_TASKS = 16
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The size that the optimizer assumes. It is huge where unknown, as for a JDBC table."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Spark's threshold is for compressed files. Unpacked, a broadcast table may be this much larger.
+UNPACKED_FACTOR = 4
+# A file this small fits in memory even if it unpacks a thousandfold, so it needn't be measured.
+TINY_BYTES = 64 * 2**10
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer's estimate rules out large tables without a job. It rests on compressed bytes,
+    though, so the rows of a table that passes are measured as well.
+    """
     limit = _size_setting(table, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(table) <= limit
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate > limit:
+        return False
+    return estimate <= TINY_BYTES or unpacked_bytes(table) <= UNPACKED_FACTOR * limit
 
 
-def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread a small input over the cores, by its unique key if any. A large one isn't moved."""
-    size = estimated_bytes(rows)
-    splits = max(size // MIN_SPLIT_BYTES, 1)
-    tasks = min(_cores(rows), size // MIN_TASK_BYTES, MAX_SPREAD_TASKS)
-    return rows.repartition(tasks, *key) if tasks > 2 * splits else rows
+def unpacked_bytes(table: DataFrame) -> int:
+    """About the size of the table's rows in memory."""
+    row = sum(map(_field_bytes, table.schema), F.lit(8).cast("bigint"))
+    return table.agg(F.sum(row)).first()[0] or 0
 
 
 def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together: a small folder gets one file, a hot one many tasks.
-
-    A table too small for a rebalance to split would be left to few tasks, though its cost lies in
-    opening many files. It is spread over all cores instead.
-    """
-    task_bytes = _size_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    if estimated_bytes(rows) <= task_bytes // 2:
-        return rows.repartition(_cores(rows), *folders)
+    """Bring each folder's rows together: a small folder gets one file, a hot one many tasks."""
     return rows.hint("rebalance", *folders)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 8
+    return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))
 
 
 def _size_setting(rows: DataFrame, name: str) -> int:

@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions import dates, money, paths
+from tillmart.functions import dates, money
 from tillmart.jobs.intake import Delivery, ErrorLocation
 from tillmart.jobs.load import Locations
+from tillmart.jobs.recovery import load_recovered
 from tillmart.operators import conform, deliveries, manifest, repair
-from tillmart.sinks.files import store_table, write_files
-from tillmart.sources.landing import LandingFolder
+from tillmart.sinks.files import store_table
+from tillmart.sources.landing import LandingFolder, LandingTables
 from tillmart.sources.tables import Tables
-from tillmart.workspace import output_folder, side_by_side, stage
+from tillmart.workspace import output_folder, stage
 
 
 def inspect_tables(tables: Tables) -> Delivery:
@@ -20,14 +21,10 @@ def inspect_tables(tables: Tables) -> Delivery:
     return Delivery.inspect(tables.listing, tables.lines)
 
 
-def _store_parsed(sales: DataFrame, parsed: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write sales as the table ``name``, and the refused lines beside it. Returns the sales."""
-    stored, _ = side_by_side(
-        sales.sparkSession,
-        lambda: store_table(sales, f"{folder}/{name}"),
-        lambda: write_files(conform.refused_lines(parsed), f"{folder}/{name}_rejects"),
-    )
-    return stored
+def _store_parsed(parsed: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write parsed lines in one pass: the table in ``outcome=good``, the rest beside it."""
+    path = f"{output_folder(parsed.sparkSession, output_dir)}/{name}"
+    return store_table(parsed, path, folders=["outcome"], clustered=True)
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +55,8 @@ def conform_sales_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the good lines of all accepted files as one typed table, and quarantine the others."""
-    parsed = stage(inspect_tables(Tables(spark, tables_dir)).parse())
-    folder = output_folder(spark, output_dir)
-    return _store_parsed(conform.good_sales(parsed), parsed, folder, "conformed_sales")
+    parsed = inspect_tables(Tables(spark, tables_dir)).parse()
+    return conform.good_sales(_store_parsed(parsed, output_dir, "conformed_sales"))
 
 
 def conform_sales_files_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +70,7 @@ def rejected_sales_lines(
 ) -> DataFrame:
     """Write every malformed line of the accepted files with its reason, for senders to correct."""
     delivery = inspect_tables(Tables(spark, tables_dir))
-    parsed = stage(delivery.parse().select(*conform.REJECT_COLUMNS))
+    parsed = stage(delivery.parse().select(*conform.REJECT_COLUMNS, "outcome"))
     folder = output_folder(spark, output_dir)
     return store_table(conform.refused_lines(parsed), f"{folder}/rejected_lines")
 
@@ -112,26 +108,54 @@ def quarantine_rejected_files(
     """Put the rejected files, and only those, in the error location with content and reason."""
     errors = ErrorLocation(spark, Locations.under(output_folder(spark, output_dir)).error)
     run_id = dates.epoch_ms(run_time or dates.now())
-    errors.keep_files(inspect_tables(Tables(spark, tables_dir)), run_id)
+    tables = Tables(spark, tables_dir)
+    rejected = manifest.rejected(manifest.classify(tables.listing, tables.lines))
+    errors.files.put(LandingTables.at(spark, tables_dir), rejected, str(run_id))
     return errors.files.contents().selectExpr(
         "file_path", "line_no", "stored_path AS error_path", "reason", "line_text"
     )
 
 
 def repair_quarantined_files(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    load_guesses: bool = False,
 ) -> DataFrame:
     """Recover sales from rejected files with misspelled headers, other delimiters or no store.
 
-    The recovered sales are written in the conformed schema, each with the repairs it took. Lines
-    that still don't pass are written beside them with their reason.
+    They are loaded into both marts under ``output_dir``, each line once however often this runs.
+    A sale whose store had to be guessed is loaded only with ``load_guesses``.
+
+    Returns each data line of the repairable files with its ``repairs`` and ``outcome``: ``loaded``,
+    ``guessed``, ``unmatched`` or ``refused``. Every other rejected file has one row, with the
+    outcome ``not_repaired``. The last two come with a ``reason``.
     """
-    tables = Tables(spark, tables_dir)
-    delivery = inspect_tables(tables)
-    rejected_lines = stage(delivery.zone.lines(manifest.rejected(delivery.files)))
-    parsed = stage(repair.repair_lines(rejected_lines, tables.sales))
-    folder = output_folder(spark, output_dir)
-    return _store_parsed(conform.good_sales(parsed, "repairs"), parsed, folder, "recovered_sales")
+    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
+    files = stage(manifest.rejected(manifest.classify(tables.listing, tables.lines)))
+    lines = stage(LandingTables.at(spark, tables_dir).own_lines(files))
+    layouts = repair.repaired_layouts(lines)
+    repaired = repair.repair_lines(lines, layouts, tables.sales)
+    parsed = _store_parsed(repaired, folder, "recovered_sales")
+
+    held_back = repair.is_guessed() & (not load_guesses)
+    wanted = conform.good_sales(parsed.where(~held_back))
+    locations, run_time = Locations.under(folder), run_time or dates.now()
+    loaded = load_recovered(wanted, tables.dimensions, locations, run_time)
+    outcome = (
+        F.when(F.isnotnull("reason"), conform.REFUSED)
+        .when(F.col("loaded"), "loaded")
+        .when(held_back, "guessed")
+        .otherwise("unmatched")
+    )
+    unrepaired = repair.unrepaired_files(files, layouts)
+    unrepaired = unrepaired.withColumn("outcome", F.lit("not_repaired"))
+    return (
+        parsed.join(loaded.withColumn("loaded", F.lit(True)), list(conform.SOURCE_LINE), "left")
+        .select(*conform.CONFORMED_COLUMNS, "repairs", outcome.alias("outcome"), "reason")
+        .unionByName(unrepaired, allowMissingColumns=True)
+    )
 
 
 def scan_landing_folder(
@@ -139,11 +163,8 @@ def scan_landing_folder(
 ) -> DataFrame:
     """Conform a real folder tree of CSV files to Parquet, and report on every file in it."""
     zone = LandingFolder(spark, source_dir)
-    listing = zone.listing()
-    delivery = Delivery.inspect(listing, zone.lines(listing.where(paths.is_csv())))
-    parsed = stage(delivery.parse())
-    folder = output_folder(spark, output_dir)
-    _store_parsed(conform.good_sales(parsed), parsed, folder, "conformed_sales")
+    delivery = Delivery.fetch(zone, zone.listing())
+    parsed = _store_parsed(delivery.parse(), output_dir, "conformed_sales")
     good = F.isnull("reason")
     figures = parsed.groupBy("file_path").agg(
         F.count_if(good).alias("good_rows"),

@@ -75,7 +75,7 @@ def finalize_run(
     loaded = manifest.accepted(delivery.files)
     stored.close_run(run_time, loaded)
     archive = FileShelf.archive(spark, locations.processed)
-    archive.put(delivery.zone, loaded, str(dates.epoch_ms(run_time)))
+    archive.put(LandingTables.at(spark, tables_dir), loaded, str(dates.epoch_ms(run_time)))
     return stored.rows().select(*ledger.LEDGER_COLUMNS)
 
 

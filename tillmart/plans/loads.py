@@ -1,26 +1,56 @@
 """Whole loads, from landed files to published marts."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
 from tillmart.jobs import rollup
-from tillmart.jobs.intake import ErrorLocation, RoutedLines
-from tillmart.jobs.load import InFlightPolicy, LoadPolicy, Locations, SalesLoad, published_sales
-from tillmart.operators import manifest, marts
+from tillmart.jobs.intake import Delivery, ErrorLocation, MatchedSales
+from tillmart.jobs.load import (
+    InFlightPolicy,
+    LoadPolicy,
+    Locations,
+    SalesLoad,
+    loaded_files,
+    published_sales,
+)
+from tillmart.jobs.rollup import MonthlyTable
+from tillmart.jobs.withdrawal import withdraw
+from tillmart.operators import conform, manifest, marts
 from tillmart.operators.joins import lookup
-from tillmart.plans.landing import inspect_tables
+from tillmart.operators.ledger import with_history
 from tillmart.plans.ledger import stored_ledger
+from tillmart.sinks.files import store_table
+from tillmart.sinks.shelf import DELIVERY, FileShelf
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sources.database import Database
 from tillmart.sources.dimensions import extract_dimensions
-from tillmart.sources.landing import LandingFolder, LandingTables
+from tillmart.sources.landing import LandingFolder, LandingTables, LandingZone
 from tillmart.sources.tables import Tables
-from tillmart.workspace import output_folder, side_by_side
+from tillmart.workspace import output_folder, side_by_side, stage, staging_scope
+
+LOAD_CUTOFF = datetime(2025, 5, 1)
+LINE_FIGURES = ("rejected_rows", "unmatched_rows", "published_rows", "published_total")
+# Takes every accepted file that no load at these locations has archived, if there is any.
+ALL_NEW_FILES = LoadPolicy(reload_done=True, require_files=False)
+
+
+def _zone(tables: Tables, source_dir: str | None, skip_bom: bool = True) -> LandingZone:
+    if source_dir:
+        return LandingFolder(tables.spark, source_dir, skip_bom=skip_bom)
+    return LandingTables(tables.listing, tables.lines)
+
+
+def _load_folder(spark: SparkSession, output_dir: str | None, source_dir: str | None) -> str:
+    """Real files are moved into the output folder, so for them it must not be working space."""
+    if source_dir and not output_dir:
+        raise ValueError("loading a real source_dir needs an output_dir")
+    return output_folder(spark, output_dir)
 
 
 def daily_sales_load(
@@ -38,6 +68,8 @@ def daily_sales_load(
     in_flight: InFlightPolicy = "reprocess",
     reload_done: bool = True,
     lease_hours: float | None = None,
+    trace_files: bool = False,
+    skip_bom: bool = True,
 ) -> DataFrame:
     """Take landed files to both published marts, and report what became of each file.
 
@@ -46,26 +78,57 @@ def daily_sales_load(
     ``output_dir``. To complete a run that stopped, pass its ``run_time`` again.
 
     By default every accepted file is loaded, whatever the ledger says, and files in flight only
-    raise a warning. ``in_flight``, ``reload_done`` and ``lease_hours`` set another `LoadPolicy`.
+    raise a warning. ``in_flight``, ``reload_done`` and ``lease_hours`` set another `LoadPolicy`,
+    and ``trace_files`` allows for `withdraw_files`. ``skip_bom`` applies to real files only.
     """
-    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
+    tables, folder = Tables(spark, tables_dir), _load_folder(spark, output_dir, source_dir)
     locations = Locations.under(
         folder, error=error_dir, processed=processed_dir, ledger=ledger_dir, marts=marts_dir
     )
-    source = LandingFolder(spark, source_dir) if source_dir else LandingTables.at(spark, tables_dir)
+    source = _zone(tables, source_dir, skip_bom)
     dimensions = extract_dimensions(database) if database else tables.dimensions
     stored_ledger(tables, locations)
     lease = None if lease_hours is None else timedelta(hours=lease_hours)
-    policy = LoadPolicy(in_flight, reload_done, lease)
+    policy = LoadPolicy(in_flight, reload_done, lease, trace_files=trace_files)
     load = SalesLoad(spark, source, dimensions, locations, run_time or dates.now(), policy)
-    return load.run().select(
-        "file_path",
-        "status",
-        "was_in_flight",
-        "rejected_rows",
-        "unmatched_rows",
-        "published_rows",
-        "published_total",
+    return load.run().select("file_path", "status", "was_in_flight", *LINE_FIGURES)
+
+
+def source_folder_load(
+    spark: SparkSession,
+    tables_dir: str,
+    source_dir: str,
+    output_dir: str,
+    run_time: datetime | None = None,
+    *,
+    error_dir: str | None = None,
+    processed_dir: str | None = None,
+    marts_dir: str | None = None,
+    skip_bom: bool = True,
+) -> DataFrame:
+    """Load a real folder into both marts, and move each file to the processed or error folder.
+
+    Files are renamed, so those folders must be on the source's file system, and accepted ones only
+    once their sales are published. After a stop, any later call finishes the work. Returns every
+    file in the two folders, with what became of its lines and the checksum of the stored bytes.
+    """
+    tables = Tables(spark, tables_dir)
+    locations = Locations.under(output_dir, error=error_dir, processed=processed_dir, marts=marts_dir)
+    source, run_time = _zone(tables, source_dir, skip_bom), run_time or dates.now()
+    SalesLoad(spark, source, tables.dimensions, locations, run_time, ALL_NEW_FILES).run()
+
+    archive = FileShelf.archive(spark, locations.processed)
+    quarantine = FileShelf.quarantine(spark, locations.error)
+    archived, quarantined = side_by_side(spark, archive.checksums, quarantine.checksums)
+    checksums = archived.union(quarantined)
+    return (
+        archive.files()
+        .union(quarantine.files())
+        .join(checksums, "stored_path")
+        .join(loaded_files(spark, locations).select(*DELIVERY, *LINE_FIGURES), DELIVERY, "left")
+        .fillna(0, list(LINE_FIGURES))
+        .withColumn("status", F.coalesce("reason", F.lit(manifest.ACCEPTED)))
+        .select("file_path", "status", *LINE_FIGURES, *checksums.columns)
     )
 
 
@@ -78,7 +141,7 @@ def roll_up_customer_months(
 ) -> DataFrame:
     """Merge the finished loads into the monthly customer table, each load once."""
     locations = Locations.under(output_dir, ledger=ledger_dir, marts=marts_dir)
-    return rollup.customer_months(spark, locations)
+    return MonthlyTable.of_customers(spark, locations).catch_up().drop(*rollup.COUNTS)
 
 
 def roll_up_seller_months(
@@ -92,7 +155,8 @@ def roll_up_seller_months(
 ) -> DataFrame:
     """Merge the finished loads into the monthly seller totals, and work out the incentives."""
     locations = Locations.under(output_dir, ledger=ledger_dir, marts=marts_dir)
-    return marts.with_incentive(rollup.seller_months(spark, locations), rate, winning_ranks)
+    table = MonthlyTable.of_sellers(spark, locations, rate, winning_ranks)
+    return table.catch_up().drop(*rollup.COUNTS, "incentive_before")
 
 
 def files_to_customer_months(
@@ -103,32 +167,126 @@ def files_to_customer_months(
     source_dir: str | None = None,
 ) -> DataFrame:
     """Run the daily load, then merge what it published into the monthly customer table."""
-    folder = output_folder(spark, output_dir)
+    folder = _load_folder(spark, output_dir, source_dir)
     daily_sales_load(spark, tables_dir, folder, run_time, source_dir)
     return roll_up_customer_months(spark, folder)
 
 
+def files_to_incentive_mart(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    source_dir: str | None = None,
+    rate: Decimal = marts.INCENTIVE_RATE,
+    winning_ranks: int = 1,
+) -> DataFrame:
+    """Load new files into the monthly sales-team table, deciding their months' incentives anew.
+
+    A table that doesn't exist yet starts from the sales history. Each row also shows its number of
+    ``landed_rows``, and the ``incentive_before`` any file was loaded, which is null for a new row.
+    """
+    tables = Tables(spark, tables_dir)
+    locations = Locations.under(_load_folder(spark, output_dir, source_dir))
+    table = MonthlyTable.of_sellers(spark, locations, rate, winning_ranks)
+
+    def start_from_history() -> None:
+        if not table.totals.batches():
+            history = marts.sales_team_monthly(tables.sales, tables.dimensions, rate, winning_ranks)
+            counts = ("0 AS landed_rows", "int(total_sales IS NOT NULL) AS amounts")
+            history = history.selectExpr("*", *counts, "incentive AS incentive_before")
+            table.totals.merge(history, "history")
+
+    source, run_time = _zone(tables, source_dir), run_time or dates.now()
+    load = SalesLoad(spark, source, tables.dimensions, locations, run_time, ALL_NEW_FILES)
+    side_by_side(spark, start_from_history, load.run)
+    return table.catch_up().drop("amounts")
+
+
+def files_to_partitioned_export(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = LOAD_CUTOFF,
+) -> DataFrame:
+    """Load new files into the sales-team mart by month and store, and export all of it as CSV.
+
+    One load takes the files that arrived before ``cutoff`` and a second the others. Each adds files
+    to the folders of its own sales only. Returns the records as read back from the export.
+    """
+    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
+    locations = Locations.under(folder)
+    early = F.col("modified_at") < dates.timestamp(cutoff)
+    for arrived in (early, ~early):
+        source = LandingTables(tables.listing.where(arrived), tables.lines)
+        SalesLoad(spark, source, tables.dimensions, locations, dates.now(), ALL_NEW_FILES).run()
+        mart = rollup.team_mart_by_month(spark, locations)
+    export = marts.seller_export(mart.read(), "sales_month")
+    return store_table(export, f"{folder}/sales_team_export", data_format="csv")
+
+
+def withdraw_files(
+    spark: SparkSession,
+    output_dir: str,
+    file_paths: Sequence[str] | DataFrame,
+    *,
+    ledger_dir: str | None = None,
+    marts_dir: str | None = None,
+    rate: Decimal = marts.INCENTIVE_RATE,
+    winning_ranks: int = 1,
+) -> DataFrame:
+    """Back out loaded files: remove their sales from both marts and both monthly tables.
+
+    They must have been loaded with ``trace_files``, and stay in the archive. Returns each row that
+    the monthly customer table had, with its number of sales and its total before and after.
+    """
+    locations = Locations.under(output_dir, ledger=ledger_dir, marts=marts_dir)
+    if not isinstance(file_paths, DataFrame):
+        listed = F.lit(list(file_paths)).cast("array<string>")
+        file_paths = spark.range(1).select(F.explode(listed).alias("file_path"))
+    customers = MonthlyTable.of_customers(spark, locations)
+    sellers = MonthlyTable.of_sellers(spark, locations, rate, winning_ranks)
+
+    # A merge leaves the folders that it replaces, so this frame stays readable.
+    before = customers.catch_up().alias("before")
+    side_by_side(spark, *(partial(withdraw, table, file_paths) for table in (customers, sellers)))
+    after = customers.totals.read().alias("after")
+    same = [F.expr(f"before.{name} <=> after.{name}") for name in customers.totals.layout.key]
+    return before.join(after, same, "left").selectExpr(
+        "before.customer_id",
+        "before.sales_date_month",
+        "before.landed_rows AS rows_before",
+        "zeroifnull(after.landed_rows) AS rows_after",
+        "before.total_sales AS total_before",
+        "after.total_sales AS total_after",
+    )
+
+
+@staging_scope()
 def _files_to_mart(
-    tables: Tables, mart: str, folder: str, run_time: datetime | None, data_format: str, mode: str
+    tables: Tables,
+    zone: LandingZone,
+    mart: str,
+    folder: str,
+    run_time: datetime | None,
+    data_format: str,
+    mode: str,
 ) -> DataFrame:
     spark, locations = tables.spark, Locations.under(folder)
     run_id = dates.epoch_ms(run_time or dates.now())
     errors = ErrorLocation(spark, locations.error)
     snapshots = Snapshots(spark, f"{locations.marts}/{mart}", data_format=data_format)
-    delivery = inspect_tables(tables)
-    routed, _ = side_by_side(
-        spark,
-        lambda: RoutedLines(delivery.parse(), tables.dimensions),
-        lambda: errors.keep_files(delivery, run_id),
-    )
-    rows = marts.ROW_MARTS[mart](routed.enriched())
+    delivery = Delivery.fetch(zone, zone.listing())
+    routed = delivery.route()
+    sales = MatchedSales(conform.good_sales(routed), tables.dimensions)
+    rows = sales.mart(mart)
     side_by_side(
         spark,
         lambda: snapshots.publish(rows, run_id, mode=mode),
-        lambda: errors.keep_lines(routed.rejected(), run_id),
-        lambda: errors.keep_sales(routed.unmatched(), run_id),
-        lambda: routed.match_counts().log(),
+        lambda: errors.keep_rejects(zone, delivery.files, routed, run_id),
+        lambda: errors.keep_unmatched(sales, run_id),
     )
+    errors.files.move_files(zone)
     return snapshots.latest(rows.schema, up_to=run_id)
 
 
@@ -139,10 +297,16 @@ def files_to_customer_mart(
     run_time: datetime | None = None,
     data_format: str = "parquet",
     mode: str = "overwrite",
+    source_dir: str | None = None,
+    skip_bom: bool = True,
 ) -> DataFrame:
-    """Publish the row-level customer mart of the landed files, and return it as published."""
-    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    return _files_to_mart(tables, marts.CUSTOMER_MART, folder, run_time, data_format, mode)
+    """Publish the row-level customer mart of the landed files, and return it as published.
+
+    Accepted files of a real ``source_dir`` stay there, since the other mart still needs them.
+    """
+    tables, folder = Tables(spark, tables_dir), _load_folder(spark, output_dir, source_dir)
+    zone = _zone(tables, source_dir, skip_bom)
+    return _files_to_mart(tables, zone, marts.CUSTOMER_MART, folder, run_time, data_format, mode)
 
 
 def files_to_sales_team_mart(
@@ -152,10 +316,16 @@ def files_to_sales_team_mart(
     run_time: datetime | None = None,
     data_format: str = "parquet",
     mode: str = "overwrite",
+    source_dir: str | None = None,
+    skip_bom: bool = True,
 ) -> DataFrame:
-    """Publish the row-level sales-team mart of the landed files, and return it as published."""
-    tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    return _files_to_mart(tables, marts.SALES_TEAM_MART, folder, run_time, data_format, mode)
+    """Publish the row-level sales-team mart of the landed files, and return it as published.
+
+    Accepted files of a real ``source_dir`` stay there, since the other mart still needs them.
+    """
+    tables, folder = Tables(spark, tables_dir), _load_folder(spark, output_dir, source_dir)
+    zone = _zone(tables, source_dir, skip_bom)
+    return _files_to_mart(tables, zone, marts.SALES_TEAM_MART, folder, run_time, data_format, mode)
 
 
 def _with_published(files: DataFrame, locations: Locations) -> DataFrame:
@@ -187,10 +357,13 @@ def resume_interrupted_load(
     policy = LoadPolicy(in_flight=in_flight, require_files=False, trace_files=True)
 
     SalesLoad(spark, source, tables.dimensions, locations, run_time, policy).publish()
-    report = SalesLoad(spark, source, tables.dimensions, locations, run_time, policy).run()
+    SalesLoad(spark, source, tables.dimensions, locations, run_time, policy).run()
 
+    # The run's own report would lack the files that an earlier call has archived.
+    accepted = manifest.accepted(manifest.classify(tables.listing, tables.lines))
+    files = with_history(stage(accepted.select("file_path", "file_name")), tables.ledger)
     final = ledger.rows().groupBy("file_name").agg(F.max_by("status", "id").alias("final_status"))
-    files = lookup(manifest.accepted(report), final, "file_name", "left")
+    files = lookup(files, final, "file_name", "left")
     return _with_published(files.select("file_path", "action", "final_status"), locations).select(
         "file_path", "action", "published_rows", "published_total", "final_status"
     )

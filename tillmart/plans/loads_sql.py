@@ -56,3 +56,30 @@ SELECT file_path, done AS already_done, if(done, 0, 1)::BIGINT AS times_loaded,
        if(done, 0, kept) AS published_rows, if(done, 0, kept_total) AS published_total
 FROM outcomes WHERE status = 'accepted'
 """
+
+INCENTIVES_WITH_LANDED_SALES = f"""{LANDED}, both_sources AS (
+    SELECT customer_id, store_id, sales_person_id, sales_date, total_cost, true AS landed
+    FROM conformed
+    UNION ALL
+    SELECT customer_id, store_id, sales_person_id, sales_date, total_cost, false FROM sales_fact
+), totals AS (
+    SELECT store_id, sales_person_id, t.first_name || ' ' || t.last_name AS full_name,
+           {MONTH} AS sales_month, {SUM} AS total_sales, count(*) FILTER (landed) AS landed_rows,
+           sum(total_cost) FILTER (NOT landed) AS earlier_total, bool_and(landed) AS is_new
+    FROM both_sources {WITH_DIMENSIONS} GROUP BY ALL
+)
+SELECT store_id, sales_person_id, full_name, sales_month, total_sales,
+       if(total_sales = max(total_sales) OVER contest, round(total_sales * 0.01, 2), 0)
+           ::DECIMAL(28,2) AS incentive,
+       landed_rows,
+       (CASE WHEN earlier_total = max(earlier_total) OVER contest
+             THEN round(earlier_total::DECIMAL(28,2) * 0.01, 2) WHEN NOT is_new THEN 0 END)
+           ::DECIMAL(28,2) AS incentive_before
+FROM totals WINDOW contest AS (PARTITION BY store_id, sales_month)
+"""
+
+LANDED_SELLER_EXPORT = f"""{LANDED}
+SELECT nullif(concat_ws(' ', t.first_name, t.last_name), '') AS sales_person_name, store_id,
+       {MONTH} AS sales_month, sales_date, total_cost
+FROM conformed {WITH_DIMENSIONS}
+"""

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
+from tillmart.jobs import increments
+from tillmart.jobs.parking import ParkingLoad
 from tillmart.operators import audits, enrich, marts, stores
-from tillmart.operators.sizing import use_idle_cores
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import store_table
-from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
+from tillmart.sinks.partitioned import FOLDERS, TARGET_BYTES, PartitionedMart
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sinks.totals import CUSTOMER_MONTHS, MergedTotals
 from tillmart.sources.database import Database
 from tillmart.sources.dimensions import extract_dimensions
 from tillmart.sources.tables import Tables
-from tillmart.workspace import output_folder, side_by_side, stage
+from tillmart.workspace import output_folder, side_by_side, stage, staging_scope
 
 BATCH_CUTOFF = datetime(2025, 2, 15)
 SNAPSHOT_TIMES = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 2))
+PARKING_CUTOFFS = (datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2025, 1, 1))
 
 
 def enrich_sales(
@@ -105,10 +107,13 @@ def mart_reconciliation(
     return audits.reconcile(audits.source_totals(tables.sales, tables.dimensions), *stored_marts)
 
 
-def _build_partitioned(tables: Tables, sales: DataFrame, output_dir: str | None) -> PartitionedMart:
-    folder = output_folder(tables.spark, output_dir)
-    mart = PartitionedMart(tables.spark, f"{folder}/sales_team_by_month")
-    mart.replace(sales, tables.dimensions)
+def _partitioned_mart(spark: SparkSession, output_dir: str | None) -> PartitionedMart:
+    return PartitionedMart(spark, f"{output_folder(spark, output_dir)}/sales_team_by_month")
+
+
+def _build_partitioned(tables: Tables, output_dir: str | None) -> PartitionedMart:
+    mart = _partitioned_mart(tables.spark, output_dir)
+    mart.replace(marts.sales_team_mart(tables.sales, tables.dimensions, FOLDERS))
     return mart
 
 
@@ -116,63 +121,122 @@ def sales_team_partitioned_mart(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the row-level sales-team mart in folders by month and store, and read it back."""
-    tables = Tables(spark, tables_dir)
-    return _build_partitioned(tables, tables.sales, output_dir).read()
+    return _build_partitioned(Tables(spark, tables_dir), output_dir).read()
 
 
 def month_end_store_statement(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, month: str = "2025-02"
 ) -> DataFrame:
     """Report a month's sales per store and direct manager, from that month's mart folders only."""
-    tables = Tables(spark, tables_dir)
-    mart = _build_partitioned(tables, tables.sales, output_dir)
+    mart = _build_partitioned(Tables(spark, tables_dir), output_dir)
     return stores.month_end_statement(mart.read(month))
 
 
-def _split_at(sales: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame, str]:
-    """The sales that had landed by the cutoff, the later ones, and a name for that later batch."""
-    known = dates.landed_before(dates.timestamp(cutoff))
-    return sales.where(known), sales.where(~known), f"since {dates.epoch_ms(cutoff)}"
-
-
 def late_partition_refresh(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = BATCH_CUTOFF,
 ) -> DataFrame:
-    """Build the sales-team mart as of a cutoff, add the later sales, and report on each folder."""
-    tables = Tables(spark, tables_dir)
-    known, late, batch = _split_at(tables.sales, cutoff)
-    mart = _build_partitioned(tables, known, output_dir)
-    mart.add_batch(late, tables.dimensions, batch)
-    added = F.col("load_batch") == batch
+    """Add newly landed sales to the folders of the sales-team mart, and report on each folder.
+
+    The mart is built as of the cutoff only if it is absent. Each call then adds what has landed
+    since the last, as new files. The report compares the mart with what it was at the cutoff.
+    """
+    tables, mart = Tables(spark, tables_dir), _partitioned_mart(spark, output_dir)
+    sales, dimensions = tables.sales, tables.dimensions
+    rows = partial(marts.sales_team_mart, dimensions=dimensions, folders=FOLDERS)
+    increments.catch_up(
+        sales,
+        cutoff,
+        mart.batches(),
+        rebuild=lambda landed, name: mart.replace(rows(landed), name),
+        add=lambda landed, name: mart.add_batch(rows(landed), name),
+    )
+    late = sales.where(F.col("landed_at") >= dates.timestamp(cutoff))
+    month = dates.month_key().alias("sales_month")
+    added = enrich.matched_totals(late, dimensions, month, "store_id")
     return (
-        mart.read_with_batches()
+        mart.read()
+        .selectExpr(*FOLDERS, "total_cost", "1L AS stored", "0L AS added")
+        .union(added.selectExpr(*FOLDERS, "NULL", "0L", "sale_rows"))
         .groupBy(*FOLDERS)
         .agg(
-            F.count_if(~added).alias("rows_before"),
-            F.count("*").alias("rows_after"),
+            F.expr("sum(stored - added) AS rows_before"),
+            F.sum("stored").alias("rows_after"),
             money.total().alias("total_sales"),
-            F.bool_or(added).alias("refreshed"),
+            (F.sum("added") > 0).alias("refreshed"),
         )
     )
 
 
+def compact_mart(spark: SparkSession, mart_dir: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files in the month-and-store folders of the sales-team mart.
+
+    Only folders with more files than their size calls for are touched, and no row changes. Returns
+    each folder's files before and after, and its rows and total as stored afterwards.
+    """
+    mart = PartitionedMart(spark, mart_dir)
+    files = stage(mart.files())
+    mart.compact(files, target_bytes)
+    before = files.groupBy("folder").agg(
+        F.count("*").alias("files_before"), F.sum("size_bytes").alias("bytes_before")
+    )
+    after = mart.files().groupBy("folder").agg(F.count("*").alias("files_after"))
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+    return (
+        mart.read()
+        .groupBy(*FOLDERS, folder)
+        .agg(F.count("*").alias("sale_rows"), money.total().alias("total_sales"))
+        .join(before.join(after, "folder"), "folder")
+        .select(*FOLDERS, "files_before", "bytes_before", "files_after", "sale_rows", "total_sales")
+    )
+
+
 def customer_monthly_upsert(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = BATCH_CUTOFF,
 ) -> DataFrame:
-    """Build the monthly customer table as of a cutoff, and merge the later sales into it."""
+    """Merge newly landed sales into the monthly customer table, rewriting only their months.
+
+    The table is built as of the cutoff only if it is absent. Each call then merges what has landed
+    since the last. ``merge_action`` is what the batches that end after the cutoff did to a row.
+    """
     tables = Tables(spark, tables_dir)
-    known, late, batch = _split_at(tables.sales, cutoff)
-    path = f"{output_folder(spark, output_dir)}/customer_monthly_{dates.epoch_ms(cutoff)}"
+    path = f"{output_folder(spark, output_dir)}/customer_monthly_merged"
     table = MergedTotals(spark, path, CUSTOMER_MONTHS)
-    table.merge(marts.customer_monthly(known, tables.dimensions), "history")
-    table.merge(marts.customer_monthly(late, tables.dimensions), batch)
-    return table.read_with_actions(batch)
+    totals = partial(marts.customer_monthly, dimensions=tables.dimensions)
+    increments.catch_up(
+        tables.sales,
+        cutoff,
+        table.batches(),
+        rebuild=lambda landed, name: table.replace(totals(landed), name),
+        add=lambda landed, name: table.merge(totals(landed), name),
+    )
+    return table.read_with_actions(partial(increments.ends_after, cutoff=cutoff))
+
+
+def release_parked_sales(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[datetime] = PARKING_CUTOFFS,
+) -> DataFrame:
+    """Publish sales run by run, parking each until its customer, store and seller are known.
+
+    There is one run on the tables as they stood at each cutoff, and a last one on all of them.
+    Returns every sale with the run that received it and the one that published it, if any has.
+    """
+    tables = Tables(spark, tables_dir)
+    load, seen = ParkingLoad(spark, output_folder(spark, output_dir)), F.lit(False)
+    for number, moment in enumerate(map(dates.timestamp, sorted(cutoffs)), start=1):
+        landed = dates.landed_before(moment)
+        load.run(number, tables.sales.where(landed & ~seen), tables.dimensions.as_of(moment))
+        seen = landed
+    load.run(len(cutoffs) + 1, tables.sales.where(~seen), tables.dimensions)
+    return load.sales()
 
 
 def sales_person_csv_export(
@@ -180,11 +244,12 @@ def sales_person_csv_export(
 ) -> DataFrame:
     """Store the sales-team mart as Parquet, export it from there as CSV, and read that back."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
-    rows = marts.sales_team_mart(use_idle_cores(tables.sales), tables.dimensions)
+    rows = marts.sales_team_mart(tables.sales, tables.dimensions)
     mart = store_table(rows, f"{folder}/sales_team")
     return store_table(marts.seller_export(mart), f"{folder}/sales_team_export", data_format="csv")
 
 
+@staging_scope()
 def publish_mart_snapshots(
     spark: SparkSession,
     tables_dir: str,
@@ -194,10 +259,7 @@ def publish_mart_snapshots(
     """Publish both row-level marts as of each run time, and list the stored snapshots."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, output_dir)
     sales = tables.sales.select(*enrich.SALE_KEYS, "sales_date", "total_cost", "landed_at")
-    enriched = enrich.enrich(sales, tables.dimensions)
-    if tables.dimensions.need_shuffle():
-        # Shuffle once, and not once per snapshot.
-        enriched = stage(enriched)
+    enriched = stage(enrich.enrich(sales, tables.dimensions))
     snapshots = {mart: Snapshots(spark, f"{folder}/{mart}") for mart in marts.ROW_MARTS}
 
     def publish(mart: str, run_time: datetime) -> None:

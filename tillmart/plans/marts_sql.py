@@ -141,3 +141,19 @@ SELECT unnest(['customer_data_mart', 'sales_data_mart']) AS mart, epoch_ms(run_t
        run_time = TIMESTAMP '2025-04-02' AS is_latest
 FROM runs LEFT JOIN matched ON landed_at IS NULL OR landed_at < run_time GROUP BY run_time
 """
+
+
+def _first_run(moment: str) -> str:
+    return f"""CASE WHEN {moment} >= DATE '2025-01-01' THEN 4 WHEN {moment} >= DATE '2024-03-01'
+        THEN 3 WHEN {moment} >= DATE '2024-02-01' THEN 2 ELSE 1 END"""
+
+
+PARKED_AND_RELEASED = f"""
+SELECT s.customer_id, store_id, sales_person_id, sales_date, total_cost,
+       {_first_run("landed_at")} AS received_run,
+       CASE WHEN c.customer_id IS NOT NULL AND o.id IS NOT NULL AND t.id IS NOT NULL
+            THEN greatest(received_run, {_first_run("customer_joining_date")},
+                          {_first_run("store_opening_date")}, {_first_run("joining_date")})
+       END AS published_run
+FROM sales_fact {WITH_DIMENSIONS.replace("JOIN", "LEFT JOIN")}
+"""

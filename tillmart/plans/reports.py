@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.operators import baskets, customers, hierarchy, identity, marts, stores
+from tillmart.operators import baskets, customers, hierarchy, identity, marts, returns, stores
 from tillmart.operators.enrich import matched_sales
 from tillmart.sources.tables import Tables
 
@@ -99,3 +99,8 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Find all sets of products that are often bought on one visit, as candidates for bundles."""
     return baskets.frequent_sets(Tables(spark, tables_dir).sales, min_support)
+
+
+def match_returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace each return to the purchase it undoes, and show refunds above the price paid."""
+    return returns.returns_with_purchases(Tables(spark, tables_dir).sales)

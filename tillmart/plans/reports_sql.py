@@ -193,3 +193,18 @@ SELECT array_to_string(members, ' | ') AS products, len(members)::INTEGER AS set
        count(*) AS baskets, count(*) / (FROM basket_count) AS support
 FROM occurrences GROUP BY members
 """
+
+RETURNS_WITH_PURCHASES = """
+WITH returned AS (SELECT row_number() OVER () AS number, * FROM sales_fact WHERE quantity < 0)
+SELECT r.customer_id, r.store_id, r.product_name, r.sales_date, r.price, r.quantity,
+       p.sales_date AS purchase_date, p.price AS purchase_price, p.store_id AS purchase_store_id,
+       p.sales_person_id AS purchase_sales_person_id,
+       (-r.quantity::DECIMAL(10,0) * (r.price::DECIMAL(19,2) - p.price))::DECIMAL(30,2)
+           AS excess_refund
+FROM returned r LEFT JOIN (FROM sales_fact WHERE quantity > 0) p
+    ON p.customer_id = r.customer_id AND p.product_name = r.product_name
+       AND p.sales_date <= r.sales_date
+QUALIFY row_number() OVER (
+    PARTITION BY number ORDER BY p.sales_date DESC, p.price DESC NULLS LAST,
+                                 p.store_id NULLS LAST, p.sales_person_id NULLS LAST) = 1
+"""

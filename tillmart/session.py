@@ -8,11 +8,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # After a rebalance a task writes to few folders, and then needn't sort its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Keeps the days of sales that a stream remembers off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,11 +1,13 @@
 """Writing a table as files and reading it back with the same values and types."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillmart.operators.sizing import cluster_for_write
+from tillmart.storage import Folder
 
 # RFC 4180 with a header, and no trimming, so that text survives the round trip.
 _CSV = {
@@ -18,11 +20,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _FORMAT_OPTIONS = {"csv": _CSV}
-# Whatever the cluster's defaults are, overwriting replaces all folders and success leaves a marker.
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# Whatever the cluster's default is, success leaves a marker.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def write_files(
@@ -30,23 +29,28 @@ def write_files(
     path: str,
     *,
     data_format: str = "parquet",
-    mode: str = "overwrite",
     folders: Sequence[str] = (),
     clustered: bool = False,
 ) -> None:
     """Write a frame, in nested folders by the ``folders`` columns if any. Failures are raised.
 
-    ``clustered`` says that the rows have been through `cluster_for_write` already.
+    It is written beside ``path`` and then renamed, so a failed write leaves a table that is there
+    as it was. That table is retired, not deleted. ``clustered`` says that the rows have been
+    through `cluster_for_write` already.
     """
     if folders and not clustered:
         frame = cluster_for_write(frame, folders)
+    target = Folder(frame.sparkSession, path)
+    draft = target.sibling(f"_draft-{uuid.uuid4().hex}")
     (
         frame.write.format(data_format)
-        .mode(mode)
         .options(**_WRITE_OPTIONS, **_FORMAT_OPTIONS.get(data_format, {}))
         .partitionBy(*folders)
-        .save(path)
+        .save(draft.path)
     )
+    if target.exists():
+        target.retire()
+    draft.move_to(target)
 
 
 def read_files(
@@ -68,9 +72,7 @@ def read_files(
     )
 
 
-def store_table(
-    frame: DataFrame, path: str, *, data_format: str = "parquet", folders: Sequence[str] = ()
-) -> DataFrame:
-    """Replace the table at ``path`` with a frame and return it as stored."""
-    write_files(frame, path, data_format=data_format, folders=folders)
+def store_table(frame: DataFrame, path: str, *, data_format: str = "parquet", **layout) -> DataFrame:
+    """Replace the table at ``path`` with a frame by `write_files`, and return it as stored."""
+    write_files(frame, path, data_format=data_format, **layout)
     return read_files(frame.sparkSession, path, frame.schema, data_format=data_format)

@@ -1,6 +1,6 @@
 """The stored run ledger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,6 +57,14 @@ class RunLedger:
         names = (step.name.partition(" ") for step in self._log.steps())
         return [int(run_id) for verb, _, run_id in names if verb == "close"]
 
+    def superseded(self, run_ids: Collection[int]) -> list[int]:
+        """Those of the runs that can't close, because a later one has opened one of their files."""
+        openings = self._read([step for step in self._log.steps() if step.name.startswith("open ")])
+        own = openings.where(F.col("run_id").isin(list(run_ids)))
+        latest = openings.groupBy("file_path").agg(F.max("version").alias("latest"))
+        overtaken = own.join(latest, "file_path").where("latest > version")
+        return [run_id for (run_id,) in overtaken.select("run_id").distinct().collect()]
+
     def open_run(self, run_time: datetime, choose_files: Callable[[DataFrame], DataFrame]) -> None:
         """Add an in-flight row for each file that ``choose_files`` picks, given the ledger.
 

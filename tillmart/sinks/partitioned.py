@@ -1,15 +1,17 @@
 """The row-level sales-team mart in folders by month and then store."""
 
-from urllib.parse import quote
+import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.enrich import Dimensions
-from tillmart.operators.marts import sales_team_mart
+from tillmart.operators.joins import lookup
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import read_files, write_files
+from tillmart.sinks.swaps import FileSwaps, data_files
 from tillmart.storage import Folder
+from tillmart.workspace import stage
 
 FOLDERS = ("sales_month", "store_id")
 SALES_TEAM_ROW = (
@@ -18,52 +20,80 @@ SALES_TEAM_ROW = (
     "is_manager string, sales_person_address string, sales_person_pincode string, "
     f"sales_date date, total_cost {MONEY}, sales_month string"
 )
-FULL_BUILD = "full"
+TARGET_BYTES = 128 * 2**20
 
 
 class PartitionedMart:
     """``<path>/sales_month=<m>/store_id=<s>/``, plain Parquet that any reporting tool can read.
 
-    Every stored row also names the ``load_batch`` that brought it.
+    Rows are written as they come, so pass them through `cluster_for_write` first.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._changes = FileSwaps(spark, path)
 
-    def replace(self, sales: DataFrame, dimensions: Dimensions) -> None:
-        """Build the whole mart anew from these sales."""
-        self._write(sales_team_mart(sales, dimensions, FOLDERS), FULL_BUILD, "overwrite")
+    def replace(self, rows: DataFrame, batch: str = "full build") -> None:
+        """Build the whole mart anew beside the present one, and then put it in its place."""
+        self._write(rows, self._folder.path)
+        self._changes.note(batch)
 
-    def add_batch(self, sales: DataFrame, dimensions: Dimensions, batch: str) -> None:
-        """Add late sales as new files in their folders. No stored file is read or rewritten.
+    def add_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add rows as new files in their folders, once. No stored file is read or rewritten."""
+        self._changes.apply(batch, partial(self._write, rows))
 
-        A batch that was completed before adds nothing. Only after an attempt that stopped half way
-        is the mart searched for the batch's rows, so that just the missing ones are added.
-        """
-        progress = self._folder.child(f"_batches/{quote(batch, safe='')}")
-        if progress.child("complete").exists():
-            return
-        rows = sales_team_mart(sales, dimensions, FOLDERS)
-        if progress.exists():
-            stored = self.read_with_batches().where(F.col("load_batch") == batch)
-            rows = rows.exceptAll(stored.select(*rows.columns))
-        progress.create()
-        self._write(rows, batch, "append")
-        progress.child("complete").create()
+    def batches(self) -> list[str]:
+        """The names of the changes that the mart has had. Any that had stopped is completed."""
+        self._changes.finish()
+        return self._changes.names()
 
     def read(self, month: str = "*") -> DataFrame:
         """The mart, or one ``yyyy-MM`` of it. The folders of other months aren't even listed."""
-        return self.read_with_batches(month).drop("load_batch")
-
-    def read_with_batches(self, month: str = "*") -> DataFrame:
-        """As `read`, with each row's ``load_batch``."""
         root, months = self._folder.path, f"sales_month={month}"
         # Given the store folders, Spark lists them in one job and not in one job per month.
         paths = [f"{root}/{months}/store_id=*"] if self._folder.find(months) else []
-        schema = f"{SALES_TEAM_ROW}, load_batch string"
-        return read_files(self._spark, paths, schema, base_path=root)
+        return read_files(self._spark, paths, SALES_TEAM_ROW, base_path=root)
+
+    def files(self) -> DataFrame:
+        """The `data_files` of the mart, each with its ``folder``."""
+        self._changes.finish()
+        return data_files(self._folder).withColumn("folder", F.substring_index("file_path", "/", 2))
+
+    def compact(self, files: DataFrame, target_bytes: int = TARGET_BYTES) -> None:
+        """Merge `files` until no folder has more than its bytes need at the target size.
+
+        A crowded folder's files are laid end to end, largest first, and those that start in the
+        same stretch of that size become one. A file that is alone in its stretch stays as it is.
+        """
+        folder, size = Window.partitionBy("folder"), F.col("size_bytes")
+        start = F.sum(size).over(folder.orderBy(size.desc(), "file_path")) - size
+        crowded = F.count("*").over(folder) > F.ceil(F.sum(size).over(folder) / target_bytes)
+        merging = stage(
+            files.withColumns({"stretch": F.floor(start / target_bytes), "crowded": crowded})
+            .withColumn("sharers", F.count("*").over(Window.partitionBy("folder", "stretch")))
+            .where("crowded AND sharers > 1")
+        )
+        folders, total, largest, last_stretch = merging.agg(
+            F.collect_set("folder"), F.sum(size), F.max(size), F.max("stretch")
+        ).first()
+        if not folders:
+            return
+
+        # The stretches of a folder go to different tasks, each of which writes one file there.
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(cores, total // target_bytes, last_stretch + 1)
+        task = F.pmod(F.hash("folder") + F.col("stretch"), tasks).cast("int").alias("task")
+        paths = [self._folder.child(name).path for name in folders]
+        stored = (
+            read_files(self._spark, paths, SALES_TEAM_ROW, base_path=self._folder.path)
+            .where(F.col("_metadata.file_size") <= largest)
+            .withColumn("uri", F.col("_metadata.file_path"))
+        )
+        rows = lookup(stored, merging.select("uri", task), "uri").drop("uri")
+        merged = rows.repartitionById(tasks, "task").drop("task")
+        self._changes.apply(f"compaction {uuid.uuid4().hex}", partial(self._write, merged), merging)
 
-    def _write(self, rows: DataFrame, batch: str, mode: str) -> None:
-        labelled = rows.withColumn("load_batch", F.lit(batch))
-        write_files(labelled, self._folder.path, mode=mode, folders=FOLDERS, clustered=True)
+    @staticmethod
+    def _write(rows: DataFrame, path: str) -> None:
+        write_files(rows, path, folders=FOLDERS, clustered=True)

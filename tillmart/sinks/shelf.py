@@ -1,71 +1,108 @@
 """The error and processed locations, which keep whole files that have left the landing zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import paths
 from tillmart.operators.joins import lookup
 from tillmart.schemas import TABLES
-from tillmart.sinks.files import read_files, write_files
+from tillmart.sinks.files import read_files, store_table, write_files
 from tillmart.sinks.steps import Step, StepLog
 from tillmart.sources.landing import LandingZone
-from tillmart.workspace import side_by_side
+from tillmart.sources.tree import FileTree
+from tillmart.storage import Folder
+
+log = logging.getLogger(__name__)
 
 # The same path delivered again later, or with another size, is a new file.
 DELIVERY = ["file_path", "size_bytes", "modified_at"]
 
 _FILES = f"{TABLES['landing_files']}, stored_path string, reason string, batch string"
 _LINES = f"{TABLES['landing_lines']}, batch string"
+_CHECKSUMS = "stored_path string, stored_bytes bigint, stored_sha256 string"
 
 
 class FileShelf:
-    """Files kept under another prefix, as a table of files and a table of their unchanged lines.
+    """Files kept under another prefix, with a table of them under ``_shelf``.
 
-    Putting a file here is the library's move. Executors copy its content, one commit records a
-    whole batch, and from then on `still_landed` leaves the file out. The source object is never
-    deleted, so no stop can lose a file; expiring it is left to the store's retention rules.
+    One commit records a whole batch, and from then on `still_landed` leaves its files out. Real
+    files are then renamed into the shelf's folder by `move_files`, byte for byte and subfolders
+    kept. Of a landing zone that consists of tables, the lines are stored with the commit.
     """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str):
         self._spark = spark
-        self._log = StepLog(spark, path)
+        self._path = path
+        self._log = StepLog(spark, f"{path}/_shelf")
         self._prefix = prefix
 
     @classmethod
     def quarantine(cls, spark: SparkSession, error_path: str) -> "FileShelf":
-        return cls(spark, f"{error_path}/rejected_files", paths.ERROR_PREFIX)
+        return cls(spark, error_path, paths.ERROR_PREFIX)
 
     @classmethod
     def archive(cls, spark: SparkSession, processed_path: str) -> "FileShelf":
         return cls(spark, processed_path, paths.PROCESSED_PREFIX)
 
     def put(
-        self, zone: LandingZone, files: DataFrame, batch: str, *, file_name: str | None = None
+        self,
+        zone: LandingZone,
+        files: DataFrame,
+        batch: str,
+        *,
+        lines: DataFrame | None = None,
+        file_name: str | None = None,
     ) -> None:
-        """Store those of the files that aren't here yet, or only the ones called ``file_name``.
+        """Record those of the files that aren't here yet, or only the ones called ``file_name``.
 
-        A ``status`` column, if the files have one, is kept as the reason.
+        A ``status`` column, if the files have one, is kept as the reason. A caller that has the
+        ``lines`` of exactly these files at hand spares the shelf another join with the zone's.
         """
-        if file_name is not None:
-            files = files.where(paths.file_name() == file_name)
         reason = F.col("status") if "status" in files.columns else F.lit(None).cast("string")
+        chosen = files if file_name is None else files.where(paths.file_name() == file_name)
 
         def write(earlier: list[Step], path: str) -> None:
-            new = self._without(files, earlier).select(
+            new = self._without(chosen, earlier).select(
                 *DELIVERY,
                 paths.moved_path(self._prefix).alias("stored_path"),
                 reason.alias("reason"),
                 F.lit(batch).alias("batch"),
             )
-            lines = zone.lines(new).withColumn("batch", F.lit(batch))
-            side_by_side(
-                self._spark,
-                lambda: write_files(new, f"{path}/files"),
-                lambda: write_files(lines, f"{path}/lines"),
-            )
+            if zone.tree:
+                write_files(self._with_free_paths(new, earlier), f"{path}/files")
+                return
+            new, own = store_table(new, f"{path}/files"), lines
+            if own is None or ((earlier or file_name) and new.count() < files.count()):
+                own = zone.own_lines(new)
+            own = own.select("file_path", "line_no", "line_text", F.lit(batch).alias("batch"))
+            write_files(own, f"{path}/lines")
 
         self._log.apply(batch, write)
 
+    def move_files(self, zone: LandingZone) -> None:
+        """Bring the recorded files here that still lie in the zone, if its files are real."""
+        if not zone.tree:
+            return
+        for step in self._steps_without("{moved,lines}"):
+            files = self._read([step], "files", _FILES).withColumn("target", self._inside())
+            if lost := zone.tree.move(files, FileTree(self._spark, self._path)):
+                log.warning("%d file(s) were changed or taken before they could be moved", lost)
+            Folder(self._spark, f"{step.path}/moved").create()
+
+    def checksums(self) -> DataFrame:
+        """The size and SHA-256 of each moved file, taken the first time that they are asked for."""
+        for step in self._steps_without("{checksums,lines}"):
+            files = self._read([step], "files", _FILES).withColumn("file_path", self._inside())
+            found = FileTree(self._spark, self._path).checksums(files).select(
+                F.concat(F.lit(self._prefix), "file_path").alias("stored_path"),
+                F.col("size_bytes").alias("stored_bytes"),
+                F.col("sha256").alias("stored_sha256"),
+            )
+            write_files(found, f"{step.path}/checksums")
+        return self._read(self._steps_without("lines"), "checksums", _CHECKSUMS)
+
     def batches(self) -> list[str]:
         return [step.name for step in self._log.steps()]
 
@@ -93,6 +130,26 @@ class FileShelf:
         """The listing without the files stored here, apart from those of ``ignore_batch``."""
         return self._without(listing, [s for s in self._log.steps() if s.name != ignore_batch])
 
+    def _inside(self) -> Column:
+        """A file's path inside the shelf's folder."""
+        return F.substr("stored_path", F.lit(len(self._prefix) + 1))
+
+    def _with_free_paths(self, new: DataFrame, earlier: list[Step]) -> DataFrame:
+        """A file whose place is taken gets the batch and a number added to its name."""
+        taken = self._read(earlier, "files", _FILES).selectExpr("stored_path", "true AS taken")
+        rank = F.row_number().over(Window.partitionBy("stored_path").orderBy("file_path"))
+        suffix = F.when(F.col("taken") | (rank > 1), F.concat_ws("-", "batch", rank))
+        return (
+            new.join(taken, "stored_path", "left")
+            .withColumn("stored_path", F.concat_ws("~", "stored_path", suffix))
+            .drop("taken")
+        )
+
+    def _steps_without(self, part: str) -> list[Step]:
+        data = Folder(self._spark, self._log.data_path)
+        having = {f"{data.path}/{write}" for write, _ in data.find(f"*/{part}")}
+        return [step for step in self._log.steps() if step.path not in having]
+
     def _without(self, files: DataFrame, steps: list[Step]) -> DataFrame:
         if not steps:
             return files

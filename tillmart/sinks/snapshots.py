@@ -55,6 +55,11 @@ class Snapshots:
             frame = self.read(frame.schema, previous).unionByName(frame)
         write_files(frame, self.path(number), data_format=self._format, folders=folders)
 
+    def retire(self, number: int) -> None:
+        """Take a snapshot out of the table, for every reader of the folder, if it is there."""
+        if (folder := Folder(self._folder.spark, self.path(number))).exists():
+            folder.retire()
+
     def read(self, schema: StructType | str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given snapshots, or of all complete ones."""
         chosen = self.numbers() if numbers is None else numbers

@@ -1,6 +1,6 @@
 """Stored totals into which batches are merged without rebuilding or doubling them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +13,15 @@ from tillmart.sinks.steps import Step, StepLog
 from tillmart.storage import Folder
 from tillmart.workspace import stage, staging_scope
 
+# The name that Spark gives the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TotalsLayout:
     """A table's columns: its key, the month among the key, and the figures that add up.
 
-    Any other column describes the key and takes the value of the latest batch.
+    Any other column describes the key and takes the value of the latest batch that has one.
     """
 
     schema: str
@@ -43,28 +46,44 @@ class MergedTotals:
 
     A merge reads and rewrites only the months of its batch. It writes them beside the old ones and
     commits them together, so readers see all of a batch or none, and a batch counts once. Each row
-    records the ``first_batch`` and the ``last_batch`` that added to it.
+    records the ``first_batch`` and the ``last_batch`` that added to it. ``settle`` gets the merged
+    rows of those months before they are written, to work out what depends on a whole month.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: TotalsLayout):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: TotalsLayout,
+        settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark = spark
+        self.layout = layout
         self._log = StepLog(spark, path)
-        self._layout = layout
+        self._settle = settle
         self._schema = StructType.fromDDL(f"{layout.schema}, first_batch string, last_batch string")
 
     @staging_scope()
     def merge(self, totals: DataFrame, batch: str) -> None:
         """Add a batch's totals, one row per key, unless a batch of that name has been merged."""
-        month = self._layout.month
-        fresh = totals.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+        month = self.layout.month
 
         def write(earlier: list[Step], path: str) -> None:
-            rows = fresh
+            rows, months = self._labelled(totals, batch), []
             if earlier:
                 rows = stage(rows)
                 months = [row[0] for row in rows.select(month).distinct().collect()]
                 rows = self._combine(self._read(earlier).where(_is_among(month, months)), rows)
-            write_files(rows, path, folders=[month])
+            self._write(rows, path, [f"{month}={value or _NULL_FOLDER}" for value in months])
+
+        self._log.apply(batch, write)
+
+    def replace(self, totals: DataFrame, batch: str) -> None:
+        """Make a batch's totals the whole table, unless a batch of that name has been merged."""
+
+        def write(earlier: list[Step], path: str) -> None:
+            months = [paths[-1].rpartition("/")[2] for paths in self._month_folders(earlier)]
+            self._write(self._labelled(totals, batch), path, months)
 
         self._log.apply(batch, write)
 
@@ -76,11 +95,14 @@ class MergedTotals:
         """The table as it stands."""
         return self._read(self._log.steps()).drop("first_batch", "last_batch")
 
-    def read_with_actions(self, batch: str) -> DataFrame:
-        """The table, with the ``merge_action`` that ``batch``, the latest, took on each row."""
+    def read_with_actions(self, is_new: Callable[[str], Column]) -> DataFrame:
+        """The table, with the ``merge_action`` that the latest batches took on each row.
+
+        ``is_new`` tells those from the earlier ones, given a column with a batch's name.
+        """
         action = (
-            F.when(F.col("first_batch") == batch, "inserted")
-            .when(F.col("last_batch") == batch, "updated")
+            F.when(is_new("first_batch"), "inserted")
+            .when(is_new("last_batch"), "updated")
             .otherwise("unchanged")
         )
         stored = self._read(self._log.steps())
@@ -90,16 +112,30 @@ class MergedTotals:
         """The month folders that later merges have replaced, for a retention job to expire."""
         return [old for paths in self._month_folders(self._log.steps()) for old in paths[:-1]]
 
+    def _labelled(self, totals: DataFrame, batch: str) -> DataFrame:
+        """A batch in the table's schema. Columns that it lacks are null."""
+        given = {name: F.col(name) for name in totals.columns}
+        given |= {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
+        return totals.select(
+            *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in self._schema)
+        )
+
+    def _write(self, rows: DataFrame, path: str, replaced_months: list[str]) -> None:
+        write_files(self._settle(rows), path, folders=[self.layout.month])
+        # A month that is left without rows needs a folder all the same, to hide its earlier ones.
+        for month in replaced_months:
+            Folder(self.spark, f"{path}/{month}").create()
+
     def _combine(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         def merged(field: StructField) -> str:
             old, new = f"old.{field.name}", f"new.{field.name}"
-            if field.name in self._layout.figures:
+            if field.name in self.layout.figures:
                 choices = f"CAST({old} + {new} AS {field.dataType.simpleString()}), {old}, {new}"
             else:
                 choices = f"{old}, {new}" if field.name == "first_batch" else f"{new}, {old}"
             return f"coalesce({choices}) AS {field.name}"
 
-        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self._layout.key))
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.layout.key))
         pairs = stored.alias("old").join(fresh.alias("new"), same_key, "full")
         return pairs.selectExpr(*map(merged, self._schema))
 
@@ -107,7 +143,7 @@ class MergedTotals:
         """For each month, its committed folders from oldest to newest."""
         order = {step.path: at for at, step in enumerate(steps)}
         data = self._log.data_path
-        found = [(f"{data}/{w}", month) for w, month in Folder(self._spark, data).find("*/*=*")]
+        found = [(f"{data}/{w}", month) for w, month in Folder(self.spark, data).find("*/*=*")]
         by_month: dict[str, list[str]] = {}
         for path, month in sorted((f for f in found if f[0] in order), key=lambda f: order[f[0]]):
             by_month.setdefault(month, []).append(f"{path}/{month}")
@@ -115,7 +151,7 @@ class MergedTotals:
 
     def _read(self, steps: list[Step]) -> DataFrame:
         newest = [paths[-1] for paths in self._month_folders(steps)]
-        return read_files(self._spark, newest, self._schema, base_path=self._log.data_path)
+        return read_files(self.spark, newest, self._schema, base_path=self._log.data_path)
 
 
 def _is_among(column: str, values: Collection[str | None]) -> Column:

@@ -1,12 +1,16 @@
-"""What executors run to list and read landed files.
+"""What executors run to list, read and move files.
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, and don't number
 lines. A landing zone has to account for every file and line, so these tasks use Arrow's file
 systems instead. The module imports nothing from the library and travels with its tasks.
 """
 
+import codecs
+import hashlib
 import io
+import os
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +19,7 @@ from pyarrow import fs
 ENTRY = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 LINE_COUNT = "file_path string, start bigint, line_count bigint"
 RAW_LINE = "file_path string, line_no bigint, line_text binary"
+CHECKSUM = "file_path string, size_bytes bigint, sha256 string"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -24,18 +29,79 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def list_folders(root_uri: str, folders: Batches) -> Batches:
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. For other stores Arrow offers only whole lists."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(folder))
+
+
+def _modified_at(entries: list[fs.FileInfo]) -> pa.Array:
+    return pa.array([e.mtime_ns and e.mtime_ns // 1000 for e in entries], pa.timestamp("us"))
+
+
+def list_folders(root_uri: str, folders: Batches, page_rows: int = 10_000) -> Batches:
     """The direct entries of each folder, relative to the root. Subfolders end in a slash."""
     file_system, root = fs.FileSystem.from_uri(root_uri)
     for folder in _rows(folders):
         parent = folder["file_path"]
-        entries = file_system.get_file_info(fs.FileSelector(f"{root}/{parent}"))
-        names = [e.base_name + ("/" if e.type == fs.FileType.Directory else "") for e in entries]
+        found = _entries(file_system, f"{root}/{parent}")
+        found = (entry for entry in found if entry.type != fs.FileType.NotFound)
+        while page := list(islice(found, page_rows)):
+            names = [entry.base_name + ("" if entry.is_file else "/") for entry in page]
+            yield pa.record_batch(
+                {
+                    "file_path": pa.array([parent + name for name in names], pa.string()),
+                    "size_bytes": pa.array([entry.size or 0 for entry in page], pa.int64()),
+                    "modified_at": _modified_at(page),
+                }
+            )
+
+
+def move_files(root_uri: str, moves: Batches, target_uri: str) -> Batches:
+    """Rename each file that is still there to its ``target``. Yields those in neither place."""
+    file_system, root = fs.FileSystem.from_uri(root_uri)
+    target_system, target_root = fs.FileSystem.from_uri(target_uri)
+    if not file_system.equals(target_system):
+        raise ValueError(f"files can't be renamed from {root_uri} to {target_uri}")
+    for move in _rows(moves):
+        paths = [f"{root}/{move['file_path']}", f"{target_root}/{move['target']}"]
+        source, target = file_system.get_file_info(paths)
+        waiting = source.is_file
+        if waiting and "modified_at" in move:
+            found = source.size, _modified_at([source])[0].as_py()
+            waiting = found == (move["size_bytes"], move["modified_at"])
+        if waiting:
+            # An object store renames by copying, and may have been stopped just after that.
+            if target.is_file and len({_sha256(file_system, path) for path in paths}) > 1:
+                raise FileExistsError(target.path)
+            file_system.create_dir(target.path.rpartition("/")[0])
+            file_system.move(*paths)
+        elif not target.is_file:
+            yield pa.record_batch({"file_path": [move["file_path"]]})
+
+
+def _sha256(file_system: fs.FileSystem, path: str) -> str:
+    digest = hashlib.sha256()
+    with file_system.open_input_stream(path, compression=None) as file:
+        while chunk := file.read(2**20):
+            digest.update(chunk)
+    return digest.hexdigest()
+
+
+def checksums(root_uri: str, files: Batches) -> Batches:
+    """The size and SHA-256 of each file."""
+    file_system, root = fs.FileSystem.from_uri(root_uri)
+    for batch in files:
+        found = file_system.get_file_info([f"{root}/{p}" for p in batch["file_path"].to_pylist()])
+        digests = [_sha256(file_system, file.path) if file.is_file else None for file in found]
         yield pa.record_batch(
             {
-                "file_path": pa.array([parent + name for name in names], pa.string()),
-                "size_bytes": pa.array([entry.size or 0 for entry in entries], pa.int64()),
-                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+                "file_path": batch["file_path"],
+                "size_bytes": pa.array([file.size for file in found], pa.int64()),
+                "sha256": pa.array(digests, pa.string()),
             }
         )
 
@@ -66,9 +132,11 @@ def count_lines(root_uri: str, ranges: Batches) -> Batches:
         )
 
 
-def read_lines(root_uri: str, ranges: Batches, batch_rows: int = 65_536) -> Batches:
+def read_lines(root_uri: str, ranges: Batches, skip_bom: bool, batch_rows: int = 65_536) -> Batches:
     """The lines that start in each byte range, numbered on from its ``lines_before``."""
     for part, content in _read_ranges(root_uri, ranges):
+        if skip_bom and not part["start"]:
+            content = content.removeprefix(codecs.BOM_UTF8)
         text = pa.array([content.replace(b"\r\n", b"\n")], pa.binary())
         lines = pc.split_pattern(text, "\n").flatten()[:-1]
         for offset in range(0, len(lines), batch_rows):

@@ -1,41 +1,41 @@
 """Landing zones: where sales files arrive. Each gives a listing and the lines of listed files."""
 
-import re
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
-from urllib.parse import quote
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions import paths
 from tillmart.operators.joins import lookup
-from tillmart.operators.sizing import fits_broadcast
 from tillmart.sources import file_tasks
 from tillmart.sources.tables import Tables
-from tillmart.storage import Folder
+from tillmart.sources.tree import FileTree
 from tillmart.workspace import stage
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
-TASK_BYTES = 256 * 2**20
-
 
 class LandingZone(Protocol):
+    # Where the files lie, if they are real ones. Otherwise their lines are all there is to keep.
+    tree: FileTree | None
+
     def listing(self) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_at`` of all that has landed."""
 
-    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
+    def lines(self, files: DataFrame) -> DataFrame:
         """``file_path``, ``line_no`` and ``line_text`` of the given rows of the listing.
 
-        With ``allow_others``, lines of other files stay in where removing them takes a shuffle.
+        Lines of other files may be among them, since a load joins lines to their files anyway.
         """
 
+    def own_lines(self, files: DataFrame) -> DataFrame:
+        """`lines` without those of other files."""
+
 
 class LandingTables:
     """A landing zone that an upstream collector keeps as a listing table and a table of lines."""
 
+    tree = None
+
     def __init__(self, listing: DataFrame, lines: DataFrame):
         self._listing = listing
         self._lines = lines
@@ -48,37 +48,40 @@ class LandingTables:
     def listing(self) -> DataFrame:
         return self._listing
 
-    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
-        wanted = files.select("file_path")
-        if allow_others and (files is self._listing or not fits_broadcast(wanted)):
-            return self._lines
-        return lookup(self._lines, wanted, "file_path", "left_semi")
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines in the files' range of paths, which the scan can skip to."""
+        first, last = files.agg(F.min("file_path"), F.max("file_path")).first()
+        return self._lines.where(F.col("file_path").between(first, last))
 
+    def own_lines(self, files: DataFrame) -> DataFrame:
+        return lookup(self.lines(files), files.select("file_path"), "file_path", "left_semi")
 
-class LandingFolder:
-    """A real folder tree of UTF-8 files. Executors list it, and read it in byte ranges."""
 
-    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = 32 * 2**20):
-        self._spark = spark
-        self._root = Folder(spark, folder).uri()
+class LandingFolder:
+    """A real folder tree of UTF-8 files. Executors list it, and read it in byte ranges.
+
+    With ``skip_bom``, a byte-order mark at the start of a file is no part of its first line.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        range_bytes: int = 32 * 2**20,
+        skip_bom: bool = False,
+    ):
+        self.tree = FileTree(spark, folder)
         self._range_bytes = range_bytes
+        self._skip_bom = skip_bom
 
     def listing(self) -> DataFrame:
-        """Every file and subfolder at any depth, found with one Spark job per level."""
-        levels = []
-        folders, pending = self._spark.sql("SELECT '' AS file_path"), 1
-        while pending:
-            entries = self._run(file_tasks.list_folders, file_tasks.ENTRY, folders, pending)
-            levels.append(stage(entries))
-            folders = levels[-1].where(paths.is_folder_marker()).select("file_path")
-            pending = folders.count()
-        return reduce(DataFrame.union, levels)
-
-    def lines(self, files: DataFrame, *, allow_others: bool = False) -> DataFrame:
-        """The lines without their LF or CRLF, read once and staged. Other bytes are unchanged."""
+        return self.tree.listing()
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines of the CSV files without their LF or CRLF, read once and staged."""
         starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self._range_bytes))
         ranges = (
-            files.where("size_bytes > 0")
+            files.where(paths.is_csv() & (F.col("size_bytes") > 0))
             .select("file_path", "size_bytes", F.explode(starts).alias("start"))
             .withColumn("stop", F.least(F.col("start") + self._range_bytes, "size_bytes"))
         )
@@ -86,18 +89,21 @@ class LandingFolder:
             "count(*)", "zeroifnull(sum(stop - start))", "count_if(stop < size_bytes)"
         ).first()
         numbered = self._with_lines_before(ranges, inner_count)
-        raw = self._run(file_tasks.read_lines, file_tasks.RAW_LINE, numbered, count, size)
+        read = partial(file_tasks.read_lines, skip_bom=self._skip_bom)
+        raw = self.tree.run(read, file_tasks.RAW_LINE, numbered, count, size)
         return stage(raw.withColumn("line_text", F.col("line_text").cast("string")))
 
+    own_lines = lines
+
     def arrivals(self) -> DataFrame:
         """The listing as a stream. Spark's file stream misses empty files and hidden names."""
         return (
-            self._spark.readStream.format("binaryFile")
+            self.tree.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("recursiveFileLookup", True)
-            .load(self._root)
+            .load(self.tree.root)
             .select(
-                F.substr("path", F.lit(len(self._root) + 2)).alias("file_path"),
+                F.substr("path", F.lit(len(self.tree.root) + 2)).alias("file_path"),
                 F.col("length").alias("size_bytes"),
                 F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
             )
@@ -108,16 +114,10 @@ class LandingFolder:
         if not inner_count:
             return ranges.withColumn("lines_before", F.lit(0))
         inner, size = ranges.where("stop < size_bytes"), inner_count * self._range_bytes
-        counts = self._run(file_tasks.count_lines, file_tasks.LINE_COUNT, inner, inner_count, size)
+        counts = self.tree.run(
+            file_tasks.count_lines, file_tasks.LINE_COUNT, inner, inner_count, size
+        )
         so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("start"))
         next_start = (F.col("start") + self._range_bytes).alias("start")
         offsets = counts.select("file_path", next_start, so_far.alias("lines_before"))
         return ranges.join(offsets, ["file_path", "start"], "left").fillna({"lines_before": 0})
-
-    def _run(self, task, schema: str, work: DataFrame, rows: int, size: int = 0) -> DataFrame:
-        """Spread rows of work over the cluster: they are tiny, but stand for ``size`` bytes."""
-        wanted = max(self._spark.sparkContext.defaultParallelism, size // TASK_BYTES)
-        spread = work.repartition(max(min(wanted, rows), 1))
-        # Hadoop calls the scheme s3a, and Arrow calls it s3.
-        root_uri = quote(re.sub(r"\As3a:", "s3:", self._root), safe="/:@")
-        return spread.mapInArrow(partial(task, root_uri), schema)

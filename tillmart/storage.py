@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,9 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def sibling(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.uri().rpartition('/')[0]}/{name}")
+
     def uri(self) -> str:
         """The path with its scheme and authority, not percent-encoded."""
         return self._file_system.makeQualified(self._location).toString()
@@ -34,6 +39,16 @@ class Folder:
     def rename(self, target: "Folder") -> bool:
         return self._file_system.rename(self._location, target._location)
 
+    def move_to(self, target: "Folder") -> None:
+        if not self.rename(target):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def retire(self) -> None:
+        """Put the folder out of its readers' sight. It is kept under ``_replaced`` beside it."""
+        shelter = self.sibling(f"_replaced/{uuid.uuid4().hex}")
+        shelter.create()
+        self.move_to(shelter.child(self._location.getName()))
+
 
 class TemporaryFolder(Folder):
     """A new folder that is removed when the application ends, if not before."""

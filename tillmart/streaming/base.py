@@ -21,19 +21,13 @@ class StreamJob(ABC):
     only once, which turns that into exactly-once results.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The part of the work that runs in the stream itself and may keep state."""
-        return source
-
     @abstractmethod
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of `prepare` to the stored tables. A replay changes nothing."""
+        """Apply one batch to the stored tables. A replay changes nothing."""
 
     @abstractmethod
     def table(self) -> DataFrame:
@@ -41,12 +35,8 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         """Resume from saved progress, with a trigger such as ``processingTime="5 minutes"``."""
-        writer = (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(staging_scope()(self.store_batch))
-        )
+        writer = source.writeStream.option("checkpointLocation", f"{self.path}/progress")
+        writer = writer.foreachBatch(staging_scope()(self.store_batch))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> StreamingQuery:

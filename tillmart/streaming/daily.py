@@ -1,14 +1,17 @@
 """Daily store totals from a stream in which sales may be sent twice or arrive late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.errors import OutOfOrderDeliveryError
 from tillmart.functions import dates, money
-from tillmart.schemas import MANDATORY_COLUMNS, TABLES, TOTAL
+from tillmart.schemas import MANDATORY_COLUMNS, SALE, TABLES, TOTAL
+from tillmart.sinks.files import read_files, write_files
 from tillmart.sinks.snapshots import Snapshots
+from tillmart.sinks.swaps import FileSwaps
 from tillmart.sinks.totals import MergedTotals, TotalsLayout
+from tillmart.storage import Folder
 from tillmart.streaming.base import StreamJob
 from tillmart.workspace import side_by_side, stage
 
@@ -23,68 +26,52 @@ STORE_DAYS = TotalsLayout(
 class StoreDailyStream(StreamJob):
     """Totals timely sales per store and day, each distinct sale once; other rows are set aside.
 
-    A row is timely if it landed 0 to ``grace_days`` days after its sale. The source must deliver
-    rows in the order in which they landed. A sale is then remembered only while a timely copy of
-    it can still come, so the state holds about ``grace_days`` days of sales.
+    A row is timely if it landed 0 to ``grace_days`` days after its sale. That depends on the row
+    alone, so there is no watermark, and rows may come in any order. The counted sales are kept in
+    one folder per day, and a batch is compared with those of its own days only.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, grace_days: int = 7):
         super().__init__(spark, path)
         self._grace_days = grace_days
         self._totals = MergedTotals(spark, f"{path}/store_daily", STORE_DAYS)
         self._set_aside = Snapshots(spark, f"{path}/set_aside", key="batch_id")
+        self._counted = Folder(spark, f"{path}/counted_sales")
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The first copy of each timely sale, marked ``counted``, and all untimely rows.
-
-        Only timely rows move the watermark, so a sale dated far ahead makes nothing late. Copies
-        are removed by grouping and not by ``dropDuplicates``, which would shuffle every copy of a
-        sale to one task. A sale is new if only one batch time has been seen for it.
-        """
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.datediff(F.col("landed_at").cast("date"), "sales_date")
         timely = delay.between(0, self._grace_days).eqNullSafe(True)
-        sale_time = F.timestamp_seconds(F.unix_date("sales_date").cast("bigint") * 86_400)
-        first_copies = (
-            source.where(timely)
-            .withColumns({"sale_time": sale_time, "batch_time": F.current_timestamp()})
-            .withWatermark("sale_time", f"{self._grace_days + 1} days")
-            .groupBy("sale_time", *MANDATORY_COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("counted"))
-            .where("counted")
-            .drop("sale_time")
-        )
-        untimely = source.where(~timely).withColumn("counted", F.lit(False))
-        return untimely.unionByName(first_copies, allowMissingColumns=True)
+        sales = batch.where(timely).select(*MANDATORY_COLUMNS)
+        # A replayed batch may find its own sales stored already, and must not take them for copies.
+        known = self._counted_on(sales).where(F.col("batch_id") < batch_id)
+        same = [sales[name].eqNullSafe(known[name]) for name in MANDATORY_COLUMNS]
+        new = stage(sales.distinct().join(known, same, "left_anti"))
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch)
-        if rows.isEmpty():
-            return
         totals = (
-            rows.where("counted")
-            .groupBy("store_id", "sales_date")
+            new.groupBy("store_id", "sales_date")
             .agg(F.count("*").alias("sale_rows"), money.total_or_zero().alias("total_sales"))
             .withColumn("month", dates.month_key())
         )
+        numbered = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        remember = partial(write_files, numbered, folders=["sales_date"])
         side_by_side(
             self.spark,
+            lambda: FileSwaps(self.spark, self._counted.path).apply(str(batch_id), remember),
             lambda: self._totals.merge(totals, str(batch_id)),
-            lambda: self._set_aside.publish(rows.where("NOT counted").drop("counted"), batch_id),
+            lambda: self._set_aside.publish(batch.where(~timely), batch_id),
         )
 
-    def catch_up(self, source: DataFrame) -> StreamingQuery:
-        """As for any stream, but fails if the source broke its order and rows went uncounted."""
-        query = super().catch_up(source)
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderDeliveryError(f"{dropped} timely sales came after their days closed")
-        return query
-
     def table(self) -> DataFrame:
         return self._totals.read().drop("month")
 
     def set_aside(self) -> DataFrame:
         """The rows that were too late, dated ahead of their arrival, or without either date."""
         return self._set_aside.read(TABLES["sales_fact"])
+
+    def _counted_on(self, sales: DataFrame) -> DataFrame:
+        """The sales counted so far on the days of the given ones."""
+        days = sales.select("sales_date").distinct().selectExpr("string(sales_date)").collect()
+        stored = {name for (name,) in self._counted.find("sales_date=*")}
+        root, wanted = self._counted.path, {f"sales_date={day}" for (day,) in days}
+        paths = [f"{root}/{name}" for name in sorted(stored & wanted)]
+        return read_files(sales.sparkSession, paths, f"{SALE}, batch_id bigint", base_path=root)

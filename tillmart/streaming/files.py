@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmart.jobs.intake import Delivery, ErrorLocation, RoutedLines
-from tillmart.operators.enrich import Dimensions
+from tillmart.jobs.intake import Delivery, ErrorLocation, MatchedSales
+from tillmart.operators import conform
+from tillmart.operators.enrich import Dimensions, enrich
 from tillmart.schemas import MONEY
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sources.landing import LandingZone
@@ -22,7 +23,8 @@ class LandingStream(StreamJob):
     """Appends the enriched sales of each new file, and quarantines what doesn't pass.
 
     The stream carries the listing and not the lines, because each file has to be read by its own
-    header. Every batch goes through the same steps as the daily load.
+    header. Every batch goes through the same steps as the daily load. It takes its own lines
+    out of the zone in one scan, so its cost doesn't grow with what landed before.
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: LandingZone, dimensions: Dimensions):
@@ -34,15 +36,21 @@ class LandingStream(StreamJob):
         self._schema = StructType.fromDDL(ENRICHED_SALE)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery.fetch(self._zone, stage(batch))
-        routed = RoutedLines(delivery.parse(), self._dimensions)
-        side_by_side(
-            self.spark,
-            lambda: self._sales.publish(routed.enriched().select(*self._schema.names), batch_id),
-            lambda: self.errors.keep_files(delivery, batch_id),
-            lambda: self.errors.keep_lines(routed.rejected(), batch_id),
-            lambda: self.errors.keep_sales(routed.unmatched(), batch_id),
-        )
+        # The sales are written last, so a replay that finds them needs no file that has been moved.
+        if batch_id not in self._sales.numbers():
+            listing = stage(batch)
+            lines = self._zone.own_lines(listing)
+            delivery = Delivery.inspect(listing, lines if self._zone.tree else stage(lines))
+            routed = delivery.route()
+            sales = conform.good_sales(routed)
+            side_by_side(
+                self.spark,
+                lambda: self.errors.keep_rejects(self._zone, delivery.files, routed, batch_id),
+                lambda: self.errors.keep_unmatched(MatchedSales(sales, self._dimensions), batch_id),
+            )
+            enriched = enrich(sales, self._dimensions).select(*self._schema.names)
+            self._sales.publish(enriched, batch_id)
+        self.errors.files.move_files(self._zone)
 
     def table(self) -> DataFrame:
         return self._sales.read(self._schema)

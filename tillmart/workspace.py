@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -20,14 +20,15 @@ _cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Only a single-machine session without that setting falls back to a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not named:
         if context.master.partition("[")[0] != "local":
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder all executors share")
-        named = tempfile.mkdtemp(prefix="tillmart-")
+        named = TemporaryFolder(spark, f"{tempfile.gettempdir()}/tillmart-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(named)
     return named.rstrip("/")
@@ -43,17 +44,18 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
     return str(given).rstrip("/") if given else fresh_folder(spark, "output")
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder.
 
     The table outlives lost executors, its readers prune columns, and joins see its real size. It
-    lasts until the enclosing `staging_scope` ends, or else until the application does.
+    lasts until the enclosing `staging_scope` ends, or else until the application does. A reader
+    that filters on one of the ``folders`` columns opens only its own files.
     """
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, fresh_folder(spark, "stage"))
     if cleanups := _cleanups.get():
         cleanups.callback(folder.remove)
-    frame.write.mode("append").parquet(folder.path)
+    frame.write.mode("append").partitionBy(*folders).parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
