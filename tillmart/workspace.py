@@ -52,11 +52,17 @@ def stage(frame: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     that filters on one of the ``folders`` columns opens only its own files.
     """
     spark = frame.sparkSession
+    folder = staging_folder(spark)
+    frame.write.mode("append").partitionBy(*folders).parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+def staging_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one that lasts as long as a staged table does."""
     folder = TemporaryFolder(spark, fresh_folder(spark, "stage"))
     if cleanups := _cleanups.get():
         cleanups.callback(folder.remove)
-    frame.write.mode("append").partitionBy(*folders).parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    return folder
 
 
 @contextmanager
