@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,6 +120,17 @@ def create_file(uri: str) -> pa.NativeFile:
     return file_system.open_output_stream(path, compression=None, buffer_size=2**20)
 
 
+def read_subfolder(uri: str, name: str) -> Iterator[pa.Table]:
+    """The Parquet files in a subfolder, which may be absent. The folder at ``uri`` may not."""
+    file_system, path = _locate(uri)
+    if file_system.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(uri)
+    for found in file_system.get_file_info(fs.FileSelector(f"{path}/{name}", allow_not_found=True)):
+        if found.extension == "parquet":
+            with pq.ParquetFile(found.path, filesystem=file_system) as file:
+                yield file.read(use_threads=False)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
