@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm import tasks
+from tillmart.llm.stored_rows import StoredRows
 from tillmart.llm.tokenizer import COLLAPSE_SPACE, ENCODE_BYTES, LOWERCASE, NFC, Vocabulary
 from tillmart.llm.words import ascii_lower
 from tillmart.operators.joins import lookup
@@ -43,26 +44,24 @@ class CountCache:
 def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` and ``n_tokens`` of its whole ``text``.
 
-    Only digests are compared with the cache. For each one that it lacks, one row's text is fetched
-    and encoded, however many copies there are, and the count is appended. A null text counts as
-    empty. Rows with a null or repeated id are all kept, and other columns are ignored.
+    Only digests are shuffled and compared with the cache. For each one that it lacks, one row's
+    text is encoded where it lies, however many copies there are, and the count is appended. A null
+    text counts as empty. Rows with a null or repeated id are all kept; other columns are ignored.
     """
+    stored = StoredRows(docs.select("doc_id", "text"))
     text = F.coalesce("text", F.lit(""))
     digest = F.sha2(normalised(text, cache.vocabulary), 256).alias("digest")
-    # Copies share a digest, so texts are fetched by a key that spreads them over all tasks.
-    row = F.xxhash64("doc_id").alias("row")
     size = F.octet_length(text).cast("long").alias("n_bytes")
-    digests = stage(docs.select("doc_id", digest, size))
+    digests = stage(stored.frame.select("doc_id", digest, size, stored.address.alias("address")))
 
     with staging_scope():
-        distinct = digests.groupBy("digest").agg(F.min(row).alias("row"))
-        misses = stage(distinct.join(cache.entries(), "digest", "left_anti"))
+        distinct = digests.groupBy("digest").agg(F.min("address").alias("address"))
+        misses = stage(distinct.join(cache.entries(), "digest", "left_anti").drop("digest"))
         if not misses.isEmpty():
-            texts = docs.select(digest, row, "text").join(misses, ["digest", "row"], "left_semi")
-            counted = tasks.map_batches(texts, partial(_count, cache.vocabulary), ENTRY)
-            cache.append(counted.distinct())
+            texts = stored.frame.where(stored.is_among(misses)).select(digest, "text")
+            cache.append(tasks.map_batches(texts, partial(_count, cache.vocabulary), ENTRY))
 
-    return lookup(digests, cache.entries().distinct(), "digest").drop("digest")
+    return lookup(digests.drop("address"), cache.entries().distinct(), "digest").drop("digest")
 
 
 def normalised(text: Column, vocabulary: Vocabulary) -> Column:
