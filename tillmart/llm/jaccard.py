@@ -1,7 +1,8 @@
 """Joining a corpus with itself on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Rows with the same set of n-grams become one node, so exact copies cost nothing further.
-2. Only band hashes are shuffled to find the nodes that share a bucket: the candidates.
+2. Only band hashes are shuffled to find the nodes that share a bucket: the candidates. The texts
+   of all other rows never move.
 3. Candidates are dealt into blocks of bounded size, likely partners into the same one. Two blocks
    that share a bucket form a tile, which gets the texts of the nodes in such buckets.
 4. A task verifies the candidate pairs of a tile on the full sets and reports a row per node.
@@ -16,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmart.llm import shingles, tasks
 from tillmart.llm.components import connected_components, lowest_connected
+from tillmart.llm.stored_rows import StoredRows
 from tillmart.operators.joins import lookup
 from tillmart.workspace import stage
 
@@ -48,12 +50,11 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity | None = None):
-        self._docs, self._similarity = docs, similarity or Similarity()
+        self._stored, self._similarity = StoredRows(docs), similarity or Similarity()
+        docs, row = self._stored.frame, _row_key(self._stored.address).alias("row")
         work = partial(shingles.sketch, self._similarity.width, self._similarity.banding)
         sketch = tasks.text_function(docs.sparkSession, work, shingles.SKETCH)
-        self._rows = stage(
-            docs.select(_row_key().alias("row"), sketch("text").alias("set")).select("row", "set.*")
-        )
+        self._rows = stage(docs.select(row, sketch("text").alias("set")).select("row", "set.*"))
         self._nodes = stage(
             self._rows.dropna(subset="digest")
             .groupBy("digest", "size")
@@ -70,10 +71,10 @@ class JaccardJoin:
         self._members = stage(lookup(members, stage(shared), "bucket"))
         # A candidate's home is the first node in any of its buckets. Near copies tend to share it.
         homes = self._members.groupBy("node").agg(F.min("first").alias("home"))
-        texts = _distinct_rows(docs.select(F.col("doc_id").cast("long"), "text"), "row")
-        self._candidates = stage(
-            texts.join(homes.join(self._nodes, "node"), "row").drop("row", "digest")
-        )
+        wanted = stage(homes.join(self._nodes.drop("digest"), "node"))
+        texts = docs.where(self._stored.is_among(wanted.select("row.address")))
+        texts = texts.select(row, F.col("doc_id").cast("long"), "text")
+        self._candidates = stage(texts.join(wanted, "row").drop("row"))
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``class_id`` and ``n_links``.
@@ -89,9 +90,8 @@ class JaccardJoin:
         clans = self._clans()
         known = clans.selectExpr("explode(array(node, clan))", "clan", "1L")
         judged = self._judged(self._summaries(self._tiles(clans)).union(known))
-        key = tasks.spare_name(self._docs, "row")
-        others = judged.where("row != head").select(F.col("row").alias(key)).distinct()
-        return _distinct_rows(self._docs, key).join(others, key, "left_anti").drop(key)
+        others = judged.where("row != head").select("row.address")
+        return self._stored.frame.where(~self._stored.is_among(others))
 
     def pairs(self) -> DataFrame:
         """Each link between different sets: their lowest ``left_id`` and ``right_id``, ``jaccard``.
@@ -190,21 +190,11 @@ def _share() -> Column:
     return F.pmod(F.xxhash64("node"), F.col("blocks"))
 
 
-def _row_key() -> Column:
-    """Tells rows apart unless they repeat each other, and orders them by id with nulls last."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text")
-    )
-
-
-def _distinct_rows(docs: DataFrame, key: str) -> DataFrame:
-    """One row for each row key, which is added. Repeats are dropped before the shuffle too."""
-    number = tasks.spare_name(docs, "number")
-    numbered = docs.withColumn(key, _row_key()).withColumn(
-        number, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    return numbered.where(F.col(number) == 1).drop(number)
+def _row_key(address: Column) -> Column:
+    """Tells all rows apart, and orders them by id with nulls last, then by their text's hash."""
+    doc_id, text = F.col("doc_id").cast("long"), F.xxhash64("text")
+    fields = {"unnamed": doc_id.isNull(), "doc_id": doc_id, "text": text, "address": address}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _on_tile(report: Callable[..., pa.Table], similarity: Similarity) -> Callable:
