@@ -5,7 +5,8 @@ text to its decision. Here the decisions move instead, as with deletion vectors:
 by the file their rows lie in, and each task of the next scan reads those of its own file.
 """
 
-from functools import lru_cache, partial
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,20 @@ STRETCH_ROWS = 2**20
 _ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias", "View"}
 
 
+class Selection(NamedTuple):
+    """A set of addresses in the shared folder, which tasks can consult."""
+
+    uri: str
+
+    def holds(self, addresses: pa.StructArray) -> pa.Array:
+        stretches, positions = (field.to_numpy() for field in addresses.flatten())
+        found = np.zeros(len(addresses), bool)
+        for stretch in np.unique(stretches).tolist():
+            own = stretches == stretch
+            found[own] = np.isin(positions[own], _positions(self.uri, stretch))
+        return pa.array(found)
+
+
 class StoredRows:
     """The rows of a ``frame``, each with an ``address`` of its own: its file and position there.
 
@@ -36,23 +51,25 @@ class StoredRows:
         self.address = F.struct(stretch.alias("stretch"), origin.row_index.alias("position"))
 
     def is_among(self, addresses: DataFrame) -> Column:
-        """A condition on ``frame``: that a row's address is in the one column of ``addresses``."""
-        spark = addresses.sparkSession
-        folder = staging_folder(spark)
-        listed = cluster_for_write(addresses.toDF("address").select("address.*"), ["stretch"])
-        listed.write.mode("append").partitionBy("stretch").parquet(folder.path)
-        tasks.ship_library(spark)
-        positions_in = partial(_positions, folder.uri())
-
-        def is_listed(stretches: pa.Array, positions: pa.Array) -> pa.Array:
-            stretches, positions = stretches.to_numpy(), positions.to_numpy()
-            found = np.zeros(len(positions), bool)
-            for stretch in np.unique(stretches).tolist():
-                own = stretches == stretch
-                found[own] = np.isin(positions[own], positions_in(stretch))
-            return pa.array(found)
-
-        return F.arrow_udf(is_listed, "boolean")(self.address.stretch, self.address.position)
+        """A condition on ``frame``: that a row's address is in the one column of ``addresses``.
+
+        It takes a Python worker. Where the rows go on to one anyway, hand that a `selection_of`.
+        """
+        selection = selection_of(addresses)
+        tasks.ship_library(addresses.sparkSession)
+
+        def is_selected(own: pa.Array) -> pa.Array:
+            return selection.holds(own)
+
+        return F.arrow_udf(is_selected, "boolean")(self.address)
+
+
+def selection_of(addresses: DataFrame) -> Selection:
+    """Store the one column of ``addresses``, for as long as a staged table lasts."""
+    folder = staging_folder(addresses.sparkSession)
+    listed = cluster_for_write(addresses.toDF("address").select("address.*"), ["stretch"])
+    listed.write.mode("append").partitionBy("stretch").parquet(folder.path)
+    return Selection(folder.uri())
 
 
 @lru_cache(maxsize=2)

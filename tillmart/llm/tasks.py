@@ -49,7 +49,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, perhaps idle, and Arrow would keep its peak memory from the others.
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(tidily, schema)
 
 
 def text_function(

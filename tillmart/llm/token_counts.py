@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm import tasks
-from tillmart.llm.stored_rows import StoredRows
+from tillmart.llm.stored_rows import Selection, StoredRows, selection_of
 from tillmart.llm.tokenizer import COLLAPSE_SPACE, ENCODE_BYTES, LOWERCASE, NFC, Vocabulary
 from tillmart.llm.words import ascii_lower
 from tillmart.operators.joins import lookup
@@ -52,14 +52,16 @@ def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     digest = F.sha2(normalised(text, cache.vocabulary), 256).alias("digest")
     size = F.octet_length(text).cast("long").alias("n_bytes")
-    digests = stage(stored.frame.select("doc_id", digest, size, stored.address.alias("address")))
+    address = stored.address.alias("address")
+    digests = stage(stored.frame.select("doc_id", digest, size, address))
 
     with staging_scope():
         distinct = digests.groupBy("digest").agg(F.min("address").alias("address"))
         misses = stage(distinct.join(cache.entries(), "digest", "left_anti").drop("digest"))
         if not misses.isEmpty():
-            texts = stored.frame.where(stored.is_among(misses)).select(digest, "text")
-            cache.append(tasks.map_batches(texts, partial(_count, cache.vocabulary), ENTRY))
+            count = partial(_count, cache.vocabulary, selection_of(misses))
+            texts = stored.frame.select(address, digest, "text")
+            cache.append(tasks.map_batches(texts, count, ENTRY))
 
     return lookup(digests.drop("address"), cache.entries().distinct(), "digest").drop("digest")
 
@@ -82,7 +84,8 @@ def normalised(text: Column, vocabulary: Vocabulary) -> Column:
     return F.when(reduce(or_, holds, F.lit(False)), text).otherwise(folded)
 
 
-def _count(vocabulary: Vocabulary, batches: tasks.Batches) -> tasks.Batches:
+def _count(vocabulary: Vocabulary, misses: Selection, batches: tasks.Batches) -> tasks.Batches:
     for batch in tasks.text_slices(batches, ENCODE_BYTES):
-        _, offsets = vocabulary.encoder().encode(batch["text"])
-        yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.diff(offsets)})
+        if len(missing := batch.filter(misses.holds(batch["address"]))):
+            _, offsets = vocabulary.encoder().encode(missing["text"])
+            yield pa.record_batch({"digest": missing["digest"], "n_tokens": np.diff(offsets)})
