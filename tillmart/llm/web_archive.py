@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmart.llm import tasks, warc, zip_directory
+from tillmart.llm.stored_rows import StoredRows
 from tillmart.llm.zip_directory import DamagedArchiveError
 from tillmart.operators.joins import lookup
 from tillmart.storage import Folder
@@ -66,18 +67,24 @@ def write_packages(
     """
     uri = tasks.new_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"))
-    pages = pages.withColumn("digest", F.sha2("payload", 256))
+    digest, size = F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size")
     with staging_scope():
+        stored = StoredRows(pages.select("page_id", "url", "html"))
+        # Revisits are found and written from digests alone, so no payload is shuffled.
+        digests = stage(
+            stored.frame.select("page_id", "url", digest, size, stored.address.alias("address"))
+        )
         repeated = stage(
-            pages.where(F.length("payload") >= min_revisit_bytes)
+            digests.where(F.col("size") >= min_revisit_bytes)
             .groupBy("digest")
             .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
             .drop("copies")
         )
-        original = F.when(F.col("original") != F.col("page_id"), F.col("original"))
-        records = lookup(pages, repeated, "digest", "left").withColumn("original", original)
+        revisits = stage(lookup(digests, repeated, "digest").where("original != page_id"))
+        responses = stored.frame.where(~stored.is_among(revisits.select("address")))
+        responses = responses.select("page_id", "url", digest, size, payload.alias("payload"))
+        records = responses.unionByName(revisits.drop("address"), allowMissingColumns=True)
         write = partial(_write_packages, uri, captured_at, package_bytes, package_records)
         manifest = tasks.map_batches(records, write, from_arrow_schema(PACKAGE))
         manifest.write.mode("append").parquet(f"{folder}/manifest")
@@ -155,7 +162,10 @@ def _write_packages(
                         break
             index = "".join(sorted(lines)).encode()
             package.writestr(_INDEX_MEMBER, index)
-            resources = [(_WARC_MEMBER, size, checksum), (_INDEX_MEMBER, len(index), hashlib.sha256(index))]
+            resources = [
+                (_WARC_MEMBER, size, checksum),
+                (_INDEX_MEMBER, len(index), hashlib.sha256(index)),
+            ]
             package.writestr("datapackage.json", _description(resources, date))
         yield pa.record_batch([[name], [len(lines)]], schema=PACKAGE)
 
@@ -173,7 +183,7 @@ def _format_page(page: dict, date: str) -> tuple[bytes, dict]:
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
-    block = _HTTP_HEAD % len(page["payload"])
+    block = _HTTP_HEAD % page["size"]
     if is_revisit:
         headers["WARC-Profile"] = warc.SAME_PAYLOAD_PROFILE
         headers["WARC-Refers-To"] = _record_id(page["original"], digest, date)
@@ -196,7 +206,12 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 def _description(members: list[tuple], date: str) -> str:
     resources = [
-        {"name": path.split("/")[-1], "path": path, "hash": f"sha256:{sha.hexdigest()}", "bytes": size}
+        {
+            "name": path.split("/")[-1],
+            "path": path,
+            "hash": f"sha256:{sha.hexdigest()}",
+            "bytes": size,
+        }
         for path, size, sha in members
     ]
     about = {"profile": "data-package", "wacz_version": "1.1.1", "created": date}
