@@ -64,6 +64,15 @@ def test_ties_among_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
     assert rows(found, "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12), (5, 15)]
 
 
+def test_every_member_of_a_crowd_in_one_block_gets_the_smallest_other_ids(spark):
+    given = table(spark, VECTORS, [(n, [1.0, 2.0]) for n in reversed(range(40))])
+    assert rows(LearnedIndex(given).search(given), "query_id", "rank", "vec_id") == [
+        (query, rank, other)
+        for query in range(40)
+        for rank, other in enumerate([n for n in range(6) if n != query][:5], 1)
+    ]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1, 0]), (2, [1e300, 1e300]), (2, [1e300, 1e300]), (3, [-1e-300, 0])]
     others = [None, [], [0, 0], [1, None], [1, np.nan], [-np.inf, 1], [1, 2, 3]]

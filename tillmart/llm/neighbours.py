@@ -197,10 +197,26 @@ def _scan_all(queries: Broadcast, k: int, batches: tasks.Batches) -> tasks.Batch
         yield from _nearest(queries.value, pa.table(batch), k).to_batches()
 
 
+def _contenders(rows: pa.Table, k: int) -> pa.Table:
+    """The rows that can be among some query's ``k`` nearest, each once and in the order of its id.
+
+    Equal vectors always tie, so only the first ``k`` of them can win, and one more in case the
+    query is itself among those. A crowd of copies then costs no more than a handful of rows.
+    """
+    if not len(rows):
+        return rows
+    rows = rows.take(np.unique(rows["vec_id"].to_numpy(), return_index=True)[1])
+    vectors = _matrix(rows)
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.argsort(kinds, kind="stable")
+    earlier_copies = np.arange(len(order)) - kinds[order].searchsorted(kinds[order])
+    return rows.take(np.sort(order[earlier_copies <= k]))
+
+
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The exact ``k`` nearest of ``rows`` for each query."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    rows, query_ids = rows.take(firsts), queries["vec_id"].to_numpy()
+    rows = _contenders(rows, k)
+    ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(rows) and len(queries):
         left, right = _matrix(queries), _matrix(rows)
