@@ -52,8 +52,7 @@ def map_batches(
 
     def tidily(batches: Batches) -> Batches:
         yield from work(batches)
-        # The worker lives on, perhaps idle, and Arrow would keep its peak memory from the others.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return frame.mapInArrow(tidily, schema)
 
@@ -69,13 +68,24 @@ def text_function(
     ship_library(spark)
 
     def by_slice(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        cuts = slices(pc.binary_length(texts).to_numpy())
-        return pa.concat_arrays([work(*(a[cut] for a in (texts, *others))) for cut in cuts])
+        cuts = slices(pc.binary_length(texts).fill_null(0).to_numpy())
+        results = [work(texts[cut].fill_null(""), *(a[cut] for a in others)) for cut in cuts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_slice, result_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give the memory that Arrow and NumPy have freed back to the system.
+
+    A worker lives on after its task, perhaps idle. Its allocators would keep their peak, and a
+    later step on the same executor would have to fit in beside it.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}
