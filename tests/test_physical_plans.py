@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tillmart.operators import enrich, marts
 from tillmart.plans import landing, loads, reports
+from tillmart.plans.marts import compact_mart, sales_team_partitioned_mart
 from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
 from tillmart.streaming.files import LandingStream
@@ -107,3 +108,11 @@ def test_top_customers_are_cut_down_before_the_shuffle(spark, given, plan):
 def test_a_cutoff_date_reaches_the_scan(spark, given, plan):
     text = plan(reports.dormant_customers(spark, given.folder))
     assert "LessThanOrEqual(sales_date,2025-03-31)" in text
+
+
+def test_a_compaction_takes_paths_apart_per_file_and_not_per_row(spark, odd_tables, plan, output):
+    sales_team_partitioned_mart(spark, odd_tables, output)
+    text = plan(compact_mart(spark, f"{output}/sales_team_by_month"))
+    above_rows = re.split(r"FileScan.*total_cost", text)[0]
+    per_row = above_rows.rpartition("Exchange hashpartitioning")[2]
+    assert "partial_sum(total_cost" in per_row and "regexp_extract" not in per_row

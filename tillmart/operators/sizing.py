@@ -1,5 +1,6 @@
 """Choices that depend on a table's size."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 UNPACKED_FACTOR = 4
 # A file this small fits in memory even if it unpacks a thousandfold, so it needn't be measured.
 TINY_BYTES = 64 * 2**10
+# Spark sizes tasks by compressed bytes. One that holds its rows in memory gets about this many.
+TASK_ROWS = 500_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,6 +40,12 @@ def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks that keeps all cores busy and gives each about `TASK_ROWS` at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / TASK_ROWS))
+
+
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType):
         return 8 + F.zeroifnull(F.octet_length(field.name))

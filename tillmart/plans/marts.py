@@ -183,11 +183,14 @@ def compact_mart(spark: SparkSession, mart_dir: str, target_bytes: int = TARGET_
         F.count("*").alias("files_before"), F.sum("size_bytes").alias("bytes_before")
     )
     after = mart.files().groupBy("folder").agg(F.count("*").alias("files_after"))
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+    folder = F.regexp_extract("uri", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
     return (
         mart.read()
-        .groupBy(*FOLDERS, folder)
+        # Rows are summed by file first, so that a path is taken apart once and not once per row.
+        .groupBy(*FOLDERS, F.col("_metadata.file_path").alias("uri"))
         .agg(F.count("*").alias("sale_rows"), money.total().alias("total_sales"))
+        .groupBy(*FOLDERS, folder)
+        .agg(F.sum("sale_rows").alias("sale_rows"), money.total("total_sales").alias("total_sales"))
         .join(before.join(after, "folder"), "folder")
         .select(*FOLDERS, "files_before", "bytes_before", "files_after", "sale_rows", "total_sales")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
+from tillmart.operators.sizing import tasks_for
 from tillmart.schemas import MONEY
 from tillmart.sinks.files import read_files, write_files
 from tillmart.sinks.swaps import FileSwaps, data_files
@@ -80,16 +81,15 @@ class PartitionedMart:
         if not folders:
             return
 
-        # The stretches of a folder go to different tasks, each of which writes one file there.
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(cores, total // target_bytes, last_stretch + 1)
-        task = F.pmod(F.hash("folder") + F.col("stretch"), tasks).cast("int").alias("task")
         paths = [self._folder.child(name).path for name in folders]
         stored = (
             read_files(self._spark, paths, SALES_TEAM_ROW, base_path=self._folder.path)
             .where(F.col("_metadata.file_size") <= largest)
             .withColumn("uri", F.col("_metadata.file_path"))
         )
+        # The stretches of a folder go to different tasks, each of which writes one file there.
+        tasks = max(tasks_for(stored), total // target_bytes, last_stretch + 1)
+        task = F.pmod(F.hash("folder") + F.col("stretch"), tasks).cast("int").alias("task")
         rows = lookup(stored, merging.select("uri", task), "uri").drop("uri")
         merged = rows.repartitionById(tasks, "task").drop("task")
         self._changes.apply(f"compaction {uuid.uuid4().hex}", partial(self._write, merged), merging)
