@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import frame, rows
 from tillmart.errors import MartExistsError
+from tillmart.sinks.files import store_table
 from tillmart.sinks.snapshots import Snapshots
 from tillmart.sinks.steps import StepLog
 from tillmart.sinks.totals import MergedTotals, TotalsLayout
@@ -66,3 +67,12 @@ def test_a_step_that_loses_a_race_is_worked_out_again(spark, output):
     log.apply("slow", overtaken)
     assert seen == [[], ["rival @ 1/2"]]
     assert [step.name for step in log.steps()] == ["rival @ 1/2", "slow"]
+
+
+def test_a_large_csv_export_is_cut_into_files_that_each_have_a_header(spark, output):
+    notes = spark.range(0, 300_000, 1, 1).selectExpr("id", r"'two\nlines' AS note")
+    stored = store_table(notes, output, data_format="csv")
+    headers = [path.read_text().partition("\n")[0] for path in Path(output).glob("*.csv")]
+    assert headers == ["id,note"] * 2
+    figures = stored.groupBy("note").agg({"id": "sum"})
+    assert (stored.count(), rows(figures)) == (300_000, [("two\nlines", sum(range(300_000)))])

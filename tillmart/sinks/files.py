@@ -22,6 +22,8 @@ _CSV = {
 _FORMAT_OPTIONS = {"csv": _CSV}
 # Whatever the cluster's default is, success leaves a marker.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A CSV file whose fields may hold line breaks can't be split, so one task reads all of it.
+CSV_FILE_ROWS = 250_000
 
 
 def write_files(
@@ -42,9 +44,10 @@ def write_files(
         frame = cluster_for_write(frame, folders)
     target = Folder(frame.sparkSession, path)
     draft = target.sibling(f"_draft-{uuid.uuid4().hex}")
+    file_size = {"maxRecordsPerFile": CSV_FILE_ROWS} if data_format == "csv" else {}
     (
         frame.write.format(data_format)
-        .options(**_WRITE_OPTIONS, **_FORMAT_OPTIONS.get(data_format, {}))
+        .options(**_WRITE_OPTIONS, **_FORMAT_OPTIONS.get(data_format, {}), **file_size)
         .partitionBy(*folders)
         .save(draft.path)
     )
