@@ -116,3 +116,23 @@ def test_a_compaction_takes_paths_apart_per_file_and_not_per_row(spark, odd_tabl
     above_rows = re.split(r"FileScan.*total_cost", text)[0]
     per_row = above_rows.rpartition("Exchange hashpartitioning")[2]
     assert "partial_sum(total_cost" in per_row and "regexp_extract" not in per_row
+
+
+def assert_sorted_before_widening(plans: list, writes: int) -> None:
+    found = [plan for plan in plans if "sales_person_address" in plan[0][1]]
+    assert len(found) == writes
+    for nodes in found:
+        [sorted_columns] = [columns for text, columns in nodes if text.startswith("Sort ")]
+        assert not re.search("name|address", sorted_columns)
+
+
+def test_a_write_in_folders_need_not_sort_names_and_addresses(given, plan):
+    mart = marts.sales_team_mart(given.sales, given.dimensions, ["sales_month", "store_id"])
+    above, below = plan(mart.sortWithinPartitions("sales_month", "store_id")).split("Sort [")
+    assert "sales_person_address" in above
+    assert "sales_person_address" not in below.partition("FileScan")[0]
+
+
+def test_the_partitioned_mart_sorts_narrow_rows(spark, odd_tables, written):
+    sales_team_partitioned_mart(spark, odd_tables)
+    assert_sorted_before_widening(written, writes=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money, text
 from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
 from tillmart.operators.joins import lookup, lookups
-from tillmart.operators.sizing import cluster_for_write
+from tillmart.operators.sizing import cluster_for_write, sort_for_write
 from tillmart.schemas import TOTAL
 from tillmart.workspace import stage
 
@@ -67,9 +67,23 @@ def sales_team_mart(
     rows = matched_sales(sales, dimensions, "customer_id")
     if folders:
         rows = cluster_for_write(rows.withColumn("sales_month", dates.month_start()), folders)
+    return with_team_details(rows, dimensions, folders)
+
+
+def with_team_details(
+    sales: DataFrame, dimensions: Dimensions, folders: Sequence[str] = ()
+) -> DataFrame:
+    """The `sales_team_rows` of the sales whose store and seller are known.
+
+    For a write in ``folders``, each task sorts its rows while they are narrow. Names and addresses
+    join them on their way to the files, so no task holds the wide rows.
+    """
     details = dimensions.details()
     del details["customer_id"]
-    return sales_team_rows(lookups(rows, details))
+    month = dates.month_key().alias("sales_month")
+    rows = sales.select("store_id", "sales_person_id", "sales_date", "total_cost", month)
+    rows = lookups(sort_for_write(rows, folders) if folders else rows, details)
+    return rows.select(*sales_team_rows(rows).columns)
 
 
 def seller_export(mart: DataFrame, *after_store: str) -> DataFrame:

@@ -40,6 +40,12 @@ def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def sort_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Order each task's rows by folder, so that a write after broadcast joins needn't sort them."""
+    # The optimizer drops a sort below a join, unless something non-deterministic lies between.
+    return rows.sortWithinPartitions(*folders).where(F.spark_partition_id() >= 0)
+
+
 def tasks_for(rows: DataFrame) -> int:
     """The number of tasks that keeps all cores busy and gives each about `TASK_ROWS` at most."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
