@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.builders import sale
 from tillmart.operators import enrich, marts
 from tillmart.plans import landing, loads, reports
-from tillmart.plans.marts import compact_mart, sales_team_partitioned_mart
+from tillmart.plans.marts import compact_mart, late_partition_refresh, sales_team_partitioned_mart
 from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
 from tillmart.streaming.files import LandingStream
@@ -136,3 +137,8 @@ def test_a_write_in_folders_need_not_sort_names_and_addresses(given, plan):
 def test_the_partitioned_mart_sorts_narrow_rows(spark, odd_tables, written):
     sales_team_partitioned_mart(spark, odd_tables)
     assert_sorted_before_widening(written, writes=1)
+
+
+def test_a_refresh_sorts_narrow_rows_for_the_mart_and_for_the_batch(spark, tables, written):
+    late_partition_refresh(spark, tables([sale(), sale(landed="2025-03-01")]))
+    assert_sorted_before_widening(written, writes=2)
