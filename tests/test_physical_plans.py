@@ -8,7 +8,12 @@ from pyspark.sql import DataFrameWriter
 from tests.builders import sale
 from tillmart.operators import enrich, marts
 from tillmart.plans import landing, loads, reports
-from tillmart.plans.marts import compact_mart, late_partition_refresh, sales_team_partitioned_mart
+from tillmart.plans.marts import (
+    compact_mart,
+    late_partition_refresh,
+    month_end_store_statement,
+    sales_team_partitioned_mart,
+)
 from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
 from tillmart.streaming.files import LandingStream
@@ -142,3 +147,8 @@ def test_the_partitioned_mart_sorts_narrow_rows(spark, odd_tables, written):
 def test_a_refresh_sorts_narrow_rows_for_the_mart_and_for_the_batch(spark, tables, written):
     late_partition_refresh(spark, tables([sale(), sale(landed="2025-03-01")]))
     assert_sorted_before_widening(written, writes=2)
+
+
+def test_the_mart_of_a_statement_is_sorted_as_narrow_rows(spark, odd_tables, written):
+    month_end_store_statement(spark, odd_tables)
+    assert_sorted_before_widening(written, writes=1)
