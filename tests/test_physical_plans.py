@@ -16,6 +16,7 @@ from tillmart.plans.marts import (
 )
 from tillmart.sources.landing import LandingTables
 from tillmart.sources.tables import Tables
+from tillmart.streaming.daily import StoreDailyStream
 from tillmart.streaming.files import LandingStream
 
 
@@ -152,3 +153,11 @@ def test_a_refresh_sorts_narrow_rows_for_the_mart_and_for_the_batch(spark, table
 def test_the_mart_of_a_statement_is_sorted_as_narrow_rows(spark, odd_tables, written):
     month_end_store_statement(spark, odd_tables)
     assert_sorted_before_widening(written, writes=1)
+
+
+def test_streamed_sales_are_dealt_out_before_any_are_compared(spark, tables, written, output):
+    sales = Tables(spark, tables([sale(landed="2025-02-11")] * 2)).sales
+    StoreDailyStream(spark, output).store_batch(sales, 0)
+    steps = "\n".join(text for text, _ in written[0])
+    after_shuffle, before_shuffle = steps.split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions import dates, money
+from tillmart.operators.sizing import tasks_for
 from tillmart.schemas import MANDATORY_COLUMNS, SALE, TABLES, TOTAL
 from tillmart.sinks.files import read_files, write_files
 from tillmart.sinks.snapshots import Snapshots
@@ -44,8 +45,7 @@ class StoreDailyStream(StreamJob):
         sales = batch.where(timely).select(*MANDATORY_COLUMNS)
         # A replayed batch may find its own sales stored already, and must not take them for copies.
         known = self._counted_on(sales).where(F.col("batch_id") < batch_id)
-        same = [sales[name].eqNullSafe(known[name]) for name in MANDATORY_COLUMNS]
-        new = stage(sales.distinct().join(known, same, "left_anti"))
+        new = stage(_new_sales(sales, known))
 
         totals = (
             new.groupBy("store_id", "sales_date")
@@ -75,3 +75,20 @@ class StoreDailyStream(StreamJob):
         root, wanted = self._counted.path, {f"sales_date={day}" for (day,) in days}
         paths = [f"{root}/{name}" for name in sorted(stored & wanted)]
         return read_files(sales.sparkSession, paths, f"{SALE}, batch_id bigint", base_path=root)
+
+
+def _new_sales(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct sales that aren't known yet; nulls equal nulls.
+
+    Both are dealt out together before any are compared, to more tasks the larger the batch is.
+    """
+    both = sales.selectExpr(*MANDATORY_COLUMNS, "false AS known").union(
+        known.selectExpr(*MANDATORY_COLUMNS, "true")
+    )
+    return (
+        both.repartition(tasks_for(both), *MANDATORY_COLUMNS)
+        .groupBy(*MANDATORY_COLUMNS)
+        .agg(F.max("known").alias("known"))
+        .where("NOT known")
+        .drop("known")
+    )
