@@ -161,3 +161,11 @@ def test_streamed_sales_are_dealt_out_before_any_are_compared(spark, tables, wri
     steps = "\n".join(text for text, _ in written[0])
     after_shuffle, before_shuffle = steps.split("Exchange")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_purchases_are_dealt_out_before_any_are_grouped(spark, odd_tables, written):
+    reports.basket_product_pairs(spark, odd_tables)
+    assert len(written) == 2
+    for nodes in written:
+        above_sales = "\n".join(text for text, _ in nodes).partition("FileScan")[0]
+        assert "Aggregate" not in above_sales.rpartition("Exchange hashpartitioning")[2]

@@ -9,11 +9,12 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import lookup
-from tillmart.workspace import side_by_side, stage
+from tillmart.operators.sizing import tasks_for
+from tillmart.workspace import stage
 
 VISIT = ("customer_id", "store_id", "sales_date")
 
@@ -22,22 +23,33 @@ SLICE_PRODUCTS = 64
 
 
 class _Purchases:
-    """The sales that belong to a basket, with the ``basket_count`` and the coded ``products``."""
+    """The sales that belong to a basket, with the ``basket_count`` and the coded ``products``.
+
+    Sales are dealt out by visit before they are grouped, to more tasks the more there are.
+    """
 
     def __init__(self, sales: DataFrame):
         self._rows = sales.select(*VISIT, "product_name").dropna()
-        counted = self._rows.groupBy("product_name").agg(F.count_distinct(*VISIT).alias("visits"))
-        self.basket_count, self.products = side_by_side(
-            sales.sparkSession,
-            self._rows.select(*VISIT).distinct().count,
-            lambda: stage(counted.withColumn("code", F.monotonically_increasing_id())),
+        self._tasks = tasks_for(self._rows)
+        previous = F.lag("product_name").over(Window.partitionBy(*VISIT).orderBy("product_name"))
+        counted = (
+            self._rows.repartition(self._tasks, *VISIT)
+            .withColumn("previous", previous)
+            .where("previous IS DISTINCT FROM product_name")
+            .groupBy("product_name")
+            .agg(F.count("*").alias("visits"), F.count_if(F.isnull("previous")).alias("led"))
         )
+        products = stage(counted.withColumn("code", F.monotonically_increasing_id()))
+        # Every basket is led by exactly one product, the first by name.
+        self.basket_count = products.agg(F.sum("led")).first()[0] or 0
+        self.products = products.drop("led")
 
     def baskets(self, min_baskets: int) -> DataFrame:
         """Each basket's sorted ``codes``, without products too rare for so many baskets."""
         common = self.products.where(F.col("visits") >= min_baskets)
         return (
             lookup(self._rows, common.select("product_name", "code"), "product_name")
+            .repartition(self._tasks, *VISIT)
             .groupBy(*VISIT)
             .agg(F.sort_array(F.collect_set("code")).alias("codes"))
             .select("codes")
