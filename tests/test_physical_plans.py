@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import sale
-from tillmart.operators import enrich, marts
+from tillmart.operators import audits, enrich, marts
 from tillmart.plans import landing, loads, reports
 from tillmart.plans.marts import (
     compact_mart,
@@ -169,3 +169,10 @@ def test_purchases_are_dealt_out_before_any_are_grouped(spark, odd_tables, writt
     for nodes in written:
         above_sales = "\n".join(text for text, _ in nodes).partition("FileScan")[0]
         assert "Aggregate" not in above_sales.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_distinct_sales_take_one_shuffle_that_widens_with_the_rows(given, plan, monkeypatch):
+    assert plan(audits.distinct_sales(given.sales)).count("Exchange") == 1
+    monkeypatch.setattr("tillmart.operators.sizing.TASK_ROWS", 1000)
+    [tasks] = re.findall(r"Exchange.*, (\d+)\)", plan(audits.distinct_sales(given.sales)))
+    assert int(tasks) * 1000 >= given.sales.count()

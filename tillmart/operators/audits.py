@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money
 from tillmart.operators.enrich import SALE_FIGURES, Dimensions, as_figures, flag_matched
 from tillmart.operators.joins import lookup, lookup_summed
+from tillmart.operators.sizing import tasks_for
 from tillmart.schemas import MANDATORY_COLUMNS
 
 WIDE_TOTAL = "decimal(30,2)"
@@ -59,8 +60,13 @@ def wrong_line_totals(sales: DataFrame) -> DataFrame:
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
-    """One row per distinct sale, with how often and in how many deliveries it arrived."""
-    return sales.groupBy(*MANDATORY_COLUMNS).agg(
+    """One row per distinct sale, with how often and in how many deliveries it arrived.
+
+    Nearly all sales are distinct, so summing them before a shuffle saves nothing. They are dealt
+    out by sale first, and that one shuffle serves both the copies and the distinct deliveries.
+    """
+    dealt = sales.repartition(tasks_for(sales), *MANDATORY_COLUMNS)
+    return dealt.groupBy(*MANDATORY_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.count_distinct("landed_at").alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
