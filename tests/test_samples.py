@@ -3,7 +3,9 @@
 from dataclasses import replace
 from datetime import date
 
-from tests.builders import rows
+import pytest
+
+from tests.builders import rows, stored_files
 from tillmart.operators import audits, enrich
 from tillmart.plans import landing, samples
 from tillmart.sources.synthetic import SampleChain
@@ -39,3 +41,11 @@ def test_sample_files_cover_the_accepted_and_rejected_cases(spark, output):
         ("bad_suffix", 0),
         ("missing_columns", 0),
     ]
+
+
+def test_sample_data_replaces_no_table_that_is_there(spark, output):
+    spark.range(1).write.parquet(f"{output}/tables/sales_fact.parquet")
+    before = stored_files(output)
+    with pytest.raises(FileExistsError):
+        samples.write_sample_data(spark, output, history_rows=100, daily_rows=50)
+    assert stored_files(output) == before

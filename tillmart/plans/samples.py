@@ -12,6 +12,7 @@ from tillmart.sinks.files import write_files
 from tillmart.sources.landing import LandingFolder
 from tillmart.sources.synthetic import SampleChain
 from tillmart.sources.tables import Tables
+from tillmart.storage import Folder
 from tillmart.workspace import side_by_side
 
 HISTORY_DAYS = 456
@@ -49,13 +50,14 @@ def write_sample_data(
         "missing_column": paid.drop("store_id"),
     }
     target, landing = Tables(spark, f"{output_dir}/tables"), f"{output_dir}/landing"
-    write = partial(write_files, mode="errorifexists")
+    writes = [(rows, target.path(name), "parquet") for name, rows in tables.items()] + [
+        (rows, f"{landing}/{paths.SOURCE_PREFIX}{day}/{kind}", "csv")
+        for kind, rows in deliveries.items()
+    ]
+    for _, path, _ in writes:
+        if Folder(spark, path).exists():
+            raise FileExistsError(path)
     side_by_side(
-        spark,
-        *(partial(write, rows, target.path(name)) for name, rows in tables.items()),
-        *(
-            partial(write, rows, f"{landing}/{paths.SOURCE_PREFIX}{day}/{kind}", data_format="csv")
-            for kind, rows in deliveries.items()
-        ),
+        spark, *(partial(write_files, rows, path, data_format=kind) for rows, path, kind in writes)
     )
     return manifest.manifest(LandingFolder(spark, landing).listing())
