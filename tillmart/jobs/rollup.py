@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart.jobs.load import Locations, closed_snapshots
 from tillmart.operators import marts
-from tillmart.operators.sizing import cluster_for_write
+from tillmart.operators.sizing import deal_for_write
 from tillmart.schemas import TOTAL
 from tillmart.sinks.partitioned import FOLDERS, PartitionedMart
 from tillmart.sinks.totals import CUSTOMER_MONTHS, MergedTotals, TotalsLayout
@@ -88,7 +88,7 @@ def team_mart_by_month(spark: SparkSession, locations: Locations) -> Partitioned
     """Add the closed runs that they haven't had yet to the folders by month and store."""
     mart = PartitionedMart(spark, f"{locations.marts}/sales_team_by_month")
     for run, rows in _new_snapshots(spark, locations, marts.SALES_TEAM_MART, mart.batches()):
-        mart.add_batch(cluster_for_write(rows.drop("file_path"), FOLDERS), run)
+        mart.add_batch(deal_for_write(rows.drop("file_path"), FOLDERS), run)
     return mart
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money, text
 from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
 from tillmart.operators.joins import lookup, lookups
-from tillmart.operators.sizing import cluster_for_write, sort_for_write
+from tillmart.operators.sizing import deal_for_write, sort_for_write
 from tillmart.schemas import TOTAL
 from tillmart.workspace import stage
 
@@ -62,11 +62,13 @@ def sales_team_mart(
 ) -> DataFrame:
     """The row-level sales-team mart on its own, which needs only the ids of the customers.
 
-    For a write in ``folders``, the rows are clustered before names and addresses widen them.
+    For a write in ``folders``, the rows are dealt out before names and addresses widen them.
     """
-    rows = matched_sales(sales, dimensions, "customer_id")
+    known = matched_sales(sales, dimensions, "customer_id")
+    rows = known.select("store_id", "sales_person_id", "sales_date", "total_cost")
     if folders:
-        rows = cluster_for_write(rows.withColumn("sales_month", dates.month_start()), folders)
+        keys = [dates.month_start() if name == "sales_month" else name for name in folders]
+        rows = deal_for_write(rows, keys, source=sales)
     return with_team_details(rows, dimensions, folders)
 
 

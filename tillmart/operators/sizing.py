@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -40,6 +40,33 @@ def cluster_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def deal_for_write(
+    rows: DataFrame, folders: Sequence[Column | str], source: DataFrame | None = None
+) -> DataFrame:
+    """Like `cluster_for_write`, but with one task per `TASK_ROWS` rows, however well they compress.
+
+    A folder of more rows than that is cut into pieces for different tasks. Counting takes one more
+    pass over the folder columns: those of ``source``, if the rows are a costly selection from it.
+    """
+    folder, size = F.xxhash64(*folders).alias("_folder"), F.col("count")
+    pieces = F.when(size > TASK_ROWS, F.struct("_folder", F.ceil(size / TASK_ROWS)))
+    sizes = (rows if source is None else source).groupBy(folder).count()
+    # There are fewer busy folders than tasks, so their list is small.
+    total, busy = sizes.agg(F.sum(size), F.collect_list(pieces)).first()
+    spark = rows.sparkSession
+    tasks = _task_count(spark, total or 0)
+
+    placed, piece = rows.select("*", folder), F.lit(0)
+    if busy:
+        cuts = spark.createDataFrame(busy, "_folder bigint, _pieces bigint")
+        placed = placed.join(F.broadcast(cuts), "_folder", "left")
+        # The input partition's number spreads identical rows, and is the same in a repeated task.
+        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        piece = F.zeroifnull(F.pmod(spread, F.col("_pieces")))
+    task = ((F.pmod("_folder", tasks) + piece) % tasks).cast("int")
+    return placed.withColumn("_task", task).repartitionById(tasks, "_task").select(*rows.columns)
+
+
 def sort_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Order each task's rows by folder, so that a write after broadcast joins needn't sort them."""
     # The optimizer drops a sort below a join, unless something non-deterministic lies between.
@@ -48,8 +75,11 @@ def sort_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 def tasks_for(rows: DataFrame) -> int:
     """The number of tasks that keeps all cores busy and gives each about `TASK_ROWS` at most."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / TASK_ROWS))
+    return _task_count(rows.sparkSession, rows.count())
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
 
 
 def _field_bytes(field: StructField) -> Column | int:

@@ -38,7 +38,7 @@ def write_files(
 
     It is written beside ``path`` and then renamed, so a failed write leaves a table that is there
     as it was. That table is retired, not deleted. ``clustered`` says that the rows have been
-    through `cluster_for_write` already.
+    through `cluster_for_write` or `deal_for_write` already.
     """
     if folders and not clustered:
         frame = cluster_for_write(frame, folders)

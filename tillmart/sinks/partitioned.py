@@ -27,7 +27,7 @@ TARGET_BYTES = 128 * 2**20
 class PartitionedMart:
     """``<path>/sales_month=<m>/store_id=<s>/``, plain Parquet that any reporting tool can read.
 
-    Rows are written as they come, so pass them through `cluster_for_write` first.
+    Rows are written as they come, so pass them through `deal_for_write` first.
     """
 
     def __init__(self, spark: SparkSession, path: str):
