@@ -39,3 +39,17 @@ def test_a_refresh_writes_the_mart_and_the_batch_in_small_tasks(spark, tables, o
     refreshed = marts.late_partition_refresh(spark, folder, output)
     assert_same_rows(refreshed, folder, marts_sql.REFRESHED_FOLDERS)
     assert max(rows_per_task(f"{output}/sales_team_by_month")) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_statement_cuts_up_only_the_busy_folder(spark, tables, output, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    folder, mart = tables(busy_store()), f"{output}/sales_team_by_month"
+    statement = marts.month_end_store_statement(spark, folder, output)
+    assert_same_rows(statement, folder, marts_sql.MONTH_END_STATEMENT)
+    assert max(rows_per_task(mart)) <= 2 * TASK_ROWS
+    assert Counter(str(Path(name).parent) for name in visible_files(mart)) == {
+        "sales_month=2025-02/store_id=1": 10,
+        "sales_month=2025-02/store_id=2": 1,
+        "sales_month=__HIVE_DEFAULT_PARTITION__/store_id=1": 1,
+    }

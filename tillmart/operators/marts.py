@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmart.functions import dates, money, text
 from tillmart.operators.enrich import Dimensions, customer_totals, matched_sales, matched_totals
 from tillmart.operators.joins import lookup, lookups
-from tillmart.operators.sizing import deal_for_write, sort_for_write
+from tillmart.operators.sizing import deal_for_write, fits_broadcast, sort_for_write
 from tillmart.schemas import TOTAL
 from tillmart.workspace import stage
 
@@ -62,29 +62,22 @@ def sales_team_mart(
 ) -> DataFrame:
     """The row-level sales-team mart on its own, which needs only the ids of the customers.
 
-    For a write in ``folders``, the rows are dealt out before names and addresses widen them.
+    For a write in ``folders``, the rows are dealt out and sorted while they are narrow. Names and
+    addresses that can be broadcast join them on their way to the files, so no task holds those.
     """
     known = matched_sales(sales, dimensions, "customer_id")
     rows = known.select("store_id", "sales_person_id", "sales_date", "total_cost")
-    if folders:
-        keys = [dates.month_start() if name == "sales_month" else name for name in folders]
-        rows = deal_for_write(rows, keys, source=sales)
-    return with_team_details(rows, dimensions, folders)
-
-
-def with_team_details(
-    sales: DataFrame, dimensions: Dimensions, folders: Sequence[str] = ()
-) -> DataFrame:
-    """The `sales_team_rows` of the sales whose store and seller are known.
-
-    For a write in ``folders``, each task sorts its rows while they are narrow. Names and addresses
-    join them on their way to the files, so no task holds the wide rows.
-    """
     details = dimensions.details()
     del details["customer_id"]
-    month = dates.month_key().alias("sales_month")
-    rows = sales.select("store_id", "sales_person_id", "sales_date", "total_cost", month)
-    rows = lookups(sort_for_write(rows, folders) if folders else rows, details)
+    if not folders:
+        return sales_team_rows(lookups(rows, details))
+
+    small = {key: table for key, table in details.items() if fits_broadcast(table)}
+    # A join by shuffle would scatter the folders again, so it comes before the rows are dealt out.
+    rows = lookups(rows, {key: table for key, table in details.items() if key not in small})
+    keys = [dates.month_start() if name == "sales_month" else name for name in folders]
+    rows = deal_for_write(rows, keys, source=sales).withColumn("sales_month", dates.month_key())
+    rows = lookups(sort_for_write(rows, folders), small)
     return rows.select(*sales_team_rows(rows).columns)
 
 
