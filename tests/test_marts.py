@@ -204,6 +204,18 @@ def test_a_parked_sale_is_published_once_when_its_customer_arrives(spark, tables
     assert spark.read.parquet(f"{output}/customer_data_mart").count() == 3
 
 
+def test_parked_sales_are_kept_whole_through_empty_runs_nulls_and_repeats(spark, tables, output):
+    strays = [sale(customer=None, product=None), *[sale(None, seller=UNKNOWN_ID, mode=None)] * 2]
+    nameless = [(customer, *[None] * 6) for customer in (1, 2, 2)]
+    last = sale(customer=2, day=None, landed="2025-02-01")
+    folder = tables([*strays, last], dim_customer=nameless)
+    traced = marts.release_parked_sales(spark, folder, output)
+    assert_same_rows(traced, folder, marts_sql.PARKED_AND_RELEASED)
+    parked = spark.read.parquet(f"{output}/parked_sales/run=4").drop("received_run")
+    assert rows(parked) == rows(Tables(spark, tables(strays)).sales)
+    assert spark.read.parquet(f"{output}/customer_data_mart/run=1").isEmpty()
+
+
 def test_a_return_is_traced_to_the_latest_and_dearest_purchase(spark, tables):
     purchases = [
         sale(day="2025-01-01", price="50.00"),

@@ -12,6 +12,7 @@ from tillmart.plans.marts import (
     compact_mart,
     late_partition_refresh,
     month_end_store_statement,
+    release_parked_sales,
     sales_team_partitioned_mart,
 )
 from tillmart.sources.landing import LandingTables
@@ -155,6 +156,21 @@ def test_the_mart_of_a_statement_is_sorted_as_narrow_rows(spark, odd_tables, wri
     assert_sorted_before_widening(written, writes=1)
 
 
+def test_parking_never_sorts_the_widest_rows(spark, odd_tables, written, no_broadcast, monkeypatch):
+    folders, partition_by = [], DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        folders.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    release_parked_sales(spark, odd_tables, cutoffs=[])
+    sorts = [columns for nodes in written for text, columns in nodes if text.startswith("Sort ")]
+    assert sorts and not any("total_cost" in c and "sales_person_address" in c for c in sorts)
+    # A write in folders adds a sort of its own, which the frame's plan doesn't show.
+    assert not folders
+
+
 def test_streamed_sales_are_dealt_out_before_any_are_compared(spark, tables, written, output):
     sales = Tables(spark, tables([sale(landed="2025-02-11")] * 2)).sales
     StoreDailyStream(spark, output).store_batch(sales, 0)

release_parked_sales: stop sorting the enriched sales

Symptom: On large runs, the tasks that join and stage the sales fill their memory and spill to disk.
Evidence: Staging in matched and unmatched folders made each task sort its sales with all names and addresses; on 6.1 million sales the largest task held 303 MB.
Fix: Stage the sales without folders, so they stream from the joins into the files, and let the readers filter them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 1083 s, shuffle 3.04 -> 3.04 GB, spill 0.06 -> 0.00 GB, read 3.91 -> 4.63 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1041 -> 336 MB; at 6 GB of input CPU 5048 -> 4562 s, shuffle 18.16 -> 18.16 GB, spill 1.20 -> 0.00 GB, read 23.39 -> 27.62 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1343 -> 437 MB; with hot keys, at 1 GB of input CPU 1316 -> 1130 s, shuffle 2.96 -> 2.95 GB, spill 0.17 -> 0.00 GB, read 3.94 -> 4.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1141 -> 369 MB.

@@ -41,7 +41,8 @@ class ParkingLoad:
 
         parked = self._parked.latest(_PARKED)
         waiting = parked.unionByName(new_sales.withColumn("received_run", F.lit(number)))
-        sales = stage(enrich_all(waiting, dimensions), folders=["matched"])
+        # Folders by `matched` would make each task sort its sales with all names and addresses.
+        sales = stage(enrich_all(waiting, dimensions))
         matched = sales.where("matched")
         rows = {
             marts.CUSTOMER_MART: marts.customer_rows(matched),
