@@ -179,6 +179,17 @@ def test_streamed_sales_are_dealt_out_before_any_are_compared(spark, tables, wri
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
 
 
+def test_tasks_grow_with_the_timely_and_known_sales(spark, tables, written, output, monkeypatch):
+    monkeypatch.setattr("tillmart.operators.sizing.TASK_ROWS", 1)
+    cores, stream = spark.sparkContext.defaultParallelism, StoreDailyStream(spark, output)
+    resent, other_day = sale(landed="2025-02-11"), sale(day="2025-02-11", landed="2025-02-11")
+    stream.store_batch(Tables(spark, tables([resent])).sales, 0)
+    written.clear()
+    stream.store_batch(Tables(spark, tables([*[resent] * cores, other_day, sale()])).sales, 1)
+    [tasks] = re.findall(r"Exchange.*, (\d+)\)", "\n".join(text for text, _ in written[0]))
+    assert int(tasks) == cores + 2
+
+
 def test_purchases_are_dealt_out_before_any_are_grouped(spark, odd_tables, written):
     reports.basket_product_pairs(spark, odd_tables)
     assert len(written) == 2

@@ -108,6 +108,30 @@ def test_no_timely_sale_is_lost_whatever_the_dates_and_their_order(spark, delive
     assert StoreDailyStream(spark, output).set_aside().isEmpty()
 
 
+def test_one_pass_finds_the_days_and_the_size_of_a_batch(spark, output):
+    passes, sent = spark.sparkContext.accumulator(0), sale(landed="2025-02-11")
+
+    def read(_):
+        passes.add(1)
+        return [sent]
+
+    source = spark.sparkContext.parallelize([0], 1).flatMap(read)
+    batch = spark.createDataFrame(source, TABLES["sales_fact"])
+    StoreDailyStream(spark, output).store_batch(batch, 0)
+    # The other two take the timely rows and the rows to set aside.
+    assert passes.value == 3
+
+
+def test_daily_totals_survive_empty_batches_and_resent_nulls(spark, deliver, output):
+    job = streams.stream_store_daily_totals
+    blank = sale(None, customer=None, store=None, seller=None, product=None, landed="2025-02-10")
+    assert job(spark, deliver(), output).isEmpty()
+    job(spark, deliver(blank, blank, sale(day=None)), output)
+    table = job(spark, deliver(blank, sale(day=None)), output)
+    assert rows(table) == [(None, "2025-02-10", 1, "0.00")]
+    assert rows(StoreDailyStream(spark, output).set_aside(), "sales_date") == [(None,)] * 2
+
+
 def test_files_are_loaded_once_as_they_land(spark, tables, replayed, tmp_path, output):
     job, folder, landing = streams.stream_landing_folder, tables(), tmp_path / "in box"
     source = write_folder(landing, {"a/l'été 5%.csv": [HEADER, line("1"), "end"], "b.csv": ["id"]})

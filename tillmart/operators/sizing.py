@@ -73,9 +73,12 @@ def sort_for_write(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*folders).where(F.spark_partition_id() >= 0)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The number of tasks that keeps all cores busy and gives each about `TASK_ROWS` at most."""
-    return _task_count(rows.sparkSession, rows.count())
+def tasks_for(rows: DataFrame, more_rows: int = 0) -> int:
+    """The number of tasks that keeps all cores busy and gives each about `TASK_ROWS` at most.
+
+    ``more_rows`` is the number of further rows for the same tasks that have been counted already.
+    """
+    return _task_count(rows.sparkSession, rows.count() + more_rows)
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

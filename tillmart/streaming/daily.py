@@ -1,5 +1,6 @@
 """Daily store totals from a stream in which sales may be sent twice or arrive late."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,11 @@ class StoreDailyStream(StreamJob):
         delay = F.datediff(F.col("landed_at").cast("date"), "sales_date")
         timely = delay.between(0, self._grace_days).eqNullSafe(True)
         sales = batch.where(timely).select(*MANDATORY_COLUMNS)
+        day_rows = _rows_per_day(sales)
         # A replayed batch may find its own sales stored already, and must not take them for copies.
-        known = self._counted_on(sales).where(F.col("batch_id") < batch_id)
-        new = stage(_new_sales(sales, known))
+        known = self._counted_on(batch.sparkSession, day_rows).where(F.col("batch_id") < batch_id)
+        tasks = tasks_for(known, more_rows=sum(day_rows.values()))
+        new = stage(_new_sales(sales, known, tasks))
 
         totals = (
             new.groupBy("store_id", "sales_date")
@@ -68,25 +71,30 @@ class StoreDailyStream(StreamJob):
         """The rows that were too late, dated ahead of their arrival, or without either date."""
         return self._set_aside.read(TABLES["sales_fact"])
 
-    def _counted_on(self, sales: DataFrame) -> DataFrame:
-        """The sales counted so far on the days of the given ones."""
-        days = sales.select("sales_date").distinct().selectExpr("string(sales_date)").collect()
+    def _counted_on(self, spark: SparkSession, days: Iterable[str]) -> DataFrame:
+        """The sales counted so far on the given days."""
         stored = {name for (name,) in self._counted.find("sales_date=*")}
-        root, wanted = self._counted.path, {f"sales_date={day}" for (day,) in days}
+        root, wanted = self._counted.path, {f"sales_date={day}" for day in days}
         paths = [f"{root}/{name}" for name in sorted(stored & wanted)]
-        return read_files(sales.sparkSession, paths, f"{SALE}, batch_id bigint", base_path=root)
+        return read_files(spark, paths, f"{SALE}, batch_id bigint", base_path=root)
 
 
-def _new_sales(sales: DataFrame, known: DataFrame) -> DataFrame:
+def _rows_per_day(sales: DataFrame) -> dict[str, int]:
+    """The days that have sales, as text, each with its number of rows."""
+    counts = sales.groupBy("sales_date").count()
+    return dict(counts.selectExpr("string(sales_date)", "count").collect())
+
+
+def _new_sales(sales: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
     """The distinct sales that aren't known yet; nulls equal nulls.
 
-    Both are dealt out together before any are compared, to more tasks the larger the batch is.
+    Both are dealt out together to the ``tasks`` before any are compared.
     """
     both = sales.selectExpr(*MANDATORY_COLUMNS, "false AS known").union(
         known.selectExpr(*MANDATORY_COLUMNS, "true")
     )
     return (
-        both.repartition(tasks_for(both), *MANDATORY_COLUMNS)
+        both.repartition(tasks, *MANDATORY_COLUMNS)
         .groupBy(*MANDATORY_COLUMNS)
         .agg(F.max("known").alias("known"))
         .where("NOT known")
